@@ -1,0 +1,283 @@
+"""Checks of the staged tables and of the warehouse, and a load that enforces them."""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from staymart.functions.months import first_day, is_valid_month, month_at, valid_month
+from staymart.functions.numbers import sum_of_counts
+from staymart.operators import constraints
+from staymart.operators.dedupe import flag_first
+from staymart.operators.frames import stack, stack_labelled
+from staymart.operators.matching import nearest_names
+from staymart.plans.staging import Staging, dated
+from staymart.plans.warehouse import WAREHOUSE_NAMES, Warehouse
+from staymart.schemas import (
+    DECLARED_TYPES,
+    FOREIGN_KEYS,
+    REQUIRED_COLUMNS,
+    STAGING_KEYS,
+    WAREHOUSE_KEYS,
+    ForeignKey,
+    UniqueKey,
+)
+from staymart.sources.scratch import materialize
+
+# Suppliers give occupancy to three places, so it may differ this much from the day counts.
+OCCUPANCY_TOLERANCE = 0.0011
+
+
+def staging_counts(staging: Staging) -> DataFrame:
+    """Per staged table, its numbers of rows, countries and distinct keys."""
+    keys = dict(STAGING_KEYS)
+    counts = {
+        name.removesuffix("_data"): table.agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("country").alias("country_count"),
+            F.count_distinct(F.struct(*keys[name])).alias("key_count"),
+        )
+        for name, table in staging.tables().items()
+    }
+    return stack_labelled(counts, "output_name")
+
+
+def numeric_profile(staging: Staging) -> DataFrame:
+    """Counts, range and mean of every int and double column of the staged tables."""
+    tallies = {name: _value_tallies(table) for name, table in staging.tables().items()}
+    value, rows = F.col("value"), F.col("count")
+    filled_rows = sum_of_counts(F.when(value.isNotNull(), rows))
+    return (
+        stack_labelled(tallies, "table_name")
+        .groupBy("table_name", "column_name")
+        .agg(
+            sum_of_counts(rows).alias("row_count"),
+            (sum_of_counts(rows) - filled_rows).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.try_divide(F.sum(value * rows), filled_rows).alias("mean_value"),
+        )
+    )
+
+
+def repeated_staged_keys(staging: Staging) -> DataFrame:
+    """The key values that occur more than once, as text in `key_1` and `key_2`.
+
+    A `variant_count` of 1 means mere repeats: where and when a row arrived makes no variant.
+    """
+
+    def repeats(key: UniqueKey) -> DataFrame:
+        rows = staging.tables()[key.table].drop("row_no", "delivered_at")
+        texts = {f"key_{n}": F.col(name).cast("string") for n, name in enumerate(key.columns, 1)}
+        return constraints.repeated_keys(rows, key.columns).withColumns(texts).drop(*key.columns)
+
+    found = stack_labelled({key.table: repeats(key) for key in STAGING_KEYS}, "table_name")
+    return found.select("table_name", "key_1", "key_2", "row_count", "variant_count")
+
+
+def unique_key_repeats(warehouse: Warehouse) -> DataFrame:
+    """Per declared key, its table's rows, its `repeated_keys`, and the `surplus_rows` they have."""
+
+    def repeats(key: UniqueKey) -> DataFrame:
+        rows = F.col("count")
+        return warehouse.tables()[key.table].groupBy(*key.columns).count().agg(
+            F.lit(key.table).alias("table_name"),
+            F.lit(",".join(key.columns)).alias("key_columns"),
+            sum_of_counts(rows).alias("row_count"),
+            F.count_if(rows > 1).alias("repeated_keys"),
+            sum_of_counts(rows - 1).alias("surplus_rows"),
+        )
+
+    return stack(map(repeats, WAREHOUSE_KEYS))
+
+
+def required_column_nulls(warehouse: Warehouse) -> DataFrame:
+    """The `null_count` of every column that the warehouse declares required."""
+    counts = {
+        name: constraints.count_breaches(
+            table, {c: F.col(c).isNull() for c in REQUIRED_COLUMNS[name]}, "null_count"
+        )
+        for name, table in warehouse.tables().items()
+    }
+    return stack_labelled(counts, "table_name")
+
+
+def declared_type_overflows(warehouse: Warehouse) -> DataFrame:
+    """The `overflow_count` of every column whose declared type is narrower than its values'."""
+    tables = warehouse.tables()
+    counts = {
+        name: constraints.count_breaches(
+            tables[name], constraints.overflows(types), "overflow_count"
+        )
+        for name, types in DECLARED_TYPES.items()
+    }
+    return stack_labelled(counts, "table_name")
+
+
+def foreign_key_coverage(warehouse: Warehouse) -> DataFrame:
+    """`constraints.key_coverage` of all declared foreign keys, computed once for both uses."""
+    tables = warehouse.tables()
+
+    def coverage(key: ForeignKey) -> DataFrame:
+        names = {"table_name": key.table, "column_name": key.column, "parent_table": key.parent}
+        counts = constraints.key_coverage(tables[key.table], tables[key.parent], key.column)
+        # The row of nulls keeps a key in the summary when both of its tables are empty.
+        rows = stack([counts, counts.sparkSession.range(1, numPartitions=1).select()])
+        return rows.withColumns({name: F.lit(text) for name, text in names.items()})
+
+    return materialize(stack(map(coverage, FOREIGN_KEYS)))
+
+
+def orphan_counts(coverage: DataFrame) -> DataFrame:
+    """Per foreign key, the rows checked, and the rows and values that have no parent."""
+    is_orphan = F.col("orphan_key").isNotNull()
+    return coverage.groupBy("table_name", "column_name", "parent_table").agg(
+        sum_of_counts("row_count").alias("checked_rows"),
+        sum_of_counts(F.when(is_orphan, F.col("row_count"))).alias("orphan_rows"),
+        F.count_if(is_orphan).alias("orphan_keys"),
+    )
+
+
+def orphan_rows(warehouse: Warehouse, coverage: DataFrame) -> DataFrame:
+    """Each row without a parent, as JSON in `row`, once for every foreign key that it breaks."""
+
+    def orphans(key: ForeignKey) -> DataFrame:
+        child = warehouse.tables()[key.table]
+        is_key = (F.col("table_name") == key.table) & (F.col("column_name") == key.column)
+        row = F.to_json(F.struct(*child.columns), {"ignoreNullFields": "false"})
+        return child.join(coverage.filter(is_key), F.col(key.column) == F.col("orphan_key")).select(
+            "table_name", "column_name", "parent_table", "orphan_key", row.alias("row")
+        )
+
+    return stack(map(orphans, FOREIGN_KEYS))
+
+
+def conform_listings(listings: DataFrame) -> DataFrame:
+    """The listing columns that have a declared limit, cast to it, with their `violations`."""
+    types = DECLARED_TYPES["dim_listing"]
+    limited = listings.withColumnsRenamed(WAREHOUSE_NAMES).select("listing_id", *types)
+    return constraints.conform(limited, types)
+
+
+def constrain_monthly(monthly: DataFrame, listings: DataFrame) -> dict[str, DataFrame]:
+    """Divide the monthly rows into `fact_monthly`, in its declared types, and `quarantine`.
+
+    A row's `outcome` is the first that applies of `missing_value`, `overflow`, `orphan`,
+    `repeated_key` (an earlier delivery holds its listing and month) and `loaded`.
+    """
+    types = DECLARED_TYPES["fact_monthly"]
+    rows = monthly.withColumnsRenamed(WAREHOUSE_NAMES)
+    is_incomplete = F.col("country").isNull() | valid_month(F.col("date")).isNull()
+    overflows = reduce(or_, constraints.overflows(types).values())
+    defect = F.when(is_incomplete, "missing_value").when(overflows, "overflow")
+    flagged = flag_first(
+        rows.withColumn("defect", defect),
+        keys=["listing_id", "date", "defect"],
+        order=["delivered_at"],
+        flag="is_first",
+    )
+    listed = materialize(listings.select("listing_id", F.lit(True).alias("is_listed")).distinct())
+    outcome = (
+        F.when(F.col("defect").isNotNull(), F.col("defect"))
+        .when(F.col("is_listed").isNull(), "orphan")
+        .when(F.col("is_first"), "loaded")
+        .otherwise("repeated_key")
+    )
+    judged = materialize(
+        flagged.join(listed, "listing_id", "left").select(*rows.columns, outcome.alias("outcome"))
+    )
+    is_loaded = F.col("outcome") == "loaded"
+    loaded = constraints.conform(judged.filter(is_loaded), types).drop("outcome", "violations")
+    return {"fact_monthly": loaded, "quarantine": judged.filter(~is_loaded)}
+
+
+def outcome_counts(loaded: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The rows and listings of `constrain_monthly` per date and outcome."""
+    rows = stack(
+        table.select("date", "outcome", "listing_id")
+        for table in (loaded.withColumn("outcome", F.lit("loaded")), quarantine)
+    )
+    return rows.groupBy("date", "outcome").agg(
+        F.count("*").alias("row_count"), F.count_distinct("listing_id").alias("listing_count")
+    )
+
+
+def implausible_values(monthly: DataFrame) -> DataFrame:
+    """Per country, how many monthly rows break each rule of plausibility."""
+    days, occupancy, reserved = F.col("days"), F.col("occupancy"), F.col("reserved_days")
+    rules = {
+        "bad_days": F.col("vacant_days").cast("bigint") + reserved != days,
+        "bad_occupancy": ~occupancy.between(0, 1),
+        "occupancy_mismatch": F.abs(occupancy - reserved / days) > OCCUPANCY_TOLERANCE,
+        "negative_amount": F.least("rate_avg", "native_revenue", "revenue") < 0,
+        "bad_date": days.isNull(),
+    }
+    month_end = F.when(is_valid_month(F.col("date")), F.last_day(first_day(F.col("date"))))
+    return (
+        monthly.withColumn("days", F.dayofmonth(month_end))
+        .groupBy("country")
+        .agg(F.count("*").alias("row_count"), *[F.count_if(r).alias(n) for n, r in rules.items()])
+    )
+
+
+def reconcile_listings(listings: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Per listing id, what pairing its listing rows with its monthly rows loses or multiplies."""
+    key = ["listing_id", "country"]
+    rows = stack_labelled({"listing": listings.select(key), "monthly": monthly.select(key)}, "side")
+    per_country = rows.groupBy(key).agg(
+        F.count_if(F.col("side") == "listing").alias("listed"),
+        F.count_if(F.col("side") == "monthly").alias("reported"),
+    )
+    listed, reported = F.sum("listed"), F.sum("reported")
+    status = (
+        F.when(listed == 0, "orphan")
+        .when(reported == 0, "no_facts")
+        .when(listed > 1, "multiplied")
+        .otherwise("matched")
+    )
+    is_elsewhere = F.col("country").isNotNull() & (F.col("listed") == 0)
+    elsewhere = sum_of_counts(F.when(is_elsewhere, F.col("reported")))
+    return per_country.groupBy("listing_id").agg(
+        status.alias("status"),
+        listed.alias("listing_rows"),
+        reported.alias("monthly_rows"),
+        (listed * reported).alias("paired_rows"),
+        F.when(listed > 0, elsewhere).otherwise(0).alias("other_country_rows"),
+    )
+
+
+def month_gaps(monthly: DataFrame) -> DataFrame:
+    """Each stretch of months that a listing lacks between two months that it has."""
+    months = dated(monthly).select("listing_id", "month_index").distinct()
+    history = Window.partitionBy("listing_id").orderBy("month_index")
+    first, resumed = F.col("month_index") + 1, F.col("resumed")
+    return (
+        months.withColumn("resumed", F.lead("month_index").over(history))
+        .filter(resumed > first)
+        .select(
+            "listing_id",
+            month_at(first).alias("first_missing"),
+            month_at(resumed - 1).alias("last_missing"),
+            (resumed - first).alias("month_count"),
+        )
+    )
+
+
+def suggest_country_names(monthly: DataFrame, tourism: DataFrame) -> DataFrame:
+    """For each rental country that the visitor statistics lack, the nearest name they have."""
+    known = tourism.select("country")
+    countries = monthly.dropna(subset="country").groupBy("country")
+    unmatched = countries.agg(F.count("*").alias("monthly_rows")).join(known, "country", "left_anti")
+    return nearest_names(unmatched, "country", known)
+
+
+def _value_tallies(table: DataFrame) -> DataFrame:
+    """The `count` of each `value` of each numeric column. Every column has at least one row."""
+    columns = [name for name, kind in table.dtypes if kind in ("int", "double")]
+    values = F.array(*[F.col(name).cast("double") for name in columns])
+    tallies = table.select(F.posexplode(values).alias("id", "value")).groupBy("id", "value").count()
+    every_column = table.sparkSession.range(len(columns), numPartitions=1)
+    name = F.get(F.lit(columns), F.col("id").cast("int"))
+    return stack([tallies, every_column]).select(name.alias("column_name"), "value", "count")
