@@ -43,8 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="staymart")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in find_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        text = inspect.getdoc(job)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -75,4 +75,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         form = {"type": _CONVERTERS[parameter.annotation]}
     else:
         form = {"type": json.loads, "metavar": "JSON"}
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", default=argparse.SUPPRESS, **form)
+    flag = "--" + parameter.name.replace("_", "-")
+    is_required = parameter.default is parameter.empty
+    command.add_argument(flag, default=argparse.SUPPRESS, required=is_required, **form)

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 # Month names as the climate files spell them.
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+_ENDINGS = [f"-{month:02d}" for month in range(1, 13)]
 
 
 def is_valid_month(text: Column) -> Column:
     """Whether text is exactly `yyyy-MM`, with a year from 0001 and a month from 01 to 12."""
-    return text.rlike(r"\A(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])\z")
+    # Nearly every plan asks this of every row, and a regular expression takes twice as long.
+    # The cast proves that the year is digits; the comparison rules out signs, spaces and 0000.
+    return F.substring(text, 5, 4).isin(_ENDINGS) & (text > "0001") & first_day(text).isNotNull()
 
 
 def valid_month(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType
 # The groups are the sign, the whole digits, the fraction digits and the exponent.
 _NUMBER = r"\A *+([+-]?)(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)(?:[eE]([+-]?[0-9]++))? *+\z"
 _WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
-_SMALL_DECIMAL = r"\A-?[0-9]{1,20}+\.?+[0-9]*+\z"
+_SMALL_DECIMAL = r"\A-?[0-9]{1,20}+(?:\.[0-9]*+)?+\z"
 
 # No number with this many whole digits fits 64 bits.
 _OVERFLOW_DIGITS = 20
@@ -38,8 +38,10 @@ def to_integer(text: Column, integer_type: str = "bigint") -> Column:
 
     The cut is made on the digits, because a double would corrupt 19-digit ids.
     """
-    digits = F.when(text.rlike(_WHOLE_NUMBER), text).when(is_number(text), _whole_part(text))
-    return digits.try_cast(integer_type)
+    # Inside a lambda, the rare case generates no code. Inlined for a few columns, it would make
+    # the generated method too large for the JVM to compile, which slows down every row.
+    cut = F.transform(F.array(text), _whole_part)[0]
+    return F.when(text.rlike(_WHOLE_NUMBER), text).when(is_number(text), cut).try_cast(integer_type)
 
 
 def _whole_part(number: Column) -> Column:

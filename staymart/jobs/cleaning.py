@@ -32,8 +32,8 @@ def clean_monthly(
 
 def clean_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the station climate files into a staging CSV output of monthly means per country."""
-    stations = climate.station_series(read_raw_files(spark, data_dir, "climate_files"))
-    return _stage(climate.clean_weather(stations), "weather_data", output_dir)
+    readings = climate.file_readings(read_raw_files(spark, data_dir, "climate_files"))
+    return _stage(climate.clean_weather(readings), "weather_data", output_dir)
 
 
 def clean_tourism(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def arrivals_release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_unpivot_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each station series into twelve rows, with missing readings as null."""
-    return climate.monthly_readings(read_table(spark, data_dir, "station_normals"))
+    return climate.station_readings(read_table(spark, data_dir, "station_normals"))
 
 
 def climate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

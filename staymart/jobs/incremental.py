@@ -29,8 +29,8 @@ def monthly_upsert(
     store = SnapshotStore(spark, output_dir or new_location(spark, "monthly"))
     earlier, later = split_deliveries(monthly, cutoff)
     for delivery in [earlier] + [later] * attempts:
-        stored = incremental.merge_monthly(store, delivery)
-    return stored.select(monthly.columns)
+        incremental.merge_monthly(store, delivery)
+    return store.current().table(incremental.MONTHLY_TABLE)
 
 
 def listing_stable_keys(
@@ -44,8 +44,8 @@ def listing_stable_keys(
     store = SnapshotStore(spark, output_dir or new_location(spark, "listing_keys"))
     earlier, later = split_deliveries(read_table(spark, data_dir, "listings_data"), cutoff)
     for load_no, delivery in [(1, earlier)] + [(2, later)] * attempts:
-        stored = incremental.extend_listing_keys(store, delivery, load_no)
-    return stored
+        incremental.extend_listing_keys(store, delivery, load_no)
+    return store.current().table(incremental.KEYS_TABLE)
 
 
 def month_partition_refresh(
@@ -58,7 +58,7 @@ def month_partition_refresh(
     monthly = read_table(spark, data_dir, "monthly_data")
     path = output_table(spark, output_dir, "monthly_by_date")
     earlier, later = split_deliveries(monthly, cutoff)
-    before = incremental.file_inventory(incremental.replace_months(earlier, path))
+    before = incremental.file_inventory(incremental.store_by_month(earlier, path))
     after = incremental.file_inventory(incremental.refresh_months(monthly, later, path))
     return incremental.compare_inventories(before, after)
 
@@ -74,9 +74,9 @@ def type_report_refresh(
     store = SnapshotStore(spark, output_dir or new_location(spark, "type_report"))
     tables = (read_table(spark, data_dir, name) for name in ("monthly_data", "listings_data"))
     earlier, later = zip(*(split_deliveries(table, cutoff) for table in tables))
-    before = after = incremental.refresh_type_report(store, f"before {cutoff}", *earlier)
+    before = after = incremental.refresh_type_report(store, f"{data_dir} before {cutoff}", *earlier)
     for _ in range(attempts):
-        after = incremental.refresh_type_report(store, f"from {cutoff}", *later)
+        after = incremental.refresh_type_report(store, f"{data_dir} from {cutoff}", *later)
     return stack_labelled({"before": before, "after": after}, "phase")
 
 

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,23 @@ log = logging.getLogger(__name__)
 
 
 def stage_csv_folder(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_names: Mapping[str, str] | None = None,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
-    """Replace the staged tables with the CSV outputs in a folder, skipping any that is missing."""
-    store = FolderStore(spark, output_dir or new_location(spark, "staging"))
-    loaded = staging.stage_csv_files(spark, staging.csv_manifest(data_dir), store)
+    """Replace the staged tables with the CSV files in a folder, skipping any that is missing.
+
+    A table's file is `<table>.csv` unless `file_names` says otherwise. The tables are kept in
+    the database at `jdbc_url`, or else in the output folder.
+    """
+    if jdbc_url:
+        store = DatabaseStore(spark, jdbc_url)
+    else:
+        store = FolderStore(spark, output_dir or new_location(spark, "staging"))
+    named = {table: filesystem.join(data_dir, name) for table, name in (file_names or {}).items()}
+    loaded = staging.stage_csv_files(spark, staging.csv_manifest(data_dir) | named, store)
     return staging.staging_report(spark, loaded, store)
 
 
@@ -78,6 +91,19 @@ def load_warehouse(
     return published.load_report()
 
 
+def copy_warehouse_to_database(spark: SparkSession, data_dir: str, jdbc_url: str) -> DataFrame:
+    """Replace six database tables with the warehouse published at `data_dir`.
+
+    JDBC has no transaction across Spark's tasks, so the tables change one after the other.
+    """
+    database = DatabaseStore(spark, jdbc_url)
+    tables = Warehouse.read(SnapshotStore(spark, data_dir).current()).tables()
+    for name, table in tables.items():
+        written = database.replace(name, table)
+        log.info("wrote %d rows to %s", written, name)
+    return Warehouse(*map(database.read, tables)).load_report()
+
+
 def full_refresh_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -20,4 +20,5 @@ def statement(name: str) -> str:
     """The statement for a job, with everything that it names filled in."""
     folder = _FOLDER if name in job_names() else _FOLDER / "parts"
     template = Template((folder / f"{name}.sql").read_text(encoding="utf-8").strip())
-    return template.substitute({part: f"({statement(part)})" for part in template.get_identifiers()})
+    parts = {part: f"({statement(part)})" for part in template.get_identifiers()}
+    return template.substitute(parts)

@@ -1,10 +1,11 @@
-"""Run the streaming jobs over stored deliveries, in batches with a restart between them."""
+"""Streaming jobs. Those named `stream_*` replay stored deliveries, restarting between batches."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from staymart.session import unless_set
 from staymart.sources import filesystem
 from staymart.sources.raw_files import read_raw_files
 from staymart.sources.scratch import new_location
@@ -13,11 +14,20 @@ from staymart.sources.tables import read_table
 from staymart.streaming import ingest, live_reports
 from staymart.streaming.batch_tables import BatchTable
 from staymart.streaming.orphans import OrphanRelease
-from staymart.streaming.replay import replay
+from staymart.streaming.replay import replay, run_available
 
 BATCHES = 3
 
 
+def ingest_new_files(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Append the monthly files that have arrived since the last run into the same folder."""
+    path = filesystem.join(output_dir, "monthly_records")
+    files = read_raw_files(spark, data_dir, "monthly_files", streaming=True)
+    checkpoint = filesystem.join(output_dir, "checkpoint")
+    run_available(ingest.monthly_records_writer(files, path), checkpoint)
+    return ingest.records_per_file(spark.read.parquet(path))
+
+
 def stream_monthly_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
@@ -26,11 +36,7 @@ def stream_monthly_files(
     path = filesystem.join(folder, "monthly_records")
     files = read_raw_files(spark, data_dir, "monthly_files")
     replay({"files": files}, partial(ingest.monthly_records_writer, path=path), folder, batches)
-    return (
-        spark.read.parquet(path)
-        .groupBy("file_name", "date", "country", "city")
-        .agg(F.count("*").alias("row_count"), F.sum("reserved_days").alias("reserved_days"))
-    )
+    return ingest.records_per_file(spark.read.parquet(path))
 
 
 def stream_new_months(
@@ -40,7 +46,9 @@ def stream_new_months(
     folder = output_dir or new_location(spark, "stream")
     table = BatchTable(filesystem.join(folder, "new_months"))
     monthly = _monthly(spark, data_dir, "listing_id", "date")
-    replay({"monthly": monthly}, partial(ingest.new_months_writer, table=table), folder, batches)
+    writer = partial(ingest.new_months_writer, table=table)
+    with unless_set(spark, ingest.STATE_ON_DISK):
+        replay({"monthly": monthly}, writer, folder, batches)
     return table.read(spark)
 
 
@@ -75,7 +83,9 @@ def _monthly(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "monthly_data").select(*columns, "delivered_at")
 
 
-def _final_report(monthly: DataFrame, writer, output_dir: str | None, batches: int) -> DataFrame:
+def _final_report(
+    monthly: DataFrame, writer: Callable, output_dir: str | None, batches: int
+) -> DataFrame:
     spark = monthly.sparkSession
     folder = output_dir or new_location(spark, "stream")
     store = SnapshotStore(spark, filesystem.join(folder, "report"))

@@ -19,12 +19,13 @@ LISTING_SEASON_WEIGHT = 4
 LISTING_LEVEL_WEIGHT = 0.5
 
 _PLACE = ["country", "city"]
+_CELL = ["listing_id", "month"]
 
 
 def forecast_occupancy(monthly: DataFrame, weather: DataFrame, year: int) -> DataFrame:
     """Twelve `forecast` rows for each listing seen in the year before `year`.
 
-    Nothing from `year` onward is learned from. To judge the forecast by, `baseline` is the
+    Nothing from `year` onward is learned from. For comparison, `baseline` is the
     listing's mean so far and `actual` what happened, where that is known.
     """
     values = materialize(
@@ -39,7 +40,7 @@ def forecast_occupancy(monthly: DataFrame, weather: DataFrame, year: int) -> Dat
     actuals = values.filter(F.col("year") == year)
     return (
         _project(cells.filter(F.col("last_year") == year - 1), seasons)
-        .join(actuals, ["listing_id", "month"], "left")
+        .join(actuals, _CELL, "left")
         .select(
             "listing_id",
             F.format_string("%04d-%02d", F.lit(year), "month").alias("date"),
@@ -81,7 +82,8 @@ def _city_seasons(cells: DataFrame, weather: DataFrame) -> DataFrame:
         F.sum("seen").alias("country_seen"), F.sum("swing").alias("country_swing")
     )
     climate = F.coalesce("climate_season", F.lit(0.0))
-    country = _revised(climate, COUNTRY_SEASON_WEIGHT, F.col("country_swing"), F.col("country_seen"))
+    evidence = F.col("country_swing"), F.col("country_seen")
+    country = _revised(climate, COUNTRY_SEASON_WEIGHT, *evidence)
     city = _revised(country, CITY_SEASON_WEIGHT, F.col("swing"), F.col("seen"))
     return (
         _for_each_month(cities.select(_PLACE))
@@ -121,7 +123,7 @@ def _project(cells: DataFrame, seasons: DataFrame) -> DataFrame:
     return (
         _for_each_month(cells.select("listing_id", *_PLACE, "baseline", "last_market"))
         .join(seasons, [*_PLACE, "month"])
-        .join(cells.select("listing_id", "month", "seen", "excess"), ["listing_id", "month"], "left")
+        .join(cells.select(*_CELL, "seen", "excess"), _CELL, "left")
         .withColumn("level", usual)
         .withColumn("forecast", F.least(F.greatest(forecast, F.lit(0.0)), F.lit(1.0)))
     )

@@ -1,5 +1,6 @@
 """Suggest a nightly rate for new listings."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
@@ -10,6 +11,8 @@ from staymart.functions.months import start_of
 from staymart.models.listing_features import latest_attributes, plausible, with_features
 from staymart.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 CATEGORIES = ("country", "listing_type", "room_type", "cancellation_policy")
 # A city's premium is estimated as if it had this many more listings without one.
 CITY_WEIGHT = 1.0
@@ -31,8 +34,8 @@ def suggest_rates(listings: DataFrame, new_since: date) -> DataFrame:
         latest_attributes([*CATEGORIES, "city", "guests", "bedrooms"]).alias("latest"),
     )
     stored = materialize(per_listing.select("*", "latest.*").drop("latest"))
-    example_count = stored.filter(is_example).count()
-    if example_count == 0:
+    if stored.filter(is_example).isEmpty():
+        log.warning("no established listing has a rate, so every suggestion is a placeholder of 1")
         return stored.filter("is_new").select(
             "listing_id", F.lit(1.0).alias("predicted_rate"), "actual_rate"
         )
@@ -43,7 +46,7 @@ def suggest_rates(listings: DataFrame, new_since: date) -> DataFrame:
         "log_guests": F.log1p(plausible(F.col("guests"), 50)),
     }
     rows = with_features(stored, CATEGORIES, sizes, 1_024).withColumn("label", F.log("actual_rate"))
-    ridge = LinearRegression(solver="normal", regParam=0.5 / example_count, standardization=False)
+    ridge = LinearRegression(solver="normal", regParam=0.001)
     fitted = ridge.fit(rows.filter(is_example)).transform(rows)
     premium = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + CITY_WEIGHT)
     cities = materialize(fitted.filter(is_example).groupBy(_PLACE).agg(premium.alias("premium")))

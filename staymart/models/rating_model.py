@@ -20,7 +20,7 @@ def score_listings(listings: DataFrame, monthly: DataFrame, new_since: date) ->
 
     The model sees how a listing is booked and what terms it offers. It learns from the rated
     listings first delivered before `new_since`, whose `role` is `train`. The later rated ones
-    are `test` listings to judge it by, and the rest are `unrated`.
+    are `test` listings to measure it on, and the rest are `unrated`.
     """
     label = F.when(F.col("role") == "train", F.col("is_excellent").cast("double"))
     described = _roles(listings, new_since).join(_demand(monthly), "listing_id", "left")

@@ -10,17 +10,17 @@ from staymart.operators.skew import MAX_GROUP_ROWS, by_group_size
 Order = Sequence[Column | str]
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """The whole row that sorts first in each group, nulls lowest.
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row that sorts first in each group, nulls lowest. Its other columns settle ties.
 
     This is an aggregate, so a hot group shrinks to one row per task before the shuffle.
     """
-    return _keep(df, keys, order, F.min_by)
+    return _keep(df, keys, order, F.min)
 
 
-def keep_last(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """The whole row that sorts last in each group, nulls lowest."""
-    return _keep(df, keys, order, F.max_by)
+def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `keep_first`, but the row that sorts last."""
+    return _keep(df, keys, order, F.max)
 
 
 def keep_top(df: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
@@ -63,7 +63,7 @@ def flag_first(
     return by_group_size(df, keys[0], directly, in_lanes, max_group_rows)
 
 
-def _keep(df: DataFrame, keys: Sequence[str], order: Order, pick: Callable) -> DataFrame:
-    rest = F.struct(*[column for column in df.columns if column not in keys])
-    kept = df.groupBy(*keys).agg(pick(rest, F.struct(*order)).alias("_kept"))
+def _keep(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
+    others = sorted({*df.columns} - {*keys, *order})
+    kept = df.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_kept"))
     return kept.select(*keys, "_kept.*").select(df.columns)

@@ -72,10 +72,10 @@ def _totals(
         *aliased(measures),
     )
     order, labelled = [], []
-    for index, (key, total_label) in enumerate(levels):
+    for index, (key, label) in enumerate(levels):
         totalled = F.col("_totalled")[index]
         order += [totalled, F.asc_nulls_last(key)]
-        labelled.append(F.when(totalled, total_label).otherwise(F.col(key).cast("string")).alias(key))
+        labelled.append(F.when(totalled, label).otherwise(F.col(key).cast("string")).alias(key))
     return (
         grouped.filter(~F.col(_BLANK) | F.array_min("_totalled"))
         .orderBy(*fixed, *order)

@@ -90,13 +90,18 @@ def fill_down(
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add the bigint column `name`, numbering the rows from 1 in `order` without gaps.
+    """Add the bigint column `name`, numbering the rows from 1 in `order` without gaps."""
+    return number_sorted_rows(df.orderBy(*order), name)
 
-    The rows are sorted across the cluster and stored, so that the numbers cannot change on a
-    retry. Each partition's numbers are then shifted by the rows in the partitions before it.
+
+def number_sorted_rows(df: DataFrame, name: str) -> DataFrame:
+    """`number_rows` for a frame that is sorted already.
+
+    Each partition numbers its own rows, which are stored so that the numbers cannot change on a
+    retry. They are then shifted by the number of rows in the partitions before.
     """
     places = {"_part": F.spark_partition_id(), name: F.monotonically_increasing_id() + 1}
-    placed = materialize(df.orderBy(*order).withColumns(places))
+    placed = materialize(df.withColumns(places))
     # The first partition writes a file even when it is empty, so a lone file needs no shift.
     if len(placed.inputFiles()) == 1:
         return placed.drop("_part")

@@ -1,5 +1,7 @@
 """Turn the climate normals of weather stations into monthly means per country."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +24,11 @@ FILE_MEASURES = {
 # A country is in the weather table only if it has a series of this measure.
 ANCHOR_MEASURE = "min_temp"
 
-_MONTH_COLUMNS = [name.lower() for name in MONTH_NAMES]
-
 
-def station_series(climate_files: DataFrame) -> DataFrame:
-    """One row per record of the climate files: `measure`, `country`, and `jan` to `dec`.
+def file_readings(climate_files: DataFrame) -> DataFrame:
+    """Twelve rows per record of the climate files, shaped like `station_readings`.
 
-    A file that lacks one of these columns fails the job, and so does an over-long record.
+    A file that lacks `Country` or a month's column fails the job, as does an over-long record.
     """
     measures = F.create_map(*[F.lit(text) for pair in FILE_MEASURES.items() for text in pair])
     measure = F.try_element_at(measures, F.substring_index("file_path", "/", -1))
@@ -45,23 +45,21 @@ def station_series(climate_files: DataFrame) -> DataFrame:
         F.col("surplus") <= 0,
         F.format_string("record %d of %s has too many fields", "record_no", "file_path"),
     )
-    readings = [to_double(F.col("named")[name]).alias(name.lower()) for name in MONTH_NAMES]
-    return records.select("measure", F.col("named.Country").alias("country"), *readings)
+    texts = _by_month(records.select("measure", "named.*"), MONTH_NAMES)
+    return (
+        texts.withColumnRenamed("Country", "country")
+        .withColumn("reading", to_double(F.col("reading")))
+        .withColumn("reading", usable_reading(F.col("reading")))
+    )
 
 
-def monthly_readings(stations: DataFrame) -> DataFrame:
+def station_readings(stations: DataFrame) -> DataFrame:
     """Twelve rows per station series, with a null `reading` where the station has none."""
-    kept = [column for column in stations.columns if column not in _MONTH_COLUMNS]
-    month = F.col("pos") + 1
-    return stations.select(*kept, F.posexplode(F.array(*_MONTH_COLUMNS))).select(
-        *kept,
-        month_name(month).alias("month_name"),
-        month.alias("month"),
-        usable_reading(F.col("col")).alias("reading"),
-    )
+    months = _by_month(stations, [name.lower() for name in MONTH_NAMES])
+    return months.withColumn("reading", usable_reading(F.col("reading")))
 
 
-def clean_weather(stations: DataFrame) -> DataFrame:
+def clean_weather(readings: DataFrame) -> DataFrame:
     """The staged weather table: the mean of each measure per country spelling and month.
 
     All five measures come from one aggregation. Countries are lower-cased only afterwards, so
@@ -69,8 +67,8 @@ def clean_weather(stations: DataFrame) -> DataFrame:
     """
     measure = F.col("measure")
     means = (
-        monthly_readings(stations.dropna(subset="country"))
-        .groupBy("country", "month", "month_name")
+        readings.dropna(subset="country")
+        .groupBy("country", "month")
         .agg(
             F.bool_or(measure == ANCHOR_MEASURE).alias("has_anchor"),
             *[F.avg(F.when(measure == m, F.col("reading"))).alias(m) for m in WEATHER_MEASURES],
@@ -79,7 +77,7 @@ def clean_weather(stations: DataFrame) -> DataFrame:
     return number_rows(means.filter("has_anchor"), ["country", "month"], "row_no").select(
         "row_no",
         F.lower("country").alias("country"),
-        F.col("month_name").alias("month"),
+        month_name(F.col("month")).alias("month"),
         *WEATHER_MEASURES,
     )
 
@@ -87,15 +85,24 @@ def clean_weather(stations: DataFrame) -> DataFrame:
 def coverage(stations: DataFrame) -> DataFrame:
     """Per country, measure and month, the mean reading and how much data stands behind it."""
     reading = F.col("reading")
+    reporting_station = F.when(reading.isNotNull(), F.col("station_id"))
     months = (
-        monthly_readings(stations.dropna(subset="country"))
+        station_readings(stations.dropna(subset="country"))
         .groupBy("country", "measure", "month")
         .agg(
             F.count(reading).alias("reading_count"),
             F.count_if(reading.isNull()).alias("missing_count"),
-            F.count_distinct(F.when(reading.isNotNull(), F.col("station_id"))).alias("station_count"),
+            F.count_distinct(reporting_station).alias("station_count"),
             F.avg(reading).alias("mean_value"),
         )
     )
     has_anchor = F.bool_or(F.col("measure") == ANCHOR_MEASURE).over(Window.partitionBy("country"))
     return months.withColumn("has_min_temp", has_anchor)
+
+
+def _by_month(df: DataFrame, month_columns: Sequence[str]) -> DataFrame:
+    kept = [column for column in df.columns if column not in month_columns]
+    month = F.col("index") + 1
+    return df.select(*kept, F.posexplode(F.array(*month_columns)).alias("index", "reading")).select(
+        *kept, month_name(month).alias("month_name"), month.alias("month"), "reading"
+    )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,12 @@ from pyspark.sql.types import StringType
 from staymart.functions.months import first_day
 from staymart.functions.text import matches_choice
 from staymart.operators.frames import stack_labelled
-from staymart.operators.running import number_rows
+from staymart.operators.running import number_rows, number_sorted_rows
 from staymart.plans import reports
 from staymart.plans.reports import Choice
 from staymart.plans.staging import dated, tourism_by_year
 from staymart.plans.warehouse import Warehouse
+from staymart.session import run_together
 from staymart.sources import filesystem
 from staymart.sources.flat_files import write_json
 
@@ -84,11 +86,9 @@ def export_reports(warehouse: Warehouse, folder: str) -> DataFrame:
 
     Returns an index of the exported rows: `report`, `position`, `row_label` and `json_row`.
     """
-    exported = {
-        name: _export(answer_report(warehouse, name), filesystem.join(folder, name))
-        for name in REPORTS
-    }
-    return stack_labelled(exported, "report")
+    exports = [partial(_export, warehouse, name, folder) for name in REPORTS]
+    exported = run_together(warehouse.dim_country.sparkSession, *exports)
+    return stack_labelled(dict(zip(REPORTS, exported)), "report")
 
 
 def filter_options(listings: DataFrame) -> DataFrame:
@@ -137,10 +137,10 @@ def metric_series(
     )
 
 
-def _export(report: DataFrame, path: str) -> DataFrame:
-    placed = report.withColumn("_place", F.monotonically_increasing_id())
-    rows = number_rows(placed, ["_place"], "position")
-    write_json(rows.orderBy("position").select(report.columns), path)
+def _export(warehouse: Warehouse, name: str, folder: str) -> DataFrame:
+    report = answer_report(warehouse, name)
+    rows = number_sorted_rows(report, "position")
+    write_json(rows.orderBy("position").select(report.columns), filesystem.join(folder, name))
     keys = [field.name for field in report.schema if field.dataType == StringType()]
     label = F.concat_ws(" / ", *[F.coalesce(key, F.lit("(null)")) for key in keys])
     return rows.select(

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.numbers import is_bigint, is_number, sum_of_counts, to_integer
+from staymart.functions.text import null_if_missing
 from staymart.operators.frames import stack, stack_labelled
 from staymart.plans.rental_files import csv_files, kept_records, name_piece
-from staymart.sources.csv_records import field_text, read_records, with_header
+from staymart.sources.csv_records import read_records, with_header
 
 
 def both_folders(listing_files: DataFrame, monthly_files: DataFrame) -> DataFrame:
     """The CSV files of both kinds, told apart by `folder`."""
-    return csv_files(stack_labelled({"listings": listing_files, "monthly": monthly_files}, "folder"))
+    folders = {"listings": listing_files, "monthly": monthly_files}
+    return csv_files(stack_labelled(folders, "folder"))
 
 
 def stack_under_template(files: DataFrame, template: Sequence[str]) -> DataFrame:
@@ -24,7 +26,7 @@ def stack_under_template(files: DataFrame, template: Sequence[str]) -> DataFrame
     fields = F.zip_with(
         "header",
         "fields",
-        lambda name, raw: F.struct(name.alias("name"), field_text(raw).alias("text")),
+        lambda name, field: F.struct(name.alias("name"), null_if_missing(field).alias("text")),
     )
     others = F.filter(fields, lambda f: f["text"].isNotNull() & ~f["name"].isin(*template))
     extras = F.transform(F.sort_array(others), lambda f: F.concat_ws("=", f["name"], f["text"]))
@@ -122,9 +124,11 @@ def _header_drift(files: DataFrame) -> DataFrame:
         F.count_distinct("position").cast("int").alias("position_count"),
     )
     files_without = F.sum("files_led").over(Window.partitionBy("folder")) - F.col("files_with")
-    return counts.select(
-        "folder", "column_name", "files_with", files_without.alias("files_without"), "position_count"
-    ).dropna(subset="column_name")
+    return (
+        counts.withColumn("files_without", files_without)
+        .dropna(subset="column_name")
+        .select("folder", "column_name", "files_with", "files_without", "position_count")
+    )
 
 
 def _value_kinds(files: DataFrame) -> DataFrame:
@@ -132,7 +136,7 @@ def _value_kinds(files: DataFrame) -> DataFrame:
     values = fields.select(
         "folder",
         F.get("header", "pos").alias("column_name"),
-        field_text(F.col("col")).alias("text"),
+        null_if_missing(F.col("col")).alias("text"),
     )
     text = F.col("text")
     return values.groupBy("folder", "column_name").agg(

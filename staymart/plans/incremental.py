@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.months import is_valid_month, valid_month
+from staymart.functions.numbers import sum_of_counts
 from staymart.operators.dedupe import keep_last
 from staymart.operators.frames import stack
 from staymart.operators.running import number_rows
@@ -16,62 +17,64 @@ from staymart.sources.tables import refuse_to_overwrite_input
 
 log = logging.getLogger(__name__)
 
+MONTHLY_TABLE = "monthly"
+KEYS_TABLE = "listing_keys"
 # Of two rows for one listing and month, the greater by these columns counts.
 RESTATEMENT_ORDER = ("delivered_at", "reserved_days", "occupancy", "rate_avg", "revenue")
 
 
-def merge_monthly(store: SnapshotStore, delivery: DataFrame) -> DataFrame:
-    """Merge monthly rows into the store's table, one row per listing and month, and return it.
+def merge_monthly(store: SnapshotStore, delivery: DataFrame) -> None:
+    """Merge monthly rows into the store's `MONTHLY_TABLE`, one row per listing and month.
 
     Only the months that the delivery touches are read and rewritten. The table changes in one
     step, so a failed merge leaves it as it was.
     """
-    key = ["listing_id", "date"]
     rows = delivery.filter(is_valid_month(F.col("date")))
     if stored := store.latest():
         # Valid months only, so the calendar bounds this list.
         months = [row.date for row in rows.select("date").distinct().collect()]
-        rows = stack([stored.table("monthly").filter(F.col("date").isin(months)), rows])
-    # The other columns settle full ties, so that the order of merges cannot show.
-    order = [*RESTATEMENT_ORDER, *sorted({*rows.columns} - {*key, *RESTATEMENT_ORDER})]
-    return store.publish_partitions("monthly", keep_last(rows, key, order), "date").table("monthly")
+        rows = stack([rows, stored.table(MONTHLY_TABLE).filter(F.col("date").isin(months))])
+    winners = keep_last(rows, ["listing_id", "date"], RESTATEMENT_ORDER)
+    store.publish_partitions(MONTHLY_TABLE, winners, "date")
 
 
-def extend_listing_keys(store: SnapshotStore, listings: DataFrame, load_no: int) -> DataFrame:
-    """Give the listings that have no surrogate key yet the next ones, and return all keys.
+def extend_listing_keys(store: SnapshotStore, listings: DataFrame, load_no: int) -> None:
+    """Add the listings that have no surrogate key yet to the store's `KEYS_TABLE`.
 
-    New ids are numbered in ascending order. The keys of other loads aren't rewritten.
+    They get the next keys, in order of their ids. The keys of other loads aren't rewritten.
     """
     ids, last_key, same_load = listings.select("listing_id").distinct(), 0, []
     if stored := store.latest():
-        known = stored.table("listing_keys")
+        known = stored.table(KEYS_TABLE)
         ids = ids.join(known, "listing_id", "left_anti")
         last_key = known.count()
         same_load.append(known.filter(F.col("load_no") == load_no))
     added = number_rows(ids, ["listing_id"], "listing_key").withColumns(
         {"listing_key": F.col("listing_key") + last_key, "load_no": F.lit(load_no)}
     )
-    published = store.publish_partitions("listing_keys", stack([added, *same_load]), "load_no")
-    return published.table("listing_keys")
+    if not stored or not added.isEmpty():
+        store.publish_partitions(KEYS_TABLE, stack([added, *same_load]), "load_no")
 
 
-def replace_months(monthly: DataFrame, path: str) -> DataFrame:
-    """Replace the dates that `monthly` holds in the table at `path`, and return that table.
+def store_by_month(monthly: DataFrame, path: str, keep_other_months: bool = False) -> DataFrame:
+    """Replace the table at `path`, which has a folder per date, and return it.
 
-    The table has a folder per date. The files of all other dates stay as they are.
+    With `keep_other_months`, the files of the dates that `monthly` lacks stay as they are.
     """
     refuse_to_overwrite_input(monthly, path)
     rows = monthly.withColumn("period", _period()).hint("rebalance", "period")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    scope = "dynamic" if keep_other_months else "static"
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy("period").parquet(path)
     return monthly.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def refresh_months(monthly: DataFrame, delivery: DataFrame, path: str) -> DataFrame:
-    """`replace_months` with all of `monthly`'s rows for the dates that a delivery touches."""
+    """Replace the dates that a delivery touches with all of `monthly`'s rows for them."""
     touched = materialize(delivery.select(F.col("date").alias("touched")).distinct())
     is_touched = F.col("date").eqNullSafe(F.col("touched"))
-    return replace_months(monthly.join(touched, is_touched, "left_semi"), path)
+    rows = monthly.join(touched, is_touched, "left_semi")
+    return store_by_month(rows, path, keep_other_months=True)
 
 
 def file_inventory(table: DataFrame) -> DataFrame:
@@ -81,16 +84,11 @@ def file_inventory(table: DataFrame) -> DataFrame:
 
 def compare_inventories(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per date, its rows in two `file_inventory` results, and whether it has new files."""
-    files = before.withColumnRenamed("count", "before").join(
-        after.withColumnRenamed("count", "after"),
-        before["date"].eqNullSafe(after["date"]) & (before["file"] == after["file"]),
-        "full",
-    )
-    return files.groupBy(F.coalesce(before["date"], after["date"]).alias("date")).agg(
-        F.coalesce(F.sum("before"), F.lit(0)).alias("rows_before"),
-        F.coalesce(F.sum("after"), F.lit(0)).alias("rows_after"),
-        F.bool_or(F.col("before").isNull()).alias("replaced"),
-    )
+    sides = {"rows_before": before, "rows_after": after}
+    sums = [sum_of_counts(name).alias(name) for name in sides]
+    rows = stack(side.withColumnRenamed("count", name) for name, side in sides.items())
+    files = rows.groupBy("date", "file").agg(*sums)
+    return files.groupBy("date").agg(*sums, F.bool_or(F.col("rows_before") == 0).alias("replaced"))
 
 
 def refresh_type_report(

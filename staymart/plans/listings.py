@@ -14,8 +14,9 @@ TRACKED_COLUMNS = ("rating_overall", "cancellation_policy", "room_type")
 def latest_value(listings: DataFrame, column: str) -> DataFrame:
     """Each listing's `column` as last delivered; of several, the first non-null in sort order."""
     age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("delivered_at")
-    rows = listings.select("listing_id", column, age.alias("age"))
-    return keep_first(rows, ["listing_id"], ["age", F.col(column).isNull(), column]).drop("age")
+    order = {"age": age, "is_null": F.col(column).isNull()}
+    rows = listings.withColumns(order).select("listing_id", *order, column)
+    return keep_first(rows, ["listing_id"], [*order, column]).drop(*order)
 
 
 def listing_history(listings: DataFrame) -> DataFrame:

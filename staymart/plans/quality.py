@@ -268,9 +268,8 @@ def month_gaps(monthly: DataFrame) -> DataFrame:
 def suggest_country_names(monthly: DataFrame, tourism: DataFrame) -> DataFrame:
     """For each rental country that the visitor statistics lack, the nearest name they have."""
     known = tourism.select("country")
-    countries = monthly.dropna(subset="country").groupBy("country")
-    unmatched = countries.agg(F.count("*").alias("monthly_rows")).join(known, "country", "left_anti")
-    return nearest_names(unmatched, "country", known)
+    countries = monthly.groupBy("country").agg(F.count("*").alias("monthly_rows")).dropna()
+    return nearest_names(countries.join(known, "country", "left_anti"), "country", known)
 
 
 def _value_tallies(table: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from staymart.functions.numbers import parse_as, to_integer
-from staymart.operators.frames import require, with_columns_once
+from staymart.operators.frames import require
 from staymart.schemas import LISTING_TYPES, MONTHLY_TYPES
 from staymart.sources.csv_records import read_records, with_header
 from staymart.sources.scratch import materialize
@@ -41,9 +41,8 @@ def clean_listings(listing_files: DataFrame, separator: str = "_") -> DataFrame:
 
 def listing_ids(listing_files: DataFrame) -> DataFrame:
     """The `listing_id` column of `clean_listings`, without the cost of the other columns."""
-    records = kept_records(listing_files, ["listing_id"])
-    ids = with_columns_once(records, listing_id=to_integer(F.col("named.listing_id")))
-    return ids.select("listing_id").dropna()
+    texts = kept_records(listing_files, ["listing_id"]).select("named.*")
+    return texts.select(to_integer(F.col("listing_id")).alias("listing_id")).dropna()
 
 
 def monthly_records(monthly_files: DataFrame, separator: str = "_") -> DataFrame:
@@ -64,14 +63,8 @@ def clean_monthly(monthly_files: DataFrame, listings: DataFrame, separator: str
 
 def _typed_records(files: DataFrame, types: Mapping[str, DataType], separator: str) -> DataFrame:
     place = {piece: name_piece(piece, separator) for piece in ("country", "city")}
-    placed = require(
-        with_columns_once(csv_files(files), **place),
-        F.col("city").isNotNull(),
-        F.concat(F.lit("no country and city in the file name "), "file_name"),
-    )
-    fields = [name for name in types if name not in place]
-    texts = kept_records(placed, fields).select("file_name", *place, "named")
-    typed = with_columns_once(
-        texts, **{name: parse_as(F.col("named")[name], types[name]) for name in fields}
-    )
-    return typed.dropna(subset="listing_id").select("file_name", *types)
+    problem = F.concat(F.lit("no country and city in the file name "), "file_name")
+    placed = require(csv_files(files).withColumns(place), F.col("city").isNotNull(), problem)
+    values = {name: parse_as(F.col(name), types[name]) for name in types if name not in place}
+    texts = kept_records(placed, list(values)).select("file_name", *place, "named.*")
+    return texts.withColumns(values).dropna(subset="listing_id").select("file_name", *types)

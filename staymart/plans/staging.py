@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection, Mapping
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from staymart.operators.frames import stack_labelled
 from staymart.operators.running import number_rows
 from staymart.plans import climate, rental_files, visitor_sheets
 from staymart.schemas import INPUT_SCHEMAS
+from staymart.session import run_together
 from staymart.sources import filesystem
 from staymart.sources.flat_files import read_csv, store_csv
 from staymart.sources.stores import TableStore
@@ -67,13 +69,22 @@ def clean_to_csv(
 ) -> Staging:
     """Clean all raw files into four CSV outputs in `folder`, and return those as read back."""
     paths = csv_manifest(folder)
-    listings = store_csv(rental_files.clean_listings(listing_files), paths["listings_data"])
-    monthly = store_csv(rental_files.clean_monthly(monthly_files, listings), paths["monthly_data"])
-    sheets = visitor_sheets.from_workbooks(tourism_workbooks)
-    tourism = store_csv(visitor_sheets.clean_tourism(sheets), paths["tourism_data"])
-    stations = climate.station_series(climate_files)
-    weather = store_csv(climate.clean_weather(stations), paths["weather_data"])
-    return Staging(listings, monthly, tourism, weather)
+
+    def rentals() -> tuple[DataFrame, DataFrame]:
+        listings = store_csv(rental_files.clean_listings(listing_files), paths["listings_data"])
+        monthly = rental_files.clean_monthly(monthly_files, listings)
+        return listings, store_csv(monthly, paths["monthly_data"])
+
+    def tourism() -> DataFrame:
+        sheets = visitor_sheets.from_workbooks(tourism_workbooks)
+        return store_csv(visitor_sheets.clean_tourism(sheets), paths["tourism_data"])
+
+    def weather() -> DataFrame:
+        readings = climate.file_readings(climate_files)
+        return store_csv(climate.clean_weather(readings), paths["weather_data"])
+
+    rental_tables, *others = run_together(listing_files.sparkSession, rentals, tourism, weather)
+    return Staging(*rental_tables, *others)
 
 
 def stage_csv_files(
@@ -86,18 +97,21 @@ def stage_csv_files(
 
     A missing file is skipped with a warning: its table stays as it is, and its count is None.
     """
-    loaded = dict.fromkeys(manifest)
-    for name, path in manifest.items():
+
+    def stage(name: str, path: str) -> int | None:
         if not filesystem.exists(spark, path):
             log.warning("skipping %s: nothing at %s", name, path)
-            continue
+            return None
         schema = INPUT_SCHEMAS.get(name, StructType())
         rows = read_csv(spark, path, schema, missing_tokens)
         if "row_no" in schema.names and "row_no" not in rows.columns:
             rows = _with_file_order(rows)
-        loaded[name] = store.replace(name, rows)
-        log.info("loaded %d rows into %s", loaded[name], name)
-    return loaded
+        count = store.replace(name, rows)
+        log.info("loaded %d rows into %s", count, name)
+        return count
+
+    counts = run_together(spark, *[partial(stage, *entry) for entry in manifest.items()])
+    return dict(zip(manifest, counts))
 
 
 def staging_report(

@@ -14,6 +14,7 @@ from staymart.functions.text import normalise_name
 from staymart.operators.frames import stack_labelled
 from staymart.operators.running import number_rows
 from staymart.plans.staging import Staging, tourism_by_year, weather_by_month
+from staymart.session import run_together
 from staymart.sources.scratch import materialize
 from staymart.sources.snapshots import Snapshot, SnapshotStore
 
@@ -39,7 +40,11 @@ class Warehouse(NamedTuple):
     @classmethod
     def build(cls, staging: Staging) -> "Warehouse":
         """Number the countries and months now; the other four tables stay lazy."""
-        countries, dates = dim_country(staging), dim_date(staging.monthly)
+        countries, dates = run_together(
+            staging.monthly.sparkSession,
+            lambda: dim_country(staging),
+            lambda: dim_date(staging.monthly),
+        )
         return cls(
             countries,
             dates,

@@ -97,10 +97,10 @@ def growth_from_weather(tourism: DataFrame, weather: DataFrame, monthly: DataFra
 def _occupancy_cells(monthly: DataFrame) -> DataFrame:
     lowest, highest = F.min("occupancy"), F.max("occupancy")
     # Summation noise must not make equal means differ, or a constant series would seem to vary.
-    mean = F.round(F.avg("occupancy"), 13)
+    mean = F.round(F.when(lowest == highest, lowest).otherwise(F.avg("occupancy")), 13)
     return dated(monthly).groupBy(_CELL).agg(
         F.count("*").alias("rows"),
-        F.when(lowest == highest, F.round(lowest, 13)).otherwise(mean).alias("occupancy"),
+        mean.alias("occupancy"),
         F.var_pop("occupancy").alias("variance"),
         lowest.alias("lowest"),
         highest.alias("highest"),

@@ -1,7 +1,10 @@
-"""The Spark session that the command line uses. Every job also runs in a session of your own."""
+"""Sessions and their settings. Every job also runs in a session of your own."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -9,6 +12,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -16,3 +23,27 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and the cluster's size are left to `spark-submit`."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("staymart").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a while those of the settings for which the session has no value of its own."""
+    applied = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that small ones don't leave the cluster idle.
+
+    Returns their results in order. The first failure is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        # Each thread needs its own copy of the caller's job group and other local properties.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -18,17 +18,20 @@ LARGE_FILE_BYTES = 8 * 1024 * 1024
 _BLOCK_RECORDS = 2_000
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
+_BYTE_ORDER_MARK = r"\A﻿"
+_FIELD_START = rf"(?<=\A|{_BYTE_ORDER_MARK}|[,\n])"
 # Runs to the end of the line. A quote opens a quoted stretch only at the start of a field.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_RECORD = rf'(?:{_BYTE_ORDER_MARK})?+((?:[^"\r\n]++|{_FIELD_START}{_QUOTED}|"|\r(?!\n))++)'
 _FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
-_BYTE_ORDER_MARK = "﻿"
 
 
 def with_header(files: DataFrame, trim: bool = False) -> DataFrame:
     """Add `header`, the array of each file's column names, trimmed of spaces if asked."""
-    line = F.regexp_extract(_text(), _RECORD, 0)
-    names = F.transform(_split(line), lambda raw: F.trim(_unquote(raw)) if trim else _unquote(raw))
-    return with_columns_once(files, header=F.when(line == "", F.array()).otherwise(names))
+    line = F.col("header")
+    names = F.when(line == "", F.array()).otherwise(_split(line))
+    return files.withColumn("header", F.regexp_extract("content", _RECORD, 1)).withColumn(
+        "header", F.transform(names, lambda name: F.trim(name)) if trim else names
+    )
 
 
 def read_records(
@@ -40,23 +43,21 @@ def read_records(
 
     - `record_no`: its position in the file, from 1 after the header;
     - `record`: its text;
-    - `fields`: its fields as written, to be read with `field_text`;
+    - `fields`: its fields without their quoting;
     - `surplus`: how many more fields it has than the header, negative if it has fewer;
     - `named`: a struct with the text of `columns`, null where missing or absent from the file.
     """
-    places = [F.array_position("header", name).cast("int") - 1 for name in columns]
-    placed = files.withColumn("_places", F.array(*places).cast("array<int>"))
+    wanted = F.lit(list(columns)).cast("array<string>")
+    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    placed = files.withColumn("_places", places)
     is_large = F.octet_length("content") > large_file_bytes
     block = F.floor(F.col("record_no") / _BLOCK_RECORDS)
     large = _explode(placed.filter(is_large).withColumn("_file", F.xxhash64("content")))
     records = _explode(placed.filter(~is_large)).unionByName(
         large.repartition("_file", block).drop("_file")
     )
-    fields = F.col("fields")
-    named = [
-        field_text(F.get(fields, F.col("_places")[index])).alias(name)
-        for index, name in enumerate(columns)
-    ]
+    fields, place = F.col("fields"), F.col("_places")
+    named = [null_if_missing(F.get(fields, place[n])).alias(name) for n, name in enumerate(columns)]
     return (
         with_columns_once(records, fields=_split(F.col("record")))
         .withColumns({"surplus": F.size(fields) - F.size("header"), "named": F.struct(*named)})
@@ -64,29 +65,18 @@ def read_records(
     )
 
 
-def field_text(raw: Column) -> Column:
-    """The text of a field without its quoting; null if it is a missing-value token."""
-    return null_if_missing(_unquote(raw))
-
-
-def _text() -> Column:
-    content = F.col("content")
-    return F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(
-        content
-    )
-
-
 def _explode(files: DataFrame) -> DataFrame:
-    lines = F.posexplode(F.regexp_extract_all(_text(), F.lit(_RECORD), 0))
+    lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 1))
     records = files.select("*", lines.alias("record_no", "record")).drop("content")
     return records.filter(F.col("record_no") > 0)
 
 
 def _split(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(written, _unquote)).otherwise(F.split(record, ","))
 
 
-def _unquote(raw: Column) -> Column:
-    inner = F.regexp_replace(raw, r'(?s)\A"(.*)"', "$1")
-    return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
+def _unquote(field: Column) -> Column:
+    inner = F.regexp_replace(field, r'(?s)\A"(.*)"', "$1")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -55,15 +55,16 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed when the application ends."""
+def create_folder(spark: SparkSession, path: str, temporary: bool = False) -> None:
+    """Make a folder, failing if it exists. A temporary one goes when the application ends."""
     storage, location = _locate(spark, path)
     if storage.exists(location):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} exists already")
     storage.mkdirs(location)
-    storage.deleteOnExit(location)
+    if temporary:
+        storage.deleteOnExit(location)
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from staymart.functions.numbers import parse_as
 from staymart.functions.text import MISSING_TOKENS, null_if_missing
@@ -46,13 +46,16 @@ def read_csv(
     The header decides the columns and their order; `schema` types those that it names. Fields
     that equal one of `missing_tokens` are null. A field that doesn't fit its type fails the job.
     """
-    texts = spark.read.options(**_READ_OPTIONS, enforceSchema=False).csv(path)
-    types = {field.name: field.dataType for field in schema}
-    columns = [
-        _typed(null_if_missing(texts[index], missing_tokens), name, types.get(name)).alias(name)
-        for index, name in enumerate(texts.columns)
-    ]
-    return texts.select(columns)
+    fields = spark.read.options(**_READ_OPTIONS, enforceSchema=False).csv(path)
+    # A header may hold dots or backticks, so the columns go by their position for a moment.
+    positions = [f"_{n}" for n in range(len(fields.columns))]
+    texts = [null_if_missing(F.col(position), missing_tokens) for position in positions]
+    values = {
+        column.name: _parse_or_fail(column)
+        for column in schema
+        if column.name in fields.columns and column.dataType != StringType()
+    }
+    return fields.toDF(*positions).select(texts).toDF(*fields.columns).withColumns(values)
 
 
 def write_json(df: DataFrame, path: str) -> None:
@@ -61,8 +64,8 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path, ignoreNullFields=False)
 
 
-def _typed(text: Column, name: str, data_type: DataType | None) -> Column:
-    if data_type in (None, StringType()):
-        return text
-    problem = F.concat(F.lit(f"{name} is no {data_type.simpleString()}: "), text)
-    return F.coalesce(parse_as(text, data_type), F.when(text.isNotNull(), F.raise_error(problem)))
+def _parse_or_fail(column: StructField) -> Column:
+    text = F.col(column.name)
+    problem = F.concat(F.lit(f"{column.name} is no {column.dataType.simpleString()}: "), text)
+    value = F.coalesce(parse_as(text, column.dataType), F.raise_error(problem))
+    return F.when(text.isNotNull(), value)

@@ -18,18 +18,24 @@ FOLDERS = {
     "climate_files": ("climate", "*.csv"),
     "tourism_workbooks": ("workbooks", "*.xlsx"),
 }
+_LOOSE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_raw_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The raw files of one kind in `FOLDERS`, packed or loose.
+def read_raw_files(
+    spark: SparkSession, data_dir: str, name: str, streaming: bool = False
+) -> DataFrame:
+    """The raw files of one kind in `FOLDERS`, packed or loose, or a stream of the loose ones.
 
     A loose workbook belongs to the release whose number names its folder, or else to release 0.
+    As in every Spark source, loose files whose names start with `_` or `.` count as hidden.
     """
     folder_name, pattern = FOLDERS[name]
     folder = filesystem.join(data_dir, folder_name)
-    if filesystem.exists(spark, table_path(data_dir, name)) or not filesystem.exists(spark, folder):
+    is_packed = filesystem.exists(spark, table_path(data_dir, name))
+    if not streaming and (is_packed or not filesystem.exists(spark, folder)):
         return read_table(spark, data_dir, name)
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = (spark.readStream if streaming else spark.read).schema(_LOOSE_FILE_SCHEMA)
+    files = reader.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     release = F.regexp_extract("path", rf"/{folder_name}/([0-9]+)/[^/]*\z", 1).try_cast("bigint")
     columns = {
         "file_path": F.col("path"),
@@ -38,6 +44,5 @@ def read_raw_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         "delivered_at": F.col("modificationTime"),
         "content": F.col("content"),
     }
-    return files.select(
-        [columns[field.name].cast(field.dataType).alias(field.name) for field in INPUT_SCHEMAS[name]]
-    )
+    schema = INPUT_SCHEMAS[name]
+    return files.select([columns[f.name].cast(f.dataType) for f in schema]).toDF(*schema.names)

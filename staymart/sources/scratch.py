@@ -43,7 +43,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_location(spark, "work")
-    filesystem.create_temporary_folder(spark, folder)
+    filesystem.create_folder(spark, folder, temporary=True)
     df.write.mode("append").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 

@@ -53,7 +53,7 @@ class Snapshot:
         return stack(
             self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
             for folder, paths in partitions.items()
-        )
+        ).select(schema.names)
 
     def _folder(self, version: str, name: str) -> str:
         return filesystem.join(self.root, version, name)

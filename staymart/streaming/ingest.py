@@ -8,18 +8,34 @@ from staymart.functions.months import is_valid_month
 from staymart.plans.rental_files import monthly_records
 from staymart.streaming.batch_tables import BatchTable
 
+# Settings under which a stream's state lives on disk rather than in the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def monthly_records_writer(files: DataFrame, path: str) -> DataStreamWriter:
     """Append the typed records of arriving monthly files, with their file name, to a table."""
     return monthly_records(files).writeStream.format("parquet").option("path", path)
 
 
+def records_per_file(records: DataFrame) -> DataFrame:
+    """The rows and reserved days that `monthly_records_writer` stored, per file and month."""
+    return records.groupBy("file_name", "date", "country", "city").agg(
+        F.count("*").alias("row_count"), F.sum("reserved_days").alias("reserved_days")
+    )
+
+
 def new_months_writer(monthly: DataFrame, table: BatchTable) -> DataStreamWriter:
     """Append each listing and month to `table` once, with the time of its first delivery.
 
-    A month can be restated years later, so keys never expire; keep the state in RocksDB. It is
-    an aggregate rather than `dropDuplicates`, which would keep an arbitrary row of the first
-    batch and send all copies of a hot key to one task.
+    A month can be restated years later, so keys never expire: start the stream under
+    `STATE_ON_DISK`. It is an aggregate rather than `dropDuplicates`, which would keep an
+    arbitrary row of the first batch and send all copies of a hot key to one task.
     """
     batch_time = F.col("batch_time")
     keys = (

@@ -34,16 +34,18 @@ def replay(
     spark = next(iter(tables.values())).sparkSession
     checkpoint = filesystem.join(folder, "checkpoint")
     landing = {name: filesystem.join(folder, "landing", name) for name in tables}
-    if any(filesystem.exists(spark, path) for path in landing.values()):
-        raise FileExistsError(f"{folder} holds an earlier replay, whose rows would count twice")
+    for path in landing.values():
+        # Fails on the folder of an earlier replay, whose rows would count twice.
+        filesystem.create_folder(spark, path)
+    streams = {
+        name: spark.readStream.schema(df.schema).parquet(landing[name])
+        for name, df in tables.items()
+    }
+    writer = make_writer(**streams)
     for is_due in _periods(stack(df.select("delivered_at") for df in tables.values()), batches):
         for name, df in tables.items():
             df.filter(is_due).write.mode("append").parquet(landing[name])
-        streams = {
-            name: spark.readStream.schema(df.schema).parquet(landing[name])
-            for name, df in tables.items()
-        }
-        run_available(make_writer(**streams), checkpoint)
+        run_available(writer, checkpoint)
 
 
 def _periods(deliveries: DataFrame, count: int) -> list[Column]:
