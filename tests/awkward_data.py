@@ -147,7 +147,8 @@ def _csv_text(draw: random.Random, lines: list[list[str]]) -> str:
     ending, text = draw.choice(["\n", "\r\n"]), io.StringIO()
     quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     csv.writer(text, lineterminator=ending, quoting=quoting).writerows(lines)
-    return draw.choice(["", "﻿"]) + text.getvalue().removesuffix(draw.choice(["", ending]))
+    mark = draw.choice(["", "\N{BYTE ORDER MARK}"])
+    return mark + text.getvalue().removesuffix(draw.choice(["", ending]))
 
 
 def _rental_files(draw: random.Random, kind: str, pools: dict[str, list[str]]) -> list[dict]:
@@ -160,8 +161,8 @@ def _rental_files(draw: random.Random, kind: str, pools: dict[str, list[str]]) -
             fields = [draw.choice(pools[name]) for name in header]
             lines.append(draw.choice([fields] * 8 + [fields[:3], fields + [""], fields * 2, []]))
         name = f"{draw.choice(places)}_{kind}{number}{draw.choice(['.csv'] * 8 + ['.CSV', '.bak'])}"
-        delivered_at = draw.choice(DELIVERIES)
-        files.append(dict(file_name=name, content=_csv_text(draw, lines), delivered_at=delivered_at))
+        arrival = draw.choice(DELIVERIES)
+        files.append(dict(file_name=name, content=_csv_text(draw, lines), delivered_at=arrival))
     return files
 
 

@@ -52,3 +52,9 @@ def loadable_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """All tables, without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request) -> str:
+    """Each kind of data folder in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -11,6 +11,7 @@ from zipfile import ZipFile
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -81,17 +82,45 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def edit_distance(first: str, second: str) -> int:
+    """The fewest single-character edits between two texts."""
+    above = range(len(second) + 1)
+    for count, a in enumerate(first, 1):
+        row = [count]
+        for b, diagonal, up in zip(second, above, above[1:]):
+            row.append(min(diagonal + (a != b), up + 1, row[-1] + 1))
+        above = row
+    return above[-1]
+
+
+def least_connected(groups) -> dict:
+    """For each member of the groups, the least member that a chain of groups joins it to."""
+    joined = {}
+    for group in groups:
+        merged = set(group).union(*[joined.get(member, ()) for member in group])
+        joined.update(dict.fromkeys(merged, merged))
+    return {member: min(merged) for member, merged in joined.items()}
+
+
+def failing(df, column: str):
+    """The frame with a column whose computation fails, as when a job dies partway."""
+    return df.withColumn(column, F.raise_error("made to fail").cast(df.schema[column].dataType))
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Run with other session settings for a while."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def workbook(sheets: dict[str, list[list] | str], shared: tuple[str, ...] = ()) -> bytes:

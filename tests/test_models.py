@@ -6,7 +6,6 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from staymart.jobs import modelling
 from tests.helpers import assert_same_rows, read_records, records, run_sql, write_tables
@@ -15,11 +14,6 @@ NEW_YEAR = datetime(2024, 1, 1)
 VALID = "regexp_full_match(date, '[0-9]{4}-(0[1-9]|1[0-2])') AND date NOT LIKE '0000%'"
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
 def query(data_dir: str, statement: str) -> pd.DataFrame:
     columns, found = run_sql(data_dir, statement)
     return pd.DataFrame(found, columns=columns)
@@ -137,7 +131,8 @@ def test_forecast_does_not_see_the_year_it_forecasts(spark, sample_dir, tmp_path
         return {"occupancy": 0.99, "city": "elsewhere"} if (row["date"] or "") > "2024" else {}
 
     folders = sample_dir, altered(sample_dir, tmp_path, "monthly_data", change)
-    assert_same_rows(*(modelling.occupancy_forecast(spark, f).drop("actual").collect() for f in folders))
+    results = (modelling.occupancy_forecast(spark, folder) for folder in folders)
+    assert_same_rows(*(result.drop("actual").collect() for result in results))
 
 
 def test_rate_model(spark, data_dir):
@@ -169,7 +164,7 @@ def test_rate_model_does_not_see_the_rates_of_new_listings(spark, sample_dir, tm
 
 
 def test_rate_model_with_a_single_example(spark, tmp_path):
-    listings = [{"listing_id": 1, "ttm_avg_rate": 80.0}, {"listing_id": 2, "delivered_at": NEW_YEAR}]
+    listings = [dict(listing_id=1, ttm_avg_rate=80.0), dict(listing_id=2, delivered_at=NEW_YEAR)]
     found = modelling.new_listing_rate_model(spark, write_tables(tmp_path, listings_data=listings))
     assert_same_rows(found.collect(), [(2, 80.0, None)], 1e-5)
 

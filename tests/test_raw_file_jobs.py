@@ -1,4 +1,4 @@
-"""The jobs that parse raw files agree with plain Python that uses the standard library's parsers."""
+"""The jobs that parse raw files agree with plain Python and its standard parsers."""
 
 import csv
 import io
@@ -24,11 +24,6 @@ from tests.helpers import assert_same_rows, read_records, run_sql, write_tables
 FOLDERS = {"listings": "listing_files", "monthly": "monthly_files"}
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
 def is_number(text) -> bool:
     return bool(re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text or "", re.ASCII))
 
@@ -45,7 +40,7 @@ def parse(text, kind: str):
 
 
 def lines(content: str) -> list[list[str]]:
-    reader = csv.reader(io.StringIO(content.removeprefix("﻿"), newline=""))
+    reader = csv.reader(io.StringIO(content.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
     return [fields for fields in reader if fields]
 
 
@@ -147,16 +142,19 @@ def expected_tourism(data_dir: str) -> list[dict]:
                     number = parse(row[column], "double")
                     if sheet == PURPOSE_SHEET and 4 not in row and 6 in row:
                         arrivals[key].setdefault(row[6], number)
-                    elif number is not None and sheet == DEPARTURES_SHEET and 6 not in row:
+                    elif number is None:
+                        continue
+                    elif sheet == DEPARTURES_SHEET and 6 not in row:
                         departures[key].append(number)
-                    elif number is not None and (sheet, row.get(5)) == (EXPENDITURE_SHEET, "Travel"):
+                    elif sheet == EXPENDITURE_SHEET and row.get(5) == "Travel":
                         spending[key].append(number)
     cleaned = []
     for key, purposes in sorted(arrivals.items()):
         both = purposes.get("Personal"), purposes.get("Business and professional")
         for others in product(spending[key] or [None], departures[key] or [None]):
             figures = zip(TOURISM_MEASURES, (None if None in both else sum(both), *both, *others))
-            cleaned.append(dict(release_id=key[0], country=key[1].lower(), year=key[2]) | dict(figures))
+            names = {"release_id": key[0], "country": key[1].lower(), "year": key[2]}
+            cleaned.append(names | dict(figures))
     return cleaned
 
 
@@ -237,7 +235,8 @@ def test_bad_line_audit_counts_and_quarantines(spark, data_dir, tmp_path):
                     dropped.append((folder, name, number, "bad_id", fields))
             kinds = ("full", "short", "long", "bad_id")
             counts.append((folder, name, len(body), *[tally[kind] for kind in kinds]))
-    assert_same_rows(deliveries.csv_bad_line_audit(spark, data_dir, str(tmp_path)).collect(), counts)
+    audit = deliveries.csv_bad_line_audit(spark, data_dir, str(tmp_path))
+    assert_same_rows(audit.collect(), counts)
     quarantine = read_records(tmp_path, "dropped_records")
     parsed = [{**row, "record": lines(row["record"])[0]}.values() for row in quarantine]
     assert_same_rows(parsed, dropped)
