@@ -16,7 +16,7 @@ _ENDINGS = [f"-{month:02d}" for month in range(1, 13)]
 
 def is_valid_month(text: Column) -> Column:
     """Whether text is exactly `yyyy-MM`, with a year from 0001 and a month from 01 to 12."""
-    # Nearly every plan asks this of every row, and a regular expression takes twice as long.
+    # Nearly every plan asks this of every row, and a regular expression is slower.
     # The cast proves that the year is digits; the comparison rules out signs, spaces and 0000.
     return F.substring(text, 5, 4).isin(_ENDINGS) & (text > "0001") & first_day(text).isNotNull()
 

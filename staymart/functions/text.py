@@ -1,21 +1,10 @@
-"""Missing values, name spellings and dashboard choices."""
+"""Name spellings and dashboard choices."""
 
 from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole CSV fields that stand for a missing value.
-MISSING_TOKENS = (
-    "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
-    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
-)
-
-
-def null_if_missing(text: Column, tokens: Collection[str] = MISSING_TOKENS) -> Column:
-    """Null where the whole text is a missing-value token."""
-    return F.when(~text.isin(*tokens), text) if tokens else text
-
 
 def normalise_name(name: Column) -> Column:
     """A name in lower case without the spaces around it. Accents and inner spaces stay."""

@@ -89,6 +89,11 @@ def clean_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitor_sheets.clean_departures(_sheets(spark, data_dir)).drop("row_no")
 
 
+def tourism_from_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the rows of `clean_tourism` from sheets that are already split into columns."""
+    return visitor_sheets.clean_tourism(_sheets(spark, data_dir)).drop("row_no")
+
+
 def arrivals_release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge overlapping releases into the latest arrivals figures, showing their revisions."""
     return visitor_sheets.arrival_revisions(_sheets(spark, data_dir))
@@ -99,6 +104,11 @@ def station_unpivot_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.station_readings(read_table(spark, data_dir, "station_normals"))
 
 
+def weather_from_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the rows of `clean_weather` from station series that are already split into columns."""
+    return climate.clean_weather(station_unpivot_months(spark, data_dir)).drop("row_no")
+
+
 def climate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many readings back each climate mean, and which means cleaning would lose."""
     return climate.coverage(read_table(spark, data_dir, "station_normals"))

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.functions.months import valid_month
-from staymart.operators.frames import stack
 from staymart.plans import dashboard, reports
-from staymart.plans.dashboard import MetricRequest
+from staymart.plans.metrics import MetricRequest, metric_series
 from staymart.plans.staging import Staging, tourism_by_year
 from staymart.plans.warehouse import Warehouse
 from staymart.sources.scratch import new_location, output_table
@@ -138,7 +137,7 @@ def metric_slice(
 ) -> DataFrame:
     """Return the time series for each (metric, region, city, start, end) request."""
     inputs = read_tables(spark, data_dir, "monthly_data", "tourism_data", "country_regions")
-    return stack(dashboard.metric_series(*inputs, MetricRequest(*request)) for request in requests)
+    return metric_series(*inputs, [MetricRequest(*request) for request in requests])
 
 
 def dashboard_export(

@@ -8,7 +8,11 @@ by the country's history, the city's and the listing's own, each as far as its e
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymart.functions.nulls import filled
+from staymart.functions.months import two_digits
+from staymart.functions.nulls import filled
 from staymart.operators.regression import fit_plane
+from staymart.operators.skew import colocated
 from staymart.plans.staging import dated, weather_by_month
 from staymart.sources.scratch import materialize
 
@@ -19,7 +23,6 @@ LISTING_SEASON_WEIGHT = 4
 LISTING_LEVEL_WEIGHT = 0.5
 
 _PLACE = ["country", "city"]
-_CELL = ["listing_id", "month"]
 
 
 def forecast_occupancy(monthly: DataFrame, weather: DataFrame, year: int) -> DataFrame:
@@ -28,55 +31,57 @@ def forecast_occupancy(monthly: DataFrame, weather: DataFrame, year: int) -> Dat
     Nothing from `year` onward is learned from. For comparison, `baseline` is the
     listing's mean so far and `actual` what happened, where that is known.
     """
-    values = materialize(
+    rows = (
         dated(monthly)
         .filter(F.col("occupancy").between(0, 1) & (F.col("year") <= year))
         .fillna("", subset=_PLACE)
-        .groupBy("listing_id", "year", "month")
-        .agg(F.avg("occupancy").alias("value"), F.max(F.struct(*_PLACE)).alias("place"))
-    )
-    cells = materialize(_listing_cells(values.filter(F.col("year") < year)))
-    seasons = materialize(_city_seasons(cells, weather))
-    actuals = values.filter(F.col("year") == year)
-    return (
-        _project(cells.filter(F.col("last_year") == year - 1), seasons)
-        .join(actuals, _CELL, "left")
-        .select(
-            "listing_id",
-            F.format_string("%04d-%02d", F.lit(year), "month").alias("date"),
-            "forecast",
-            "baseline",
-            F.col("value").alias("actual"),
-        )
+        .select("listing_id", *_PLACE, "year", "month", "occupancy")
     )
+    past_years = rows.filter(F.col("year") < year).groupBy("year")
+    market = materialize(past_years.agg(F.avg("occupancy").alias("market")))
+    listings = materialize(colocated(rows.join(market, "year", "left"), "listing_id", _summaries))
+    seasons = materialize(_city_seasons(listings, weather))
+    return _project(listings.filter(F.col("last_year") == year - 1).join(seasons, _PLACE), year)
 
 
-def _listing_cells(history: DataFrame) -> DataFrame:
-    """Per listing and month of the year: how often it was `seen`, its summed `excess` over the
-    market of those years, and the `swing` of that around the listing's usual excess."""
-    market = materialize(history.groupBy("year").agg(F.avg("value").alias("market")))
-    listing = Window.partitionBy("listing_id")
-    excess = F.col("value") - F.col("market")
-    recency = F.struct(F.col("place.country") != "", F.col("place.city") != "", "year", "month")
-    rows = history.join(market, "year").select(
-        "listing_id",
-        "month",
-        excess.alias("excess"),
-        (excess - F.avg(excess).over(listing)).alias("swing"),
-        F.avg("value").over(listing).alias("baseline"),
-        F.max("year").over(listing).alias("last_year"),
-        F.max_by("market", "year").over(listing).alias("last_market"),
-        *[F.max_by(f"place.{name}", recency).over(listing).alias(name) for name in _PLACE],
+def _summaries(rows: DataFrame) -> DataFrame:
+    """One row per listing that has a past, which is made of the rows that have a `market`.
+
+    `seen` counts its past months, and `excess` sums their distance from the market. The map
+    `months` has the same for each month of the year, along with the `actual` that followed.
+    """
+    value, is_past = F.col("value"), filled("market")
+    # A listing's place is the latest one that its rows name in full.
+    place = F.struct(F.col("country") != "", F.col("city") != "", "year", "month", *_PLACE)
+    values = rows.groupBy("listing_id", "month", "year", "market").agg(
+        F.avg("occupancy").alias("value"), F.max(F.when(is_past, place)).alias("place")
+    )
+    months = values.groupBy("listing_id", "month").agg(
+        F.count_if(is_past).alias("seen"),
+        F.sum(value - F.col("market")).alias("excess"),
+        F.sum(F.when(is_past, value)).alias("total"),
+        F.max(F.when(~is_past, value)).alias("actual"),
+        F.max(F.when(is_past, F.struct("year", "market"))).alias("last"),
+        F.max("place").alias("place"),
     )
-    return rows.groupBy(rows.drop("excess", "swing").columns).agg(
-        F.count("*").alias("seen"), F.sum("excess").alias("excess"), F.sum("swing").alias("swing")
+    entries = F.collect_list(F.struct("month", F.struct("seen", "excess", "actual")))
+    listings = months.groupBy("listing_id").agg(
+        *[F.max("place")[name].alias(name) for name in _PLACE],
+        *[F.max("last")[name].alias(f"last_{name}") for name in ("year", "market")],
+        *[F.sum(name).alias(name) for name in ("seen", "excess", "total")],
+        F.map_from_entries(entries).alias("months"),
     )
+    return listings.filter(F.col("seen") > 0)
 
 
-def _city_seasons(cells: DataFrame, weather: DataFrame) -> DataFrame:
-    """The seasonal effect, `season`, of all twelve months in every city."""
-    cities = cells.groupBy(*_PLACE, "month").agg(
-        F.sum("seen").alias("seen"), F.sum("swing").alias("swing")
+def _city_seasons(listings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per city, the map `seasons` with the seasonal effect of all twelve months."""
+    swing = F.col("own.excess") - F.col("own.seen") * F.col("excess") / F.col("seen")
+    cities = materialize(
+        listings.select("*", F.explode("months").alias("month", "own"))
+        .filter(F.col("own.seen") > 0)
+        .groupBy(*_PLACE, "month")
+        .agg(F.sum("own.seen").alias("seen"), F.sum(swing).alias("swing"))
     )
     countries = cities.groupBy("country", "month").agg(
         F.sum("seen").alias("country_seen"), F.sum("swing").alias("country_swing")
@@ -86,18 +91,19 @@ def _city_seasons(cells: DataFrame, weather: DataFrame) -> DataFrame:
     country = _revised(climate, COUNTRY_SEASON_WEIGHT, *evidence)
     city = _revised(country, CITY_SEASON_WEIGHT, F.col("swing"), F.col("seen"))
     return (
-        _for_each_month(cities.select(_PLACE))
+        _for_each_month(cities.select(_PLACE).distinct())
         .join(cities, [*_PLACE, "month"], "left")
         .join(countries, ["country", "month"], "left")
         .join(_climate_seasons(countries, weather), ["country", "month"], "left")
-        .select(*_PLACE, "month", city.alias("season"))
+        .groupBy(_PLACE)
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", city))).alias("seasons"))
     )
 
 
 def _climate_seasons(countries: DataFrame, weather: DataFrame) -> DataFrame:
     """The swing that a month's warmth and wetness for its country bring, fitted worldwide."""
     country = Window.partitionBy("country")
-    months = weather_by_month(weather).dropna(subset=["month", "mean_temp", "precipitation"])
+    months = weather_by_month(weather).filter(filled("month", "mean_temp", "precipitation"))
     anomalies = months.select(
         "country",
         "month",
@@ -107,30 +113,36 @@ def _climate_seasons(countries: DataFrame, weather: DataFrame) -> DataFrame:
     seen = F.col("country_seen")
     observed = anomalies.join(countries, ["country", "month"])
     swings = observed.withColumn("swing", F.col("country_swing") / seen)
-    fit = fit_plane(materialize(swings), [], "warmth", "wetness", "swing", seen).first()
+    fit = fit_plane(swings, [], "warmth", "wetness", "swing", seen).first()
     season = F.lit(fit.x_slope) * F.col("warmth") + F.lit(fit.z_slope) * F.col("wetness")
     return anomalies.select("country", "month", season.alias("climate_season"))
 
 
-def _project(cells: DataFrame, seasons: DataFrame) -> DataFrame:
-    """The `forecast` of all twelve months for the listings of `cells`."""
-    listing = Window.partitionBy("listing_id")
-    seen, level, season = F.col("seen"), F.col("level"), F.col("season")
-    unseasoned = F.sum(F.col("excess") - seen * season).over(listing)
-    usual = _revised(F.lit(0.0), LISTING_LEVEL_WEIGHT, unseasoned, F.sum(seen).over(listing))
-    own_season = _revised(season, LISTING_SEASON_WEIGHT, F.col("excess") - seen * level, seen)
-    forecast = F.round(F.col("last_market") + level + own_season, 6)
-    return (
-        _for_each_month(cells.select("listing_id", *_PLACE, "baseline", "last_market"))
-        .join(seasons, [*_PLACE, "month"])
-        .join(cells.select(*_CELL, "seen", "excess"), _CELL, "left")
-        .withColumn("level", usual)
-        .withColumn("forecast", F.least(F.greatest(forecast, F.lit(0.0)), F.lit(1.0)))
+def _project(listings: DataFrame, year: int) -> DataFrame:
+    """The rows of all twelve months, from `_summaries` that have their city's `seasons`."""
+    seasons, month, level = F.col("seasons"), F.col("month"), F.col("level")
+    seasonal_excess = F.aggregate(
+        F.map_entries("months"),
+        F.lit(0.0),
+        lambda total, entry: total + entry["value"]["seen"] * seasons[entry["key"]],
+    )
+    evidence = F.col("excess") - seasonal_excess, F.col("seen")
+    own = F.col("months")[month]
+    own_evidence = own["excess"] - own["seen"] * level, own["seen"]
+    season = _revised(seasons[month], LISTING_SEASON_WEIGHT, *own_evidence)
+    forecast = F.round(F.col("last_market") + level + season, 6)
+    levelled = listings.withColumn("level", _revised(F.lit(0.0), LISTING_LEVEL_WEIGHT, *evidence))
+    return _for_each_month(levelled).select(
+        "listing_id",
+        F.concat(F.lit(f"{year:04d}-"), two_digits(month)).alias("date"),
+        F.least(F.greatest(forecast, F.lit(0.0)), F.lit(1.0)).alias("forecast"),
+        (F.col("total") / F.col("seen")).alias("baseline"),
+        own["actual"].alias("actual"),
     )
 
 
 def _for_each_month(df: DataFrame) -> DataFrame:
-    return df.distinct().withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    return df.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
 
 
 def _revised(prior: Column, weight: float, total: Column, count: Column) -> Column:

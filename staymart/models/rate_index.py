@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.months import month_at
+from staymart.operators.skew import colocated
 from staymart.plans.staging import dated
 from staymart.sources.scratch import materialize
 
@@ -24,13 +25,8 @@ def same_listing_rate_index(monthly: DataFrame) -> DataFrame:
 
     The index is null for months that no chain of shared listings connects to the first.
     """
-    observations = (
-        dated(monthly)
-        .filter(F.col("rate_avg") > 0)
-        .groupBy("listing_id", "month_index")
-        .agg(F.avg(F.log("rate_avg")).alias("log_rate"))
-    )
-    equations = materialize(_equations(observations))
+    rates = monthly.filter(F.col("rate_avg") > 0).select("listing_id", "date", "rate_avg")
+    equations = materialize(_equations(colocated(rates, "listing_id", _histories)))
     months = equations.filter(F.col("month") == F.col("other"))
     if (month_count := months.count()) > MAX_MONTHS:
         raise ValueError(f"rates span {month_count} distinct months: check the dates")
@@ -40,7 +36,18 @@ def same_listing_rate_index(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _equations(observations: DataFrame) -> DataFrame:
+def _histories(rates: DataFrame) -> DataFrame:
+    """Each listing's `history`: its mean log rate per month. The calendar bounds its length."""
+    return (
+        dated(rates)
+        .groupBy("listing_id", "month_index")
+        .agg(F.avg(F.log("rate_avg")).alias("log_rate"))
+        .groupBy("listing_id")
+        .agg(F.collect_list(F.struct("month_index", "log_rate")).alias("history"))
+    )
+
+
+def _equations(histories: DataFrame) -> DataFrame:
     """For two months, their `overlap`: the sum of 1/n over the listings of n months with both.
 
     Where the two are the same month, also its `listing_count` and its summed `centred` rates.
@@ -66,10 +73,6 @@ def _equations(observations: DataFrame) -> DataFrame:
             }
             yield pa.RecordBatch.from_pydict(sums)
 
-    # One entry per month, so the calendar bounds a history.
-    histories = observations.groupBy("listing_id").agg(
-        F.collect_list(F.struct("month_index", "log_rate")).alias("history")
-    )
     partial = histories.select("history").mapInArrow(
         sum_batches, "month int, other int, overlap double, listing_count bigint, centred double"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.measures import EXCELLENT_RATING
 from staymart.functions.months import start_of
+from staymart.functions.nulls import filled
 from staymart.models.listing_features import latest_attributes, plausible, with_features
 from staymart.sources.scratch import materialize
 
@@ -35,7 +36,7 @@ def score_listings(listings: DataFrame, monthly: DataFrame, new_since: date) ->
         "booked_share": plausible(F.try_divide("ttm_revenue", "ttm_avg_rate") / 366, 1),
     }
     rows = with_features(stored, CATEGORIES, numbers, 1_024)
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(rows.dropna(subset="label"))
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(rows.filter(filled("label")))
     # Rounding hides the order in which Spark happened to add up the examples.
     score = F.round(vector_to_array(F.col("probability"))[1], 6)
     return model.transform(rows).select(*kept, score.alias("score"))

@@ -10,6 +10,7 @@ from staymart.plans.staging import dated
 from staymart.sources.scratch import materialize
 
 MONTHS = [f"m{month:02d}" for month in range(1, 13)]
+_PROFILES_PER_PARTITION = 100_000
 
 
 def season_profiles(monthly: DataFrame) -> DataFrame:
@@ -26,15 +27,16 @@ def season_profiles(monthly: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add each profile's `cluster`, from 0."""
-    # The seeding draws by position, so a rerun must find the rows in the same places.
-    placed = profiles.repartition("listing_id").sortWithinPartitions("listing_id")
-    stored = materialize(placed)
-    profiles_differ = stored.agg(F.greatest(*map(varies, MONTHS))).first()[0]
+    stored = materialize(profiles)
+    count, profiles_differ = stored.agg(F.count("*"), F.greatest(*map(varies, MONTHS))).first()
     if not profiles_differ:
         return stored.withColumn("cluster", F.lit(0))
     points = stored.withColumn("features", array_to_vector(F.array(*MONTHS)))
-    model = KMeans(k=clusters, predictionCol="cluster", maxIter=100, tol=1e-4, seed=1).fit(points)
-    return materialize(model.transform(points).drop("features"))
+    # The seeding draws rows by position, so positions must depend on the data alone.
+    placed = points.repartition(count // _PROFILES_PER_PARTITION + 1, "listing_id")
+    k_means = KMeans(k=clusters, predictionCol="cluster", maxIter=100, seed=1)
+    model = k_means.fit(placed.sortWithinPartitions("listing_id"))
+    return model.transform(points).drop("features")
 
 
 def mean_profiles(clustered: DataFrame) -> DataFrame:

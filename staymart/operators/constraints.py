@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, VarcharType
 
+from staymart.functions.nulls import filled
 from staymart.operators.frames import stack
 
 
@@ -43,7 +44,7 @@ def key_coverage(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
             parent.select(column, F.lit(False).alias("is_child")),
         ]
     )
-    keys = sides.dropna(subset=column).groupBy(column).agg(
+    keys = sides.filter(filled(column)).groupBy(column).agg(
         F.count_if("is_child").alias("rows"), F.bool_and("is_child").alias("is_orphan")
     )
     orphan_key = F.when(F.col("is_orphan"), F.col(column)).alias("orphan_key")

@@ -50,7 +50,8 @@ def flag_first(
         return F.row_number().over(Window.partitionBy(*keys, *lane).orderBy(*order)) == 1
 
     def directly(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(flag, is_first())
+        # Partitioned by the leading key alone, a later join on it needs no shuffle.
+        return rows.repartition(keys[0]).withColumn(flag, is_first())
 
     def in_lanes(rows: DataFrame) -> DataFrame:
         return (

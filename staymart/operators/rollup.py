@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions.nulls import filled
 from staymart.operators.frames import aliased, stack
 
 _BLANK = "_blank"
@@ -43,7 +44,7 @@ def rollup_each(
     """One `rollup` per row selection, numbered from 1 in `request_no`, in one pass over `df`."""
     numbers = [F.when(F.col(_BLANK) | selected, n) for n, selected in enumerate(selections, 1)]
     requested = F.explode(F.array(*numbers).cast("array<int>"))
-    rows = _with_blank_row(df).withColumn("request_no", requested).dropna(subset="request_no")
+    rows = _with_blank_row(df).withColumn("request_no", requested).filter(filled("request_no"))
     return _totals(rows, ["request_no"], levels, _prefixes(levels), measures)
 
 

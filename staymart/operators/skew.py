@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from staymart.sources.scratch import materialize
 
-MAX_GROUP_ROWS = 100_000
+# Far more rows than a listing or station normally has, and far fewer than a task can take.
+MAX_GROUP_ROWS = 10_000
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -29,3 +30,14 @@ def by_group_size(
     return ordinary(df.join(hot_keys, is_hot, "left_anti")).unionByName(
         hot(df.join(hot_keys, is_hot, "left_semi"))
     )
+
+
+def colocated(
+    df: DataFrame, key: str, plan: Plan, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """Run a plan of several steps, each within groups of `key`, with a single shuffle.
+
+    Ordinary groups are brought together first, after which no step needs a shuffle. Hot groups
+    go through the plan as it is, so its first step must be an aggregate that makes them small.
+    """
+    return by_group_size(df, key, lambda rows: plan(rows.repartition(key)), plan, max_group_rows)

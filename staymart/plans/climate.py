@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from staymart.functions.measures import usable_reading
 from staymart.functions.months import MONTH_NAMES, month_name
+from staymart.functions.nulls import filled
 from staymart.functions.numbers import to_double
 from staymart.operators.frames import require
 from staymart.operators.running import number_rows
+from staymart.operators.skew import colocated
 from staymart.schemas import WEATHER_MEASURES
 from staymart.sources.csv_records import read_records, with_header
 
@@ -32,7 +34,7 @@ def file_readings(climate_files: DataFrame) -> DataFrame:
     """
     measures = F.create_map(*[F.lit(text) for pair in FILE_MEASURES.items() for text in pair])
     measure = F.try_element_at(measures, F.substring_index("file_path", "/", -1))
-    known = climate_files.withColumn("measure", measure).dropna(subset="measure")
+    known = climate_files.withColumn("measure", measure).filter(filled("measure"))
     columns = ["Country", *MONTH_NAMES]
     lacking = F.array_except(F.lit(columns), "header")
     files = require(
@@ -67,7 +69,7 @@ def clean_weather(readings: DataFrame) -> DataFrame:
     """
     measure = F.col("measure")
     means = (
-        readings.dropna(subset="country")
+        readings.filter(filled("country"))
         .groupBy("country", "month")
         .agg(
             F.bool_or(measure == ANCHOR_MEASURE).alias("has_anchor"),
@@ -84,16 +86,23 @@ def clean_weather(readings: DataFrame) -> DataFrame:
 
 def coverage(stations: DataFrame) -> DataFrame:
     """Per country, measure and month, the mean reading and how much data stands behind it."""
-    reading = F.col("reading")
-    reporting_station = F.when(reading.isNotNull(), F.col("station_id"))
+    key, reading = ["country", "measure", "month"], F.col("reading")
+
+    def per_station(rows: DataFrame) -> DataFrame:
+        return station_readings(rows).groupBy("station_id", *key).agg(
+            F.count(reading).alias("usable"),
+            F.count_if(reading.isNull()).alias("missing"),
+            F.sum(reading).alias("total"),
+        )
+
     months = (
-        station_readings(stations.dropna(subset="country"))
-        .groupBy("country", "measure", "month")
+        colocated(stations.filter(filled("country")), "station_id", per_station)
+        .groupBy(key)
         .agg(
-            F.count(reading).alias("reading_count"),
-            F.count_if(reading.isNull()).alias("missing_count"),
-            F.count_distinct(reporting_station).alias("station_count"),
-            F.avg(reading).alias("mean_value"),
+            F.sum("usable").alias("reading_count"),
+            F.sum("missing").alias("missing_count"),
+            F.count_if(F.col("usable") > 0).alias("station_count"),
+            F.try_divide(F.sum("total"), F.sum("usable")).alias("mean_value"),
         )
     )
     has_anchor = F.bool_or(F.col("measure") == ANCHOR_MEASURE).over(Window.partitionBy("country"))

@@ -1,7 +1,6 @@
 """What a dashboard reads: the reports of a published warehouse, their export, and its filters."""
 
 from collections.abc import Callable
-from datetime import date
 from functools import partial
 from typing import NamedTuple
 
@@ -9,20 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from staymart.functions.months import first_day
-from staymart.functions.text import matches_choice
+from staymart.functions.nulls import filled
 from staymart.operators.frames import stack_labelled
 from staymart.operators.running import number_rows, number_sorted_rows
 from staymart.plans import reports
 from staymart.plans.reports import Choice
-from staymart.plans.staging import dated, tourism_by_year
 from staymart.plans.warehouse import Warehouse
 from staymart.session import run_together
 from staymart.sources import filesystem
 from staymart.sources.flat_files import write_json
 
 FILTER_COLUMNS = ("country", "listing_type", "room_type")
-ALL_REGIONS = ("All Regions",)
 
 
 class Report(NamedTuple):
@@ -54,24 +50,6 @@ REPORTS = {
     "tourism_rollup": Report(reports.tourism_rollup, lambda w: [_visitors(w)]),
 }
 
-# The aggregate and the column behind each metric of the trends panel.
-METRICS = {
-    "arrivals": (F.sum, "total_arrivals"),
-    "occupancy": (F.avg, "occupancy"),
-    "bookings": (F.sum, "reserved_days"),
-    "avg_price": (F.avg, "rate_avg"),
-}
-
-
-class MetricRequest(NamedTuple):
-    """A selection in the trends panel. Both ends of the date range are included."""
-
-    metric: str
-    region: Choice = None
-    city: Choice = None
-    start: date | None = None
-    end: date | None = None
-
 
 def answer_report(warehouse: Warehouse, name: str, **filters: Choice) -> DataFrame:
     """One of the `REPORTS` from the warehouse, under the filters that it takes."""
@@ -95,7 +73,7 @@ def filter_options(listings: DataFrame) -> DataFrame:
     """The values that each filter can take, in order, with their numbers of listings."""
     options = (
         listings.unpivot("listing_id", list(FILTER_COLUMNS), "filter_name", "option_value")
-        .dropna(subset="option_value")
+        .filter(filled("option_value"))
         .groupBy("filter_name", "option_value")
         .agg(F.count_distinct("listing_id").alias("listing_count"))
     )
@@ -108,35 +86,6 @@ def filter_options(listings: DataFrame) -> DataFrame:
     )
 
 
-def metric_series(
-    monthly: DataFrame, tourism: DataFrame, regions: DataFrame, request: MetricRequest
-) -> DataFrame:
-    """One metric per country over time: yearly for arrivals, monthly for the rental metrics."""
-    if request.metric not in METRICS:
-        raise ValueError(f"unknown metric {request.metric!r}: choose from {', '.join(METRICS)}")
-    if request.metric != "arrivals":
-        rows = dated(monthly).filter(matches_choice(F.col("city"), request.city))
-        period = first_day(F.col("date"))
-    elif request.city:
-        raise ValueError("arrivals are known per country only, so they take no city")
-    else:
-        rows = tourism_by_year(tourism)
-        period = F.when(F.col("year").between(1, 9999), F.make_date("year", F.lit(1), F.lit(1)))
-    if request.region and request.region not in ALL_REGIONS:
-        members = regions.filter(matches_choice(F.col("region_name"), request.region))
-        rows = rows.join(members, "country", "left_semi")
-    if request.start:
-        rows = rows.filter(period >= request.start)
-    if request.end:
-        rows = rows.filter(period <= request.end)
-    aggregate, column = METRICS[request.metric]
-    return (
-        rows.dropna(subset="country")
-        .groupBy(F.lit(request.metric).alias("metric"), "country", period.alias("period_start"))
-        .agg(aggregate(column).cast("double").alias("metric_value"))
-    )
-
-
 def _export(warehouse: Warehouse, name: str, folder: str) -> DataFrame:
     report = answer_report(warehouse, name)
     rows = number_sorted_rows(report, "position")

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymart.functions.nulls import filled, null_if_missing
 from staymart.functions.numbers import is_bigint, is_number, sum_of_counts, to_integer
-from staymart.functions.text import null_if_missing
 from staymart.operators.frames import stack, stack_labelled
 from staymart.plans.rental_files import csv_files, kept_records, name_piece
 from staymart.sources.csv_records import read_records, with_header
@@ -58,7 +58,7 @@ def record_ledger(files: DataFrame) -> DataFrame:
 
 def dropped_records(ledger: DataFrame) -> DataFrame:
     """The records of a `record_ledger` that cleaning drops, with file, position and reason."""
-    dropped = ledger.dropna(subset="reason")
+    dropped = ledger.filter(filled("reason"))
     return dropped.select("folder", "file_name", "record_no", "reason", "record")
 
 
@@ -126,7 +126,7 @@ def _header_drift(files: DataFrame) -> DataFrame:
     files_without = F.sum("files_led").over(Window.partitionBy("folder")) - F.col("files_with")
     return (
         counts.withColumn("files_without", files_without)
-        .dropna(subset="column_name")
+        .filter(filled("column_name"))
         .select("folder", "column_name", "files_with", "files_without", "position_count")
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymart.functions.nulls import filled
 from staymart.operators.components import component_roots
 from staymart.operators.dedupe import keep_top
 from staymart.operators.frames import stack
@@ -22,7 +23,7 @@ def arrivals_by_region(tourism: DataFrame, regions: DataFrame) -> DataFrame:
     """Yearly arrivals per region, with its share. Unmapped countries form a null region."""
     totals = (
         tourism_by_year(tourism)
-        .dropna(subset="country")
+        .filter(filled("country"))
         .join(regions, "country", "left")
         .groupBy("region_name", "year")
         .agg(
@@ -42,7 +43,7 @@ def geography_drill_down(monthly: DataFrame, regions: DataFrame) -> DataFrame:
     """
     sums = {name: F.sum(name) for name in ("reserved_days", "revenue")}
     per_listing = (
-        monthly.dropna(subset="country")
+        monthly.filter(filled("country"))
         .groupBy(*_PLACE, "listing_id")
         .agg(*[total.alias(name) for name, total in sums.items()])
     )
@@ -70,14 +71,14 @@ def city_month_crosstab(monthly: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("month") == month, F.col("occupancy"))).alias(f"m{month:02d}")
         for month in range(1, 13)
     ]
-    cities = dated(monthly).dropna(subset=_PLACE).groupBy(_PLACE)
+    cities = dated(monthly).filter(filled(*_PLACE)).groupBy(_PLACE)
     return cities.agg(*months, F.avg("occupancy").alias("all_months"))
 
 
 def top_destinations(monthly: DataFrame, count: int) -> DataFrame:
     """The `count` cities of each country with the most reserved days, ties going by name."""
     cities = (
-        monthly.dropna(subset=[*_PLACE, "reserved_days"])
+        monthly.filter(filled(*_PLACE, "reserved_days"))
         .groupBy(_PLACE)
         .agg(
             F.sum("reserved_days").alias("reserved_days"),
@@ -93,7 +94,7 @@ def top_listings(monthly: DataFrame, listings: DataFrame, count: int) -> DataFra
     group = [*_PLACE, "year"]
     booked = (
         dated(monthly)
-        .dropna(subset=[*_PLACE, "reserved_days"])
+        .filter(filled(*_PLACE, "reserved_days"))
         .groupBy(*group, "listing_id")
         .agg(F.sum("reserved_days").alias("reserved_days"))
         .join(latest_value(listings, "listing_name"), "listing_id")

@@ -12,6 +12,7 @@ from staymart.operators import constraints
 from staymart.operators.dedupe import flag_first
 from staymart.operators.frames import stack, stack_labelled
 from staymart.operators.matching import nearest_names
+from staymart.operators.skew import colocated
 from staymart.plans.staging import Staging, dated
 from staymart.plans.warehouse import WAREHOUSE_NAMES, Warehouse
 from staymart.schemas import (
@@ -195,13 +196,11 @@ def constrain_monthly(monthly: DataFrame, listings: DataFrame) -> dict[str, Data
 
 def outcome_counts(loaded: DataFrame, quarantine: DataFrame) -> DataFrame:
     """The rows and listings of `constrain_monthly` per date and outcome."""
-    rows = stack(
-        table.select("date", "outcome", "listing_id")
-        for table in (loaded.withColumn("outcome", F.lit("loaded")), quarantine)
-    )
-    return rows.groupBy("date", "outcome").agg(
-        F.count("*").alias("row_count"), F.count_distinct("listing_id").alias("listing_count")
-    )
+    rows = F.count("*")
+    # A loaded listing has one row per date, which spares the large table a distinct count.
+    accepted = loaded.groupBy("date").agg(F.lit("loaded"), rows, rows)
+    rejected = quarantine.groupBy("date", "outcome").agg(rows, F.count_distinct("listing_id"))
+    return accepted.union(rejected).toDF("date", "outcome", "row_count", "listing_count")
 
 
 def implausible_values(monthly: DataFrame) -> DataFrame:
@@ -250,11 +249,15 @@ def reconcile_listings(listings: DataFrame, monthly: DataFrame) -> DataFrame:
 
 def month_gaps(monthly: DataFrame) -> DataFrame:
     """Each stretch of months that a listing lacks between two months that it has."""
-    months = dated(monthly).select("listing_id", "month_index").distinct()
-    history = Window.partitionBy("listing_id").orderBy("month_index")
+
+    def with_next_month(rows: DataFrame) -> DataFrame:
+        months = dated(rows).select("listing_id", "month_index").distinct()
+        history = Window.partitionBy("listing_id").orderBy("month_index")
+        return months.withColumn("resumed", F.lead("month_index").over(history))
+
     first, resumed = F.col("month_index") + 1, F.col("resumed")
     return (
-        months.withColumn("resumed", F.lead("month_index").over(history))
+        colocated(monthly.select("listing_id", "date"), "listing_id", with_next_month)
         .filter(resumed > first)
         .select(
             "listing_id",

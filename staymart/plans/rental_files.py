@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from staymart.functions.nulls import filled
 from staymart.functions.numbers import parse_as, to_integer
 from staymart.operators.frames import require
 from staymart.schemas import LISTING_TYPES, MONTHLY_TYPES
@@ -67,4 +68,4 @@ def _typed_records(files: DataFrame, types: Mapping[str, DataType], separator: s
     placed = require(csv_files(files).withColumns(place), F.col("city").isNotNull(), problem)
     values = {name: parse_as(F.col(name), types[name]) for name in types if name not in place}
     texts = kept_records(placed, list(values)).select("file_name", *place, "named.*")
-    return texts.withColumns(values).dropna(subset="listing_id").select("file_name", *types)
+    return texts.withColumns(values).filter(filled("listing_id")).select("file_name", *types)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.measures import rating_band
 from staymart.functions.months import month_of_year, two_digits, valid_month, year_of
+from staymart.functions.nulls import filled
 from staymart.functions.numbers import round_decimal, sum_of_counts
 from staymart.functions.text import matches_choice
 from staymart.operators.rollup import Level, cube, rollup, rollup_each
@@ -184,7 +185,7 @@ def _listing_measures() -> dict[str, Column]:
 
 
 def _with_country_name(df: DataFrame, country: Choice = None) -> DataFrame:
-    named = df.dropna(subset="country").withColumnRenamed("country", "country_name")
+    named = df.filter(filled("country")).withColumnRenamed("country", "country_name")
     return named.filter(_chosen(country_name=country))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.months import month_index
+from staymart.functions.nulls import filled
 from staymart.functions.numbers import sum_of_counts
 from staymart.operators.rollup import rollup
 from staymart.plans.reports import COUNTRY, LISTING_TYPE
@@ -35,7 +36,7 @@ def listing_estimates(pairs: DataFrame) -> DataFrame:
 
 def booked_listing_sketches(monthly: DataFrame) -> DataFrame:
     """Per country and month, the rows with bookings and a sketch of their listings."""
-    booked = dated(monthly).dropna(subset="country").filter(F.col("reserved_days") > 0)
+    booked = dated(monthly).filter(filled("country")).filter(F.col("reserved_days") > 0)
     return booked.groupBy("country", "date").agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg("listing_id", SKETCH_BITS).alias("listings"),
@@ -56,7 +57,7 @@ def active_listing_estimates(sketches: DataFrame) -> DataFrame:
 
 def rate_quantiles(monthly: DataFrame) -> DataFrame:
     """The range and the `QUANTILES` of nightly rates per country and year."""
-    rates = dated(monthly).dropna(subset=["country", "rate_avg"])
+    rates = dated(monthly).filter(filled("country", "rate_avg"))
     quantiles = F.percentile_approx("rate_avg", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return rates.groupBy("country", "year").agg(
         F.count("*").alias("rate_count"),

@@ -18,7 +18,7 @@ from staymart.functions.months import (
     start_of,
     year_of,
 )
-from staymart.functions.text import MISSING_TOKENS
+from staymart.functions.nulls import MISSING_TOKENS
 from staymart.operators.dedupe import keep_first
 from staymart.operators.frames import stack_labelled
 from staymart.operators.running import number_rows

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.months import two_digits
+from staymart.functions.nulls import filled
 from staymart.functions.numbers import sum_of_counts
 from staymart.functions.text import matches_choice
 from staymart.operators.dedupe import keep_last
 from staymart.operators.median import exact_median
 from staymart.operators.rollup import Level, rollup
+from staymart.operators.skew import colocated
 from staymart.plans.listings import latest_value
 from staymart.plans.reports import ALL_TOKENS, COUNTRY, MONTH, Choice
 from staymart.plans.staging import dated, tourism_by_year, weather_by_month
@@ -21,8 +23,8 @@ def tourism_growth(tourism: DataFrame, country: Choice = None) -> DataFrame:
     """Yearly arrivals per country, with the change on the calendar year before."""
     arrivals, previous = F.col("total_arrivals"), F.col("previous_arrivals")
     is_chosen = matches_choice(F.col("country"), country, ALL_TOKENS["country_name"])
-    years = tourism_by_year(tourism).dropna(subset="country").filter(is_chosen)
-    year_before = _earlier(arrivals, ["country"], "year", 1).alias("previous_arrivals")
+    years = tourism_by_year(tourism).filter(filled("country")).filter(is_chosen)
+    year_before = _year_before("total_arrivals", ["country"]).alias("previous_arrivals")
     return years.select("country", "year", arrivals, year_before).withColumns(
         {"arrivals_change": arrivals - previous, "growth_rate": _growth(arrivals, previous)}
     )
@@ -31,7 +33,7 @@ def tourism_growth(tourism: DataFrame, country: Choice = None) -> DataFrame:
 def seasonal_pattern(monthly: DataFrame) -> DataFrame:
     """Mean reserved days by country, quarter and month of the year, with subtotals."""
     totals = (
-        monthly.dropna(subset="country")
+        monthly.filter(filled("country"))
         .groupBy(F.col("country").alias("country_name"), "date")
         .agg(F.count("reserved_days").alias("values"), F.sum("reserved_days").alias("days"))
     )
@@ -56,11 +58,11 @@ def country_years(monthly: DataFrame, tourism: DataFrame, weather: DataFrame) ->
         F.sum("reserved_days").alias("reserved_days"),
         F.avg("occupancy").alias("avg_occupancy"),
     )
-    months = weather_by_month(weather).dropna(subset="month")
+    months = weather_by_month(weather).filter(filled("month"))
     climate = months.groupBy("country").agg(F.avg("mean_temp").alias("mean_temp"))
     return (
         visitors.join(rentals, key, "full")
-        .dropna(subset="country")
+        .filter(filled("country"))
         .join(climate, "country", "left")
         .fillna(0, subset="listing_count")
     )
@@ -68,17 +70,18 @@ def country_years(monthly: DataFrame, tourism: DataFrame, weather: DataFrame) ->
 
 def like_for_like_growth(monthly: DataFrame) -> DataFrame:
     """Each city's bookings against the same month a year before, on the listings in both."""
-    listing = ["country", "city", "listing_id"]
-    rows = dated(monthly).select(*listing, "date", "month_index", "delivered_at", "reserved_days")
-    latest = keep_last(
-        rows.dropna(subset=["country", "city", "reserved_days"]),
-        [*listing, "date", "month_index"],
-        ["delivered_at", "reserved_days"],
-    )
+    listing, order = ["listing_id", "country", "city"], ["delivered_at", "reserved_days"]
+    key = [*listing, "month", "year", "date"]
+
+    def with_year_before(rows: DataFrame) -> DataFrame:
+        latest = keep_last(dated(rows).select(*key, *order), key, order)
+        return latest.withColumn("previous", _year_before("reserved_days", [*listing, "month"]))
+
+    rows = monthly.select(*listing, "date", *order).filter(filled(*listing, "reserved_days"))
     days, previous = F.sum("reserved_days"), F.sum("previous")
     return (
-        latest.withColumn("previous", _earlier(F.col("reserved_days"), listing, "month_index", 12))
-        .dropna(subset="previous")
+        colocated(rows, "listing_id", with_year_before)
+        .filter(filled("previous"))
         .groupBy("country", "city", "date")
         .agg(
             F.count("*").alias("listing_count"),
@@ -94,22 +97,26 @@ def trailing_year(monthly: DataFrame) -> DataFrame:
 
     Restatements are settled first, which leaves the window one row per listing and month.
     """
-    key = ["listing_id", "date", "month_index"]
+    key = ["listing_id", "month_index", "date"]
     order = ["delivered_at", "revenue", "reserved_days", "rate_avg"]
     span = Window.partitionBy("listing_id").orderBy("month_index").rangeBetween(-11, 0)
-    return keep_last(dated(monthly).select(*key, *order), key, order).select(
-        "listing_id",
-        "date",
-        F.count("*").over(span).cast("int").alias("month_count"),
-        F.sum("revenue").over(span).alias("ttm_revenue"),
-        F.sum("reserved_days").over(span).alias("ttm_reserved_days"),
-        F.avg("rate_avg").over(span).alias("ttm_avg_rate"),
-    )
+
+    def trailing(rows: DataFrame) -> DataFrame:
+        return keep_last(dated(rows).select(*key, *order), key, order).select(
+            "listing_id",
+            "date",
+            F.count("*").over(span).cast("int").alias("month_count"),
+            F.sum("revenue").over(span).alias("ttm_revenue"),
+            F.sum("reserved_days").over(span).alias("ttm_reserved_days"),
+            F.avg("rate_avg").over(span).alias("ttm_avg_rate"),
+        )
+
+    return colocated(monthly.select("listing_id", "date", *order), "listing_id", trailing)
 
 
 def implied_exchange_rates(monthly: DataFrame, listings: DataFrame) -> DataFrame:
     """Per currency and month, the median of native revenue over common-currency revenue."""
-    currencies = materialize(latest_value(listings.dropna(subset="currency"), "currency"))
+    currencies = materialize(latest_value(listings.filter(filled("currency")), "currency"))
     native, common = F.col("native_revenue"), F.col("revenue")
     rates = (
         dated(monthly)
@@ -121,10 +128,10 @@ def implied_exchange_rates(monthly: DataFrame, listings: DataFrame) -> DataFrame
     return medians.withColumnRenamed("median", "median_rate")
 
 
-def _earlier(value: Column, keys: list[str], period: str, distance: int) -> Column:
-    """The value of the row exactly `distance` periods earlier; null across a gap."""
-    timeline = Window.partitionBy(keys).orderBy(F.col(period).cast("bigint"))
-    return F.max(value).over(timeline.rangeBetween(-distance, -distance))
+def _year_before(column: str, keys: list[str]) -> Column:
+    """The value in the group's row for the previous year; null across a gap."""
+    years = Window.partitionBy(keys).orderBy("year")
+    return F.when(F.lag("year").over(years) + 1 == F.col("year"), F.lag(column).over(years))
 
 
 def _growth(value: Column, previous: Column) -> Column:

@@ -11,6 +11,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions.nulls import filled
 from staymart.functions.numbers import to_double
 from staymart.operators.dedupe import keep_first, keep_top
 from staymart.operators.frames import aliased
@@ -129,7 +130,7 @@ def arrival_revisions(sheets: DataFrame) -> DataFrame:
         F.col("cell_number").alias("value"),
     )
     key, value = ["country", "year", "purpose"], F.col("value")
-    figures = keep_first(numbers.dropna(subset="value"), [*key, "release_id"], ["row_no"])
+    figures = keep_first(numbers.filter(filled(*key, "value")), [*key, "release_id"], ["row_no"])
     spread = figures.groupBy(key).agg(
         F.count("*").alias("release_count"),
         F.max("release_id").alias("latest_release_id"),
@@ -156,9 +157,9 @@ def _year_cell(year: Column, text: Column) -> Column:
 def _filled_cells(sheets: DataFrame, sheet: str, is_wanted: Column) -> DataFrame:
     """The non-blank cells of a sheet's wanted rows. Countries are filled before rows go."""
     rows = fill_countries(sheets.filter(F.col("sheet") == sheet))
-    return year_cells(rows.filter(is_wanted).dropna(subset="country")).dropna(subset="cell_text")
+    return year_cells(rows.filter(is_wanted).filter(filled("country"))).filter(filled("cell_text"))
 
 
 def _figures(sheets: DataFrame, sheet: str, is_wanted: Column, name: str) -> DataFrame:
-    numbers = _filled_cells(sheets, sheet, is_wanted).dropna(subset="cell_number")
+    numbers = _filled_cells(sheets, sheet, is_wanted).filter(filled("cell_number"))
     return numbers.select(*_KEY, F.col("cell_number").alias(name), "row_no")

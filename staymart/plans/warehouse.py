@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.months import first_day, month_of_year, require_month, valid_month, year_of
+from staymart.functions.nulls import filled
 from staymart.functions.text import normalise_name
 from staymart.operators.frames import stack_labelled
 from staymart.operators.running import number_rows
@@ -181,7 +182,7 @@ def monthly_star(monthly: DataFrame, listings: DataFrame, weather: DataFrame) ->
     normals = ["mean_temp", "precipitation"]
     climate = materialize(weather_by_month(weather).select("country", "month", *normals))
     return (
-        monthly.dropna(subset="country")
+        monthly.filter(filled("country"))
         .withColumns({"year": year_of(month), "month": month_of_year(month)})
         .select("listing_id", "country", "year", "month", *measures)
         .join(listings.select("listing_id", *attributes), "listing_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions.nulls import filled
 from staymart.operators.regression import correlation, fit_plane
 from staymart.plans.staging import dated, weather_by_month
 from staymart.plans.trends import tourism_growth
@@ -23,7 +24,7 @@ def demand_correlation(monthly: DataFrame, weather: DataFrame) -> DataFrame:
             F.count(column).cast("int").alias(f"{name}_months"),
             correlation(F.col("occupancy"), F.col(column)).alias(f"{name}_correlation"),
         ]
-    cells = _occupancy_cells(monthly.dropna(subset="occupancy"))
+    cells = _occupancy_cells(monthly.filter(filled("occupancy")))
     return cells.join(weather_by_month(weather), _CELL).groupBy("country").agg(*measures)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.functions.text import null_if_missing
+from staymart.functions.nulls import null_if_missing
 from staymart.operators.frames import with_columns_once
 
 # The records of a larger file are shuffled, in blocks, so that many tasks share their parsing.

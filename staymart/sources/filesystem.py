@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    storage, location = _locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI of `path`."""
     storage, location = _locate(spark, path)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from staymart.functions.nulls import MISSING_TOKENS, null_if_missing
 from staymart.functions.numbers import parse_as
-from staymart.functions.text import MISSING_TOKENS, null_if_missing
 from staymart.sources.tables import refuse_to_overwrite_input
 
 # Quoted line breaks make a CSV file unsplittable, so outputs are cut into files of this size.

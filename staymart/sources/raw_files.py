@@ -18,6 +18,8 @@ FOLDERS = {
     "climate_files": ("climate", "*.csv"),
     "tourism_workbooks": ("workbooks", "*.xlsx"),
 }
+# A packed table with less than this per core is read in too few splits to occupy them all.
+_MIN_BYTES_PER_CORE = 16 * 1024 * 1024
 _LOOSE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -33,7 +35,7 @@ def read_raw_files(
     folder = filesystem.join(data_dir, folder_name)
     is_packed = filesystem.exists(spark, table_path(data_dir, name))
     if not streaming and (is_packed or not filesystem.exists(spark, folder)):
-        return read_table(spark, data_dir, name)
+        return _read_packed(spark, data_dir, name)
     reader = (spark.readStream if streaming else spark.read).schema(_LOOSE_FILE_SCHEMA)
     files = reader.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     release = F.regexp_extract("path", rf"/{folder_name}/([0-9]+)/[^/]*\z", 1).try_cast("bigint")
@@ -46,3 +48,11 @@ def read_raw_files(
     }
     schema = INPUT_SCHEMAS[name]
     return files.select([columns[f.name].cast(f.dataType) for f in schema]).toDF(*schema.names)
+
+
+def _read_packed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A small table is dealt out to all cores, as parsing a file costs far more than moving it."""
+    files, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if filesystem.size(spark, table_path(data_dir, name)) >= cores * _MIN_BYTES_PER_CORE:
+        return files
+    return files.repartition(cores, files.columns[0])

@@ -16,6 +16,7 @@ from staymart.operators.median import exact_median
 from staymart.operators.regression import correlation, fit_plane
 from staymart.operators.rollup import Level, rollup
 from staymart.operators.running import Running, fill_down, number_rows
+from staymart.operators.skew import colocated
 from staymart.operators.temporal import as_of_join, change_history
 from tests.helpers import assert_same_rows, edit_distance, least_connected, rows, settings
 
@@ -69,6 +70,16 @@ def test_exactly_one_first_row_is_flagged(spark, draw, limit):
     assert_same_rows(flagged.filter("is_first").drop("is_first").collect(), firsts.values())
 
 
+@GROUP_LIMITS
+def test_a_colocated_plan_gives_what_the_plan_alone_does(spark, draw, limit):
+    def commonest(df):
+        return df.groupBy("key", "part").count().groupBy("key").max("count")
+
+    data = [(skewed_key(draw) or None, draw.choice("abc")) for _ in range(300)]
+    df = spark.createDataFrame(data, "key int, part string")
+    assert_same_rows(colocated(df, "key", commonest, limit).collect(), commonest(df).collect())
+
+
 @pytest.mark.parametrize("slice_rows", [1, 7, 10_000])
 def test_fill_down_across_slices(spark, draw, slice_rows):
     data = [(skewed_key(draw) or None, n, draw.choice([None] * 9 + [n])) for n in range(-50, 250)]

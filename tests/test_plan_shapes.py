@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from staymart.jobs import insights, loading, reports
+from staymart.jobs import insights, loading, quality, reports
 from staymart.plans import rental_files, warehouse
 from staymart.sources.scratch import materialize
 from staymart.sources.tables import read_table, read_tables
@@ -41,6 +41,14 @@ def test_a_report_reads_only_its_columns_and_filters_at_the_scan(spark, sample_d
     assert re.search(r"DataFilters: .*lower\(country#\d+\) = velmora", plan)
 
 
+def test_metric_requests_share_one_scan_that_gets_their_dates(spark, sample_dir):
+    requests = [(metric, None, None, "2024-03-01") for metric in ("bookings", "occupancy")]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(reports.metric_slice(spark, sample_dir, requests))
+    assert plan.count("monthly_data.parquet") == 1 and "tourism_data" not in plan
+    assert "GreaterThanOrEqual(date,2024-03)" in plan
+
+
 def test_listing_reports_reduce_the_facts_before_joining(spark, sample_dir):
     with settings(spark, LARGE_TABLE_SETTINGS):
         plan = final_plan(reports.occupancy_by_rating(spark, sample_dir))
@@ -51,6 +59,11 @@ def test_the_monthly_fact_is_built_without_a_shuffle(spark, sample_dir):
     assert "ShuffleQueryStage" not in final_plan(loading.fact_monthly(spark, sample_dir))
 
 
+@pytest.mark.parametrize("job", [insights.listing_trailing_year, quality.listing_month_gaps])
+def test_steps_within_listings_share_one_shuffle(spark, sample_dir, job):
+    assert final_plan(job(spark, sample_dir)).count("ShuffleQueryStage") == 1
+
+
 def test_dimensions_are_not_broadcast_beyond_the_threshold(spark, sample_dir):
     with settings(spark, LARGE_TABLE_SETTINGS):
         assert "Broadcast" not in final_plan(loading.dim_listing(spark, sample_dir))

@@ -14,7 +14,7 @@ from zipfile import ZipFile
 import pytest
 
 from staymart.functions.months import MONTH_NAMES
-from staymart.functions.text import MISSING_TOKENS
+from staymart.functions.nulls import MISSING_TOKENS
 from staymart.jobs import cleaning, deliveries, loading, sql, streams
 from staymart.plans.climate import FILE_MEASURES
 from staymart.plans.visitor_sheets import DEPARTURES_SHEET, EXPENDITURE_SHEET, PURPOSE_SHEET, SHEETS
