@@ -61,11 +61,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, path, file_format, shown = map(options.pop, ("job", "save", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("staymart").setLevel(logging.INFO)
-    result = job(build_session(), **options)
-    if path:
-        WRITERS[file_format](result, path)
-    else:
-        result.show(shown, truncate=False)
+    try:
+        result = job(build_session(), **options)
+        if path:
+            WRITERS[file_format](result, path)
+        else:
+            result.show(shown, truncate=False)
+    except (OSError, ValueError) as error:
+        raise SystemExit(f"staymart: {error}") from error
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

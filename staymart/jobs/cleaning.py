@@ -119,5 +119,6 @@ def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage(cleaned: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    """Write a staging output, and return it without the columns that only later loads need."""
     paths = staging.csv_manifest(output_dir or new_location(cleaned.sparkSession, "staging"))
-    return store_csv(cleaned, paths[name]).drop("row_no")
+    return store_csv(cleaned, paths[name]).drop("row_no", "delivered_at")

@@ -1,5 +1,6 @@
 """What a dashboard reads: the reports of a published warehouse, their export, and its filters."""
 
+import inspect
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -56,6 +57,8 @@ def answer_report(warehouse: Warehouse, name: str, **filters: Choice) -> DataFra
     if name not in REPORTS:
         raise ValueError(f"unknown report {name!r}: choose from {', '.join(REPORTS)}")
     report = REPORTS[name]
+    if unknown := filters.keys() - inspect.signature(report.answer).parameters.keys():
+        raise ValueError(f"{name} has no filter on {', '.join(sorted(unknown))}")
     return report.answer(*report.inputs(warehouse), **filters)
 
 

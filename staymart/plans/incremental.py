@@ -13,7 +13,7 @@ from staymart.operators.running import number_rows
 from staymart.plans import reports
 from staymart.sources.scratch import materialize
 from staymart.sources.snapshots import Snapshot, SnapshotStore
-from staymart.sources.tables import refuse_to_overwrite_input
+from staymart.sources.tables import require_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ def store_by_month(monthly: DataFrame, path: str, keep_other_months: bool = Fals
 
     With `keep_other_months`, the files of the dates that `monthly` lacks stay as they are.
     """
-    refuse_to_overwrite_input(monthly, path)
+    require_replaceable(monthly, path)
     rows = monthly.withColumn("period", _period()).hint("rebalance", "period")
     scope = "dynamic" if keep_other_months else "static"
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)

@@ -1,6 +1,7 @@
 """Clean the per-city CSV files of listings and of their monthly figures.
 
 Files are named `<country>_<city>_<rest>.csv`, and the name overrules any such column in them.
+Every record keeps its file's `delivered_at`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -67,5 +68,6 @@ def _typed_records(files: DataFrame, types: Mapping[str, DataType], separator: s
     problem = F.concat(F.lit("no country and city in the file name "), "file_name")
     placed = require(csv_files(files).withColumns(place), F.col("city").isNotNull(), problem)
     values = {name: parse_as(F.col(name), types[name]) for name in types if name not in place}
-    texts = kept_records(placed, list(values)).select("file_name", *place, "named.*")
-    return texts.withColumns(values).filter(filled("listing_id")).select("file_name", *types)
+    texts = kept_records(placed, list(values)).select("*", "named.*")
+    typed = texts.withColumns(values).filter(filled("listing_id"))
+    return typed.select("file_name", *types, "delivered_at")

@@ -132,9 +132,10 @@ def staging_report(
 
 
 def split_deliveries(table: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """The rows delivered before `cutoff`, and the rest."""
-    is_earlier = F.col("delivered_at") < start_of(cutoff)
-    return table.filter(is_earlier), table.filter(~is_earlier)
+    """The rows delivered before `cutoff` or at an unknown time, and the rest."""
+    time = F.col("delivered_at")
+    is_later = time >= start_of(cutoff)
+    return table.filter(~is_later | time.isNull()), table.filter(is_later)
 
 
 def dated(monthly: DataFrame) -> DataFrame:

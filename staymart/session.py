@@ -22,7 +22,15 @@ SETTINGS = {
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and the cluster's size are left to `spark-submit`."""
     settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("staymart").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName("staymart").config(map=settings).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

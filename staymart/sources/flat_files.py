@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from staymart.functions.nulls import MISSING_TOKENS, null_if_missing
 from staymart.functions.numbers import parse_as
-from staymart.sources.tables import refuse_to_overwrite_input
+from staymart.sources.tables import require_replaceable
 
 # Quoted line breaks make a CSV file unsplittable, so outputs are cut into files of this size.
 _RECORDS_PER_FILE = 1_000_000
@@ -19,7 +19,7 @@ _READ_OPTIONS = {**_CSV_FORM, "multiLine": True, "nullValue": "\0null\0"}
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the CSV output at `path`, keeping quotes, line breaks and padding in text."""
-    refuse_to_overwrite_input(df, path)
+    require_replaceable(df, path)
     df.write.mode("overwrite").options(
         **_CSV_FORM,
         ignoreLeadingWhiteSpace=False,
@@ -60,7 +60,7 @@ def read_csv(
 
 def write_json(df: DataFrame, path: str) -> None:
     """Replace the output at `path` with one JSON object per row, null fields included."""
-    refuse_to_overwrite_input(df, path)
+    require_replaceable(df, path)
     df.write.mode("overwrite").json(path, ignoreNullFields=False)
 
 

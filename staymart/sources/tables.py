@@ -1,5 +1,6 @@
 """Parquet tables: the inputs that jobs read, and the outputs that they replace."""
 
+import re
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from staymart.schemas import INPUT_SCHEMAS
 from staymart.sources import filesystem
 
+# What Spark leaves in an output folder: data files, markers, checksums and partition folders.
+_OUTPUT_ENTRY = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging-)|\w+=")
+
 
 class MissingTableError(FileNotFoundError):
     """A table that a job needs isn't where it should be."""
@@ -33,7 +37,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the table at `path`."""
-    refuse_to_overwrite_input(df, path)
+    require_replaceable(df, path)
     df.write.mode("overwrite").parquet(path)
 
 
@@ -43,14 +47,20 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def refuse_to_overwrite_input(df: DataFrame, path: str) -> None:
-    """Fail if `df` reads a file at or below `path`, which an overwrite would destroy."""
+def require_replaceable(df: DataFrame, path: str) -> None:
+    """Fail unless `path` is free, or holds only an earlier output that `df` doesn't read.
+
+    Spark's overwrite would delete whatever is there, even the job's own input.
+    """
     spark = df.sparkSession
-    if not filesystem.exists(spark, path):
+    names = filesystem.list_names(spark, path)
+    if not names:
         return
     target = _comparable(filesystem.to_uri(spark, path))
     if any(_comparable(source).startswith(target) for source in df.inputFiles()):
         raise ValueError(f"refusing to overwrite {path}: it holds input of the same job")
+    if foreign := [name for name in names if not _OUTPUT_ENTRY.match(name)]:
+        raise ValueError(f"refusing to overwrite {path}: {foreign[0]} is no part of a Spark output")
 
 
 def _comparable(uri: str) -> str:

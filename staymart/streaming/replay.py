@@ -49,12 +49,16 @@ def replay(
 
 
 def _periods(deliveries: DataFrame, count: int) -> list[Column]:
-    """Conditions on `delivered_at`, in order, of which every row meets exactly one."""
+    """Conditions on `delivered_at`, in order, of which every row meets exactly one.
+
+    Rows without a time meet the first.
+    """
     if count < 1:
         raise ValueError("a replay needs at least one batch")
     time = F.col("delivered_at")
     cuts = [F.min(time) + (F.max(time) - F.min(time)) * (n / count) for n in range(count)]
     # As text, the cuts never pass through a time zone.
     texts = deliveries.agg(*[cut.cast("string") for cut in cuts]).first()
-    reached = [time >= F.lit(text).cast("timestamp_ntz") for text in texts]
+    later = [time.isNotNull() & (time >= F.lit(text).cast("timestamp_ntz")) for text in texts[1:]]
+    reached = [F.lit(True), *later]
     return [begun & ~ended for begun, ended in pairwise(reached)] + reached[-1:]

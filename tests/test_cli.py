@@ -34,3 +34,8 @@ def test_a_result_is_shown_or_saved(awkward_dir, tmp_path, capsys):
     cli.main([*arguments, "--save", str(tmp_path / "report"), "--format", "json"])
     saved = json.loads("".join(file.read_text() for file in tmp_path.glob("report/*.json")))
     assert saved == {"country_name": "ALL COUNTRIES", "month": "ALL MONTHS", "avg_occupancy": None}
+
+
+def test_a_missing_table_ends_the_command_with_one_line(tmp_path):
+    with pytest.raises(SystemExit, match="staymart: input table tourism_data is missing"):
+        cli.main(["tourism_rollup", str(tmp_path)])

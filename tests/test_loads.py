@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from staymart.cli import find_jobs
 from staymart.jobs import cleaning, loading, quality, sql
 from staymart.plans import incremental
 from staymart.plans.staging import Staging
@@ -67,6 +68,22 @@ def test_a_failed_cleaning_stops_the_refresh(spark, tmp_path):
     assert not (tmp_path / "staging").exists() and not (tmp_path / "warehouse").exists()
 
 
+def test_a_refresh_stages_the_time_of_each_delivery(spark, tmp_path):
+    file = dict(file_name="a_b_c.csv", content="listing_id\n1", delivered_at=datetime(2024, 5, 6))
+    raw_dir = write_tables(tmp_path / "raw", listing_files=[file], monthly_files=[file])
+    loading.full_refresh_from_files(spark, raw_dir, str(tmp_path))
+    for table in Staging.read(spark, str(tmp_path / "staging"))[:2]:
+        assert rows(table.select("delivered_at")) == [(file["delivered_at"],)]
+
+
+def test_rows_without_a_delivery_time_are_not_lost(spark, tmp_path):
+    times = [None, datetime(2023, 2, 1), datetime(2024, 2, 1)]
+    monthly = [dict(listing_id=n, date="2023-01", delivered_at=at) for n, at in enumerate(times)]
+    data_dir = write_tables(tmp_path, monthly_data=monthly)
+    for job in ("monthly_upsert", "stream_new_months"):
+        assert find_jobs()[job](spark, data_dir).count() == len(times)
+
+
 def test_cleaning_twice_leaves_the_same_outputs(spark, awkward_dir, tmp_path):
     runs = [rows(cleaning.clean_all_sources(spark, awkward_dir, str(tmp_path))) for _ in range(2)]
     assert_same_rows(*runs)

@@ -162,6 +162,17 @@ def test_no_writer_overwrites_its_own_input(spark, tmp_path, write):
     assert spark.read.parquet(str(path)).count() == 3
 
 
+@pytest.mark.parametrize("write", [write_table, write_csv, write_json])
+def test_writers_replace_only_earlier_outputs(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("kept")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ValueError, match="notes.txt is no part of a Spark output"):
+            write(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+    for _ in range(2):
+        write(spark.range(1), str(tmp_path / "output"))
+
+
 @pytest.mark.parametrize("is_managed", [False, True])
 def test_a_catalog_table_is_replaced_with_its_schema(spark, tmp_path, is_managed):
     store = CatalogStore(spark, None if is_managed else str(tmp_path))
