@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.session import unless_set
+from staymart.session import settings
 from staymart.sources import filesystem
 from staymart.sources.raw_files import read_raw_files
 from staymart.sources.scratch import new_location
@@ -47,7 +47,7 @@ def stream_new_months(
     table = BatchTable(filesystem.join(folder, "new_months"))
     monthly = _monthly(spark, data_dir, "listing_id", "date")
     writer = partial(ingest.new_months_writer, table=table)
-    with unless_set(spark, ingest.STATE_ON_DISK):
+    with settings(spark, ingest.STATE_ON_DISK):
         replay({"monthly": monthly}, writer, folder, batches)
     return table.read(spark)
 
@@ -89,5 +89,6 @@ def _final_report(
     spark = monthly.sparkSession
     folder = output_dir or new_location(spark, "stream")
     store = SnapshotStore(spark, filesystem.join(folder, "report"))
-    replay({"monthly": monthly}, partial(writer, store=store), folder, batches)
+    with settings(spark, live_reports.SMALL_STATE):
+        replay({"monthly": monthly}, partial(writer, store=store), folder, batches)
     return store.current().table(live_reports.REPORT_TABLE)

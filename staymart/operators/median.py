@@ -10,7 +10,7 @@ from staymart.operators.running import Running
 from staymart.sources.scratch import materialize
 
 SKETCH_ACCURACY = 2_000
-_SLICES = 1_024
+_SLICE_VALUES = 100_000
 
 
 def exact_median(
@@ -30,7 +30,9 @@ def exact_median(
         .groupBy(*keys, "row_count", "low", "high", coarse.alias("value"))
         .count()
     )
-    slice_no = F.coalesce(F.width_bucket(value, low, high, _SLICES), F.lit(0))
+    # At most about eight parts in `accuracy` of a large group lie inside its bracket.
+    slices = F.ceil(F.col("row_count") * (8 / accuracy / _SLICE_VALUES))
+    slice_no = F.coalesce(F.width_bucket(value, low, high, slices), F.lit(0))
     ranked = Running("last_rank", F.sum, F.col("count"), keys, ["value"]).over_slices(
         tallies, slice_no
     )
@@ -44,13 +46,15 @@ def exact_median(
 
 def _brackets(values: DataFrame, keys: Sequence[str], accuracy: int) -> DataFrame:
     """Per group, values `low` and `high` with both middle values between them."""
-    # The sketch errs by one part in `accuracy` of the rank. Two more parts cover the rounding
-    # of ranks in groups of at least `accuracy` rows; smaller groups are enclosed whole.
-    margin = min(3 / accuracy, 0.5)
-    count = F.count("*")
-    near = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], accuracy)
-    return values.groupBy(*keys).agg(
-        count.alias("row_count"),
-        F.when(count < accuracy, F.min("value")).otherwise(near[0]).alias("low"),
-        F.when(count < accuracy, F.max("value")).otherwise(near[1]).alias("high"),
+    margins = [margin for step in range(8) if (margin := 3 * 4**step / accuracy) < 0.5]
+    shares = [share for margin in margins for share in (0.5 - margin, 0.5 + margin)]
+    groups = values.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        F.percentile_approx("value", shares, accuracy).alias("narrow"),
+        F.array(F.min("value"), F.max("value")).alias("whole"),
     )
+    # The sketch errs by one part in `accuracy` of the rank, and rounding ranks by two rows.
+    needed = 1 / accuracy + 2 / F.col("row_count")
+    too_narrow = F.size(F.filter(F.lit(margins), lambda margin: margin < needed))
+    pair = F.slice(F.concat("narrow", "whole"), 2 * too_narrow + 1, 2)
+    return groups.select(*keys, "row_count", pair[0].alias("low"), pair[1].alias("high"))

@@ -26,7 +26,7 @@ from staymart.plans import climate, rental_files, visitor_sheets
 from staymart.schemas import INPUT_SCHEMAS
 from staymart.session import run_together
 from staymart.sources import filesystem
-from staymart.sources.flat_files import read_csv, store_csv
+from staymart.sources.flat_files import read_csv_fields, store_csv, with_types
 from staymart.sources.stores import TableStore
 from staymart.sources.tables import read_tables
 
@@ -103,10 +103,13 @@ def stage_csv_files(
             log.warning("skipping %s: nothing at %s", name, path)
             return None
         schema = INPUT_SCHEMAS.get(name, StructType())
-        rows = read_csv(spark, path, schema, missing_tokens)
-        if "row_no" in schema.names and "row_no" not in rows.columns:
-            rows = _with_file_order(rows)
-        count = store.replace(name, rows)
+        fields = read_csv_fields(spark, path)
+        if "row_no" in schema.names and "row_no" not in fields.columns:
+            fields = _with_file_order(fields)
+        elif len(fields.inputFiles()) < spark.sparkContext.defaultParallelism:
+            # One task must read a whole file, but all of them can share its typing and writing.
+            fields = fields.hint("rebalance")
+        count = store.replace(name, with_types(fields, schema, missing_tokens))
         log.info("loaded %d rows into %s", count, name)
         return count
 
@@ -156,7 +159,8 @@ def weather_by_month(weather: DataFrame) -> DataFrame:
     return keep_first(numbered, ["country", "month"], ["row_no"]).drop("row_no")
 
 
-def _with_file_order(rows: DataFrame) -> DataFrame:
-    """Number freshly read CSV rows as they stand in their files, each of which one task reads."""
+def _with_file_order(fields: DataFrame) -> DataFrame:
+    """Add the field `row_no`, numbering freshly read CSV rows as they stand in their files."""
     place = {"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()}
-    return number_rows(rows.withColumns(place), list(place), "row_no").drop(*place)
+    numbered = number_rows(fields.withColumns(place), list(place), "row_no")
+    return numbered.withColumn("row_no", F.col("row_no").cast("string")).drop(*place)

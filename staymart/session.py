@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,8 +21,8 @@ SETTINGS = {
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and the cluster's size are left to `spark-submit`."""
-    settings = {**SETTINGS, **(overrides or {})}
-    spark = SparkSession.builder.appName("staymart").config(map=settings).getOrCreate()
+    values = {**DEFAULT_SETTINGS, **(overrides or {})}
+    spark = SparkSession.builder.appName("staymart").config(map=values).getOrCreate()
     if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
@@ -34,16 +34,19 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a while those of the settings for which the session has no value of its own."""
-    applied = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, defaults[key])
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while. A stream keeps those under which it first started."""
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -41,12 +41,20 @@ def read_csv(
     schema: StructType,
     missing_tokens: Collection[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of them with the same header.
+    """`read_csv_fields`, with the types of `schema`."""
+    return with_types(read_csv_fields(spark, path), schema, missing_tokens)
 
-    The header decides the columns and their order; `schema` types those that it names. Fields
-    that equal one of `missing_tokens` are null. A field that doesn't fit its type fails the job.
+
+def read_csv_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file, or a folder of them with the same header, as text in file order."""
+    return spark.read.options(**_READ_OPTIONS, enforceSchema=False).csv(path)
+
+
+def with_types(fields: DataFrame, schema: StructType, missing_tokens: Collection[str]) -> DataFrame:
+    """Type the text columns that `schema` names, wherever they stand. Other columns stay text.
+
+    Fields that equal one of `missing_tokens` are null. One that won't fit its type fails the job.
     """
-    fields = spark.read.options(**_READ_OPTIONS, enforceSchema=False).csv(path)
     # A header may hold dots or backticks, so the columns go by their position for a moment.
     positions = [f"_{n}" for n in range(len(fields.columns))]
     texts = [null_if_missing(F.col(position), missing_tokens) for position in positions]

@@ -17,6 +17,9 @@ from staymart.plans import reports
 from staymart.sources.snapshots import SnapshotStore
 
 REPORT_TABLE = "report"
+# Settings to start these streams under. The reading tasks do the aggregating, and a state store
+# for each of a cluster's shuffle partitions would only add thousands of files to every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 # A month's rows are due in the month after it.
 ON_TIME_DELAY = 1
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staymart.operators.frames import stack, stack_labelled
+from staymart.session import run_together
 from staymart.sources import filesystem
 from staymart.streaming.batch_tables import BatchTable
 
@@ -58,7 +59,11 @@ class OrphanRelease:
         return self.listed.read(spark)
 
     def _release(self, monthly: DataFrame, listed: DataFrame, batch_id: int) -> None:
+        spark = monthly.sparkSession
         if batch_id > 0:
-            monthly = stack([monthly, self.held.read_batch(monthly.sparkSession, batch_id - 1)])
-        self.released.write(monthly.join(listed, "listing_id"), batch_id)
-        self.held.write(monthly.join(listed, "listing_id", "left_anti"), batch_id)
+            monthly = stack([monthly, self.held.read_batch(spark, batch_id - 1)])
+        run_together(
+            spark,
+            lambda: self.released.write(monthly.join(listed, "listing_id"), batch_id),
+            lambda: self.held.write(monthly.join(listed, "listing_id", "left_anti"), batch_id),
+        )

@@ -1,13 +1,15 @@
 """The session and the data folders that all tests share."""
 
 import os
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
+from staymart.operators.skew import MAX_GROUP_ROWS
 from staymart.session import build_session
 from tests import awkward_data
-from tests.helpers import write_tables
+from tests.helpers import read_records, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +56,28 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def hot_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample rentals and stations, each with one id that is too frequent for a single task."""
+
+    def with_hot_id(name: str, column: str, **also: str) -> list[dict]:
+        table = read_records(sample_dir, name)
+        copies = [table[n % len(table)] | {column: 1} for n in range(2 * MAX_GROUP_ROWS)]
+        for n, row in enumerate(copies[::2]):
+            row.update(also)
+            if "delivered_at" in row:
+                row["delivered_at"] += timedelta(seconds=n % 7)
+        return table + copies
+
+    return write_tables(
+        tmp_path_factory.mktemp("hot"),
+        listings_data=with_hot_id("listings_data", "listing_id"),
+        monthly_data=with_hot_id("monthly_data", "listing_id", date="2023-05"),
+        station_normals=with_hot_id("station_normals", "station_id"),
+        weather_data=read_records(sample_dir, "weather_data"),
+    )
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request) -> str:
     """Each kind of data folder in turn."""

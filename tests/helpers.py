@@ -2,7 +2,6 @@
 
 import io
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -107,22 +106,6 @@ def failing(df, column: str):
     return df.withColumn(column, F.raise_error("made to fail").cast(df.schema[column].dataType))
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    """Run with other session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def workbook(sheets: dict[str, list[list] | str], shared: tuple[str, ...] = ()) -> bytes:
     """An XLSX file. A sheet is a grid of values or raw XML; `shared` holds raw string items."""
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what DuckDB computes from that statement."""
 
+from itertools import product
+
 import pytest
 
 from staymart.cli import find_jobs
@@ -16,10 +18,23 @@ STRICT_JOBS = {
     "fact_monthly",
     "load_warehouse",
 }
+# These switch to another plan for a hot key.
+SKEW_AWARE_JOBS = [
+    "climate_coverage",
+    "constrained_fact_load",
+    "implied_exchange_rates",
+    "like_for_like_growth",
+    "listing_history",
+    "listing_month_gaps",
+    "listing_trailing_year",
+    "occupancy_by_rating_as_of",
+]
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", sql.job_names())
+@pytest.mark.parametrize(
+    "name, data",
+    [*product(sql.job_names(), ["sample", "awkward", "empty"]), *product(SKEW_AWARE_JOBS, ["hot"])],
+)
 def test_job_matches_its_statement(spark, request, name, data):
     if data == "awkward" and name in STRICT_JOBS:
         data = "loadable"

@@ -6,10 +6,12 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from staymart.jobs import modelling
 from tests.helpers import assert_same_rows, read_records, records, run_sql, write_tables
 
+ALSO_HOT = pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty", "hot"], indirect=True)
 NEW_YEAR = datetime(2024, 1, 1)
 VALID = "regexp_full_match(date, '[0-9]{4}-(0[1-9]|1[0-2])') AND date NOT LIKE '0000%'"
 
@@ -32,6 +34,7 @@ def established_ids(data_dir: str) -> set[int]:
     return {row["listing_id"] for row in listings if row["delivered_at"] < NEW_YEAR}
 
 
+@ALSO_HOT
 def test_rate_index_is_the_least_squares_fit(spark, data_dir):
     seen = query(
         data_dir,
@@ -106,6 +109,7 @@ def test_season_clusters_of_identical_listings(spark, tmp_path):
     assert_same_rows(found.collect(), [(1, 0, 0.0, 0.0), (2, 0, 0.0, 0.0)])
 
 
+@ALSO_HOT
 def test_forecast(spark, data_dir):
     _, expected = run_sql(
         data_dir,

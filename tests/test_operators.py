@@ -18,7 +18,8 @@ from staymart.operators.rollup import Level, rollup
 from staymart.operators.running import Running, fill_down, number_rows
 from staymart.operators.skew import colocated
 from staymart.operators.temporal import as_of_join, change_history
-from tests.helpers import assert_same_rows, edit_distance, least_connected, rows, settings
+from staymart.session import settings
+from tests.helpers import assert_same_rows, edit_distance, least_connected, rows
 
 GROUP_LIMITS = pytest.mark.parametrize("limit", [0, 40, 10_000], ids=["all hot", "one hot", "none"])
 

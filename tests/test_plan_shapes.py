@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from staymart.jobs import insights, loading, quality, reports
 from staymart.plans import rental_files, warehouse
+from staymart.session import settings
 from staymart.sources.scratch import materialize
 from staymart.sources.tables import read_table, read_tables
-from tests.helpers import settings
 
 # Makes small tables behave like large ones: nothing is broadcast, and a kilobyte is skew.
 LARGE_TABLE_SETTINGS = {
