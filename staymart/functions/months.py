@@ -86,3 +86,8 @@ def week_start(moment: Column) -> Column:
 def start_of(day: date) -> Column:
     """Midnight on a day as a timestamp without time zone, which is how deliveries are stamped."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
+def age(moment: Column) -> Column:
+    """A value that sorts timestamps in reverse, for use inside a struct."""
+    return start_of(date(2000, 1, 1)) - moment

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.plans import climate, quality, rental_files, staging, visitor_sheets
+from staymart.plans import climate, rental_files, staging, staging_checks, visitor_sheets
 from staymart.sources import workbooks
 from staymart.sources.flat_files import store_csv
 from staymart.sources.raw_files import FOLDERS, read_raw_files
@@ -48,7 +48,7 @@ def clean_all_sources(
     """Write all four staging CSV outputs, and count the rows, countries and keys in each."""
     raw = {name: read_raw_files(spark, data_dir, name) for name in FOLDERS}
     outputs = staging.clean_to_csv(**raw, folder=output_dir or new_location(spark, "staging"))
-    return quality.staging_counts(outputs)
+    return staging_checks.staging_counts(outputs)
 
 
 def workbook_cells(

@@ -40,6 +40,11 @@ def city_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_audits.files_per_city(_rental_files(spark, data_dir))
 
 
+def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per rental file the records that repeat its own or those of an earlier delivery."""
+    return file_audits.resent_records(_rental_files(spark, data_dir))
+
+
 def _rental_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_audits.both_folders(
         read_raw_files(spark, data_dir, "listing_files"),

@@ -39,6 +39,11 @@ def listing_trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trailing_year(read_table(spark, data_dir, "monthly_data"))
 
 
+def listing_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the listings first booked in each year, to show how long supply stays."""
+    return trends.listing_cohorts(read_table(spark, data_dir, "monthly_data"))
+
+
 def implied_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive monthly exchange rates from the facts, to compare native revenue across countries."""
     inputs = read_tables(spark, data_dir, "monthly_data", "listings_data")

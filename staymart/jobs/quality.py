@@ -1,9 +1,12 @@
 """Check the staged tables and the warehouse against their keys, types and plausible values."""
 
+from datetime import date
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.plans import quality
-from staymart.plans.staging import Staging
+from staymart.plans import constrained_load, staging_checks, warehouse_checks
+from staymart.plans.staging import CUTOFF, Staging
 from staymart.plans.warehouse import Warehouse
 from staymart.sources.scratch import new_location, output_table
 from staymart.sources.snapshots import SnapshotStore
@@ -12,27 +15,27 @@ from staymart.sources.tables import read_table, read_tables, write_table
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the numeric columns of the four staged tables before a load."""
-    return quality.numeric_profile(Staging.read(spark, data_dir))
+    return staging_checks.numeric_profile(Staging.read(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the staged keys that would break the warehouse's primary keys."""
-    return quality.repeated_staged_keys(Staging.read(spark, data_dir))
+    return staging_checks.repeated_staged_keys(Staging.read(spark, data_dir))
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the repeats of every primary and unique key that the warehouse declares."""
-    return quality.unique_key_repeats(_warehouse(spark, data_dir))
+    return warehouse_checks.unique_key_repeats(_warehouse(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every warehouse column that is declared required."""
-    return quality.required_column_nulls(_warehouse(spark, data_dir))
+    return warehouse_checks.required_column_nulls(_warehouse(spark, data_dir))
 
 
 def check_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the warehouse values that are too long or too large for their declared type."""
-    return quality.declared_type_overflows(_warehouse(spark, data_dir))
+    return warehouse_checks.declared_type_overflows(_warehouse(spark, data_dir))
 
 
 def check_foreign_keys(
@@ -40,15 +43,26 @@ def check_foreign_keys(
 ) -> DataFrame:
     """Count the warehouse rows whose key has no parent, and write them with the key they break."""
     warehouse = _warehouse(spark, data_dir)
-    coverage = quality.foreign_key_coverage(warehouse)
-    orphans = quality.orphan_rows(warehouse, coverage)
+    coverage = warehouse_checks.foreign_key_coverage(warehouse)
+    orphans = warehouse_checks.orphan_rows(warehouse, coverage)
     write_table(orphans, output_table(spark, output_dir, "orphan_rows"))
-    return quality.orphan_counts(coverage)
+    return warehouse_checks.orphan_counts(coverage)
+
+
+def warehouse_changes(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Count the rows that the last reload of a published warehouse added and removed.
+
+    Given staged tables instead, count those that the deliveries from `cutoff` on account for.
+    """
+    if versions := list(islice(SnapshotStore(spark, data_dir).history(), 2)):
+        return warehouse_checks.changes(Warehouse.read(versions[-1]), Warehouse.read(versions[0]))
+    staged = Staging.read(spark, data_dir)
+    return warehouse_checks.changes(Warehouse.build(staged.before(cutoff)), Warehouse.build(staged))
 
 
 def conform_listing_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast the listings to their declared types, flagging over-long text and overflows."""
-    return quality.conform_listings(read_table(spark, data_dir, "listings_data"))
+    return constrained_load.conform_listings(read_table(spark, data_dir, "listings_data"))
 
 
 def constrained_fact_load(
@@ -57,30 +71,36 @@ def constrained_fact_load(
     """Load the monthly fact under its declared types and keys, quarantining all other rows."""
     inputs = read_tables(spark, data_dir, "monthly_data", "listings_data")
     store = SnapshotStore(spark, output_dir or new_location(spark, "constrained"))
-    written = store.publish(quality.constrain_monthly(*inputs))
-    return quality.outcome_counts(written.table("fact_monthly"), written.table("quarantine"))
+    written = store.publish(constrained_load.constrain_monthly(*inputs))
+    loaded, quarantine = written.table("fact_monthly"), written.table("quarantine")
+    return constrained_load.outcome_counts(loaded, quarantine)
 
 
 def monthly_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count implausible day counts, occupancy and amounts in the monthly rows, per country."""
-    return quality.implausible_values(read_table(spark, data_dir, "monthly_data"))
+    return staging_checks.implausible_values(read_table(spark, data_dir, "monthly_data"))
+
+
+def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much each month's bookings and revenue changed after they were first delivered."""
+    return staging_checks.restatements(read_table(spark, data_dir, "monthly_data"))
 
 
 def listing_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per listing what the listing reports lose or multiply."""
     inputs = read_tables(spark, data_dir, "listings_data", "monthly_data")
-    return quality.reconcile_listings(*inputs)
+    return staging_checks.reconcile_listings(*inputs)
 
 
 def listing_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of months missing from each listing's history."""
-    return quality.month_gaps(read_table(spark, data_dir, "monthly_data"))
+    return staging_checks.month_gaps(read_table(spark, data_dir, "monthly_data"))
 
 
 def country_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the visitor statistics' name for each rental country that matches none."""
     inputs = read_tables(spark, data_dir, "monthly_data", "tourism_data")
-    return quality.suggest_country_names(*inputs)
+    return staging_checks.suggest_country_names(*inputs)
 
 
 def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

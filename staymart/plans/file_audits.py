@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.nulls import filled, null_if_missing
 from staymart.functions.numbers import is_bigint, is_number, sum_of_counts, to_integer
+from staymart.operators.dedupe import keep_first
 from staymart.operators.frames import stack, stack_labelled
 from staymart.plans.rental_files import csv_files, kept_records, name_piece
 from staymart.sources.csv_records import read_records, with_header
+from staymart.sources.scratch import materialize
 
 
 def both_folders(listing_files: DataFrame, monthly_files: DataFrame) -> DataFrame:
@@ -23,18 +25,43 @@ def stack_under_template(files: DataFrame, template: Sequence[str]) -> DataFrame
 
     Nothing is lost: `extras` holds `name=value` for every other field, in order of name.
     """
-    fields = F.zip_with(
-        "header",
-        "fields",
-        lambda name, field: F.struct(name.alias("name"), null_if_missing(field).alias("text")),
+    extras = F.transform(
+        _filled_fields(without=template), lambda field: F.concat_ws("=", field.column, field.text)
     )
-    others = F.filter(fields, lambda f: f["text"].isNotNull() & ~f["name"].isin(*template))
-    extras = F.transform(F.sort_array(others), lambda f: F.concat_ws("=", f["name"], f["text"]))
     return kept_records(files, template).select(
         "file_name", "record_no", "named.*", extras.alias("extras")
     )
 
 
+def resent_records(files: DataFrame) -> DataFrame:
+    """Per file of `both_folders` that has records, how many of them had been sent before.
+
+    Cleaning keeps repeats, so these count twice in every report. Two records of a folder and
+    city are the same if their filled fields are, in whatever order of columns.
+    """
+    place = [name_piece(piece) for piece in ("country", "city")]
+    identity = F.sha2(F.to_json(F.struct("folder", *place, _filled_fields())), 256)
+    copies = materialize(
+        kept_records(files)
+        .groupBy(identity.alias("identity"), "folder", "file_name", "delivered_at")
+        .count()
+    )
+    originals = keep_first(copies, ["identity"], ["delivered_at", "file_name"])
+    is_original, count = F.col("kind") == "original", F.col("count")
+    records = sum_of_counts(F.when(~is_original, count))
+    sent_first = sum_of_counts(F.when(is_original, count))
+    return (
+        stack_labelled({"any": copies, "original": originals}, "kind")
+        .groupBy("folder", "file_name")
+        .agg(
+            records.alias("record_count"),
+            F.count_if(is_original).alias("new_count"),
+            (sent_first - F.count_if(is_original)).alias("repeated_in_file"),
+            (records - sent_first).alias("from_earlier_files"),
+        )
+    )
+
+
 def record_ledger(files: DataFrame) -> DataFrame:
     """Every record of `both_folders`, in few rows.
 
@@ -112,6 +139,17 @@ def files_per_city(files: DataFrame) -> DataFrame:
     )
 
 
+def _filled_fields(without: Sequence[str] = ()) -> Column:
+    """A record's fields that aren't missing, as (column, text) in order of column name."""
+    fields = F.zip_with(
+        "header",
+        "fields",
+        lambda name, field: F.struct(name.alias("column"), null_if_missing(field).alias("text")),
+    )
+    kept = F.filter(fields, lambda field: field.text.isNotNull() & ~field.column.isin(*without))
+    return F.sort_array(kept)
+
+
 def _header_drift(files: DataFrame) -> DataFrame:
     columns = with_header(files).select(
         "folder", F.posexplode_outer("header").alias("position", "column_name")

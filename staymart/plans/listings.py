@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import rating_band
+from staymart.functions.months import age
 from staymart.operators.dedupe import keep_first
 from staymart.operators.temporal import as_of_join, change_history
 from staymart.plans.staging import dated
@@ -13,8 +14,7 @@ TRACKED_COLUMNS = ("rating_overall", "cancellation_policy", "room_type")
 
 def latest_value(listings: DataFrame, column: str) -> DataFrame:
     """Each listing's `column` as last delivered; of several, the first non-null in sort order."""
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("delivered_at")
-    order = {"age": age, "is_null": F.col(column).isNull()}
+    order = {"age": age(F.col("delivered_at")), "is_null": F.col(column).isNull()}
     rows = listings.withColumns(order).select("listing_id", *order, column)
     return keep_first(rows, ["listing_id"], [*order, column]).drop(*order)
 

@@ -54,6 +54,13 @@ class Staging(NamedTuple):
         """The tables under the names that they are stored by."""
         return dict(zip(STAGED_TABLES, self))
 
+    def before(self, cutoff: date) -> "Staging":
+        """The tables as they stood before the rental deliveries from `cutoff` on."""
+        return self._replace(
+            listings=split_deliveries(self.listings, cutoff)[0],
+            monthly=split_deliveries(self.monthly, cutoff)[0],
+        )
+
 
 def csv_manifest(folder: str) -> dict[str, str]:
     """Where a folder keeps the CSV output of each staged table."""

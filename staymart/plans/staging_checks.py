@@ -1,30 +1,16 @@
-"""Checks of the staged tables and of the warehouse, and a load that enforces them."""
+"""Profile the staged tables, and find what is repeated, implausible or missing in them."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.functions.months import first_day, is_valid_month, month_at, valid_month
+from staymart.functions.months import age, first_day, is_valid_month, month_at
 from staymart.functions.numbers import sum_of_counts
 from staymart.operators import constraints
-from staymart.operators.dedupe import flag_first
 from staymart.operators.frames import stack, stack_labelled
 from staymart.operators.matching import nearest_names
 from staymart.operators.skew import colocated
 from staymart.plans.staging import Staging, dated
-from staymart.plans.warehouse import WAREHOUSE_NAMES, Warehouse
-from staymart.schemas import (
-    DECLARED_TYPES,
-    FOREIGN_KEYS,
-    REQUIRED_COLUMNS,
-    STAGING_KEYS,
-    WAREHOUSE_KEYS,
-    ForeignKey,
-    UniqueKey,
-)
-from staymart.sources.scratch import materialize
+from staymart.schemas import STAGING_KEYS, UniqueKey
 
 # Suppliers give occupancy to three places, so it may differ this much from the day counts.
 OCCUPANCY_TOLERANCE = 0.0011
@@ -78,129 +64,30 @@ def repeated_staged_keys(staging: Staging) -> DataFrame:
     return found.select("table_name", "key_1", "key_2", "row_count", "variant_count")
 
 
-def unique_key_repeats(warehouse: Warehouse) -> DataFrame:
-    """Per declared key, its table's rows, its `repeated_keys`, and the `surplus_rows` they have."""
-
-    def repeats(key: UniqueKey) -> DataFrame:
-        rows = F.col("count")
-        return warehouse.tables()[key.table].groupBy(*key.columns).count().agg(
-            F.lit(key.table).alias("table_name"),
-            F.lit(",".join(key.columns)).alias("key_columns"),
-            sum_of_counts(rows).alias("row_count"),
-            F.count_if(rows > 1).alias("repeated_keys"),
-            sum_of_counts(rows - 1).alias("surplus_rows"),
-        )
-
-    return stack(map(repeats, WAREHOUSE_KEYS))
-
-
-def required_column_nulls(warehouse: Warehouse) -> DataFrame:
-    """The `null_count` of every column that the warehouse declares required."""
-    counts = {
-        name: constraints.count_breaches(
-            table, {c: F.col(c).isNull() for c in REQUIRED_COLUMNS[name]}, "null_count"
-        )
-        for name, table in warehouse.tables().items()
-    }
-    return stack_labelled(counts, "table_name")
-
-
-def declared_type_overflows(warehouse: Warehouse) -> DataFrame:
-    """The `overflow_count` of every column whose declared type is narrower than its values'."""
-    tables = warehouse.tables()
-    counts = {
-        name: constraints.count_breaches(
-            tables[name], constraints.overflows(types), "overflow_count"
-        )
-        for name, types in DECLARED_TYPES.items()
-    }
-    return stack_labelled(counts, "table_name")
-
-
-def foreign_key_coverage(warehouse: Warehouse) -> DataFrame:
-    """`constraints.key_coverage` of all declared foreign keys, computed once for both uses."""
-    tables = warehouse.tables()
+def restatements(monthly: DataFrame) -> DataFrame:
+    """Per month, how far its figures moved between each listing's first and latest delivery.
 
-    def coverage(key: ForeignKey) -> DataFrame:
-        names = {"table_name": key.table, "column_name": key.column, "parent_table": key.parent}
-        counts = constraints.key_coverage(tables[key.table], tables[key.parent], key.column)
-        # The row of nulls keeps a key in the summary when both of its tables are empty.
-        rows = stack([counts, counts.sparkSession.range(1, numPartitions=1).select()])
-        return rows.withColumns({name: F.lit(text) for name, text in names.items()})
-
-    return materialize(stack(map(coverage, FOREIGN_KEYS)))
-
-
-def orphan_counts(coverage: DataFrame) -> DataFrame:
-    """Per foreign key, the rows checked, and the rows and values that have no parent."""
-    is_orphan = F.col("orphan_key").isNotNull()
-    return coverage.groupBy("table_name", "column_name", "parent_table").agg(
-        sum_of_counts("row_count").alias("checked_rows"),
-        sum_of_counts(F.when(is_orphan, F.col("row_count"))).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_keys"),
-    )
-
-
-def orphan_rows(warehouse: Warehouse, coverage: DataFrame) -> DataFrame:
-    """Each row without a parent, as JSON in `row`, once for every foreign key that it breaks."""
-
-    def orphans(key: ForeignKey) -> DataFrame:
-        child = warehouse.tables()[key.table]
-        is_key = (F.col("table_name") == key.table) & (F.col("column_name") == key.column)
-        row = F.to_json(F.struct(*child.columns), {"ignoreNullFields": "false"})
-        return child.join(coverage.filter(is_key), F.col(key.column) == F.col("orphan_key")).select(
-            "table_name", "column_name", "parent_table", "orphan_key", row.alias("row")
-        )
-
-    return stack(map(orphans, FOREIGN_KEYS))
-
-
-def conform_listings(listings: DataFrame) -> DataFrame:
-    """The listing columns that have a declared limit, cast to it, with their `violations`."""
-    types = DECLARED_TYPES["dim_listing"]
-    limited = listings.withColumnsRenamed(WAREHOUSE_NAMES).select("listing_id", *types)
-    return constraints.conform(limited, types)
-
-
-def constrain_monthly(monthly: DataFrame, listings: DataFrame) -> dict[str, DataFrame]:
-    """Divide the monthly rows into `fact_monthly`, in its declared types, and `quarantine`.
-
-    A row's `outcome` is the first that applies of `missing_value`, `overflow`, `orphan`,
-    `repeated_key` (an earlier delivery holds its listing and month) and `loaded`.
+    Of several rows in one delivery, the one with the most reserved days, then revenue, counts.
     """
-    types = DECLARED_TYPES["fact_monthly"]
-    rows = monthly.withColumnsRenamed(WAREHOUSE_NAMES)
-    is_incomplete = F.col("country").isNull() | valid_month(F.col("date")).isNull()
-    overflows = reduce(or_, constraints.overflows(types).values())
-    defect = F.when(is_incomplete, "missing_value").when(overflows, "overflow")
-    flagged = flag_first(
-        rows.withColumn("defect", defect),
-        keys=["listing_id", "date", "defect"],
-        order=["delivered_at"],
-        flag="is_first",
-    )
-    listed = materialize(listings.select("listing_id", F.lit(True).alias("is_listed")).distinct())
-    outcome = (
-        F.when(F.col("defect").isNotNull(), F.col("defect"))
-        .when(F.col("is_listed").isNull(), "orphan")
-        .when(F.col("is_first"), "loaded")
-        .otherwise("repeated_key")
+    key, figures = ["listing_id", "date"], F.struct("reserved_days", "revenue").alias("figures")
+    listings = dated(monthly).groupBy(key).agg(
+        F.max(F.struct(age(F.col("delivered_at")), figures))["figures"].alias("first"),
+        F.max(F.struct("delivered_at", figures))["figures"].alias("latest"),
+        (F.min("delivered_at") < F.max("delivered_at")).alias("is_redelivered"),
     )
-    judged = materialize(
-        flagged.join(listed, "listing_id", "left").select(*rows.columns, outcome.alias("outcome"))
+    first, latest = F.col("first"), F.col("latest")
+
+    def net_change(name: str, exact_type: str) -> Column:
+        # Rises and falls cancel out, so a sum of doubles would depend on the order of the rows.
+        return F.sum(latest[name].try_cast(exact_type) - first[name].try_cast(exact_type))
+
+    return listings.groupBy("date").agg(
+        F.count("*").alias("listing_count"),
+        F.count_if("is_redelivered").alias("redelivered_count"),
+        F.count_if(first != latest).alias("restated_count"),
+        net_change("reserved_days", "bigint").alias("days_change"),
+        net_change("revenue", "decimal(24,2)").alias("revenue_change"),
     )
-    is_loaded = F.col("outcome") == "loaded"
-    loaded = constraints.conform(judged.filter(is_loaded), types).drop("outcome", "violations")
-    return {"fact_monthly": loaded, "quarantine": judged.filter(~is_loaded)}
-
-
-def outcome_counts(loaded: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """The rows and listings of `constrain_monthly` per date and outcome."""
-    rows = F.count("*")
-    # A loaded listing has one row per date, which spares the large table a distinct count.
-    accepted = loaded.groupBy("date").agg(F.lit("loaded"), rows, rows)
-    rejected = quarantine.groupBy("date", "outcome").agg(rows, F.count_distinct("listing_id"))
-    return accepted.union(rejected).toDF("date", "outcome", "row_count", "listing_count")
 
 
 def implausible_values(monthly: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def tourism_growth(tourism: DataFrame, country: Choice = None) -> DataFrame:
     """Yearly arrivals per country, with the change on the calendar year before."""
     arrivals, previous = F.col("total_arrivals"), F.col("previous_arrivals")
     is_chosen = matches_choice(F.col("country"), country, ALL_TOKENS["country_name"])
-    years = tourism_by_year(tourism).filter(filled("country")).filter(is_chosen)
+    years = tourism_by_year(tourism).filter(filled("country") & is_chosen)
     year_before = _year_before("total_arrivals", ["country"]).alias("previous_arrivals")
     return years.select("country", "year", arrivals, year_before).withColumns(
         {"arrivals_change": arrivals - previous, "growth_rate": _growth(arrivals, previous)}
@@ -114,6 +114,20 @@ def trailing_year(monthly: DataFrame) -> DataFrame:
     return colocated(monthly.select("listing_id", "date", *order), "listing_id", trailing)
 
 
+def listing_cohorts(monthly: DataFrame) -> DataFrame:
+    """For the listings first booked in each `cohort_year`, how many are booked in each year."""
+    booked = dated(monthly).filter(F.col("reserved_days") > 0)
+    years = booked.groupBy("listing_id", "year").agg(F.sum("reserved_days").alias("days"))
+    cohorts = (
+        years.withColumn("cohort_year", F.min("year").over(Window.partitionBy("listing_id")))
+        .groupBy("cohort_year", "year")
+        .agg(F.count("*").alias("listing_count"), F.avg("days").alias("avg_reserved_days"))
+    )
+    # Every member is booked in the cohort's own year, so that year has the largest count.
+    cohort_size = F.max("listing_count").over(Window.partitionBy("cohort_year"))
+    return cohorts.withColumn("retention", F.col("listing_count") / cohort_size)
+
+
 def implied_exchange_rates(monthly: DataFrame, listings: DataFrame) -> DataFrame:
     """Per currency and month, the median of native revenue over common-currency revenue."""
     currencies = materialize(latest_value(listings.filter(filled("currency")), "currency"))

@@ -40,7 +40,8 @@ def from_workbooks(workbooks: DataFrame) -> DataFrame:
         return F.coalesce(cell["cell_text"], cell["cell_number"].cast("string"))
 
     def label(column_no: int) -> Column:
-        return text(F.get(F.filter("cells", lambda cell: cell["column_no"] == column_no), 0))
+        found = F.filter("cells", lambda cell: cell["column_no"] == column_no)
+        return F.get(F.transform(found, text), 0)
 
     years = F.transform(
         F.filter("cells", lambda cell: cell["column_name"].rlike(r"\A[0-9]{1,9}\z")),

@@ -18,7 +18,7 @@ LARGE_FILE_BYTES = 8 * 1024 * 1024
 _BLOCK_RECORDS = 2_000
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_BYTE_ORDER_MARK = r"\A﻿"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _FIELD_START = rf"(?<=\A|{_BYTE_ORDER_MARK}|[,\n])"
 # Runs to the end of the line. A quote opens a quoted stretch only at the start of a field.
 _RECORD = rf'(?:{_BYTE_ORDER_MARK})?+((?:[^"\r\n]++|{_FIELD_START}{_QUOTED}|"|\r(?!\n))++)'

@@ -10,7 +10,7 @@ import json
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,14 +66,17 @@ class SnapshotStore:
     spark: SparkSession
     root: str
 
-    def latest(self) -> Snapshot | None:
-        """The newest complete version, if there is one."""
+    def history(self) -> Iterator[Snapshot]:
+        """The complete versions, newest first."""
         for version in reversed(self._versions()):
             path = filesystem.join(self.root, version, _MANIFEST)
             if filesystem.exists(self.spark, path):
                 manifest = json.loads(filesystem.read_text(self.spark, path))
-                return Snapshot(self.spark, self.root, version, manifest)
-        return None
+                yield Snapshot(self.spark, self.root, version, manifest)
+
+    def latest(self) -> Snapshot | None:
+        """The newest complete version, if there is one."""
+        return next(self.history(), None)
 
     def current(self) -> Snapshot:
         """The newest complete version, failing if there is none."""

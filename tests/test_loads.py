@@ -56,6 +56,24 @@ def test_a_load_registers_its_tables_and_can_merge_spellings(spark, loadable_dir
     assert rows(spark.sql(statement)) == [("velmora",)]
 
 
+def test_changes_between_versions_look_past_shifted_ids(spark, store, tmp_path):
+    monthly = records(
+        "listing_id country date delivered_at",
+        (1, "b", "2023-02", datetime(2023, 3, 1)),
+        (1, "b", "2023-02", datetime(2024, 3, 1)),
+        (2, "a", "2023-03", datetime(2024, 3, 1)),
+    )
+    for count in (1, 3):
+        staged_dir = write_tables(tmp_path / f"staged{count}", monthly_data=monthly[:count])
+        loading.load_warehouse(spark, staged_dir, store.root)
+    for data_dir in (store.root, staged_dir):
+        assert rows(quality.warehouse_changes(spark, data_dir).filter("rows_after > 0")) == [
+            ("dim_country", 1, 2, 2, 1),
+            ("dim_date", 1, 2, 1, 0),
+            ("fact_monthly", 1, 3, 2, 0),
+        ]
+
+
 def test_the_climate_fact_is_ordered_with_nulls_last(spark, awkward_dir):
     keys = rows(loading.fact_weather(spark, awkward_dir).select("country_id", "month"))
     assert keys == sorted(keys, key=lambda key: [(part is None, part) for part in key])

@@ -242,6 +242,30 @@ def test_bad_line_audit_counts_and_quarantines(spark, data_dir, tmp_path):
     assert_same_rows(parsed, dropped)
 
 
+def test_resent_records(spark, data_dir):
+    kinds, first_file = defaultdict(Counter), {}
+    for folder, table in FOLDERS.items():
+        arrival = {f["file_name"]: f["delivered_at"] for f in read_records(data_dir, table)}
+        in_order = sorted(kept_records(data_dir, table), key=lambda r: (arrival[r[0]], r[0]))
+        for name, _, record in in_order:
+            identity = folder, *name.split("_")[:2], frozenset(record.items())
+            kind = {None: "new", name: "own"}.get(first_file.get(identity), "earlier")
+            first_file.setdefault(identity, name)
+            kinds[folder, name][kind] += 1
+    expected = [(*file, n.total(), n["new"], n["own"], n["earlier"]) for file, n in kinds.items()]
+    assert_same_rows(deliveries.resent_records(spark, data_dir).collect(), expected)
+
+
+def test_a_file_resent_with_other_columns_first_adds_nothing(spark, tmp_path):
+    files = [
+        {"file_name": "a_b_1.csv", "content": "x,y\n1,2\n1,2\n3,NA"},
+        {"file_name": "a_b_2.csv", "content": 'y,x\n"2",1\n,3'},
+    ]
+    found = deliveries.resent_records(spark, write_tables(tmp_path, monthly_files=files))
+    expected = [("a_b_1.csv", 3, 2, 1, 0), ("a_b_2.csv", 2, 0, 0, 2)]
+    assert_same_rows(found.drop("folder").collect(), expected)
+
+
 def narrowest_type(values: list[str]) -> str:
     if values and all(not re.search("[.eE]", v) and parse(v, "bigint") is not None for v in values):
         return "bigint"
