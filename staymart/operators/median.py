@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.operators.frames import require
 from staymart.operators.running import Running
 from staymart.sources.scratch import materialize
 
@@ -37,15 +38,21 @@ def exact_median(
         tallies, slice_no
     )
     middle = (F.col("row_count") + 1) / 2
-    lower, upper = (
-        F.min(F.when(F.col("last_rank") >= rank, value))
-        for rank in (F.floor(middle), F.ceil(middle))
+    middles = ranked.groupBy(*keys, "row_count", "low", "high").agg(
+        F.min(F.when(F.col("last_rank") >= F.floor(middle), value)).alias("lower"),
+        F.min(F.when(F.col("last_rank") >= F.ceil(middle), value)).alias("upper"),
     )
-    return ranked.groupBy(*keys, "row_count").agg((lower / 2 + upper / 2).alias("median"))
+    lower, upper = F.col("lower"), F.col("upper")
+    exact = require(middles, (lower >= low) & (upper <= high), F.lit("the sketch missed a median"))
+    return exact.select(*keys, "row_count", (lower / 2 + upper / 2).alias("median"))
 
 
 def _brackets(values: DataFrame, keys: Sequence[str], accuracy: int) -> DataFrame:
-    """Per group, values `low` and `high` with both middle values between them."""
+    """Per group, values `low` and `high` with both middle values between them.
+
+    Small groups need wider margins, so several are computed and each group takes the narrowest
+    that is safe for it.
+    """
     margins = [margin for step in range(8) if (margin := 3 * 4**step / accuracy) < 0.5]
     shares = [share for margin in margins for share in (0.5 - margin, 0.5 + margin)]
     groups = values.groupBy(*keys).agg(
@@ -53,8 +60,8 @@ def _brackets(values: DataFrame, keys: Sequence[str], accuracy: int) -> DataFram
         F.percentile_approx("value", shares, accuracy).alias("narrow"),
         F.array(F.min("value"), F.max("value")).alias("whole"),
     )
-    # The sketch errs by one part in `accuracy` of the rank, and rounding ranks by two rows.
-    needed = 1 / accuracy + 2 / F.col("row_count")
+    # Twice the sketch's error in rank, and two rows for the rounding of ranks.
+    needed = 2 / accuracy + 2 / F.col("row_count")
     too_narrow = F.size(F.filter(F.lit(margins), lambda margin: margin < needed))
     pair = F.slice(F.concat("narrow", "whole"), 2 * too_narrow + 1, 2)
     return groups.select(*keys, "row_count", pair[0].alias("low"), pair[1].alias("high"))

@@ -14,6 +14,7 @@ from staymart.functions.nulls import null_if_missing
 from staymart.operators.frames import with_columns_once
 
 # The records of a larger file are shuffled, in blocks, so that many tasks share their parsing.
+# Finding such files takes a second scan, which costs far less than shuffling every record would.
 LARGE_FILE_BYTES = 8 * 1024 * 1024
 _BLOCK_RECORDS = 2_000
 

@@ -97,6 +97,7 @@ def test_rating_bands(check):
         ("All Countries", [True, True, True]),
         ("", [True, True, True]),
         ("all countries", [False, False, None]),
+        # A made-up attempt at SQL injection, which must count as plain text.
         ("x' OR 'a'='a", [False, False, None]),
     ],
 )
