@@ -76,17 +76,22 @@ def table_replace(
 
 
 def load_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, merge_spellings: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    merge_spellings: bool = False,
+    by_country: bool = False,
 ) -> DataFrame:
     """Publish the six warehouse tables all or nothing, as views too, and report their rows.
 
-    With `merge_spellings`, countries that differ only in case or padding share one id.
+    With `merge_spellings`, countries that differ only in case or padding share one id. With
+    `by_country`, the monthly fact is laid out for reports that filter on a country.
     """
     staged = Staging.read(spark, data_dir)
     if merge_spellings:
         staged = warehouse.merge_country_spellings(staged)
     store = SnapshotStore(spark, output_dir or new_location(spark, "warehouse"))
-    published = Warehouse.build(staged).publish(store)
+    published = Warehouse.build(staged).publish(store, by_country)
     published.register_views()
     return published.load_report()
 

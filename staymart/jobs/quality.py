@@ -1,4 +1,8 @@
-"""Check the staged tables and the warehouse against their keys, types and plausible values."""
+"""Check the staged tables and the warehouse against their keys, types and plausible values.
+
+The checks of the warehouse take a published one as their data folder, or staged tables, to see
+what a load would publish.
+"""
 
 from datetime import date
 from itertools import islice

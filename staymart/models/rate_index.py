@@ -5,6 +5,8 @@ each listing's rates are centred on their own mean, which leaves one equation pe
 many listings there are. Spark sums up those equations, and only they are solved locally.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -53,7 +55,8 @@ def _equations(histories: DataFrame) -> DataFrame:
     Where the two are the same month, also its `listing_count` and its summed `centred` rates.
     """
 
-    def sum_batches(batches):
+    # Nested, so that it travels to executors by value and needs no package installed there.
+    def sum_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["history"].value_lengths().to_numpy()
             month_index, log_rate = (f.to_numpy() for f in batch["history"].flatten().flatten())

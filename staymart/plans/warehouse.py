@@ -64,9 +64,14 @@ class Warehouse(NamedTuple):
         """The tables by name."""
         return self._asdict()
 
-    def publish(self, store: SnapshotStore) -> "Warehouse":
-        """Replace the store's warehouse all or nothing, and return the tables as published."""
-        return self.read(store.publish(self.tables()))
+    def publish(self, store: SnapshotStore, by_country: bool = False) -> "Warehouse":
+        """Replace the store's warehouse all or nothing, and return the tables as published.
+
+        `by_country` files the monthly fact by country. That costs the load a shuffle, and lets
+        a report on one country skip the files of all others.
+        """
+        partition_by = {"fact_monthly": "country_id"} if by_country else {}
+        return self.read(store.publish(self.tables(), partition_by))
 
     def register_views(self) -> None:
         """Make the tables available to `spark.sql` by name."""

@@ -45,7 +45,8 @@ class Snapshot:
         entry = self.manifest["tables"][name]
         schema = StructType.fromJson(entry["schema"])
         if not entry.get("partitions"):
-            return self.spark.read.schema(schema).parquet(self._folder(self.version, name))
+            whole = self.spark.read.schema(schema).parquet(self._folder(self.version, name))
+            return whole.select(schema.names)
         partitions = defaultdict(list)
         for partition, version in entry["partitions"].items():
             folder = self._folder(version, name)
@@ -85,13 +86,22 @@ class SnapshotStore:
             raise MissingTableError(f"nothing has been published at {self.root}")
         return snapshot
 
-    def publish(self, tables: Mapping[str, DataFrame], **notes: object) -> Snapshot:
-        """Write the tables in the order given, then make them current together."""
+    def publish(
+        self,
+        tables: Mapping[str, DataFrame],
+        partition_by: Mapping[str, str] | None = None,
+        **notes: object,
+    ) -> Snapshot:
+        """Write the tables in the order given, then make them current together.
+
+        `partition_by` names the partition column of each table that should have one.
+        """
         version = self._begin()
         entries = {}
         for name, df in tables.items():
+            folder = filesystem.join(self.root, version, name)
             try:
-                write_table(df, filesystem.join(self.root, version, name))
+                write_table(df, folder, (partition_by or {}).get(name))
             except Exception:
                 log.error("writing %s failed, so %s stays unpublished", name, version)
                 raise
@@ -108,7 +118,7 @@ class SnapshotStore:
         manifest = previous.manifest if previous else {"tables": {}}
         version = self._begin()
         folder = filesystem.join(self.root, version, name)
-        df.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+        write_table(df, folder, column)
         written = [entry for entry in filesystem.list_names(self.spark, folder) if "=" in entry]
         kept = manifest["tables"].get(name, {}).get("partitions", {})
         manifest["tables"][name] = {

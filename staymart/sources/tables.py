@@ -35,10 +35,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace the table at `path`."""
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Replace the table at `path`, with a folder per value of `partition_by` if that is given."""
     require_replaceable(df, path)
-    df.write.mode("overwrite").parquet(path)
+    # Rebalancing gives each value few files, yet spreads a hot one over many tasks.
+    rows = df.hint("rebalance", partition_by) if partition_by else df
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
 def store_table(df: DataFrame, path: str) -> DataFrame:

@@ -49,6 +49,15 @@ def test_metric_requests_share_one_scan_that_gets_their_dates(spark, sample_dir)
     assert "GreaterThanOrEqual(date,2024-03)" in plan
 
 
+def test_a_country_filter_prunes_a_fact_filed_by_country(spark, loadable_dir, tmp_path):
+    loaded = loading.load_warehouse(spark, loadable_dir, str(tmp_path), by_country=True)
+    assert loaded.collect() == loading.load_warehouse(spark, loadable_dir).collect()
+    report = reports.warehouse_report(spark, str(tmp_path), filters={"country": "velmora"})
+    assert re.search(r"dynamicpruningexpression\(country_id#\d+ IN", final_plan(report))
+    staged_report = reports.occupancy_by_country(spark, loadable_dir, "velmora")
+    assert report.collect() == staged_report.collect()
+
+
 def test_listing_reports_reduce_the_facts_before_joining(spark, sample_dir):
     with settings(spark, LARGE_TABLE_SETTINGS):
         plan = final_plan(reports.occupancy_by_rating(spark, sample_dir))
