@@ -110,7 +110,8 @@ def _rarest_shingles(
     windows: DataFrame, corpus: DataFrame, widths: Sequence[int], bitmap_bits: int
 ) -> DataFrame:
     """Each distinct window with its prefix token, `shingle`, and that token's `offset` in it."""
-    shingles = windows.select("window", "length", F.posexplode("shingles").alias("offset", "shingle"))
+    placed = F.posexplode("shingles").alias("offset", "shingle")
+    shingles = windows.select("window", "length", placed)
     count = partial(_shingle_counts, bitmap=_bitmap(shingles, bitmap_bits), widths=widths)
     counts = map_blocks(corpus.select("text"), count, "shingle long, uses long")
     rarity = counts.groupBy("shingle").agg(F.sum("uses").alias("uses"))
@@ -184,7 +185,9 @@ def _marked_shingles(
         yield marked, hashes[marked]
 
 
-def _item_windows(block: pa.RecordBatch, window_words: int, shingle_words: int) -> Iterator[Columns]:
+def _item_windows(
+    block: pa.RecordBatch, window_words: int, shingle_words: int
+) -> Iterator[Columns]:
     words = split_words(block["text"], AT_PUNCTUATION)
     word_hashes, item_lengths = words.hashes(), np.minimum(words.counts, window_words)
     for length in np.unique(item_lengths[item_lengths > 0]):

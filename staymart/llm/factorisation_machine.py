@@ -34,7 +34,8 @@ class Features:
         """These rows alone."""
         lengths = np.diff(self.bounds)[rows]
         chosen = ranges(self.bounds[rows], lengths)
-        return Features(self.dense[rows], bounds_of(lengths), self.slots[chosen], self.values[chosen])
+        sparse = bounds_of(lengths), self.slots[chosen], self.values[chosen]
+        return Features(self.dense[rows], *sparse)
 
 
 @dataclass(frozen=True)

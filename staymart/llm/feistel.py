@@ -38,7 +38,8 @@ class Feistel:
             def mixed(digest: Column) -> Column:
                 def symbol(value: Column, place: Column) -> Column:
                     moved = value + F.shiftrightunsigned(F.xxhash64(digest, place), 2)
-                    return F.when((place + number) % 2 == 0, moved % radices[place]).otherwise(value)
+                    is_moving = (place + number) % 2 == 0
+                    return F.when(is_moving, moved % radices[place]).otherwise(value)
 
                 return F.transform(state, symbol)
 

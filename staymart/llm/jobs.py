@@ -109,7 +109,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, learning from three quarters of the labels."""
     documents, labels = read_tables(spark, data_dir, "documents", "labels")
     is_held_out = _is_in_fold(2, folds=4)
-    model = quality.fit_quality_model(documents, labels.filter(~is_held_out), quality.text_metadata())
+    examples = labels.filter(~is_held_out)
+    model = quality.fit_quality_model(documents, examples, quality.text_metadata())
     return documents.select("doc_id", quality.quality_score(spark, model).alias("score")).select(
         "doc_id",
         is_held_out.alias("held_out"),

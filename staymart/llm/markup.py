@@ -22,7 +22,7 @@ _PROSE = set(
     "tbody td tfoot th thead tr".split()
 )
 _BLOCKS = _LAYOUT | _PROSE
-_EMPTY = set("area base body col embed head html img input link meta param source track wbr".split())
+_EMPTY = set("area base body col embed head html img input link meta source track wbr".split())
 _UNSEEN = set("audio button canvas iframe noscript object select svg template video".split())
 # Open elements that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -37,10 +37,10 @@ _ENDS = {
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _FURNITURE_WORDS = set(
     "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disqus footer menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split()
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disqus footer menu modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo related replies reply search share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar widget".split()
 )
 _HEADER_WORDS = {"header", "masthead", "topbar"}
 

@@ -115,7 +115,8 @@ def _cut(
     ids, bounds = encoder_for(definition.value).encode(block["text"])
     ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
     counts = -(-totals // capacity)
-    owners, numbers = np.repeat(np.arange(len(block)), counts), ranges(np.zeros_like(counts), counts)
+    owners = np.repeat(np.arange(len(block)), counts)
+    numbers = ranges(np.zeros_like(counts), counts)
     lengths = np.minimum(totals[owners] - numbers * capacity, capacity)
     edges = bounds_of(lengths)
     yield {

@@ -42,12 +42,14 @@ def _numbers(text: Column) -> Column:
 def _laid_out(original: Column, symbols: Column, symbol_pattern: str = r"\d") -> Column:
     """`symbols` with the separators of `original` between them."""
     gaps = F.split(original, symbol_pattern, -1)
-    return F.array_join(F.zip_with(gaps, characters(symbols), lambda a, b: F.concat_ws("", a, b)), "")
+    parts = F.zip_with(gaps, characters(symbols), lambda gap, own: F.concat_ws("", gap, own))
+    return F.array_join(parts, "")
 
 
 def _alphabet_of(letter: Column, *alphabets: str) -> Column:
     """The first alphabet that holds the character, or else the character alone."""
-    return F.coalesce(*[F.when(F.lit(known).contains(letter), known) for known in alphabets], letter)
+    holding = [F.when(F.lit(known).contains(letter), known) for known in alphabets]
+    return F.coalesce(*holding, letter)
 
 
 def _in_own_case(text: Column, cipher: Feistel, letters: str) -> Column:
@@ -83,7 +85,8 @@ def _card(text: Column, cipher: Feistel) -> Column:
     moved = cipher.permute_text(middle, lambda _, __: F.lit(string.digits))
 
     def checked(body: Column) -> Column:
-        return F.concat(body, F.pmod(-_luhn_remainder(F.concat(body, F.lit("0"))), 10).cast("string"))
+        check = F.pmod(-_luhn_remainder(F.concat(body, F.lit("0"))), 10)
+        return F.concat(body, check.cast("string"))
 
     return _laid_out(text, bind(F.concat(F.left(digits, F.lit(1)), moved), checked))
 

@@ -164,7 +164,7 @@ def _byte_shares(texts: pa.Array) -> np.ndarray:
 
 
 def _word_statistics(words: Words, hashes: np.ndarray) -> list[np.ndarray]:
-    """The log of the words, and the shares that repeat the last word, a word, a pair or a triple."""
+    """The log of the words, and the shares that repeat the last word, any word, pair or triple."""
     size, total = len(words.counts), np.maximum(words.counts, 1)
     is_stutter = (hashes[1:] == hashes[:-1]) & (words.owners[1:] == words.owners[:-1])
     repeats = [np.bincount(words.owners[1:][is_stutter], minlength=size)]

@@ -86,12 +86,15 @@ def keep_one_per_group(
     return kept.union(twins.dropDuplicates([id_col, name]).drop(name))
 
 
-def close_links(prints: DataFrame, max_distance: int, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+def close_links(
+    prints: DataFrame, max_distance: int, segment_rows: int = SEGMENT_ROWS
+) -> DataFrame:
     """Links between distinct values of `fingerprint` that connect just what the close pairs do."""
     if not 0 <= max_distance < 64 or segment_rows < 1:
         raise ValueError("max_distance must be from 0 to 63, and a segment needs a row")
     tables = _Tables(max_distance)
-    ranks = prints.select(F.posexplode(tables.rotations(F.col("fingerprint"))).alias("table", "rank"))
+    ranks = prints.select(F.posexplode(tables.rotations(prints.fingerprint))).toDF("table", "rank")
+    # A code's Gray rank is the running XOR of its bits, from the highest down.
     for shift in (1, 2, 4, 8, 16, 32):
         ranks = ranks.withColumn("rank", F.shiftrightunsigned("rank", shift).bitwiseXOR(ranks.rank))
     searched = materialize(
@@ -135,7 +138,10 @@ class _Tables:
 
     def rotations(self, code: Column) -> Column:
         shifts = [table * self.key_bits for table in range(1, self.distance + 1)]
-        turned = [F.shiftleft(code, n).bitwiseOR(F.shiftrightunsigned(code, 64 - n)) for n in shifts]
+        turned = [
+            F.shiftleft(code, shift).bitwiseOR(F.shiftrightunsigned(code, 64 - shift))
+            for shift in shifts
+        ]
         return F.array(code, *turned)
 
     def links(self, table: int, ranks: np.ndarray, across: int | None = None) -> Columns:

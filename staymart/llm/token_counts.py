@@ -86,12 +86,13 @@ def _splice(texts: DataFrame, definition: Broadcast, size: int, overlap: int) ->
         partial(_encode_chunks, definition=definition, size=size, overlap=overlap),
         f"{keys}, n_tokens long, head map<long,long>, tail map<long,long>",
     )
+    in_order = Window.partitionBy("row").orderBy("seam")
     left, right = F.col("left_tail"), F.col("head")
     boundary = F.array_min(F.array_intersect(F.map_keys(left), F.map_keys(right)))
     surplus = F.try_element_at(left, boundary) + F.try_element_at(right, boundary)
     added = F.col("n_tokens") - F.when(F.col("seam") == 0, 0).otherwise(surplus)
     return (
-        encoded.withColumn("left_tail", F.lag("tail").over(Window.partitionBy("row").orderBy("seam")))
+        encoded.withColumn("left_tail", F.lag("tail").over(in_order))
         .withColumn("added", added)
         .groupBy("row", "id", "n_bytes")
         .agg(
@@ -124,7 +125,7 @@ def _cut(block: pa.RecordBatch, size: int, overlap: int) -> Iterator[Columns]:
 def _encode_chunks(
     block: pa.RecordBatch, definition: Broadcast, size: int, overlap: int
 ) -> Iterator[Columns]:
-    """Per chunk, its tokens before each boundary of its first overlap and after each of its last."""
+    """Per chunk, the tokens before each boundary in its `head`, and after each in its `tail`."""
     tokenizer = encoder_for(definition.value).tokenizer
     reach = overlap - _margin(tokenizer)
     totals, heads, tails = [], [], []

@@ -101,7 +101,8 @@ def _address(url: Column) -> Column:
 
 def _located(urls: DataFrame) -> DataFrame:
     url = F.col("url")
-    return urls.withColumns({"host": url_host(url), "path": url_path(url), "address": _address(url)})
+    parts = {"host": url_host(url), "path": url_path(url), "address": _address(url)}
+    return urls.withColumns(parts)
 
 
 def _longest_rules(places: DataFrame, rules: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ class PlainModel:
         if word not in self.listed[context]:
             return shorter * self.back_off(context)
         kept = self.counts[*context, word] - self.smoothing.discount
-        return (kept + self.smoothing.prior * shorter) / (self.counts[context] + self.smoothing.prior)
+        prior = self.smoothing.prior
+        return (kept + prior * shorter) / (self.counts[context] + prior)
 
     def rest(self, context, of):
         return 1 - sum(self.probability(context, word) for word in self.listed[of])
@@ -52,7 +53,8 @@ class PlainModel:
         return self.rest(context, context) / self.rest(context[1:], context)
 
     def diverges(self, context):
-        pairs = [[self.probability(c, w) for c in (context, context[1:])] for w in self.listed[context]]
+        both = context, context[1:]
+        pairs = [[self.probability(c, word) for c in both] for word in self.listed[context]]
         pairs.append([self.rest(context, context), self.rest(context[1:], context)])
         evidence = self.counts[context] * sum(p * math.log(p / q) for p, q in pairs)
         return evidence >= self.smoothing.divergence * len(self.listed[context])

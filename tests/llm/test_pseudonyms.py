@@ -120,7 +120,8 @@ def test_the_key_reverses_a_card(pseudonyms):
         shown = f"{key}|card|{step}|{[10] * 14}|{state[1 - step % 2 :: 2]}"
         seed = xxh64_intdigest(hashlib.sha256(shown.encode()).hexdigest().encode(), 42)
         for place in range(step % 2, 14, 2):
-            state[place] = (state[place] - (xxh64_intdigest(struct.pack("<i", place), seed) >> 2)) % 10
+            added = xxh64_intdigest(struct.pack("<i", place), seed) >> 2
+            state[place] = (state[place] - added) % 10
     assert state == [1] * 14
 
 
@@ -137,7 +138,8 @@ def test_the_job_replaces_the_personal_data_and_nothing_else_without_python(spar
         links.update((a, b) for a, b in pairs if a != b)
     old, new = map(set, zip(*links))
     assert len(old) == len(new) == len(links) > 20 and not old & new
-    assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Exchange", plan)
 
 
 def test_odd_rows_pass_unchanged_and_a_long_text_is_read_to_its_end(spark, pseudonyms):

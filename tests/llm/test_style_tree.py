@@ -45,7 +45,7 @@ def test_the_job_returns_the_article_of_every_sample_page(spark, sample_dir):
 def test_entropy_alone_removes_a_template_but_not_from_another_host(spark):
     pages = [(n, f"http://One.test/{n}", unmarked_page(n)) for n in range(3, 15)]
     pages.append((20, "http://two.test/", unmarked_page(20)))
-    found = {row.page_id: row.text for row in extract_main_text(table(spark, pages, PAGES)).collect()}
+    found = dict(rows(extract_main_text(table(spark, pages, PAGES)).drop("url")))
     assert line(-1, 60) in found.pop(20)
     assert found == {n: "\n".join(article(n)) for n in range(3, 15)}
 
@@ -66,11 +66,11 @@ def test_importance_is_the_entropy_of_styles_and_of_texts(spark):
         ("<p>seen<span hidden>no</span><button>no</button><svg/> too<script>cut", ["seen too"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", list("abcde")),
         ("<header><h1>Site</h1></header><nav>m</nav><p>text</p><form>f</form><footer>c", ["text"]),
-        ("<article><header><h1>T</h1></header><p>text<aside>s</aside></article>other", ["T", "text"]),
+        ("<article><header><h1>T</h1></header><p>text<aside>s</aside></article>no", ["T", "text"]),
         ("<main><p>text</p><div id='comments'><article>long reader's view</article>", ["text"]),
-        ("<div class='cookieNotice'>c</div><p class='ad'>a<p>text<div><a href=x>link</a>", ["text"]),
+        ("<div class='cookieNotice'>c</div><p class=ad>a<p>text<div><a href=x>link</a>", ["text"]),
         ("<form><div class='has-sidebar'><h1>T</h1><p>text</div></form>", ["T", "text"]),
-        ("<div><h1>T</h1><p>the story itself</p></div><div>a remark</div>", ["T", "the story itself"]),
+        ("<div><h1>T</h1><p>the story</p></div><div>a remark</div>", ["T", "the story"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
     ],
     ids=range(11),

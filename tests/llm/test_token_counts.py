@@ -28,7 +28,8 @@ def jumbles(count, most):
 def whole_counts(documents, name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     texts = [(doc_id, text or "") for doc_id, text in documents]
-    return [(n, len(t.encode()), len(tokenizer.encode(t, add_special_tokens=False))) for n, t in texts]
+    for doc_id, text in texts:
+        yield doc_id, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))
 
 
 @pytest.mark.parametrize("name", BOTH)
@@ -57,7 +58,8 @@ def test_small_chunks_of_odd_texts_splice_exactly(spark, name):
 
 
 def test_overlaps_widen_only_until_they_span_a_long_word(spark):
-    documents = [(1, "word " * 800), (2, "word " * 400 + "q" * 200 + " word" * 360), (3, "q" * 4000)]
+    texts = ["word " * 800, "word " * 400 + "q" * 200 + " word" * 360, "q" * 4000]
+    documents = list(enumerate(texts))
     found = count_tokens(table(spark, documents), tokenizer_path(BOTH[0]), 100, 25).collect()
     assert_same_rows([row[:3] for row in found], whole_counts(documents, BOTH[0]))
     assert [row.n_chunks for row in sorted(found)] == [40, 10, 1]

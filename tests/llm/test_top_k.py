@@ -59,4 +59,5 @@ def test_only_finite_vectors_are_quantised(spark):
 
 def test_nothing_to_find(spark):
     empty, lone = table(spark, [], VECTORS), table(spark, [(1, [1])], VECTORS)
-    assert not any(top_k(*sides, 3).collect() for sides in [(empty, lone), (lone, empty), (lone, lone)])
+    for queries, candidates in [(empty, lone), (lone, empty), (lone, lone)]:
+        assert not top_k(queries, candidates, 3).collect()

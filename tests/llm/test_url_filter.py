@@ -26,14 +26,15 @@ def by_rules(page_id, url):
 
 
 def test_the_job_matches_a_plain_matcher(spark, sample_dir):
-    expected = [by_rules(page["page_id"], page["url"]) for page in read_records(sample_dir, "pages")]
+    expected = [by_rules(row["page_id"], row["url"]) for row in read_records(sample_dir, "pages")]
     assert_same_rows(rows(jobs.url_verdicts(spark, sample_dir)), expected)
 
 
 def test_odd_urls(spark):
     urls = """HTTP://WWW.Example.COM/en/a http://a.www.example.com/en/ http://example.com/EN/
-        http://notexample.com/en/ http://example.com?x=/en/ http://example.com:80/en/ example.com/en/
-        http://net/es/#a ftp://É.net/fr/?u=http://com/ :// http://a.net/es http://.net/es/""".split()
+        http://notexample.com/en/ http://example.com?x=/en/ http://example.com:80/en/
+        example.com/en/ http://net/es/#a ftp://É.net/fr/?u=http://com/ :// http://a.net/es
+        http://.net/es/""".split()
     urls += [None, "", "http://" + "a." * 20_000 + "net/fr/\n" + "b" * 50_000]
     pages = [*enumerate(urls), (0, urls[0]), (None, urls[1])]
     rules = spark.createDataFrame(jobs.URL_RULES, RULES)
