@@ -7,7 +7,6 @@ of repeated rows, the near-duplicate stage keeps one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staymart.llm import decontamination, jobs, packing, pseudonyms, quality, simhash
 from staymart.llm.tokenization import tokenizer_path
