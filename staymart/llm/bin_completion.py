@@ -11,9 +11,6 @@ from collections.abc import Iterator, Sequence
 
 Bin = tuple[int, ...]
 
-# The search for one bin's fillings gives way to the next bin after this many steps.
-STEPS_PER_BIN = 3000
-
 
 def pack_lengths(lengths: Sequence[int], capacity: int, steps: int) -> list[Bin]:
     """The fewest bins found within `steps` of search, and never more than best fit takes."""
@@ -59,6 +56,7 @@ class _Search:
         self.total, self.least = sum(lengths), fewest_bins(lengths, capacity)
         self.counts, self.stock = [0] * (capacity + 1), 0
         self._put_back(lengths)
+        self._tabulated_stock, self._leftovers = None, 0
 
     def improve(self, best: list[Bin]) -> list[Bin]:
         """Search depth first until `best` is proved optimal or the steps run out."""
@@ -85,38 +83,45 @@ class _Search:
 
     def _completions(self, allowed: int) -> Iterator[Bin]:
         """The undominated bins around the largest length, from the least waste up."""
-        wasteful, largest = [], self.stock.bit_length() - 1
-        fillings = self._fillings((largest,), self.capacity - largest)
-        for _, (content, waste) in zip(range(STEPS_PER_BIN), fillings):
+        largest = self.stock.bit_length() - 1
+        for waste in range(min(allowed, self.capacity - largest) + 1):
+            for content in self._fillings((largest,), self.capacity - largest - waste):
+                if not self._is_dominated(content, waste):
+                    yield content
+
+    def _fillings(self, content: Bin, room: int) -> Iterator[Bin]:
+        """Every way to fill `room` exactly with ever smaller lengths, the largest first."""
+        begun = [(content, room, self._options(content, room))]
+        while begun and self.steps > 0:
             self.steps -= 1
-            if 0 < waste <= allowed:
-                wasteful.append((content, waste))
-            elif waste == 0 and not self._is_dominated(content, 0):
-                yield content
-        for content, waste in sorted(wasteful, key=lambda filling: filling[1]):
-            if not self._is_dominated(content, waste):
+            content, room, options = begun.pop()
+            if not room:
                 yield content
-
-    def _fillings(self, content: Bin, room: int) -> Iterator[tuple[Bin, int]]:
-        """Every way to go on with ever smaller lengths until none fits, and the room it leaves."""
-        begun = [(content, room, self._next_length(content, room))]
-        while begun:
-            content, room, length = begun.pop()
-            if not length:
-                yield content, room
-                continue
-            if smaller := self._largest_up_to(length - 1):
-                begun.append((content, room, smaller))
-            content, room = (*content, length), room - length
-            begun.append((content, room, self._next_length(content, room)))
-
-    def _next_length(self, content: Bin, room: int) -> int:
+            elif options:
+                length = options.bit_length() - 1
+                begun.append((content, room, options ^ (1 << length)))
+                content, room = (*content, length), room - length
+                begun.append((content, room, self._options(content, room)))
+
+    def _options(self, content: Bin, room: int) -> int:
+        """A bit for each length that may come next, and leaves a room that lengths can sum to."""
         last = content[-1]
-        is_used_up = content.count(last) == self.counts[last]
-        return self._largest_up_to(min(room, last - is_used_up))
-
-    def _largest_up_to(self, limit: int) -> int:
-        return (self.stock & ((2 << limit) - 1) | 1).bit_length() - 1
+        longest = last - (content.count(last) == self.counts[last])
+        if self._tabulated_stock != self.stock:
+            self._tabulate_sums()
+        return self.stock & _bits_up_to(longest) & (self._leftovers >> (self.capacity - room))
+
+    def _tabulate_sums(self) -> None:
+        """Set a bit for each room that the lengths in stock, however many of each, can leave."""
+        sums, leftovers = 1, 1 << self.capacity
+        while unreached := self.stock & ~sums:
+            self.steps -= 1
+            multiple = (unreached & -unreached).bit_length() - 1
+            while multiple <= self.capacity:
+                sums |= (sums << multiple) & _bits_up_to(self.capacity)
+                leftovers |= leftovers >> multiple
+                multiple *= 2
+        self._tabulated_stock, self._leftovers = self.stock, leftovers
 
     def _is_dominated(self, content: Bin, waste: int) -> bool:
         """Whether one unused length could be added, or replace some that sum to no more."""
@@ -143,6 +148,10 @@ class _Search:
             self.stock |= 1 << length
 
 
+def _bits_up_to(highest: int) -> int:
+    return (2 << highest) - 1
+
+
 def _widen(bits: int, width: int) -> int:
     """Turn each set bit into a run of `width` bits from it upwards."""
     done = 1

@@ -24,9 +24,9 @@ from staymart.llm.workers import Columns, id_and_text, map_blocks, supply_librar
 from staymart.sources.scratch import materialize
 
 SHARD_PIECES = 60_000
-STEPS_PER_PIECE = 100
+STEPS_PER_PIECE = 5
 # What a shard may spend besides, so that a small one is searched to the end.
-BASE_STEPS = 200_000
+BASE_STEPS = 400_000
 
 
 def cut_pieces(
