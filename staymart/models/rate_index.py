@@ -1,25 +1,30 @@
 """A monthly price index that compares listings only with themselves.
 
 Log rates are fitted as a listing effect plus a month effect. The listing effects drop out when
-each listing's rates are centred on their own mean, which leaves one equation per month however
-many listings there are. Spark sums up those equations, and only they are solved locally.
+each listing's rates are centred on their own mean, which leaves one equation per month. Conjugate
+gradients solve those without forming their matrix: Spark multiplies by it, in one pass over the
+distinct sets of months that listings have, and only vectors of one value per month are local.
 """
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.months import month_at
+from staymart.operators.components import component_roots
 from staymart.operators.skew import colocated
 from staymart.plans.staging import dated
 from staymart.sources.scratch import materialize
 
-# Two centuries. The equations of this many months take 46 MB.
-MAX_MONTHS = 2_400
+# The solver stops once it has shrunk the error in the equations by this factor.
+TOLERANCE = 1e-11
+
+Operator = Callable[[np.ndarray], np.ndarray]
 
 
 def same_listing_rate_index(monthly: DataFrame) -> DataFrame:
@@ -28,73 +33,123 @@ def same_listing_rate_index(monthly: DataFrame) -> DataFrame:
     The index is null for months that no chain of shared listings connects to the first.
     """
     rates = monthly.filter(F.col("rate_avg") > 0).select("listing_id", "date", "rate_avg")
-    equations = materialize(_equations(colocated(rates, "listing_id", _histories)))
-    months = equations.filter(F.col("month") == F.col("other"))
-    if (month_count := months.count()) > MAX_MONTHS:
-        raise ValueError(f"rates span {month_count} distinct months: check the dates")
-    index = monthly.sparkSession.createDataFrame(_solve(equations.toArrow().to_pandas()))
-    return months.join(index, "month", "left").select(
-        month_at(F.col("month")).alias("date"), "listing_count", "rate_index"
+    histories = materialize(colocated(rates, "listing_id", _histories))
+    patterns = materialize(histories.groupBy("months").agg(F.count("*").alias("listings")))
+    equations = _equations(histories).toArrow().to_pandas().set_index("month").sort_index()
+    links = patterns.select(F.get("months", 0), F.explode("months")).toDF("first", "month")
+    roots = component_roots(links).toArrow().to_pandas()
+    free = equations.loc[sorted(roots["node"][roots["root"] == equations.index.min()])]
+    effects = pd.Series(np.nan, equations.index)
+    effects.iloc[:1] = 0
+    effects.loc[free.index] = _conjugate_gradients(
+        lambda vector: _multiply(patterns, free.index, vector),
+        _preconditioner(free),
+        free["centred"].to_numpy(),
     )
+    index = {
+        "month": equations.index.to_numpy(),
+        "listing_count": equations["listing_count"].to_numpy(),
+        "rate_index": pa.array(100 * np.exp(effects), from_pandas=True),
+    }
+    table = monthly.sparkSession.createDataFrame(pa.table(index))
+    return table.select(month_at(F.col("month")).alias("date"), "listing_count", "rate_index")
 
 
 def _histories(rates: DataFrame) -> DataFrame:
-    """Each listing's `history`: its mean log rate per month. The calendar bounds its length."""
+    """Each listing's `months` in order, and their mean log rates. The calendar bounds both."""
     return (
         dated(rates)
         .groupBy("listing_id", "month_index")
         .agg(F.avg(F.log("rate_avg")).alias("log_rate"))
         .groupBy("listing_id")
-        .agg(F.collect_list(F.struct("month_index", "log_rate")).alias("history"))
+        .agg(F.sort_array(F.collect_list(F.struct("month_index", "log_rate"))).alias("history"))
+        .select("history.month_index", "history.log_rate")
+        .toDF("months", "log_rates")
     )
 
 
+def _mean(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size("months")
+
+
 def _equations(histories: DataFrame) -> DataFrame:
-    """For two months, their `overlap`: the sum of 1/n over the listings of n months with both.
+    """Per month: its summed `centred` rates, its `diagonal`, and its closest later `neighbour`.
 
-    Where the two are the same month, also its `listing_count` and its summed `centred` rates.
+    Two months' `overlap` is the sum of 1/n over the listings of n months with one after the other.
     """
+    place, share = F.col("place"), 1 / F.size("months")
+    steps = (
+        histories.withColumn("mean", _mean(F.col("log_rates")))
+        .select("*", F.posexplode("months").alias("place", "month"))
+        .groupBy("month", F.get("months", place + 1).alias("neighbour"))
+        .agg(
+            F.count("*").alias("listings"),
+            F.sum(share).alias("overlap"),
+            F.sum(F.get("log_rates", place) - F.col("mean")).alias("centred"),
+        )
+    )
+    closest = F.max(F.when(F.isnotnull("neighbour"), F.struct("overlap", "neighbour")))
+    return steps.groupBy("month").agg(
+        F.sum("listings").alias("listing_count"),
+        F.sum("centred").alias("centred"),
+        F.sum(F.col("listings") - F.col("overlap")).alias("diagonal"),
+        *[closest[name].alias(name) for name in ("neighbour", "overlap")],
+    )
 
-    # Nested, so that it travels to executors by value and needs no package installed there.
-    def sum_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["history"].value_lengths().to_numpy()
-            month_index, log_rate = (f.to_numpy() for f in batch["history"].flatten().flatten())
-            months, column = np.unique(month_index, return_inverse=True)
-            listing = np.repeat(np.arange(len(sizes)), sizes)
-            present = np.zeros((len(sizes), len(months)))
-            present[listing, column] = 1
-            overlap = present.T @ (present / sizes[:, None])
-            centred = log_rate - (np.bincount(listing, log_rate) / sizes)[listing]
-            month, other = np.nonzero(overlap)
-            sums = {
-                "month": months[month],
-                "other": months[other],
-                "overlap": overlap[month, other],
-                "listing_count": np.bincount(column)[month] * (month == other),
-                "centred": np.bincount(column, centred)[month] * (month == other),
-            }
-            yield pa.RecordBatch.from_pydict(sums)
-
-    partial = histories.select("history").mapInArrow(
-        sum_batches, "month int, other int, overlap double, listing_count bigint, centred double"
+
+def _multiply(patterns: DataFrame, months: pd.Index, effects: np.ndarray) -> np.ndarray:
+    """Per month, its effect less the mean effect of a listing's months, summed over listings."""
+    start = int(months[0])
+    calendar = np.zeros(months[-1] - start + 1)
+    calendar[months - start] = effects
+    known = F.from_json(F.lit(json.dumps(calendar.tolist())), "array<double>")
+    own = F.transform("months", lambda month: F.coalesce(F.get(known, month - start), F.lit(0.0)))
+    sums = (
+        patterns.withColumn("own", own)
+        .withColumn("mean", _mean(F.col("own")))
+        .select("listings", "mean", F.inline(F.arrays_zip("months", "own")))
+        .groupBy("months")
+        .agg(F.sum(F.col("listings") * (F.col("own") - F.col("mean"))))
     )
-    sums = [F.sum(name).alias(name) for name in ("overlap", "listing_count", "centred")]
-    return partial.groupBy("month", "other").agg(*sums)
-
-
-def _solve(equations: pd.DataFrame) -> pa.Table:
-    """The `rate_index` of every `month` that is connected to the first."""
-    own = equations[equations["month"] == equations["other"]].sort_values("month")
-    overlap = equations.pivot(index="month", columns="other", values="overlap").fillna(0).to_numpy()
-    system = np.diag(own["listing_count"].to_numpy()) - overlap
-    connected = frontier = np.arange(len(own)) == 0
-    while frontier.any():
-        frontier = overlap[frontier].any(axis=0) & ~connected
-        connected = connected | frontier
-    # The first month's effect is fixed at zero.
-    free = np.flatnonzero(connected)[1:]
-    effects = np.zeros(len(own))
-    effects[free] = np.linalg.solve(system[np.ix_(free, free)], own["centred"].to_numpy()[free])
-    index = pa.table({"month": own["month"].to_numpy(), "rate_index": 100 * np.exp(effects)})
-    return index.filter(connected)
+    return pd.Series(dict(sums.collect())).loc[months].to_numpy()
+
+
+def _preconditioner(equations: pd.DataFrame) -> Operator:
+    """Solve the equations as if each month overlapped only with its closest later neighbour.
+
+    Those links form a forest, so eliminating the months in order takes linear time. A long chain
+    of months, on which plain conjugate gradients would crawl, is then solved in one step.
+    """
+    parents = equations.index.get_indexer(equations["neighbour"])
+    overlaps, pivots = equations["overlap"].to_numpy(), equations["diagonal"].to_numpy(copy=True)
+    linked = np.flatnonzero(parents >= 0)
+    for month in linked:
+        pivots[parents[month]] -= overlaps[month] ** 2 / pivots[month]
+
+    def solve(errors: np.ndarray) -> np.ndarray:
+        values = errors.copy()
+        for month in linked:
+            values[parents[month]] += values[month] * overlaps[month] / pivots[month]
+        values /= pivots
+        for month in linked[::-1]:
+            values[month] += values[parents[month]] * overlaps[month] / pivots[month]
+        return values
+
+    return solve
+
+
+def _conjugate_gradients(
+    multiply: Operator, precondition: Operator, target: np.ndarray
+) -> np.ndarray:
+    solution, error = np.zeros(len(target)), target
+    direction = precondition(error)
+    size = error @ direction
+    goal = TOLERANCE**2 * size
+    while size > goal:
+        image = multiply(direction)
+        step = size / (direction @ image)
+        solution, error = solution + step * direction, error - step * image
+        correction = precondition(error)
+        size, previous = error @ correction, size
+        direction = correction + size / previous * direction
+    return solution

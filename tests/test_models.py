@@ -71,6 +71,19 @@ def test_rate_index_ignores_the_mix_and_leaves_unconnected_months_null(spark, tm
     )
 
 
+@pytest.mark.parametrize("months_per_listing", [2, 2401])
+def test_rate_index_of_two_centuries_in_a_chain_or_one_listing(spark, tmp_path, months_per_listing):
+    months = [f"{1800 + n // 12}-{n % 12 + 1:02d}" for n in range(2401)]
+    index = [100.0 + n % 17 + n / 10 for n in range(2401)]
+    monthly = [
+        {"listing_id": start, "date": months[n], "rate_avg": index[n] * (1 + start % 5)}
+        for start in range(2402 - months_per_listing)
+        for n in range(start, start + months_per_listing)
+    ]
+    found = modelling.same_listing_rate_index(spark, write_tables(tmp_path, monthly_data=monthly))
+    assert_same_rows(found.drop("listing_count").collect(), zip(months, index), 1e-7)
+
+
 def test_season_clusters(spark, data_dir, tmp_path):
     means = query(
         data_dir,
