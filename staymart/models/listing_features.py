@@ -32,6 +32,6 @@ def with_features(
     return hasher.transform(listings.withColumns(inputs)).drop(*inputs)
 
 
-def plausible(number: Column, highest: float) -> Column:
-    """The number if it lies between zero and `highest`, else null."""
-    return F.when(number.between(0, highest), number)
+def non_negative(number: Column) -> Column:
+    """The number, or null if it is below zero, which no count or amount can be."""
+    return F.when(number >= 0, number)

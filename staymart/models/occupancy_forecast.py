@@ -8,7 +8,6 @@ by the country's history, the city's and the listing's own, each as far as its e
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.functions.nulls import filled
 from staymart.functions.months import two_digits
 from staymart.functions.nulls import filled
 from staymart.operators.regression import fit_plane

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.months import start_of
-from staymart.models.listing_features import latest_attributes, plausible, with_features
+from staymart.models.listing_features import latest_attributes, non_negative, with_features
 from staymart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -39,13 +39,11 @@ def suggest_rates(listings: DataFrame, new_since: date) -> DataFrame:
         return stored.filter("is_new").select(
             "listing_id", F.lit(1.0).alias("predicted_rate"), "actual_rate"
         )
-    bedrooms = plausible(F.col("bedrooms"), 20)
-    sizes = {
-        "bedrooms": bedrooms,
-        "log_bedrooms": F.log1p(bedrooms),
-        "log_guests": F.log1p(plausible(F.col("guests"), 50)),
-    }
-    rows = with_features(stored, CATEGORIES, sizes, 1_024).withColumn("label", F.log("actual_rate"))
+    sizes = {f"log_{name}": F.log1p(non_negative(F.col(name))) for name in ("bedrooms", "guests")}
+    # As a category too, each usual number of bedrooms can depart from the logarithmic trend.
+    sized = stored.withColumn("size", F.col("bedrooms").cast("string"))
+    rows = with_features(sized, [*CATEGORIES, "size"], sizes, 1_024)
+    rows = rows.withColumn("label", F.log("actual_rate"))
     ridge = LinearRegression(solver="normal", regParam=0.001)
     fitted = ridge.fit(rows.filter(is_example)).transform(rows)
     premium = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + CITY_WEIGHT)

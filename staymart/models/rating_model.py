@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from staymart.functions.measures import EXCELLENT_RATING
 from staymart.functions.months import start_of
 from staymart.functions.nulls import filled
-from staymart.models.listing_features import latest_attributes, plausible, with_features
+from staymart.models.listing_features import latest_attributes, non_negative, with_features
 from staymart.sources.scratch import materialize
 
 CATEGORIES = ("country", "room_type", "cancellation_policy")
+DAYS_PER_YEAR = 365
 
 
 def score_listings(listings: DataFrame, monthly: DataFrame, new_since: date) -> DataFrame:
@@ -30,10 +31,11 @@ def score_listings(listings: DataFrame, monthly: DataFrame, new_since: date) ->
     kept = ["listing_id", "role", "is_excellent"]
     if top_share in (None, 0.0, 1.0):
         return stored.select(*kept, F.lit(0.5 if top_share is None else top_share).alias("score"))
+    booked_years = non_negative(F.try_divide("ttm_revenue", "ttm_avg_rate")) / DAYS_PER_YEAR
     numbers = {
         "occupancy": F.col("occupancy"),
         "log_stay": F.col("log_stay"),
-        "booked_share": plausible(F.try_divide("ttm_revenue", "ttm_avg_rate") / 366, 1),
+        "log_booked": F.log1p(booked_years),
     }
     rows = with_features(stored, CATEGORIES, numbers, 1_024)
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(rows.filter(filled("label")))
@@ -59,6 +61,6 @@ def _roles(listings: DataFrame, new_since: date) -> DataFrame:
 
 def _demand(monthly: DataFrame) -> DataFrame:
     return monthly.groupBy("listing_id").agg(
-        F.avg(plausible(F.col("occupancy"), 1)).alias("occupancy"),
-        F.avg(F.log1p(plausible(F.col("length_of_stay_avg"), 366))).alias("log_stay"),
+        F.avg(F.when(F.col("occupancy").between(0, 1), F.col("occupancy"))).alias("occupancy"),
+        F.avg(F.log1p(non_negative(F.col("length_of_stay_avg")))).alias("log_stay"),
     )
