@@ -1,8 +1,8 @@
-"""Correlation and least squares within groups, from aggregates alone."""
+"""Correlation and least squares within groups."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.operators.frames import aliased
@@ -24,34 +24,53 @@ def correlation(first: Column, second: Column) -> Column:
 
 
 def fit_plane(
-    df: DataFrame, keys: Sequence[str], x: str, z: str, y: str, weight: Column, **more: Column
+    df: DataFrame,
+    keys: Sequence[str],
+    x: str,
+    z: str,
+    y: str,
+    weight: Column,
+    min_predictors: int = 2,
+    **more: Column,
 ) -> DataFrame:
     """Per group, the weighted least-squares fit `y = intercept + x_slope * x + z_slope * z`.
 
     Also gives `y_mean`, the weighted squared deviations of y from it in `total_squares`, the
     part of them that the fit accounts for in `explained_squares`, and the aggregates in `more`.
-    The fit is null where a predictor is constant or the two cannot be told apart. No input may
-    be null.
+    `predictors` counts those that the fit uses: a constant one gets slope 0, as does z if it cannot
+    be told from x. With fewer than `min_predictors` the fit is null. No input may be null.
+
+    Values are centred on their group's mean in a window before they are multiplied, so reduce
+    large groups to weighted means first.
     """
-    total_weight = F.sum(weight)
-    mean = {name: F.try_divide(F.sum(weight * F.col(name)), total_weight) for name in (x, z, y)}
-
-    def products(a: str, b: str) -> Column:
-        return F.sum(weight * F.col(a) * F.col(b)) - total_weight * mean[a] * mean[b]
-
-    pairs = {"xx": (x, x), "zz": (z, z), "xz": (x, z), "xy": (x, y), "zy": (z, y)}
-    moments = df.groupBy(*keys).agg(
-        *[products(*pair).alias(name) for name, pair in pairs.items()],
-        *[mean[column].alias(f"{name}_mean") for name, column in zip("xzy", (x, z, y))],
-        products(y, y).alias("total_squares"),
-        (varies(x) & varies(z)).alias("both_vary"),
+    group = Window.partitionBy(*keys)
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(weight * F.col(name)).over(group), F.sum(weight).over(group))
+
+    variables = {"x": x, "z": z, "y": y}
+    centred = {letter: F.col(name) - F.col(f"{letter}_mean") for letter, name in variables.items()}
+    means = {f"{letter}_mean": mean(name) for letter, name in variables.items()}
+    pairs = ("xx", "zz", "xz", "xy", "zy", "yy")
+    moments = df.withColumns(means).groupBy(*keys).agg(
+        *[F.sum(weight * centred[a] * centred[b]).alias(a + b) for a, b in pairs],
+        *[F.first(name).alias(name) for name in means],
+        varies(x).alias("x_varies"),
+        varies(z).alias("z_varies"),
         *aliased(more),
     )
-    xx, zz, xz, xy, zy = map(F.col, pairs)
-    is_determined = F.col("both_vary") & (xz * xz <= MAX_PREDICTOR_CORRELATION**2 * xx * zz)
-    determinant = F.when(is_determined, xx * zz - xz * xz)
-    x_slope = F.try_divide(xy * zz - zy * xz, determinant)
-    z_slope = F.try_divide(zy * xx - xy * xz, determinant)
+    xx, zz, xz, xy, zy, yy = map(F.col, pairs)
+    x_varies, z_varies = F.col("x_varies"), F.col("z_varies")
+    uses_both = x_varies & z_varies & (xz * xz <= MAX_PREDICTOR_CORRELATION**2 * xx * zz)
+    x_alone = F.when(x_varies, F.try_divide(xy, xx))
+    z_alone = F.when(z_varies & ~x_varies, F.try_divide(zy, zz))
+    predictors = F.when(uses_both, 2).when(x_varies | z_varies, 1).otherwise(0)
+
+    def slope(numerator: Column, alone: Column) -> Column:
+        jointly = F.when(uses_both, F.try_divide(numerator, xx * zz - xz * xz))
+        return jointly.when(predictors >= min_predictors, F.zeroifnull(alone))
+
+    x_slope, z_slope = slope(xy * zz - zy * xz, x_alone), slope(zy * xx - xy * xz, z_alone)
     intercept = F.col("y_mean") - x_slope * F.col("x_mean") - z_slope * F.col("z_mean")
     return moments.select(
         *keys,
@@ -59,7 +78,8 @@ def fit_plane(
         x_slope.alias("x_slope"),
         z_slope.alias("z_slope"),
         "y_mean",
-        "total_squares",
+        yy.alias("total_squares"),
         (x_slope * xy + z_slope * zy).alias("explained_squares"),
+        predictors.alias("predictors"),
         *more,
     )

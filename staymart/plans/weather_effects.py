@@ -4,14 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.nulls import filled
-from staymart.operators.regression import correlation, fit_plane
+from staymart.operators.regression import correlation, fit_plane, varies
 from staymart.plans.staging import dated, weather_by_month
 from staymart.plans.trends import tourism_growth
 from staymart.sources.scratch import materialize
 
-# A year with fewer countries than this gives no estimate of the weather's part in growth.
-MIN_COUNTRIES = 10
-
 _CELL = ["country", "month"]
 _PREDICTORS = ["mean_temp", "precipitation"]
 
@@ -65,7 +62,8 @@ def growth_from_weather(tourism: DataFrame, weather: DataFrame, monthly: DataFra
     `weather_growth` what the fit adds for the country, and `other_growth` the rest; the three
     add up to `log_growth`. `weather_share` is the part of that year's variance between
     countries that the weather explains beyond chance: the adjusted R², not below 0. This shows
-    association, not cause.
+    association, not cause. `weather_growth` is null only if all countries have the same weather,
+    and the share also if they all grow alike or are so few that any growth would fit exactly.
     """
     arrivals, previous = F.col("total_arrivals"), F.col("previous_arrivals")
     growth = (
@@ -75,7 +73,8 @@ def growth_from_weather(tourism: DataFrame, weather: DataFrame, monthly: DataFra
     )
     panel = materialize(_with_visitor_weather(growth, weather, monthly))
     variables = ["visitor_temp", "visitor_rain", "log_growth"]
-    years = fit_plane(panel, ["year"], *variables, weight=F.lit(1), country_count=F.count("*"))
+    more = {"country_count": F.count("*"), "growth_varies": varies("log_growth")}
+    years = fit_plane(panel, ["year"], *variables, weight=F.lit(1), min_predictors=1, **more)
     count, common = F.col("country_count"), F.col("y_mean")
     fitted = (
         F.col("intercept")
@@ -83,14 +82,15 @@ def growth_from_weather(tourism: DataFrame, weather: DataFrame, monthly: DataFra
         + F.col("z_slope") * F.col("visitor_rain")
     )
     unexplained = 1 - F.try_divide("explained_squares", "total_squares")
-    has_fit = (count >= MIN_COUNTRIES) & unexplained.isNotNull()
-    share = F.greatest(1 - unexplained * F.try_divide(count - 1, count - 3), F.lit(0.0))
+    has_fit, spare_countries = F.col("predictors") > 0, count - F.col("predictors") - 1
+    has_share = has_fit & F.col("growth_varies") & (spare_countries > 0)
+    share = F.greatest(1 - unexplained * F.try_divide(count - 1, spare_countries), F.lit(0.0))
     return panel.join(years, "year").select(
         *panel.columns,
         common.alias("common_growth"),
         F.when(has_fit, fitted - common).alias("weather_growth"),
         (F.col("log_growth") - F.when(has_fit, fitted).otherwise(common)).alias("other_growth"),
-        F.when(has_fit, share).alias("weather_share"),
+        F.when(has_share, share).alias("weather_share"),
         count,
     )
 
