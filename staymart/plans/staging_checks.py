@@ -14,6 +14,15 @@ from staymart.schemas import STAGING_KEYS, UniqueKey
 
 # Suppliers give occupancy to three places, so it may differ this much from the day counts.
 OCCUPANCY_TOLERANCE = 0.0011
+FIGURES = (
+    "reserved_days",
+    "revenue",
+    "vacant_days",
+    "length_of_stay_avg",
+    "occupancy",
+    "rate_avg",
+    "native_revenue",
+)
 
 
 def staging_counts(staging: Staging) -> DataFrame:
@@ -67,9 +76,10 @@ def repeated_staged_keys(staging: Staging) -> DataFrame:
 def restatements(monthly: DataFrame) -> DataFrame:
     """Per month, how far its figures moved between each listing's first and latest delivery.
 
-    Of several rows in one delivery, the one with the most reserved days, then revenue, counts.
+    A listing is restated if any of its `FIGURES` differs. In the changes, a missing figure counts
+    as 0. Of several rows in one delivery, the greatest by those figures counts.
     """
-    key, figures = ["listing_id", "date"], F.struct("reserved_days", "revenue").alias("figures")
+    key, figures = ["listing_id", "date"], F.struct(*FIGURES).alias("figures")
     listings = dated(monthly).groupBy(key).agg(
         F.max(F.struct(age(F.col("delivered_at")), figures))["figures"].alias("first"),
         F.max(F.struct("delivered_at", figures))["figures"].alias("latest"),
@@ -79,7 +89,8 @@ def restatements(monthly: DataFrame) -> DataFrame:
 
     def net_change(name: str, exact_type: str) -> Column:
         # Rises and falls cancel out, so a sum of doubles would depend on the order of the rows.
-        return F.sum(latest[name].try_cast(exact_type) - first[name].try_cast(exact_type))
+        new, old = (F.zeroifnull(side[name].try_cast(exact_type)) for side in (latest, first))
+        return F.sum(new - old)
 
     return listings.groupBy("date").agg(
         F.count("*").alias("listing_count"),

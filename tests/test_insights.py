@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -125,11 +126,14 @@ def test_growth_splits_into_parts_as_least_squares_does(spark, data_dir):
         assert np.allclose(year["weather_growth"], fitted - year["log_growth"].mean())
 
 
-def test_growth_that_follows_the_temperature_is_put_down_to_weather(spark, tmp_path):
+@pytest.mark.parametrize("countries, kinds_of_rain", [(12, 3), (7, 3), (3, 1)])
+def test_growth_that_follows_the_temperature_is_put_down_to_weather(
+    spark, tmp_path, countries, kinds_of_rain
+):
     weather, tourism = [], []
-    for n in range(12):
-        country, warmth = f"land {n}", 2.5 if n == 0 else n + 5
-        weather += [(country, "Jan", n, n % 3), (country, "Jul", n + 10, n % 3)]
+    for n in range(countries):
+        country, warmth, rain = f"land {n}", 2.5 if n == 0 else n + 5, n % kinds_of_rain
+        weather += [(country, "Jan", n, rain), (country, "Jul", n + 10, rain)]
         tourism += [(country, 2022, 100), (country, 2023, 100 * np.exp(0.01 * warmth))]
     data_dir = write_tables(
         tmp_path,
@@ -141,5 +145,40 @@ def test_growth_that_follows_the_temperature_is_put_down_to_weather(spark, tmp_p
     )
     found = insights.weather_influence_on_growth(spark, data_dir).toPandas().set_index("country")
     assert found["visitor_temp"][["land 0", "land 1"]].tolist() == [2.5, 6.0]
-    assert found["weather_share"].tolist() == pytest.approx([1.0] * 12)
-    assert found["other_growth"].tolist() == pytest.approx([0.0] * 12)
+    assert found["weather_share"].tolist() == pytest.approx([1.0] * countries)
+    assert found["other_growth"].tolist() == pytest.approx([0.0] * countries)
+
+
+def test_tiny_differences_in_temperature_give_the_exact_slope(spark, tmp_path):
+    monthly = [
+        {"listing_id": 1, "country": "a", "date": f"2023-{n + 1:02d}", "occupancy": 0.05 * n}
+        for n in range(12)
+    ]
+    weather = [
+        {"country": "a", "month": name, "mean_temp": 27 + n * 1e-7, "precipitation": n % 5}
+        for n, name in enumerate(MONTH_NAMES)
+    ]
+    data_dir = write_tables(tmp_path, monthly_data=monthly, weather_data=weather)
+    fit = insights.weather_occupancy_regression(spark, data_dir).first()
+    assert (fit.temp_slope, fit.r_squared) == pytest.approx((500_000, 1))
+
+
+def test_a_missing_figure_moves_from_zero_and_any_figure_restates(spark, tmp_path):
+    first, later = datetime(2023, 4, 1), datetime(2023, 5, 1)
+    monthly = records(
+        "listing_id date reserved_days revenue occupancy delivered_at",
+        (1, "2023-01", None, None, None, first),
+        (1, "2023-01", 20, 2000.0, None, later),
+        (1, "2023-02", 3, 30.0, 0.1, first),
+        (1, "2023-02", 3, 30.0, 0.9, later),
+        (1, "2023-03", 4, 40.0, 0.1, first),
+        (1, "2023-03", None, 40.0, 0.1, later),
+        (2, "2023-03", 5, 50.0, 0.1, first),
+        (2, "2023-03", 5, 50.0, 0.1, later),
+    )
+    found = quality.restated_months(spark, write_tables(tmp_path, monthly_data=monthly))
+    assert sorted(rows(found)) == [
+        ("2023-01", 1, 1, 1, 20, 2000),
+        ("2023-02", 1, 1, 1, 0, 0),
+        ("2023-03", 2, 2, 1, -4, 0),
+    ]
