@@ -32,7 +32,7 @@ def csv_bad_line_audit(
 
 def csv_schema_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type across the rental files, and show how their headers drift."""
-    return file_audits.column_types(_rental_files(spark, data_dir))
+    return file_audits.column_types(_rental_files(spark, data_dir)).drop("first_position")
 
 
 def city_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +42,12 @@ def city_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per rental file the records that repeat its own or those of an earlier delivery."""
-    return file_audits.resent_records(_rental_files(spark, data_dir))
+    return file_audits.resent_records(*_folders(spark, data_dir))
+
+
+def _folders(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_raw_files(spark, data_dir, name) for name in ("listing_files", "monthly_files")]
 
 
 def _rental_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_audits.both_folders(
-        read_raw_files(spark, data_dir, "listing_files"),
-        read_raw_files(spark, data_dir, "monthly_files"),
-    )
+    return file_audits.both_folders(*_folders(spark, data_dir))

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymart.functions.inference import narrowest_type
 from staymart.functions.nulls import filled, null_if_missing
-from staymart.functions.numbers import is_bigint, is_number, sum_of_counts, to_integer
+from staymart.functions.numbers import is_number, sum_of_counts, to_integer
 from staymart.operators.dedupe import keep_first
 from staymart.operators.frames import stack, stack_labelled
+from staymart.plans import rental_files
 from staymart.plans.rental_files import csv_files, kept_records, name_piece
 from staymart.sources.csv_records import read_records, with_header
 from staymart.sources.scratch import materialize
@@ -33,31 +35,37 @@ def stack_under_template(files: DataFrame, template: Sequence[str]) -> DataFrame
     )
 
 
-def resent_records(files: DataFrame) -> DataFrame:
-    """Per file of `both_folders` that has records, how many of them had been sent before.
+def resent_records(listing_files: DataFrame, monthly_files: DataFrame) -> DataFrame:
+    """Per file with records that cleaning keeps, how many of those had been sent before.
 
-    Cleaning keeps repeats, so these count twice in every report. Two records of a folder and
-    city are the same if their filled fields are, in whatever order of columns.
+    Cleaning keeps repeats, so these count twice in every report. Two records are the same if they
+    clean to the same row, however their numbers are written and whatever else they hold.
     """
-    place = [name_piece(piece) for piece in ("country", "city")]
-    identity = F.sha2(F.to_json(F.struct("folder", *place, _filled_fields())), 256)
-    copies = materialize(
-        kept_records(files)
-        .groupBy(identity.alias("identity"), "folder", "file_name", "delivered_at")
-        .count()
-    )
+
+    def identified(records: DataFrame) -> DataFrame:
+        row = F.struct(*records.drop("file_name", "delivered_at").columns)
+        identity = F.sha2(F.to_json(row), 256).alias("identity")
+        return records.select(identity, "file_name", "delivered_at")
+
+    monthly = rental_files.monthly_records(monthly_files)
+    kept = {
+        "listings": rental_files.listing_records(listing_files),
+        "monthly": rental_files.drop_orphans(monthly, rental_files.listing_ids(listing_files)),
+    }
+    records = stack_labelled({folder: identified(rows) for folder, rows in kept.items()}, "folder")
+    copies = materialize(records.groupBy(records.columns).count())
     originals = keep_first(copies, ["identity"], ["delivered_at", "file_name"])
     is_original, count = F.col("kind") == "original", F.col("count")
-    records = sum_of_counts(F.when(~is_original, count))
+    sent = sum_of_counts(F.when(~is_original, count))
     sent_first = sum_of_counts(F.when(is_original, count))
     return (
         stack_labelled({"any": copies, "original": originals}, "kind")
         .groupBy("folder", "file_name")
         .agg(
-            records.alias("record_count"),
+            sent.alias("record_count"),
             F.count_if(is_original).alias("new_count"),
             (sent_first - F.count_if(is_original)).alias("repeated_in_file"),
-            (records - sent_first).alias("from_earlier_files"),
+            (sent - sent_first).alias("from_earlier_files"),
         )
     )
 
@@ -105,21 +113,35 @@ def record_counts(ledger: DataFrame) -> DataFrame:
 
 def column_types(files: DataFrame) -> DataFrame:
     """Per column of `both_folders`, how its place in the headers drifts, and its narrowest type."""
-    value_count = F.coalesce("value_count", F.lit(0))
-    inferred_type = (
-        F.when(value_count == 0, "double")
-        .when(F.col("bigint_count") == value_count, "bigint")
-        .when(F.col("number_count") == value_count, "double")
-        .when(F.col("boolean_count") == value_count, "boolean")
-        .otherwise("string")
+    records = read_records(with_header(files), first_record=0)
+    is_header, position, text = F.col("record_no") == 0, F.col("pos"), F.col("text")
+    fields = (
+        records.filter(is_header | (F.col("surplus") <= 0))
+        .select("folder", "header", "record_no", F.posexplode_outer("fields"))
+        .withColumn("text", F.when(~is_header, null_if_missing(F.col("col"))))
     )
-    drift = _header_drift(files)
-    return drift.join(_value_kinds(files), ["folder", "column_name"], "left").select(
-        *drift.columns,
-        value_count.alias("value_count"),
-        F.coalesce("number_count", F.lit(0)).alias("number_count"),
-        inferred_type.alias("inferred_type"),
+    positions = F.collect_set(F.when(is_header, position))
+    columns = fields.groupBy("folder", F.get("header", position).alias("column_name")).agg(
+        # Each file has one first column, or one row of nulls if it is empty.
+        F.count_if(is_header & (F.zeroifnull(position) == 0)).alias("files_led"),
+        F.count_if(is_header).alias("files_with"),
+        positions.alias("positions"),
+        F.count(text).alias("value_count"),
+        F.count_if(is_number(text)).alias("number_count"),
+        narrowest_type(text).alias("inferred_type"),
     )
+    all_files = F.sum("files_led").over(Window.partitionBy("folder"))
+    return columns.select(
+        "folder",
+        "column_name",
+        "files_with",
+        (all_files - F.col("files_with")).alias("files_without"),
+        F.size("positions").alias("position_count"),
+        "value_count",
+        "number_count",
+        "inferred_type",
+        F.array_min("positions").alias("first_position"),
+    ).filter(filled("column_name"))
 
 
 def files_per_city(files: DataFrame) -> DataFrame:
@@ -139,7 +161,7 @@ def files_per_city(files: DataFrame) -> DataFrame:
     )
 
 
-def _filled_fields(without: Sequence[str] = ()) -> Column:
+def _filled_fields(without: Sequence[str]) -> Column:
     """A record's fields that aren't missing, as (column, text) in order of column name."""
     fields = F.zip_with(
         "header",
@@ -148,38 +170,3 @@ def _filled_fields(without: Sequence[str] = ()) -> Column:
     )
     kept = F.filter(fields, lambda field: field.text.isNotNull() & ~field.column.isin(*without))
     return F.sort_array(kept)
-
-
-def _header_drift(files: DataFrame) -> DataFrame:
-    columns = with_header(files).select(
-        "folder", F.posexplode_outer("header").alias("position", "column_name")
-    )
-    # Each file has one first column, or one row of nulls if it is empty.
-    is_first = F.coalesce("position", F.lit(0)) == 0
-    counts = columns.groupBy("folder", "column_name").agg(
-        F.count("*").alias("files_with"),
-        F.count_if(is_first).alias("files_led"),
-        F.count_distinct("position").cast("int").alias("position_count"),
-    )
-    files_without = F.sum("files_led").over(Window.partitionBy("folder")) - F.col("files_with")
-    return (
-        counts.withColumn("files_without", files_without)
-        .filter(filled("column_name"))
-        .select("folder", "column_name", "files_with", "files_without", "position_count")
-    )
-
-
-def _value_kinds(files: DataFrame) -> DataFrame:
-    fields = kept_records(files).select("folder", "header", F.posexplode("fields"))
-    values = fields.select(
-        "folder",
-        F.get("header", "pos").alias("column_name"),
-        null_if_missing(F.col("col")).alias("text"),
-    )
-    text = F.col("text")
-    return values.groupBy("folder", "column_name").agg(
-        F.count(text).alias("value_count"),
-        F.count_if(is_number(text)).alias("number_count"),
-        F.count_if(is_bigint(text)).alias("bigint_count"),
-        F.count_if(F.lower(text).isin("true", "false")).alias("boolean_count"),
-    )

@@ -38,7 +38,12 @@ def kept_records(files: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
 def clean_listings(listing_files: DataFrame, separator: str = "_") -> DataFrame:
     """One typed row per listing record with a usable id. Repeats stay."""
-    return _typed_records(listing_files, LISTING_TYPES, separator).drop("file_name")
+    return listing_records(listing_files, separator).drop("file_name")
+
+
+def listing_records(listing_files: DataFrame, separator: str = "_") -> DataFrame:
+    """The rows of `clean_listings`, each with its `file_name`."""
+    return _typed_records(listing_files, LISTING_TYPES, separator)
 
 
 def listing_ids(listing_files: DataFrame) -> DataFrame:
@@ -58,8 +63,12 @@ def monthly_records(monthly_files: DataFrame, separator: str = "_") -> DataFrame
 
 def clean_monthly(monthly_files: DataFrame, listings: DataFrame, separator: str = "_") -> DataFrame:
     """The typed monthly records whose `listing_id` occurs in `listings`. Repeats stay."""
+    return drop_orphans(monthly_records(monthly_files, separator).drop("file_name"), listings)
+
+
+def drop_orphans(records: DataFrame, listings: DataFrame) -> DataFrame:
+    """The records whose `listing_id` occurs in `listings`."""
     known = materialize(listings.select("listing_id").distinct())
-    records = monthly_records(monthly_files, separator).drop("file_name")
     return records.join(known, "listing_id", "left_semi")
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from staymart.functions.nulls import null_if_missing
 from staymart.operators.frames import with_columns_once
 
-# The records of a larger file are shuffled, in blocks, so that many tasks share their parsing.
-# Finding such files takes a second scan, which costs far less than shuffling every record would.
+# A larger file is cut into blocks of records, so that many tasks share its parsing.
 LARGE_FILE_BYTES = 8 * 1024 * 1024
+# The column in which a source may state each file's size without reading it.
+FILE_BYTES = "file_bytes"
 _BLOCK_RECORDS = 2_000
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -36,7 +37,10 @@ def with_header(files: DataFrame, trim: bool = False) -> DataFrame:
 
 
 def read_records(
-    files: DataFrame, columns: Sequence[str] = (), large_file_bytes: int = LARGE_FILE_BYTES
+    files: DataFrame,
+    columns: Sequence[str] = (),
+    large_file_bytes: int = LARGE_FILE_BYTES,
+    first_record: int = 1,
 ) -> DataFrame:
     """One row per record of the files, which come from `with_header`. Empty lines are none.
 
@@ -47,15 +51,19 @@ def read_records(
     - `fields`: its fields without their quoting;
     - `surplus`: how many more fields it has than the header, negative if it has fewer;
     - `named`: a struct with the text of `columns`, null where missing or absent from the file.
+
+    With `first_record` 0, each file's header is a record too, a null one if the file is empty.
     """
     wanted = F.lit(list(columns)).cast("array<string>")
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     placed = files.withColumn("_places", places)
-    is_large = F.octet_length("content") > large_file_bytes
-    block = F.floor(F.col("record_no") / _BLOCK_RECORDS)
-    large = _explode(placed.filter(is_large).withColumn("_file", F.xxhash64("content")))
-    records = _explode(placed.filter(~is_large)).unionByName(
-        large.repartition("_file", block).drop("_file")
+    found = F.posexplode_outer(_records(F.col("_block"))).alias("record_no", "record")
+    records = (
+        _dealt_blocks(placed, large_file_bytes)
+        .select("*", found)
+        .withColumn("record_no", F.col("_block_no") * _BLOCK_RECORDS + F.zeroifnull("record_no"))
+        .filter(F.col("record_no") >= first_record)
+        .drop("_block", "_block_no")
     )
     fields, place = F.col("fields"), F.col("_places")
     named = [null_if_missing(F.get(fields, place[n])).alias(name) for n, name in enumerate(columns)]
@@ -66,10 +74,33 @@ def read_records(
     )
 
 
-def _explode(files: DataFrame) -> DataFrame:
-    lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 1))
-    records = files.select("*", lines.alias("record_no", "record")).drop("content")
-    return records.filter(F.col("record_no") > 0)
+def _dealt_blocks(files: DataFrame, large_file_bytes: int) -> DataFrame:
+    """The content as numbered blocks of bounded size, spread over the tasks. It is read once.
+
+    Where `FILE_BYTES` lets the scan tell small files from large ones, only the large are shuffled.
+    """
+    spark, content = files.sparkSession, F.col("content")
+    tasks = spark.conf.get("spark.sql.shuffle.partitions", None)
+    cut = F.transform(F.array(_records(content)), _blocks)[0]
+    texts = F.when(F.octet_length(content) > large_file_bytes, cut).otherwise(F.array(content))
+    blocks = files.select("*", F.posexplode(texts).alias("_block_no", "_block")).drop("content")
+    if FILE_BYTES in files.columns:
+        is_large = F.col(FILE_BYTES) > large_file_bytes
+        return blocks.filter(~is_large).union(blocks.filter(is_large).hint("rebalance"))
+    # Parsing a block costs far more than moving it, so even a small table gets all tasks.
+    return blocks.repartition(int(tasks or spark.sparkContext.defaultParallelism), *blocks.columns)
+
+
+def _records(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+
+
+def _blocks(records: Column) -> Column:
+    """Texts that each split into the next `_BLOCK_RECORDS` of the records again."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(records), F.lit(1)), F.lit(_BLOCK_RECORDS))
+    return F.transform(
+        starts, lambda n: F.concat_ws("\r\n", F.lit(""), F.slice(records, n, _BLOCK_RECORDS))
+    )
 
 
 def _split(record: Column) -> Column:

@@ -6,9 +6,11 @@ delivered. Packing pays once there are so many files that listing and opening th
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staymart.schemas import INPUT_SCHEMAS
 from staymart.sources import filesystem
+from staymart.sources.csv_records import FILE_BYTES
 from staymart.sources.tables import read_table, table_path
 
 # The folder and the file pattern of each kind of raw file.
@@ -36,9 +38,20 @@ def read_raw_files(
     is_packed = filesystem.exists(spark, table_path(data_dir, name))
     if not streaming and (is_packed or not filesystem.exists(spark, folder)):
         return _read_packed(spark, data_dir, name)
+    return read_loose_files(spark, folder, pattern, streaming, INPUT_SCHEMAS[name])
+
+
+def read_loose_files(
+    spark: SparkSession,
+    path: str,
+    pattern: str = "*.csv",
+    streaming: bool = False,
+    schema: StructType = INPUT_SCHEMAS["listing_files"],
+) -> DataFrame:
+    """A file, or those below a folder, with the columns of `schema` and with `FILE_BYTES`."""
     reader = (spark.readStream if streaming else spark.read).schema(_LOOSE_FILE_SCHEMA)
-    files = reader.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    release = F.regexp_extract("path", rf"/{folder_name}/([0-9]+)/[^/]*\z", 1).try_cast("bigint")
+    files = reader.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    release = F.regexp_extract("path", r"/workbooks/([0-9]+)/[^/]*\z", 1).try_cast("bigint")
     columns = {
         "file_path": F.col("path"),
         "file_name": F.substring_index("path", "/", -1),
@@ -46,13 +59,14 @@ def read_raw_files(
         "delivered_at": F.col("modificationTime"),
         "content": F.col("content"),
     }
-    schema = INPUT_SCHEMAS[name]
-    return files.select([columns[f.name].cast(f.dataType) for f in schema]).toDF(*schema.names)
+    chosen = [columns[field.name].cast(field.dataType) for field in schema]
+    return files.select(*chosen, "length").toDF(*schema.names, FILE_BYTES)
 
 
 def _read_packed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A small table is dealt out to all cores, as parsing a file costs far more than moving it."""
+    """Few workbooks are dealt out to all cores, as decoding one costs far more than moving it."""
     files, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if filesystem.size(spark, table_path(data_dir, name)) >= cores * _MIN_BYTES_PER_CORE:
-        return files
-    return files.repartition(cores, files.columns[0])
+    is_small = filesystem.size(spark, table_path(data_dir, name)) < cores * _MIN_BYTES_PER_CORE
+    if is_small and name == "tourism_workbooks":
+        return files.repartition(cores, "file_name")
+    return files

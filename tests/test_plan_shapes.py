@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from staymart.jobs import insights, loading, quality, reports
+from staymart.jobs import deliveries, insights, loading, quality, reports
 from staymart.plans import rental_files, warehouse
 from staymart.session import settings
+from staymart.sources.raw_files import read_loose_files
 from staymart.sources.scratch import materialize
 from staymart.sources.tables import read_table, read_tables
 
@@ -83,6 +84,21 @@ def test_csv_files_are_parsed_without_python(spark, sample_dir):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_packed_csv_content_is_read_once(spark, sample_dir):
+    files, listings = read_tables(spark, sample_dir, "monthly_files", "listings_data")
+    cleaned = rental_files.clean_monthly(files, listings)
+    assert len(re.findall("FileScan.*content#", final_plan(cleaned))) == 1
+    assert final_plan(deliveries.csv_schema_survey(spark, sample_dir)).count("FileScan") == 2
+
+
+def test_loose_files_are_told_apart_by_their_size_before_they_are_read(spark, tmp_path):
+    (tmp_path / "a_b_c.csv").write_text("listing_id\n1\n")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(rental_files.clean_listings(read_loose_files(spark, str(tmp_path))))
+    scans = re.findall("FileScan.*", plan)
+    assert scans and all(re.search(r"(LessThanOrEqual|GreaterThan)\(length,", s) for s in scans)
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir):
     plan = final_plan(insights.top_listings_per_city(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
