@@ -7,38 +7,40 @@ from pyspark.sql import functions as F
 
 from staymart.sources import filesystem
 
-_PREFIX = "batch_id="
-
 
 @dataclass(frozen=True)
 class BatchTable:
     """A Parquet table with a folder per micro-batch.
 
     Spark repeats a batch that was cut short under the same id, and the repeat replaces its folder.
+    A table that names its `columns` can be read before it has any rows.
     """
 
     path: str
+    columns: str | None = None
+    partition_by: str | None = None
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        df.write.mode("overwrite").parquet(self._folder(batch_id))
-
-    def batch_ids(self, spark: SparkSession) -> list[int]:
-        """The batches that have been written, in order."""
-        names = filesystem.list_names(spark, self.path)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        df.write.parquet(self._folder(batch_id), "overwrite", self.partition_by)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches."""
-        return spark.read.parquet(self.path).drop("batch_id")
+        return self._batches(spark).drop("batch_id")
 
     def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows of the batches before one, whether or not that was attempted already."""
-        return spark.read.parquet(self.path).filter(F.col("batch_id") < batch_id).drop("batch_id")
+        return self._batches(spark).filter(F.col("batch_id") < batch_id).drop("batch_id")
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows of one batch."""
         return spark.read.parquet(self._folder(batch_id))
 
+    def _batches(self, spark: SparkSession) -> DataFrame:
+        if self.columns is None:
+            return spark.read.parquet(self.path)
+        paths = [self.path] if filesystem.exists(spark, self.path) else []
+        return spark.read.schema(f"{self.columns}, batch_id bigint").parquet(*paths)
+
     def _folder(self, batch_id: int) -> str:
-        return filesystem.join(self.path, f"{_PREFIX}{batch_id}")
+        return filesystem.join(self.path, f"batch_id={batch_id}")

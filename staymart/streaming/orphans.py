@@ -1,69 +1,79 @@
 """Hold monthly rows back until their listing has arrived.
 
 A listing may be years late, so no watermark applies, and a stream-stream join would keep every
-monthly row in its state for good, a hot listing's in one task. The state here is two tables
-instead: the listings seen so far, and only those rows that still wait.
+monthly row in its state for good, a hot listing's in one task. The state here is two tables that
+only grow by each batch's own rows: the listings seen so far, and the rows by status. A row that has
+to wait is written twice in all: as held when it arrives, and as released with its listing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from staymart.operators.frames import stack, stack_labelled
-from staymart.session import run_together
+from staymart.schemas import INPUT_SCHEMAS
 from staymart.sources import filesystem
 from staymart.streaming.batch_tables import BatchTable
 
+_HELD, _RELEASED = "held", "released"
 
-class OrphanRelease:
-    """The stream's tables below one folder.
 
-    `listed` and `released` grow by each batch's new rows. Each batch of `held` has all rows that
-    were still waiting when it ended.
-    """
+class OrphanRelease:
+    """The stream's tables below one folder, for monthly rows of one schema."""
 
-    def __init__(self, folder: str) -> None:
-        self.listed = BatchTable(filesystem.join(folder, "listed"))
-        self.released = BatchTable(filesystem.join(folder, "released"))
-        self.held = BatchTable(filesystem.join(folder, "held"))
+    def __init__(self, folder: str, schema: StructType = INPUT_SCHEMAS["monthly_data"]) -> None:
+        self.listed = BatchTable(
+            filesystem.join(folder, "listed"), "listing_id bigint, listed_at timestamp_ntz"
+        )
+        columns = f"{schema.toDDL()}, listed_at timestamp_ntz, status string"
+        self.rows = BatchTable(filesystem.join(folder, "rows"), columns, partition_by="status")
 
     def writer(self, monthly: DataFrame, listings: DataFrame) -> DataStreamWriter:
         """Append each monthly row to `released` once its listing is known, with `listed_at`."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
             is_listing = F.col("source") == "listings"
-            listed = self._remember(batch.filter(is_listing), batch_id)
-            self._release(batch.filter(~is_listing).drop("source"), listed, batch_id)
+            self._remember(batch.filter(is_listing), batch_id)
+            self._sort_out(batch.filter(~is_listing).drop("source"), batch_id)
 
         sources = {"monthly": monthly, "listings": listings.select("listing_id", "delivered_at")}
         return stack_labelled(sources, "source").writeStream.foreachBatch(process)
 
+    def released(self, spark: SparkSession) -> DataFrame:
+        """The rows whose listing has arrived."""
+        return _with_status(self.rows.read(spark), _RELEASED)
+
+    def held(self, spark: SparkSession) -> DataFrame:
+        """The rows that still wait."""
+        ever_held = _with_status(self.rows.read(spark), _HELD)
+        return ever_held.join(self.listed.read(spark), "listing_id", "left_anti")
+
     def status(self, spark: SparkSession) -> DataFrame:
         """Per listing id, its released rows, those of them that had to wait, and its held rows."""
-        held = self.held.read_batch(spark, self.held.batch_ids(spark)[-1])
         listed_at = F.col("listed_at")
-        return stack([self.released.read(spark), held]).groupBy("listing_id").agg(
-            F.count(listed_at).alias("released_rows"),
-            F.count_if(listed_at.isNull()).alias("held_rows"),
+        rows = stack_labelled({_RELEASED: self.released(spark), _HELD: self.held(spark)}, "status")
+        return rows.groupBy("listing_id").agg(
+            *[F.count_if(F.col("status") == s).alias(f"{s}_rows") for s in (_RELEASED, _HELD)],
             F.count_if(F.col("delivered_at") < listed_at).alias("waited_rows"),
             F.min(listed_at).alias("listed_at"),
         )
 
-    def _remember(self, listings: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's unseen listings to `listed`, and return all of it."""
-        spark = listings.sparkSession
-        new = listings.groupBy("listing_id").agg(F.min("delivered_at").alias("listed_at"))
-        if batch_id > 0:
-            new = new.join(self.listed.read_before(spark, batch_id), "listing_id", "left_anti")
-        self.listed.write(new, batch_id)
-        return self.listed.read(spark)
-
-    def _release(self, monthly: DataFrame, listed: DataFrame, batch_id: int) -> None:
-        spark = monthly.sparkSession
-        if batch_id > 0:
-            monthly = stack([monthly, self.held.read_batch(spark, batch_id - 1)])
-        run_together(
-            spark,
-            lambda: self.released.write(monthly.join(listed, "listing_id"), batch_id),
-            lambda: self.held.write(monthly.join(listed, "listing_id", "left_anti"), batch_id),
-        )
+    def _remember(self, listings: DataFrame, batch_id: int) -> None:
+        """Add a batch's unseen listings to `listed`."""
+        arrived = listings.groupBy("listing_id").agg(F.min("delivered_at").alias("listed_at"))
+        known = self.listed.read_before(listings.sparkSession, batch_id)
+        self.listed.write(arrived.join(known, "listing_id", "left_anti"), batch_id)
+
+    def _sort_out(self, monthly: DataFrame, batch_id: int) -> None:
+        """Write the new rows by status, and the held rows that this batch's listings release."""
+        spark, released = monthly.sparkSession, F.lit(_RELEASED)
+        listed = self.listed.read(spark).withColumn("status", released)
+        new_rows = monthly.join(listed, "listing_id", "left").fillna(_HELD, "status")
+        just_listed = self.listed.read_batch(spark, batch_id).withColumn("status", released)
+        waiting = _with_status(self.rows.read_before(spark, batch_id), _HELD).drop("listed_at")
+        self.rows.write(stack([new_rows, waiting.join(just_listed, "listing_id")]), batch_id)
+
+
+def _with_status(rows: DataFrame, status: str) -> DataFrame:
+    return rows.filter(F.col("status") == status).drop("status")

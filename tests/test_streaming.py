@@ -1,12 +1,13 @@
 """Streams give the same result however they are batched, and after a crash."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from staymart.jobs import sql, streams
 from staymart.streaming import replay
-from tests.helpers import assert_same_rows, rows, run_sql
+from tests.helpers import assert_same_rows, rows, run_sql, stored_rows, write_tables
 
 ROW_STREAMS = [name for name in sql.job_names() if name.startswith("stream_")]
 
@@ -40,6 +41,16 @@ def test_a_repeated_batch_counts_once(spark, awkward_dir, name):
     assert_same_rows(getattr(streams, name)(spark, awkward_dir, batches=2).collect(), expected)
 
 
+@pytest.mark.parametrize("batches", [2, 4])
+def test_held_rows_are_not_stored_again_with_every_batch(spark, tmp_path, batches):
+    monthly = [{"listing_id": n % 2, "delivered_at": datetime(2023, 1, 1)} for n in range(10)]
+    listings = [{"listing_id": 1, "delivered_at": datetime(2024, 1, 1)}]
+    data_dir = write_tables(tmp_path / "in", monthly_data=monthly, listings_data=listings)
+    status = streams.stream_orphan_release(spark, data_dir, str(tmp_path), batches)
+    assert_same_rows(status.collect(), [(0, 0, 5, 0, None), (1, 5, 0, 5, datetime(2024, 1, 1))])
+    assert stored_rows(tmp_path / "rows") == 10 + 5
+
+
 def test_a_replay_refuses_the_folder_of_an_earlier_one(spark, awkward_dir, tmp_path):
     streams.stream_delivery_lateness(spark, awkward_dir, str(tmp_path), batches=1)
     with pytest.raises(FileExistsError):
