@@ -8,14 +8,14 @@ forms in which sheets arrive into one shape, which the other functions take: `re
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.nulls import filled
 from staymart.functions.numbers import to_double
 from staymart.operators.dedupe import keep_first, keep_top
 from staymart.operators.frames import aliased
-from staymart.operators.running import fill_down, number_rows
+from staymart.operators.running import fill_down
 from staymart.schemas import TOURISM_MEASURES
 from staymart.sources.scratch import materialize
 from staymart.sources.workbooks import read_rows
@@ -82,25 +82,17 @@ def clean_arrivals(sheets: DataFrame) -> DataFrame:
     The topmost filled cell of a purpose wins even if it is no number. The total is the sum of
     the two purposes, not the sheet's own.
     """
-    purpose = F.col("unnamed_6")
-    cells = _filled_cells(sheets, PURPOSE_SHEET, F.col("unnamed_4").isNull() & purpose.isNotNull())
-    topmost = {
-        name: F.min_by("cell_number", F.when(purpose == label, F.col("row_no")))
-        for name, label in PURPOSES.items()
-    }
-    total = topmost["arrivals_personal"] + topmost["arrivals_business"]
-    return cells.groupBy(_KEY).agg(total.alias("total_arrivals"), *aliased(topmost))
+    return _filled_cells(sheets, PURPOSE_SHEET).groupBy(_KEY).agg(*_arrivals())
 
 
 def clean_expenditure(sheets: DataFrame) -> DataFrame:
     """Every figure for visitors' travel spending, with its `row_no`. Keys may repeat."""
-    is_travel = F.col("unnamed_5") == TRAVEL_LABEL
-    return _figures(sheets, EXPENDITURE_SHEET, is_travel, "tourism_expenditure")
+    return _figures(sheets, EXPENDITURE_SHEET, "tourism_expenditure")
 
 
 def clean_departures(sheets: DataFrame) -> DataFrame:
     """Every figure for outbound departures, with its `row_no`. Keys may repeat."""
-    return _figures(sheets, DEPARTURES_SHEET, F.col("unnamed_6").isNull(), "total_departures")
+    return _figures(sheets, DEPARTURES_SHEET, "total_departures")
 
 
 def clean_tourism(sheets: DataFrame) -> DataFrame:
@@ -109,20 +101,41 @@ def clean_tourism(sheets: DataFrame) -> DataFrame:
     Sheets match on the exact spelling of a country, which is lower-cased last. `row_no` orders
     the rows of a country and year for the warehouse, which keeps the first: the earliest
     release, then the first spelling, then the topmost sheet rows.
+
+    All three sheets are filled and grouped together. A key's figures come from one sheet, so
+    the rows that a sheet can have bound their list.
     """
-    spending = clean_expenditure(sheets).withColumnRenamed("row_no", "spending_row")
-    departures = clean_departures(sheets).withColumnRenamed("row_no", "departures_row")
-    joined = clean_arrivals(sheets).join(spending, _KEY, "left").join(departures, _KEY, "left")
-    return number_rows(joined, [*_KEY, "spending_row", "departures_row"], "row_no").select(
-        "row_no", "release_id", F.lower("country").alias("country"), "year", *TOURISM_MEASURES
+
+    def figures(sheet: str) -> Column:
+        is_figure = (F.col("sheet") == sheet) & filled("cell_number")
+        found = F.sort_array(F.collect_list(F.when(is_figure, F.struct("row_no", "cell_number"))))
+        return F.when(F.size(found) > 0, found["cell_number"]).otherwise(F.array(F.lit(None)))
+
+    keys = _filled_cells(sheets, *SHEETS).groupBy(_KEY).agg(
+        F.bool_or(F.col("sheet") == PURPOSE_SHEET).alias("has_arrivals"),
+        *_arrivals(),
+        figures(EXPENDITURE_SHEET).alias("spending"),
+        figures(DEPARTURES_SHEET).alias("departures"),
+    )
+    country, width = F.lower("country"), F.size("departures").cast("bigint")
+    earlier = Window.partitionBy(country, "year").orderBy("release_id", "country")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.sum(F.size("spending") * width).over(earlier)
+    row_no = F.zeroifnull("before") + F.col("spending_no") * width + F.col("departures_no") + 1
+    return (
+        keys.filter("has_arrivals")
+        .withColumn("before", before)
+        .select("*", F.posexplode("spending").alias("spending_no", "tourism_expenditure"))
+        .select("*", F.posexplode("departures").alias("departures_no", "total_departures"))
+        .withColumn("country", country)
+        .select(row_no.alias("row_no"), *_KEY, *TOURISM_MEASURES)
     )
 
 
 def arrival_revisions(sheets: DataFrame) -> DataFrame:
     """Per country, year and purpose, the latest release's arrivals and how releases differed."""
     purpose = F.col("unnamed_6")
-    is_purpose = F.col("unnamed_4").isNull() & purpose.isin(*PURPOSES.values())
-    numbers = _filled_cells(sheets, PURPOSE_SHEET, is_purpose).select(
+    numbers = _filled_cells(sheets, PURPOSE_SHEET).filter(purpose.isin(*PURPOSES.values())).select(
         F.lower("country").alias("country"),
         "year",
         purpose.alias("purpose"),
@@ -131,7 +144,8 @@ def arrival_revisions(sheets: DataFrame) -> DataFrame:
         F.col("cell_number").alias("value"),
     )
     key, value = ["country", "year", "purpose"], F.col("value")
-    figures = keep_first(numbers.filter(filled(*key, "value")), [*key, "release_id"], ["row_no"])
+    numbers = numbers.filter(filled(*key, "value"))
+    figures = materialize(keep_first(numbers, [*key, "release_id"], ["row_no"]))
     spread = figures.groupBy(key).agg(
         F.count("*").alias("release_count"),
         F.max("release_id").alias("latest_release_id"),
@@ -155,12 +169,29 @@ def _year_cell(year: Column, text: Column) -> Column:
     return F.struct(year.alias("year"), text.alias("cell_text"))
 
 
-def _filled_cells(sheets: DataFrame, sheet: str, is_wanted: Column) -> DataFrame:
-    """The non-blank cells of a sheet's wanted rows. Countries are filled before rows go."""
-    rows = fill_countries(sheets.filter(F.col("sheet") == sheet))
-    return year_cells(rows.filter(is_wanted).filter(filled("country"))).filter(filled("cell_text"))
+def _filled_cells(sheets: DataFrame, *names: str) -> DataFrame:
+    """The non-blank cells of the named sheets' data rows. Countries are filled before rows go."""
+    sheet = F.col("sheet")
+    is_data = (
+        F.when(sheet == PURPOSE_SHEET, F.col("unnamed_4").isNull() & filled("unnamed_6"))
+        .when(sheet == EXPENDITURE_SHEET, F.col("unnamed_5") == TRAVEL_LABEL)
+        .when(sheet == DEPARTURES_SHEET, F.col("unnamed_6").isNull())
+    )
+    rows = fill_countries(sheets.filter(sheet.isin(*names)))
+    return year_cells(rows.filter(is_data & filled("country"))).filter(filled("cell_text"))
+
+
+def _arrivals() -> list[Column]:
+    """The aggregates that make total, personal and business arrivals of a key's cells."""
+    purpose = F.when(F.col("sheet") == PURPOSE_SHEET, F.col("unnamed_6"))
+    topmost = {
+        name: F.min_by("cell_number", F.when(purpose == label, F.col("row_no")))
+        for name, label in PURPOSES.items()
+    }
+    total = topmost["arrivals_personal"] + topmost["arrivals_business"]
+    return [total.alias("total_arrivals"), *aliased(topmost)]
 
 
-def _figures(sheets: DataFrame, sheet: str, is_wanted: Column, name: str) -> DataFrame:
-    numbers = _filled_cells(sheets, sheet, is_wanted).filter(filled("cell_number"))
+def _figures(sheets: DataFrame, sheet: str, name: str) -> DataFrame:
+    numbers = _filled_cells(sheets, sheet).filter(filled("cell_number"))
     return numbers.select(*_KEY, F.col("cell_number").alias(name), "row_no")
