@@ -54,6 +54,8 @@ def metric_series(
 def _validate(requests: Sequence[MetricRequest]) -> None:
     if not requests:
         raise ValueError("no metric was requested")
+    if len({request.metric for request in requests}) < len(requests):
+        raise ValueError("a batch takes each metric once, since its rows name no request")
     for request in requests:
         if request.metric not in METRICS:
             raise ValueError(f"unknown metric {request.metric!r}: choose from {', '.join(METRICS)}")

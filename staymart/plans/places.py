@@ -97,10 +97,11 @@ def top_listings(monthly: DataFrame, listings: DataFrame, count: int) -> DataFra
         .filter(filled(*_PLACE, "reserved_days"))
         .groupBy(*group, "listing_id")
         .agg(F.sum("reserved_days").alias("reserved_days"))
-        .join(latest_value(listings, "listing_name"), "listing_id")
+        .join(listings.select("listing_id").distinct(), "listing_id", "left_semi")
     )
     ranked = keep_top(booked, group, [F.desc("reserved_days"), "listing_id"], count, "listing_rank")
-    return ranked.select(*group, "listing_rank", "listing_id", "listing_name", "reserved_days")
+    named = ranked.join(latest_value(listings, "listing_name"), "listing_id")
+    return named.select(*group, "listing_rank", "listing_id", "listing_name", "reserved_days")
 
 
 def overlapping_markets(listings: DataFrame, monthly: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Working storage in the cluster's shared folder, where it outlives any executor."""
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
@@ -12,6 +13,8 @@ from staymart.session import is_local
 from staymart.sources import filesystem
 from staymart.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -52,5 +55,10 @@ def materialize(df: DataFrame) -> DataFrame:
 @cache
 def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="staymart-")
+    log.warning(
+        "%s is not set: output without a folder of its own goes to %s and is deleted at exit",
+        SHARED_FOLDER_SETTING,
+        folder,
+    )
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder
