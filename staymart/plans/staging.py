@@ -27,7 +27,7 @@ from staymart.schemas import INPUT_SCHEMAS
 from staymart.session import run_together
 from staymart.sources import filesystem
 from staymart.sources.flat_files import read_csv_fields, store_csv, with_types
-from staymart.sources.stores import TableStore
+from staymart.sources.stores import ROWS, Measure, TableStore
 from staymart.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,7 @@ log = logging.getLogger(__name__)
 STAGED_TABLES = ("listings_data", "monthly_data", "tourism_data", "weather_data")
 # Unless a job is given another date, deliveries from this one on count as new.
 CUTOFF = date(2024, 1, 1)
+LISTINGS = Measure("COUNT(DISTINCT {})", "listing_id")
 
 
 class Staging(NamedTuple):
@@ -102,6 +103,7 @@ def stage_csv_files(
 ) -> dict[str, int | None]:
     """Replace each table of a manifest with its CSV file, and return the rows loaded per table.
 
+    Tables and columns without a declared type get the narrowest that fits their values.
     A missing file is skipped with a warning: its table stays as it is, and its count is None.
     """
 
@@ -113,8 +115,8 @@ def stage_csv_files(
         fields = read_csv_fields(spark, path)
         if "row_no" in schema.names and "row_no" not in fields.columns:
             fields = _with_file_order(fields)
-        elif len(fields.inputFiles()) < spark.sparkContext.defaultParallelism:
-            # One task must read a whole file, but all of them can share its typing and writing.
+        elif fields.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+            # Where few tasks can read, all of them can still share the typing and writing.
             fields = fields.hint("rebalance")
         count = store.replace(name, with_types(fields, schema, missing_tokens))
         log.info("loaded %d rows into %s", count, name)
@@ -128,16 +130,14 @@ def staging_report(
     spark: SparkSession, loaded: Mapping[str, int | None], store: TableStore
 ) -> DataFrame:
     """Per table of a `stage_csv_files` run, its status and the rows and listings now stored."""
+    measures = {"row_count": ROWS, "listing_count": LISTINGS}
 
     def measure(name: str) -> DataFrame:
-        unknown = F.lit(None).cast("bigint")
         if loaded[name] is None:
-            return spark.range(1).select(F.lit("skipped"), unknown, unknown)
-        table = store.read(name)
-        listings = F.count_distinct("listing_id") if "listing_id" in table.columns else unknown
-        return table.agg(F.lit("loaded"), F.count("*"), listings)
+            return spark.range(1).select(F.lit("skipped"), *[F.lit(None).cast("bigint")] * 2)
+        return store.measure(name, measures).select(F.lit("loaded"), "*")
 
-    rows = {name: measure(name).toDF("status", "row_count", "listing_count") for name in loaded}
+    rows = {name: measure(name).toDF("status", *measures) for name in loaded}
     return stack_labelled(rows, "table_name")
 
 
@@ -168,6 +168,10 @@ def weather_by_month(weather: DataFrame) -> DataFrame:
 
 def _with_file_order(fields: DataFrame) -> DataFrame:
     """Add the field `row_no`, numbering freshly read CSV rows as they stand in their files."""
-    place = {"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()}
+    place = {
+        "_file": F.input_file_name(),
+        "_split": F.input_file_block_start(),
+        "_place": F.monotonically_increasing_id(),
+    }
     numbered = number_rows(fields.withColumns(place), list(place), "row_no")
     return numbered.withColumn("row_no", F.col("row_no").cast("string")).drop(*place)

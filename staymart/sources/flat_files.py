@@ -1,20 +1,27 @@
 """CSV and JSON outputs, and CSV files that share one header."""
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from staymart.functions.inference import narrowest_type
 from staymart.functions.nulls import MISSING_TOKENS, null_if_missing
 from staymart.functions.numbers import parse_as
+from staymart.sources import filesystem
 from staymart.sources.tables import require_replaceable
 
+# One task parses a file up to this size sooner than many can find out whether it splits.
+LARGE_FILE_BYTES = 128 * 1024 * 1024
 # Quoted line breaks make a CSV file unsplittable, so outputs are cut into files of this size.
 _RECORDS_PER_FILE = 1_000_000
 _CSV_FORM = {"header": True, "escape": '"'}
-# Spark reads a quoted empty field as null unless null goes by some other spelling.
-_READ_OPTIONS = {**_CSV_FORM, "multiLine": True, "nullValue": "\0null\0"}
+# Spark reads a quoted empty field as null unless null goes by a spelling that no text has.
+_READ_OPTIONS = {**_CSV_FORM, "multiLine": True, "nullValue": uuid.uuid4().hex}
+# A line that is a whole record: it closes every quoted field, and holds no other line break.
+_WHOLE_RECORD = r'\A(?:(?:"(?:[^"\r]++|"")*+"|(?!"))[^,\r]*+(?:,|\r?\z))*+\z'
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -38,32 +45,39 @@ def store_csv(df: DataFrame, path: str) -> DataFrame:
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType,
+    schema: StructType | None = None,
     missing_tokens: Collection[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """`read_csv_fields`, with the types of `schema`."""
+    """`read_csv_fields`, with the types of `schema`, and inferred ones where that names none."""
     return with_types(read_csv_fields(spark, path), schema, missing_tokens)
 
 
 def read_csv_fields(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or a folder of them with the same header, as text in file order."""
-    return spark.read.options(**_READ_OPTIONS, enforceSchema=False).csv(path)
+    """Read a CSV file, or a folder of them with the same header, as text.
+
+    Large files are parsed by many tasks, unless a quoted field in them holds a line break.
+    """
+    options = _READ_OPTIONS | {"multiLine": not _can_split(spark, path), "enforceSchema": False}
+    return spark.read.options(**options).csv(path)
 
 
-def with_types(fields: DataFrame, schema: StructType, missing_tokens: Collection[str]) -> DataFrame:
-    """Type the text columns that `schema` names, wherever they stand. Other columns stay text.
+def with_types(
+    fields: DataFrame, schema: StructType | None, missing_tokens: Collection[str]
+) -> DataFrame:
+    """Type the text columns by `schema`, wherever they stand, and the others by all their values.
 
-    Fields that equal one of `missing_tokens` are null. One that won't fit its type fails the job.
+    Fields that equal one of `missing_tokens` are null. One that won't fit its declared type fails
+    the job.
     """
     # A header may hold dots or backticks, so the columns go by their position for a moment.
     positions = [f"_{n}" for n in range(len(fields.columns))]
-    texts = [null_if_missing(F.col(position), missing_tokens) for position in positions]
-    values = {
-        column.name: _parse_or_fail(column)
-        for column in schema
-        if column.name in fields.columns and column.dataType != StringType()
-    }
-    return fields.toDF(*positions).select(texts).toDF(*fields.columns).withColumns(values)
+    rows, declared = fields.toDF(*positions), {column.name: column for column in schema or ()}
+    texts = {n: null_if_missing(rows[p], missing_tokens) for n, p in zip(fields.columns, positions)}
+    values = {n: _parse_or_fail(texts[n], declared[n]) for n in texts if n in declared}
+    if others := [name for name in texts if name not in declared]:
+        found = rows.agg(*[narrowest_type(texts[name]) for name in others]).first()
+        values |= {n: parse_as(texts[n], DataType.fromDDL(kind)) for n, kind in zip(others, found)}
+    return rows.select([values[name] for name in texts]).toDF(*texts)
 
 
 def write_json(df: DataFrame, path: str) -> None:
@@ -72,8 +86,21 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path, ignoreNullFields=False)
 
 
-def _parse_or_fail(column: StructField) -> Column:
-    text = F.col(column.name)
+def _can_split(spark: SparkSession, path: str) -> bool:
+    """Whether some file is worth splitting and, by a scan that splits too, every line is whole."""
+    if filesystem.size(spark, path) <= LARGE_FILE_BYTES:
+        return False
+    if spark.read.load(path, "binaryFile").filter(F.col("length") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    line = F.col("value")
+    is_plain = ~line.contains('"') & ~line.contains("\r")
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.filter(~is_plain & ~line.rlike(_WHOLE_RECORD)).isEmpty()
+
+
+def _parse_or_fail(text: Column, column: StructField) -> Column:
+    if column.dataType == StringType():
+        return text
     problem = F.concat(F.lit(f"{column.name} is no {column.dataType.simpleString()}: "), text)
     value = F.coalesce(parse_as(text, column.dataType), F.raise_error(problem))
     return F.when(text.isNotNull(), value)

@@ -16,9 +16,12 @@ import pytest
 from staymart.functions.months import MONTH_NAMES
 from staymart.functions.nulls import MISSING_TOKENS
 from staymart.jobs import cleaning, deliveries, loading, sql, streams
+from staymart.plans import inferred_tables
 from staymart.plans.climate import FILE_MEASURES
 from staymart.plans.visitor_sheets import DEPARTURES_SHEET, EXPENDITURE_SHEET, PURPOSE_SHEET, SHEETS
 from staymart.schemas import LISTING_TYPES, MONTHLY_TYPES, TOURISM_MEASURES, WEATHER_MEASURES
+from staymart.sources.raw_files import read_raw_files
+from staymart.sources.stores import FolderStore
 from tests.helpers import assert_same_rows, read_records, run_sql, write_tables
 
 FOLDERS = {"listings": "listing_files", "monthly": "monthly_files"}
@@ -31,6 +34,8 @@ def is_number(text) -> bool:
 def parse(text, kind: str):
     if kind == "string" or isinstance(text, float):
         return text
+    if kind == "boolean":
+        return text and text.lower() == "true"
     if not is_number(text):
         return None
     if kind == "double":
@@ -244,11 +249,12 @@ def test_bad_line_audit_counts_and_quarantines(spark, data_dir, tmp_path):
 
 def test_resent_records(spark, data_dir):
     kinds, first_file = defaultdict(Counter), {}
-    for folder, table in FOLDERS.items():
+    listed = {record["listing_id"] for record in expected_listings(data_dir)}
+    for (folder, table), types in zip(FOLDERS.items(), (LISTING_TYPES, MONTHLY_TYPES)):
         arrival = {f["file_name"]: f["delivered_at"] for f in read_records(data_dir, table)}
-        in_order = sorted(kept_records(data_dir, table), key=lambda r: (arrival[r[0]], r[0]))
-        for name, _, record in in_order:
-            identity = folder, *name.split("_")[:2], frozenset(record.items())
+        kept = [r for r in typed_records(data_dir, table, types) if r[1]["listing_id"] in listed]
+        for name, record in sorted(kept, key=lambda r: (arrival[r[0]], r[0])):
+            identity = folder, (record.pop("date", None) or "")[:7], *record.values()
             kind = {None: "new", name: "own"}.get(first_file.get(identity), "earlier")
             first_file.setdefault(identity, name)
             kinds[folder, name][kind] += 1
@@ -256,13 +262,14 @@ def test_resent_records(spark, data_dir):
     assert_same_rows(deliveries.resent_records(spark, data_dir).collect(), expected)
 
 
-def test_a_file_resent_with_other_columns_first_adds_nothing(spark, tmp_path):
+def test_records_that_clean_to_one_row_are_repeats_and_dropped_ones_are_not(spark, tmp_path):
     files = [
-        {"file_name": "a_b_1.csv", "content": "x,y\n1,2\n1,2\n3,NA"},
-        {"file_name": "a_b_2.csv", "content": 'y,x\n"2",1\n,3'},
+        {"file_name": "a_b_1.csv", "content": "listing_id,guests\n12,2\n12,2\n3,NA\nbad,1\nbad,1"},
+        {"file_name": "a_b_2.csv", "content": 'guests,listing_id\n"2",12.0\n,3'},
+        {"file_name": "a_b_3.csv", "content": "listing_id,guests,unused\n12,2,x\n12,4,x"},
     ]
-    found = deliveries.resent_records(spark, write_tables(tmp_path, monthly_files=files))
-    expected = [("a_b_1.csv", 3, 2, 1, 0), ("a_b_2.csv", 2, 0, 0, 2)]
+    found = deliveries.resent_records(spark, write_tables(tmp_path, listing_files=files))
+    expected = [("a_b_1.csv", 3, 2, 1, 0), ("a_b_2.csv", 2, 0, 0, 2), ("a_b_3.csv", 2, 1, 0, 1)]
     assert_same_rows(found.drop("folder").collect(), expected)
 
 
@@ -289,6 +296,24 @@ def test_column_types_and_header_drift(spark, data_dir):
     assert_same_rows(deliveries.csv_schema_survey(spark, data_dir).collect(), expected)
 
 
+@pytest.mark.parametrize("table", FOLDERS.values())
+def test_a_table_without_a_schema_gets_its_narrowest_types(spark, data_dir, tmp_path, table):
+    kept = [record for _, _, record in kept_records(data_dir, table)]
+    expected, columns = [], {}
+    for column in {name for _, header, _ in csv_files(data_dir, table) for name in header}:
+        kind = narrowest_type([record[column] for record in kept if column in record])
+        columns[column] = values = [parse(record.get(column), kind) for record in kept]
+        distinct = set(values) - {None}
+        top = [max(distinct, default=None) if kind == k else None for k in ("bigint", "double")]
+        expected.append((table, column, kind, len(kept), values.count(None), len(distinct), *top))
+    files = read_raw_files(spark, data_dir, table)
+    profile = inferred_tables.load(FolderStore(spark, str(tmp_path)), table, files)
+    assert_same_rows(profile.collect(), expected)
+    if columns:
+        stored = [map(row.get, columns) for row in read_records(tmp_path, table)]
+        assert_same_rows(stored, zip(*columns.values()))
+
+
 def test_streamed_files(spark, data_dir):
     groups = defaultdict(list)
     for name, record in typed_records(data_dir, "monthly_files", MONTHLY_TYPES):
