@@ -6,18 +6,19 @@ dimensions are only ever published together.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.months import first_day, month_of_year, require_month, valid_month, year_of
 from staymart.functions.nulls import filled
 from staymart.functions.text import normalise_name
-from staymart.operators.frames import stack_labelled
+from staymart.operators.frames import stack, stack_labelled
 from staymart.operators.running import number_rows
-from staymart.plans.staging import Staging, tourism_by_year, weather_by_month
-from staymart.session import run_together
+from staymart.plans.staging import LISTINGS, Staging, tourism_by_year, weather_by_month
+from staymart.schemas import DECLARED_TYPES
 from staymart.sources.scratch import materialize
 from staymart.sources.snapshots import Snapshot, SnapshotStore
+from staymart.sources.stores import ROWS, Measure, TableStore
 
 # The staged columns that the warehouse calls something else.
 WAREHOUSE_NAMES = {
@@ -26,6 +27,35 @@ WAREHOUSE_NAMES = {
     "bedrooms": "bedroom_count",
     "length_of_stay_avg": "avg_length_of_stay",
 }
+TABLE_COLUMNS = {
+    "dim_country": ("country_id", "country_name"),
+    "dim_date": ("date_id", "date_actual", "year", "month", "day"),
+    "dim_listing": (
+        "listing_id",
+        "listing_name",
+        "city",
+        "country_id",
+        "listing_type",
+        "room_type",
+        "currency_code",
+        "guest_count",
+        "bedroom_count",
+        "cancellation_policy",
+        "rating_overall",
+        "ttm_revenue",
+        "ttm_avg_rate",
+    ),
+    "fact_weather": ("country_id", "month", *DECLARED_TYPES["fact_weather"]),
+    "fact_tourism": ("country_id", "year", *DECLARED_TYPES["fact_tourism"]),
+    "fact_monthly": (
+        "listing_id",
+        "date_id",
+        "country_id",
+        "vacant_days",
+        "reserved_days",
+        *DECLARED_TYPES["fact_monthly"],
+    ),
+}
 
 
 class Warehouse(NamedTuple):
@@ -41,11 +71,11 @@ class Warehouse(NamedTuple):
     @classmethod
     def build(cls, staging: Staging) -> "Warehouse":
         """Number the countries and months now; the other four tables stay lazy."""
-        countries, dates = run_together(
-            staging.monthly.sparkSession,
-            lambda: dim_country(staging),
-            lambda: dim_date(staging.monthly),
-        )
+        return cls.keyed_by(staging, *dimensions(staging))
+
+    @classmethod
+    def keyed_by(cls, staging: Staging, countries: DataFrame, dates: DataFrame) -> "Warehouse":
+        """The staged rows with the ids of these two dimensions."""
         return cls(
             countries,
             dates,
@@ -60,6 +90,12 @@ class Warehouse(NamedTuple):
         """The tables of one published version."""
         return cls(*map(snapshot.table, cls._fields))
 
+    @classmethod
+    def at(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
+        """The warehouse published at `data_dir`, or else the one its staged tables would give."""
+        published = SnapshotStore(spark, data_dir).latest()
+        return cls.read(published) if published else cls.build(Staging.read(spark, data_dir))
+
     def tables(self) -> dict[str, DataFrame]:
         """The tables by name."""
         return self._asdict()
@@ -71,7 +107,11 @@ class Warehouse(NamedTuple):
         a report on one country skip the files of all others.
         """
         partition_by = {"fact_monthly": "country_id"} if by_country else {}
-        return self.read(store.publish(self.tables(), partition_by))
+        steps = [
+            {name: table for name, table in self.tables().items() if name.startswith(kind)}
+            for kind in ("dim_", "fact_")
+        ]
+        return self.read(store.publish(*steps, partition_by=partition_by))
 
     def register_views(self) -> None:
         """Make the tables available to `spark.sql` by name."""
@@ -102,6 +142,41 @@ class Warehouse(NamedTuple):
         return stack_labelled(rows, "table_name")
 
 
+def stored_report(store: TableStore) -> DataFrame:
+    """Per warehouse table in a store, its rows, the sums of its ids and its distinct listings."""
+    total = "SUM(CAST({} AS BIGINT))"
+    sums = {f"{key}_sum": Measure(total, key) for key in ("country_id", "date_id")}
+    measures = {"row_count": ROWS, **sums, "listing_count": LISTINGS}
+    return stack_labelled({n: store.measure(n, measures) for n in Warehouse._fields}, "table_name")
+
+
+def dimensions(staging: Staging) -> tuple[DataFrame, DataFrame]:
+    """`dim_country` and `dim_date`, from one scan and one sort."""
+    return number_members(members(staging))
+
+
+def members(staging: Staging) -> DataFrame:
+    """The `name` of each distinct country and, where `is_date`, of each date, null included."""
+    monthly = staging.monthly.select(F.posexplode(F.array("country", "date")))
+    others = (staging.listings, staging.tourism, staging.weather)
+    names = [table.select(F.lit(False), "country") for table in others]
+    names.append(monthly.select(F.col("pos") == 1, "col"))
+    found = stack(table.toDF("is_date", "name") for table in names)
+    return found.filter(F.col("is_date") | filled("name")).distinct()
+
+
+def number_members(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The country and the date dimension of these `members`. An invalid month fails the job."""
+    is_date, name, number = F.col("is_date"), F.col("name"), F.col("number")
+    checked = found.withColumn("name", F.when(is_date, require_month(name)).otherwise(name))
+    numbered = number_rows(checked, [is_date, name.asc_nulls_last()], "number")
+    countries = numbered.filter(~is_date).select(number.cast("int"), name)
+    # The calendar bounds the dates, so one task can number them from 1 again.
+    date_id = F.row_number().over(Window.partitionBy(is_date).orderBy(number))
+    dates = numbered.filter(is_date).coalesce(1).select(date_id, first_day(name))
+    return countries.toDF(*TABLE_COLUMNS["dim_country"]), _with_date_parts(dates)
+
+
 def dim_country(staging: Staging) -> DataFrame:
     """Every exact spelling of a country in any staged table, numbered in code-point order."""
     names = _country_rows(staging).select(F.col("country").alias("country_name")).distinct()
@@ -110,73 +185,43 @@ def dim_country(staging: Staging) -> DataFrame:
 
 def dim_date(monthly: DataFrame) -> DataFrame:
     """The months that occur, numbered in order, null last. An invalid month fails the job."""
-    day = first_day(require_month(F.col("date"))).alias("date_actual")
-    days = _with_id(monthly.select("date").distinct().select(day), "date_actual", "date_id")
-    parts = {"year": F.year, "month": F.month, "day": F.dayofmonth}
-    return days.withColumns({name: part("date_actual") for name, part in parts.items()})
+    day = first_day(require_month(F.col("date"))).alias("day")
+    return _with_date_parts(_with_id(monthly.select("date").distinct().select(day), "day", "id"))
 
 
 def dim_listing(listings: DataFrame, countries: DataFrame) -> DataFrame:
     """Every staged listing row, with its country's id. Repeated ids stay."""
-    return _with_country_id(listings, countries).select(
-        "listing_id",
-        "listing_name",
-        "city",
-        "country_id",
-        "listing_type",
-        "room_type",
-        "currency_code",
-        "guest_count",
-        "bedroom_count",
-        "cancellation_policy",
-        "rating_overall",
-        "ttm_revenue",
-        "ttm_avg_rate",
-    )
+    return with_country_id(listings, countries).select(*TABLE_COLUMNS["dim_listing"])
 
 
 def fact_weather(weather: DataFrame, countries: DataFrame) -> DataFrame:
     """Climate normals per country and month of the year, in that order."""
-    rows = _with_country_id(weather_by_month(weather), countries).select(
-        "country_id",
-        "month",
-        "mean_temp",
-        "min_temp",
-        "max_temp",
-        "precipitation",
-        "hours_of_sunshine",
-    )
-    return rows.orderBy(F.asc_nulls_last("country_id"), F.asc_nulls_last("month"))
+    rows = with_country_id(weather_by_month(weather), countries)
+    ordered = rows.orderBy(F.asc_nulls_last("country_id"), F.asc_nulls_last("month"))
+    return ordered.select(*TABLE_COLUMNS["fact_weather"])
 
 
 def fact_tourism(tourism: DataFrame, countries: DataFrame) -> DataFrame:
     """Visitor statistics per country and year."""
-    return _with_country_id(tourism_by_year(tourism), countries).select(
-        "country_id",
-        "year",
-        "total_arrivals",
-        "total_departures",
-        "tourism_expenditure",
-        "arrivals_personal",
-        "arrivals_business",
-    )
+    rows = with_country_id(tourism_by_year(tourism), countries)
+    return rows.select(*TABLE_COLUMNS["fact_tourism"])
 
 
 def fact_monthly(monthly: DataFrame, countries: DataFrame, dates: DataFrame) -> DataFrame:
     """Every staged monthly row, with its date's and its own country's id. A null date has one."""
-    same_day = first_day(F.col("date")).eqNullSafe(F.col("date_actual"))
-    rows = _with_country_id(monthly, countries).join(dates, same_day, "left")
-    return rows.select(
-        "listing_id",
-        "date_id",
-        "country_id",
-        "vacant_days",
-        "reserved_days",
-        "avg_length_of_stay",
-        "occupancy",
-        "rate_avg",
-        "native_revenue",
-    )
+    rows = with_date_id(with_country_id(monthly, countries), dates)
+    return rows.select(*TABLE_COLUMNS["fact_monthly"])
+
+
+def with_country_id(staged: DataFrame, countries: DataFrame) -> DataFrame:
+    """Staged rows under the warehouse's column names, with the id of their `country`."""
+    rows = staged.withColumnsRenamed(WAREHOUSE_NAMES)
+    return rows.join(countries, F.col("country") == F.col("country_name"), "left")
+
+
+def with_date_id(monthly: DataFrame, dates: DataFrame) -> DataFrame:
+    """Monthly rows with the id of their `date`."""
+    return monthly.join(dates, first_day(F.col("date")).eqNullSafe(F.col("date_actual")), "left")
 
 
 def monthly_star(monthly: DataFrame, listings: DataFrame, weather: DataFrame) -> DataFrame:
@@ -229,6 +274,7 @@ def _with_id(members: DataFrame, column: str, key: str) -> DataFrame:
     return numbered.select(F.col(key).cast("int"), column)
 
 
-def _with_country_id(staged: DataFrame, countries: DataFrame) -> DataFrame:
-    rows = staged.withColumnsRenamed(WAREHOUSE_NAMES)
-    return rows.join(countries, F.col("country") == F.col("country_name"), "left")
+def _with_date_parts(ids_and_days: DataFrame) -> DataFrame:
+    parts = {"year": F.year, "month": F.month, "day": F.dayofmonth}
+    days = ids_and_days.toDF("date_id", "date_actual")
+    return days.withColumns({name: part("date_actual") for name, part in parts.items()})

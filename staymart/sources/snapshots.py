@@ -2,21 +2,25 @@
 
 Every publication writes into a new numbered folder and adds a manifest last. Readers take the
 newest folder that has a manifest, so they never see a half-written or failed publication, and
-a restart needs no clean-up. Earlier versions are left for readers that still use them. A
-location takes one writer at a time.
+a restart needs no clean-up. A manifest may name folders of earlier versions, so that a version
+adds to a table without copying it. Earlier versions are left for readers that still use them.
+A location takes one writer at a time.
 """
 
+import copy
 import json
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staymart.operators.frames import stack
+from staymart.session import run_together
 from staymart.sources import filesystem
 from staymart.sources.tables import MissingTableError, write_table
 
@@ -44,20 +48,80 @@ class Snapshot:
         """A table of this version."""
         entry = self.manifest["tables"][name]
         schema = StructType.fromJson(entry["schema"])
-        if not entry.get("partitions"):
-            whole = self.spark.read.schema(schema).parquet(self._folder(self.version, name))
-            return whole.select(schema.names)
-        partitions = defaultdict(list)
-        for partition, version in entry["partitions"].items():
-            folder = self._folder(version, name)
-            partitions[folder].append(filesystem.join(folder, partition))
-        return stack(
-            self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
-            for folder, paths in partitions.items()
-        ).select(schema.names)
-
-    def _folder(self, version: str, name: str) -> str:
-        return filesystem.join(self.root, version, name)
+        folders = [filesystem.join(self.root, folder) for folder in self._folders(name)]
+        # Folders that are divided by a column must each be read from their own base.
+        by_base = defaultdict(list, {f: [f] for f in folders if entry.get("partition_by")})
+        for partition, version in entry.get("partitions", {}).items():
+            base = filesystem.join(self.root, version, name)
+            by_base[base].append(filesystem.join(base, partition))
+        parts = [
+            self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+            for base, paths in by_base.items()
+        ]
+        table = stack(parts) if parts else self.spark.read.schema(schema).parquet(*folders)
+        return table.select(schema.names)
+
+    def _folders(self, name: str) -> list[str]:
+        return self.manifest["tables"][name].get("folders", [f"{self.version}/{name}"])
+
+
+class Draft(Snapshot):
+    """A version in the making, which only its writer can read until `commit`."""
+
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Replace a table, with a folder per value of `partition_by`, and return it as stored."""
+        folder = self._store(name, df, partition_by)
+        self.register(name, df.schema, [folder], partition_by=partition_by)
+        return self.table(name)
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to a table without touching those it has, and return the new ones as stored."""
+        entry = self.manifest["tables"].get(name)
+        earlier = self._folders(name) if entry else []
+        added = self.write(name, df, entry and entry.get("partition_by"))
+        self.manifest["tables"][name]["folders"][:0] = earlier
+        return added
+
+    def replace_partitions(self, name: str, df: DataFrame, column: str) -> None:
+        """Replace a table's rows for the values of `column` that `df` holds, and keep the rest."""
+        folder = self._store(name, df, column)
+        entries = filesystem.list_names(self.spark, filesystem.join(self.root, folder))
+        written = {entry: self.version for entry in entries if "=" in entry}
+        kept = self.manifest["tables"].get(name, {}).get("partitions", {})
+        self.register(name, df.schema, [folder], partitions=kept | written)
+
+    def divide(self, name: str, df: DataFrame, column: str, values: Sequence[str]) -> list[str]:
+        """Write rows once, into a folder for each of the `values` of `column`, to `register`."""
+        df.write.parquet(filesystem.join(self.root, self.version, name), partitionBy=column)
+        folders = [f"{self.version}/{name}/{column}={value}" for value in values]
+        for path in (filesystem.join(self.root, folder) for folder in folders):
+            if not filesystem.exists(self.spark, path):
+                filesystem.create_folder(self.spark, path)
+        return folders
+
+    def register(self, name: str, schema: StructType, folders: Sequence[str], **layout) -> None:
+        """Define a table as these columns of the files in `folders`, relative to the root."""
+        entry = {"schema": schema.jsonValue(), "folders": list(folders), **layout}
+        self.manifest["tables"][name] = entry
+
+    def commit(self, **notes: object) -> Snapshot:
+        """Make all the tables current together."""
+        manifest = self.manifest | {"notes": self.notes | notes}
+        path = filesystem.join(self.root, self.version, _MANIFEST)
+        filesystem.create_text(self.spark, f"{path}.draft", json.dumps(manifest))
+        filesystem.rename(self.spark, f"{path}.draft", path)
+        log.info("published %s at %s", self.version, self.root)
+        return Snapshot(self.spark, self.root, self.version, manifest)
+
+    def _store(self, name: str, df: DataFrame, partition_by: str | None) -> str:
+        folder = f"{self.version}/{name}"
+        try:
+            write_table(df, filesystem.join(self.root, folder), partition_by)
+        except Exception:
+            log.error("writing %s failed, so %s stays unpublished", name, self.version)
+            raise
+        log.info("wrote %s", name)
+        return folder
 
 
 @dataclass(frozen=True)
@@ -86,60 +150,38 @@ class SnapshotStore:
             raise MissingTableError(f"nothing has been published at {self.root}")
         return snapshot
 
+    def begin(self, base: Snapshot | None = None) -> Draft:
+        """Start the next version, empty or with the tables and notes of `base`."""
+        versions = self._versions()
+        version = f"v{int(versions[-1][1:]) + 1 if versions else 1:010d}"
+        # Of two writers that chose the same number, the second fails here.
+        filesystem.create_text(self.spark, filesystem.join(self.root, version, "_started"), "")
+        manifest = copy.deepcopy(base.manifest) if base else {"tables": {}}
+        for name, entry in manifest["tables"].items():
+            entry.setdefault("folders", [f"{base.version}/{name}"])
+        return Draft(self.spark, self.root, version, manifest)
+
     def publish(
         self,
-        tables: Mapping[str, DataFrame],
+        *steps: Mapping[str, DataFrame],
         partition_by: Mapping[str, str] | None = None,
         **notes: object,
     ) -> Snapshot:
-        """Write the tables in the order given, then make them current together.
+        """Write the tables step by step, those of one step at once, then make them all current.
 
         `partition_by` names the partition column of each table that should have one.
         """
-        version = self._begin()
-        entries = {}
-        for name, df in tables.items():
-            folder = filesystem.join(self.root, version, name)
-            try:
-                write_table(df, folder, (partition_by or {}).get(name))
-            except Exception:
-                log.error("writing %s failed, so %s stays unpublished", name, version)
-                raise
-            log.info("wrote %s", name)
-            entries[name] = {"schema": df.schema.jsonValue()}
-        return self._commit(version, {"tables": entries, "notes": notes})
+        draft, columns = self.begin(), partition_by or {}
+        for tables in steps:
+            writes = [partial(draft.write, n, df, columns.get(n)) for n, df in tables.items()]
+            run_together(self.spark, *writes)
+        return draft.commit(**notes)
 
     def publish_partitions(self, name: str, df: DataFrame, column: str) -> Snapshot:
-        """Replace the rows of table `name` for the values of `column` that `df` holds.
-
-        The files of all other values are taken over from the previous version without copying.
-        """
-        previous = self.latest()
-        manifest = previous.manifest if previous else {"tables": {}}
-        version = self._begin()
-        folder = filesystem.join(self.root, version, name)
-        write_table(df, folder, column)
-        written = [entry for entry in filesystem.list_names(self.spark, folder) if "=" in entry]
-        kept = manifest["tables"].get(name, {}).get("partitions", {})
-        manifest["tables"][name] = {
-            "schema": df.schema.jsonValue(),
-            "partitions": {**kept, **dict.fromkeys(written, version)},
-        }
-        return self._commit(version, manifest)
+        """Publish the newest version again, after `Draft.replace_partitions`."""
+        draft = self.begin(self.latest())
+        draft.replace_partitions(name, df, column)
+        return draft.commit()
 
     def _versions(self) -> list[str]:
         return list(filter(_VERSION.fullmatch, filesystem.list_names(self.spark, self.root)))
-
-    def _begin(self) -> str:
-        versions = self._versions()
-        version = f"v{int(versions[-1][1:]) + 1 if versions else 1:010d}"
-        # Of two writers that chose the same number, the second fails here.
-        filesystem.create_text(self.spark, filesystem.join(self.root, version, "_started"), "")
-        return version
-
-    def _commit(self, version: str, manifest: dict) -> Snapshot:
-        path = filesystem.join(self.root, version, _MANIFEST)
-        filesystem.create_text(self.spark, f"{path}.draft", json.dumps(manifest))
-        filesystem.rename(self.spark, f"{path}.draft", path)
-        log.info("published %s at %s", version, self.root)
-        return Snapshot(self.spark, self.root, version, manifest)
