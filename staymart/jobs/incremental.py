@@ -1,7 +1,7 @@
 """Maintain stored tables without reloading everything.
 
 These jobs start a table from the deliveries before a cutoff, and then apply the later ones.
-Where a step must be safe for a scheduler to retry, `attempts` says how often it is run.
+Running one again into the same folder adds what has arrived since, and counts nothing twice.
 """
 
 from datetime import date
@@ -9,42 +9,37 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.operators.frames import stack_labelled
-from staymart.plans import incremental, listings
-from staymart.plans.staging import CUTOFF, split_deliveries
+from staymart.plans import incremental, listings, type_report, warehouse_growth
+from staymart.plans.progress import ends_before
+from staymart.plans.staging import CUTOFF, Staging, split_deliveries
 from staymart.sources.scratch import new_location, output_table
 from staymart.sources.snapshots import SnapshotStore
-from staymart.sources.tables import read_table, store_table
+from staymart.sources.tables import read_table, read_tables, store_table
 
 
 def monthly_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    cutoff: date = CUTOFF,
-    attempts: int = 2,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Merge late and restated monthly rows into a stored table of one row per listing month."""
     columns = ["listing_id", "date", "reserved_days", "occupancy", "rate_avg", "revenue"]
     monthly = read_table(spark, data_dir, "monthly_data").select(*columns, "delivered_at")
     store = SnapshotStore(spark, output_dir or new_location(spark, "monthly"))
     earlier, later = split_deliveries(monthly, cutoff)
-    for delivery in [earlier] + [later] * attempts:
-        incremental.merge_monthly(store, delivery)
+    if not store.latest():
+        incremental.merge_monthly(store, earlier)
+    incremental.merge_monthly(store, later)
     return store.current().table(incremental.MONTHLY_TABLE)
 
 
 def listing_stable_keys(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    cutoff: date = CUTOFF,
-    attempts: int = 2,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Give listings dense surrogate keys that stay the same when a later load adds more."""
     store = SnapshotStore(spark, output_dir or new_location(spark, "listing_keys"))
     earlier, later = split_deliveries(read_table(spark, data_dir, "listings_data"), cutoff)
-    for load_no, delivery in [(1, earlier)] + [(2, later)] * attempts:
-        incremental.extend_listing_keys(store, delivery, load_no)
+    if not store.latest():
+        incremental.extend_listing_keys(store, earlier, load_no=1)
+    incremental.extend_listing_keys(store, later, load_no=2)
     return store.current().table(incremental.KEYS_TABLE)
 
 
@@ -64,20 +59,28 @@ def month_partition_refresh(
 
 
 def type_report_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    cutoff: date = CUTOFF,
-    attempts: int = 2,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Bring the stored report by type up to date from new rows only; show it before and after."""
     store = SnapshotStore(spark, output_dir or new_location(spark, "type_report"))
-    tables = (read_table(spark, data_dir, name) for name in ("monthly_data", "listings_data"))
-    earlier, later = zip(*(split_deliveries(table, cutoff) for table in tables))
-    before = after = incremental.refresh_type_report(store, f"{data_dir} before {cutoff}", *earlier)
-    for _ in range(attempts):
-        after = incremental.refresh_type_report(store, f"{data_dir} from {cutoff}", *later)
-    return stack_labelled({"before": before, "after": after}, "phase")
+    tables = read_tables(spark, data_dir, "monthly_data", "listings_data")
+    start = next((version for version in store.history() if ends_before(version, cutoff)), None)
+    before = type_report.refresh(store, start, *[split_deliveries(t, cutoff)[0] for t in tables])
+    phases = {"before": before, "after": type_report.refresh(store, store.current(), *tables)}
+    reports = {phase: version.table(type_report.REPORT_TABLE) for phase, version in phases.items()}
+    return stack_labelled(reports, "phase")
+
+
+def warehouse_incremental_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Add new deliveries to a published warehouse, and show which load added each id."""
+    store = SnapshotStore(spark, output_dir or new_location(spark, "warehouse"))
+    staged = Staging.read(spark, data_dir)
+    if not store.latest():
+        past_years = staged.tourism.filter(staged.tourism.year < cutoff.year)
+        warehouse_growth.add_delivery(store, staged.before(cutoff)._replace(tourism=past_years))
+    return warehouse_growth.member_uses(warehouse_growth.add_delivery(store, staged))
 
 
 def listing_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,16 +3,15 @@
 import logging
 import uuid
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.plans import dashboard, staging, warehouse
-from staymart.plans.staging import CUTOFF, Staging, split_deliveries
+from staymart.plans import dashboard, inferred_tables, staging, warehouse
+from staymart.plans.staging import Staging
 from staymart.plans.warehouse import Warehouse
 from staymart.sources import filesystem
 from staymart.sources.flat_files import read_csv, write_csv
-from staymart.sources.raw_files import FOLDERS, read_raw_files
+from staymart.sources.raw_files import FOLDERS, read_loose_files, read_raw_files
 from staymart.sources.scratch import new_location, output_table
 from staymart.sources.snapshots import SnapshotStore
 from staymart.sources.stores import CatalogStore, DatabaseStore, FolderStore
@@ -42,6 +41,17 @@ def stage_csv_folder(
     return staging.staging_report(spark, loaded, store)
 
 
+def load_csv_inferred(
+    spark: SparkSession, data_dir: str, table: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace a table with a CSV file or all below a folder, finding its columns and their types.
+
+    Returns a profile of each column as stored.
+    """
+    store = FolderStore(spark, output_dir or new_location(spark, "inferred"))
+    return inferred_tables.load(store, table, read_loose_files(spark, data_dir))
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the staged listings as CSV and return them as a later load would read them."""
     listings = read_table(spark, data_dir, "listings_data").drop("delivered_at")
@@ -56,9 +66,8 @@ def table_replace(
     output_dir: str | None = None,
     table: str | None = None,
     jdbc_url: str | None = None,
-    cutoff: date = CUTOFF,
 ) -> DataFrame:
-    """Load a named table with an early extract of the listings, then replace it, schema and all.
+    """Create a named table of the listings, or replace its rows and schema.
 
     The table is kept in the database at `jdbc_url`, or else in the catalog.
     """
@@ -67,11 +76,9 @@ def table_replace(
     else:
         store = CatalogStore(spark, output_dir or new_location(spark, "catalog"))
     table = table or f"listings_{uuid.uuid4().hex}"
-    listings = read_table(spark, data_dir, "listings_data")
-    extract = split_deliveries(listings, cutoff)[0].select("listing_id", "country", "delivered_at")
-    for rows in (extract, listings.drop("delivered_at")):
-        written = store.replace(table, rows)
-        log.info("wrote %d rows to %s", written, table)
+    listings = read_table(spark, data_dir, "listings_data").drop("delivered_at")
+    written = store.replace(table, listings)
+    log.info("wrote %d rows to %s", written, table)
     return store.read(table)
 
 
@@ -96,17 +103,14 @@ def load_warehouse(
     return published.load_report()
 
 
-def copy_warehouse_to_database(spark: SparkSession, data_dir: str, jdbc_url: str) -> DataFrame:
-    """Replace six database tables with the warehouse published at `data_dir`.
+def load_warehouse_database(spark: SparkSession, data_dir: str, jdbc_url: str) -> DataFrame:
+    """Replace the six warehouse tables in a database, all or nothing, and report their rows.
 
-    JDBC has no transaction across Spark's tasks, so the tables change one after the other.
+    The data folder holds a published warehouse, or the staged tables to build one from.
     """
     database = DatabaseStore(spark, jdbc_url)
-    tables = Warehouse.read(SnapshotStore(spark, data_dir).current()).tables()
-    for name, table in tables.items():
-        written = database.replace(name, table)
-        log.info("wrote %d rows to %s", written, name)
-    return Warehouse(*map(database.read, tables)).load_report()
+    database.replace_together(Warehouse.at(spark, data_dir).tables())
+    return warehouse.stored_report(database)
 
 
 def full_refresh_from_files(

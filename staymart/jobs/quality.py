@@ -29,24 +29,24 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the repeats of every primary and unique key that the warehouse declares."""
-    return warehouse_checks.unique_key_repeats(_warehouse(spark, data_dir))
+    return warehouse_checks.unique_key_repeats(Warehouse.at(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every warehouse column that is declared required."""
-    return warehouse_checks.required_column_nulls(_warehouse(spark, data_dir))
+    return warehouse_checks.required_column_nulls(Warehouse.at(spark, data_dir))
 
 
 def check_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the warehouse values that are too long or too large for their declared type."""
-    return warehouse_checks.declared_type_overflows(_warehouse(spark, data_dir))
+    return warehouse_checks.declared_type_overflows(Warehouse.at(spark, data_dir))
 
 
 def check_foreign_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count the warehouse rows whose key has no parent, and write them with the key they break."""
-    warehouse = _warehouse(spark, data_dir)
+    warehouse = Warehouse.at(spark, data_dir)
     coverage = warehouse_checks.foreign_key_coverage(warehouse)
     orphans = warehouse_checks.orphan_rows(warehouse, coverage)
     write_table(orphans, output_table(spark, output_dir, "orphan_rows"))
@@ -56,10 +56,13 @@ def check_foreign_keys(
 def warehouse_changes(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Count the rows that the last reload of a published warehouse added and removed.
 
-    Given staged tables instead, count those that the deliveries from `cutoff` on account for.
+    A first load adds all its rows. Given staged tables instead, count the rows that the deliveries
+    from `cutoff` on account for.
     """
     if versions := list(islice(SnapshotStore(spark, data_dir).history(), 2)):
-        return warehouse_checks.changes(Warehouse.read(versions[-1]), Warehouse.read(versions[0]))
+        after, *earlier = map(Warehouse.read, versions)
+        before = earlier[0] if earlier else Warehouse(*(table.limit(0) for table in after))
+        return warehouse_checks.changes(before, after)
     staged = Staging.read(spark, data_dir)
     return warehouse_checks.changes(Warehouse.build(staged.before(cutoff)), Warehouse.build(staged))
 
@@ -75,11 +78,20 @@ def constrained_fact_load(
     """Load the monthly fact under its declared types and keys, quarantining all other rows."""
     inputs = read_tables(spark, data_dir, "monthly_data", "listings_data")
     store = SnapshotStore(spark, output_dir or new_location(spark, "constrained"))
-    written = store.publish(constrained_load.constrain_monthly(*inputs))
+    written = constrained_load.load_monthly(store, *inputs)
     loaded, quarantine = written.table("fact_monthly"), written.table("quarantine")
     return constrained_load.outcome_counts(loaded, quarantine)
 
 
+def constrained_warehouse_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish all six tables under their declared constraints, quarantining all other rows."""
+    store = SnapshotStore(spark, output_dir or new_location(spark, "constrained"))
+    published = constrained_load.load_warehouse(store, Staging.read(spark, data_dir))
+    return constrained_load.ledger_totals(published.table("ledger"))
+
+
 def monthly_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count implausible day counts, occupancy and amounts in the monthly rows, per country."""
     return staging_checks.implausible_values(read_table(spark, data_dir, "monthly_data"))
@@ -105,10 +117,3 @@ def country_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the visitor statistics' name for each rental country that matches none."""
     inputs = read_tables(spark, data_dir, "monthly_data", "tourism_data")
     return staging_checks.suggest_country_names(*inputs)
-
-
-def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse published at `data_dir`, or else the one its staged tables would give."""
-    if published := SnapshotStore(spark, data_dir).latest():
-        return Warehouse.read(published)
-    return Warehouse.build(Staging.read(spark, data_dir))

@@ -1,7 +1,6 @@
 """The dashboard's reports, their export, and ad hoc SQL."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,29 +14,6 @@ from staymart.sources.scratch import new_location, output_table
 from staymart.sources.snapshots import SnapshotStore
 from staymart.sources.tables import read_table, read_tables, store_table
 
-# What the batch jobs answer when the caller names no selections.
-SAMPLE_COUNTRY_FILTERS = ("VELMORA", "Élvaria", "All Countries", "all countries", "")
-SAMPLE_TYPE_FILTERS = (
-    ("Velmora", "WHOLE VILLA"),
-    ("All Countries", "whole flat"),
-    ("côte d'ymre", "All Types"),
-    ("north quessia", "All listing types"),
-    ("velmora", "Igloo"),
-)
-SAMPLE_ROOM_FILTERS = (
-    ("Velmora", "ENTIRE_HOME"),
-    ("All Countries", "private_room"),
-    ("élvaria", "All Room Types"),
-    ("orvessa", "All room types"),
-    ("velmora", "tent"),
-)
-SAMPLE_METRIC_REQUESTS = (
-    MetricRequest("arrivals", None, None, date(2019, 1, 1), date(2024, 12, 31)),
-    MetricRequest("occupancy", "Ochre Shore", None, date(2019, 1, 1), date(2024, 12, 31)),
-    MetricRequest("bookings", None, "Marovan Bay", date(2022, 1, 15), date(2023, 6, 1)),
-    MetricRequest("avg_price", "Ochre Shore", "Marovan Bay", date(2024, 1, 1), date(2024, 12, 31)),
-)
-
 # Uses all six tables. Each fact is reduced before the joins, so that none multiplies another.
 DEMAND_AND_CLIMATE_SQL = """
 WITH demand AS (
@@ -99,7 +75,7 @@ def tourism_rollup(spark: SparkSession, data_dir: str, country: str | None = Non
 
 
 def occupancy_country_slices(
-    spark: SparkSession, data_dir: str, countries: Sequence[str] = SAMPLE_COUNTRY_FILTERS
+    spark: SparkSession, data_dir: str, countries: Sequence[str]
 ) -> DataFrame:
     """Answer the report by country for a batch of country filters."""
     monthly = read_table(spark, data_dir, "monthly_data")
@@ -107,14 +83,14 @@ def occupancy_country_slices(
 
 
 def occupancy_type_dice(
-    spark: SparkSession, data_dir: str, filters: Sequence[tuple[str, str]] = SAMPLE_TYPE_FILTERS
+    spark: SparkSession, data_dir: str, filters: Sequence[tuple[str, str]]
 ) -> DataFrame:
     """Answer the report by type for a batch of (country, listing type) filters."""
     return reports.occupancy_by_type_batch(reports.type_pairs(*_rentals(spark, data_dir)), filters)
 
 
 def occupancy_rating_dice(
-    spark: SparkSession, data_dir: str, filters: Sequence[tuple[str, str]] = SAMPLE_ROOM_FILTERS
+    spark: SparkSession, data_dir: str, filters: Sequence[tuple[str, str]]
 ) -> DataFrame:
     """Answer the report by rating for a batch of (country, room type) filters."""
     pairs = reports.rating_pairs(*_rentals(spark, data_dir))
@@ -133,7 +109,7 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_slice(
-    spark: SparkSession, data_dir: str, requests: Sequence[MetricRequest] = SAMPLE_METRIC_REQUESTS
+    spark: SparkSession, data_dir: str, requests: Sequence[MetricRequest]
 ) -> DataFrame:
     """Return the time series for each (metric, region, city, start, end) request."""
     inputs = read_tables(spark, data_dir, "monthly_data", "tourism_data", "country_regions")
@@ -143,9 +119,12 @@ def metric_slice(
 def dashboard_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the five reports as ordered JSON rows, all from one version of the warehouse."""
+    """Export the five reports as ordered JSON rows, all from one version of the warehouse.
+
+    If that is loaded from staged tables, an invalid month counts as no month.
+    """
     folder = output_dir or new_location(spark, "dashboard")
-    return dashboard.export_reports(_warehouse(spark, data_dir), folder)
+    return dashboard.export_reports(_warehouse(spark, data_dir, forgive_months=True), folder)
 
 
 def warehouse_report(
@@ -173,13 +152,12 @@ def _rentals(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "monthly_data", "listings_data")
 
 
-def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse published at `data_dir`, or else one loaded from the staged tables there.
-
-    In the second case an invalid month counts as no month, as in the reports on staged tables.
-    """
+def _warehouse(spark: SparkSession, data_dir: str, forgive_months: bool = False) -> Warehouse:
+    """The warehouse published at `data_dir`, or else one loaded from the staged tables there."""
     if published := SnapshotStore(spark, data_dir).latest():
         return Warehouse.read(published)
     staged = Staging.read(spark, data_dir)
-    staged = staged._replace(monthly=staged.monthly.withColumn("date", valid_month(F.col("date"))))
+    if forgive_months:
+        dated = staged.monthly.withColumn("date", valid_month(F.col("date")))
+        staged = staged._replace(monthly=dated)
     return Warehouse.build(staged).publish(SnapshotStore(spark, new_location(spark, "warehouse")))

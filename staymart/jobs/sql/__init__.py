@@ -19,6 +19,10 @@ def job_names() -> list[str]:
 def statement(name: str) -> str:
     """The statement for a job, with everything that it names filled in."""
     folder = _FOLDER if name in job_names() else _FOLDER / "parts"
-    template = Template((folder / f"{name}.sql").read_text(encoding="utf-8").strip())
-    parts = {part: f"({statement(part)})" for part in template.get_identifiers()}
-    return template.substitute(parts)
+    return fill_in((folder / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def fill_in(text: str) -> str:
+    """A statement with everything that it names filled in."""
+    template = Template(text.strip())
+    return template.substitute({n: f"({statement(n)})" for n in template.get_identifiers()})

@@ -1,17 +1,36 @@
-"""Apply the declared types and keys while loading, setting aside what breaks them."""
+"""Apply the declared types and keys while loading, setting aside what breaks them.
 
+A row's `outcome` is the first that applies of `missing_value`, `overflow`, `orphan`,
+`repeated_key` (an earlier sound row holds its key) and `loaded`. Every row is written once, into
+its table's folder for loaded or for quarantined rows. The table `quarantine` is made of the latter
+folders, and has each row as it was `staged`, in JSON.
+"""
+
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from staymart.functions.months import valid_month
+from staymart.functions.months import month_number, valid_month
+from staymart.functions.nulls import filled
 from staymart.operators import constraints
 from staymart.operators.dedupe import flag_first
-from staymart.plans.warehouse import WAREHOUSE_NAMES
+from staymart.operators.frames import stack
+from staymart.plans import warehouse
+from staymart.plans.staging import Staging
+from staymart.plans.warehouse import TABLE_COLUMNS, WAREHOUSE_NAMES
 from staymart.schemas import DECLARED_TYPES
+from staymart.session import run_together
 from staymart.sources.scratch import materialize
+from staymart.sources.snapshots import Draft, Snapshot, SnapshotStore
+
+LOADED = "loaded"
+
+_LEDGER = "table_name string, outcome string, delivered_at timestamp_ntz, row_no bigint"
+_COUNTRY_TYPE = DECLARED_TYPES["dim_country"]["country_name"]
 
 
 def conform_listings(listings: DataFrame) -> DataFrame:
@@ -21,42 +40,129 @@ def conform_listings(listings: DataFrame) -> DataFrame:
     return constraints.conform(limited, types)
 
 
-def constrain_monthly(monthly: DataFrame, listings: DataFrame) -> dict[str, DataFrame]:
-    """Divide the monthly rows into `fact_monthly`, in its declared types, and `quarantine`.
-
-    A row's `outcome` is the first that applies of `missing_value`, `overflow`, `orphan`,
-    `repeated_key` (an earlier delivery holds its listing and month) and `loaded`.
-    """
-    types = DECLARED_TYPES["fact_monthly"]
-    rows = monthly.withColumnsRenamed(WAREHOUSE_NAMES)
-    is_incomplete = F.col("country").isNull() | valid_month(F.col("date")).isNull()
-    overflows = reduce(or_, constraints.overflows(types).values())
-    defect = F.when(is_incomplete, "missing_value").when(overflows, "overflow")
-    flagged = flag_first(
-        rows.withColumn("defect", defect),
-        keys=["listing_id", "date", "defect"],
-        order=["delivered_at"],
-        flag="is_first",
-    )
-    listed = materialize(listings.select("listing_id", F.lit(True).alias("is_listed")).distinct())
-    outcome = (
-        F.when(F.col("defect").isNotNull(), F.col("defect"))
-        .when(F.col("is_listed").isNull(), "orphan")
-        .when(F.col("is_first"), "loaded")
-        .otherwise("repeated_key")
-    )
-    decided = materialize(
-        flagged.join(listed, "listing_id", "left").select(*rows.columns, outcome.alias("outcome"))
-    )
-    is_loaded = F.col("outcome") == "loaded"
-    loaded = constraints.conform(decided.filter(is_loaded), types).drop("outcome", "violations")
-    return {"fact_monthly": loaded, "quarantine": decided.filter(~is_loaded)}
+def load_monthly(store: SnapshotStore, monthly: DataFrame, listings: DataFrame) -> Snapshot:
+    """Publish `fact_monthly`, in its declared types but without ids, and its `quarantine`."""
+    listed = materialize(listings.select("listing_id").distinct())
+    judged = _judge_monthly(monthly, listed, F.lit(False))
+    draft = store.begin()
+    loaded, rejected = _write(draft, "fact_monthly", judged)
+    draft.register("fact_monthly", judged.drop("outcome", "staged").schema, [loaded])
+    reasons = judged.select("listing_id", "date", "outcome", "staged")
+    draft.register("quarantine", reasons.schema, [rejected])
+    return draft.commit()
 
 
 def outcome_counts(loaded: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """The rows and listings of `constrain_monthly` per date and outcome."""
+    """The rows and listings of `load_monthly` per date and outcome."""
     rows = F.count("*")
     # A loaded listing has one row per date, which spares the large table a distinct count.
-    accepted = loaded.groupBy("date").agg(F.lit("loaded"), rows, rows)
+    accepted = loaded.groupBy("date").agg(F.lit(LOADED), rows, rows)
     rejected = quarantine.groupBy("date", "outcome").agg(rows, F.count_distinct("listing_id"))
     return accepted.union(rejected).toDF("date", "outcome", "row_count", "listing_count")
+
+
+def load_warehouse(store: SnapshotStore, staging: Staging) -> Snapshot:
+    """Publish six tables that break no declared constraint, their `quarantine` and a `ledger`.
+
+    The ledger has every candidate row's table, outcome, and time of delivery or row number.
+    """
+    draft, folders = store.begin(), {}
+
+    def write(name: str, judged: DataFrame) -> DataFrame:
+        kept = {*TABLE_COLUMNS[name], "outcome", "staged", "delivered_at", "row_no"}
+        folders[name] = _write(draft, name, judged.select([c for c in judged.columns if c in kept]))
+        draft.register(name, judged.select(*TABLE_COLUMNS[name]).schema, folders[name][:1])
+        return draft.table(name)
+
+    names, days = _judge_members(staging)
+    countries, dates = write("dim_country", names), write("dim_date", days)
+    is_long = constraints.overflows({"country": _COUNTRY_TYPE})["country"]
+
+    def load(name: str, rows: DataFrame, required: list[str], key: list[str], order: str):
+        judged = _judge(rows, name, ~filled(*required, *key), is_long, key, order)
+        return write(name, warehouse.with_country_id(judged, countries))
+
+    def rentals() -> None:
+        required = ["country", "city", "listing_type", "room_type"]
+        listed = load("dim_listing", staging.listings, required, ["listing_id"], "delivered_at")
+        judged = _judge_monthly(staging.monthly, listed.select("listing_id"), is_long)
+        placed = warehouse.with_country_id(judged, countries)
+        write("fact_monthly", warehouse.with_date_id(placed, dates))
+
+    numbered = {"month": month_number(F.col("month")), "month_name": F.col("month")}
+    weather = staging.weather.withColumns(numbered)
+    run_together(
+        store.spark,
+        rentals,
+        lambda: load("fact_weather", weather, [], ["country", "month"], "row_no"),
+        lambda: load("fact_tourism", staging.tourism, [], ["country", "year"], "row_no"),
+    )
+    loaded, rejected = zip(*folders.values())
+    draft.register("quarantine", StructType.fromDDL(f"{_LEDGER}, staged string"), rejected)
+    draft.register("ledger", StructType.fromDDL(_LEDGER), loaded + rejected)
+    return draft.commit()
+
+
+def ledger_totals(ledger: DataFrame) -> DataFrame:
+    """The rows of `load_warehouse` per table and outcome, with two figures to reconcile them by."""
+    return ledger.groupBy("table_name", "outcome").agg(
+        F.count("*").alias("row_count"),
+        F.max("delivered_at").alias("last_delivered_at"),
+        F.sum("row_no").alias("row_no_sum"),
+    )
+
+
+def _judge(
+    staged: DataFrame,
+    table: str,
+    is_incomplete: Column,
+    also_overflows: Column,
+    key: Sequence[str],
+    order: str,
+    parents: DataFrame | None = None,
+) -> DataFrame:
+    """The rows in the table's declared types, with `outcome` and, unless loaded, `staged`."""
+    types, rows = DECLARED_TYPES[table], staged.withColumnsRenamed(WAREHOUSE_NAMES)
+    overflows = reduce(or_, constraints.overflows(types).values(), also_overflows)
+    defect = F.when(is_incomplete, "missing_value").when(overflows, "overflow")
+    flagged = flag_first(rows.withColumn("defect", defect), [*key, "defect"], [order], "is_first")
+    outcome = F.when(F.col("defect").isNotNull(), F.col("defect"))
+    if parents is not None:
+        flagged = flagged.join(parents.withColumn("has_parent", F.lit(True)), key[0], "left")
+        outcome = outcome.when(F.col("has_parent").isNull(), "orphan")
+    outcome = outcome.when(F.col("is_first"), LOADED).otherwise("repeated_key")
+    decided = flagged.select(*rows.columns, outcome.alias("outcome"))
+    original = F.when(F.col("outcome") != LOADED, _as_json(*rows.columns))
+    return constraints.conform(decided.withColumn("staged", original), types).drop("violations")
+
+
+def _judge_monthly(monthly: DataFrame, listed: DataFrame, also_overflows: Column) -> DataFrame:
+    is_incomplete = F.col("country").isNull() | valid_month(F.col("date")).isNull()
+    key, order = ["listing_id", "date"], "delivered_at"
+    return _judge(monthly, "fact_monthly", is_incomplete, also_overflows, key, order, listed)
+
+
+def _judge_members(staging: Staging) -> list[DataFrame]:
+    """The candidates for the country and the date dimension. Only the sound ones are numbered."""
+    is_date, name = F.col("is_date"), F.col("name")
+    is_long = constraints.overflows({"name": _COUNTRY_TYPE})["name"]
+    is_missing = is_date & valid_month(name).isNull()
+    outcome = F.when(is_missing, "missing_value").when(is_long, "overflow")
+    members = materialize(warehouse.members(staging).withColumn("outcome", outcome))
+    rejected = members.filter(filled("outcome")).withColumn("staged", _as_json("name"))
+    numbered = warehouse.number_members(members.filter(~filled("outcome")))
+    return [
+        stack([sound.withColumn("outcome", F.lit(LOADED)), rejected.filter(is_own)])
+        for sound, is_own in zip(numbered, (~is_date, is_date))
+    ]
+
+
+def _as_json(*columns: str) -> Column:
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def _write(draft: Draft, name: str, judged: DataFrame) -> list[str]:
+    """The folders of the loaded and of the quarantined rows."""
+    status = F.when(F.col("outcome") == LOADED, LOADED).otherwise("quarantined")
+    rows = judged.withColumns({"table_name": F.lit(name), "status": status})
+    return draft.divide(name, rows, "status", [LOADED, "quarantined"])

@@ -98,8 +98,7 @@ def orphan_rows(warehouse: Warehouse, coverage: DataFrame) -> DataFrame:
 def changes(before: Warehouse, after: Warehouse) -> DataFrame:
     """Per table, the rows that a reload added and removed. A changed row counts as both.
 
-    Ids shift when a country or month is new. That shows in the two numbered dimensions; the
-    other tables are compared by the names behind their ids.
+    Ids shift when a country or month is new, so rows are compared by the names behind their ids.
     """
     rows_before, rows_after = F.col("rows_before"), F.col("rows_after")
 
@@ -122,5 +121,5 @@ def _without_ids(warehouse: Warehouse, name: str) -> DataFrame:
     table = warehouse.tables()[name]
     for key, dimension in (("country_id", "dim_country"), ("date_id", "dim_date")):
         if key in table.columns and name != dimension:
-            table = table.join(warehouse.tables()[dimension], key, "left").drop(key)
-    return table
+            table = table.join(warehouse.tables()[dimension], key, "left")
+    return table.drop("country_id", "date_id")

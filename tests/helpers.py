@@ -58,6 +58,11 @@ def read_records(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
+def stored_rows(folder) -> int:
+    """The rows in all Parquet files below a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:

@@ -15,8 +15,8 @@ def shared_session(spark, monkeypatch):
 
 def test_options_take_the_types_of_the_parameters():
     parse = cli.build_parser().parse_args
-    options = parse(["monthly_upsert", "data", "--cutoff", "2023-05-01", "--attempts", "1"])
-    assert (options.cutoff, options.attempts) == (date(2023, 5, 1), 1)
+    assert parse(["monthly_upsert", "data", "--cutoff", "2023-05-01"]).cutoff == date(2023, 5, 1)
+    assert parse(["top_destinations", "data", "--count", "1"]).count == 1
     assert parse(["load_warehouse", "data", "--merge-spellings"]).merge_spellings is True
     assert parse(["workbook_cells", "data", "--sheets", '["a", "b"]']).sheets == ["a", "b"]
 

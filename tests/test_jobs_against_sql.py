@@ -17,6 +17,9 @@ STRICT_JOBS = {
     "dim_date",
     "fact_monthly",
     "load_warehouse",
+    "warehouse_adhoc_sql",
+    "warehouse_incremental_load",
+    "warehouse_report",
 }
 # These switch to another plan for a hot key.
 SKEW_AWARE_JOBS = [

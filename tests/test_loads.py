@@ -1,5 +1,6 @@
 """Loads fail cleanly, can be repeated, and touch no more than they must."""
 
+import json
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,9 +13,19 @@ from staymart.jobs import cleaning, loading, quality, sql
 from staymart.plans import incremental
 from staymart.plans.staging import Staging
 from staymart.plans.warehouse import Warehouse
+from staymart.plans.warehouse_growth import add_delivery
 from staymart.sources.snapshots import SnapshotStore
 from staymart.sources.tables import MissingTableError, read_table
-from tests.helpers import assert_same_rows, failing, frame, records, rows, run_sql, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    failing,
+    frame,
+    records,
+    rows,
+    run_sql,
+    stored_rows,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -28,11 +39,14 @@ def test_a_missing_input_is_named(spark, tmp_path):
         loading.load_warehouse(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("job", [loading.dim_date, loading.fact_monthly, loading.load_warehouse])
+@pytest.mark.parametrize(
+    "job",
+    "dim_date fact_monthly load_warehouse warehouse_report warehouse_incremental_load".split(),
+)
 def test_an_invalid_month_fails_the_job(spark, tmp_path, job):
     data_dir = write_tables(tmp_path, monthly_data=[{"listing_id": 1, "date": "2023-01-15"}])
     with pytest.raises(Exception, match="not a valid yyyy-MM month: 2023-01-15"):
-        job(spark, data_dir).collect()
+        find_jobs()[job](spark, data_dir).collect()
 
 
 def test_readers_keep_the_old_warehouse_until_a_reload_succeeds(
@@ -66,9 +80,12 @@ def test_changes_between_versions_look_past_shifted_ids(spark, store, tmp_path):
     for count in (1, 3):
         staged_dir = write_tables(tmp_path / f"staged{count}", monthly_data=monthly[:count])
         loading.load_warehouse(spark, staged_dir, store.root)
+        if count == 1:
+            first_load = quality.warehouse_changes(spark, store.root).filter("rows_after > 0")
+            assert [row[1:] for row in rows(first_load)] == [(0, 1, 1, 0)] * 3
     for data_dir in (store.root, staged_dir):
         assert rows(quality.warehouse_changes(spark, data_dir).filter("rows_after > 0")) == [
-            ("dim_country", 1, 2, 2, 1),
+            ("dim_country", 1, 2, 1, 0),
             ("dim_date", 1, 2, 1, 0),
             ("fact_monthly", 1, 3, 2, 0),
         ]
@@ -133,12 +150,79 @@ def test_the_constrained_load_keeps_the_first_sound_delivery(spark, store, tmp_p
     data_dir = write_tables(tmp_path, monthly_data=monthly, listings_data=[{"listing_id": 1}])
     quality.constrained_fact_load(spark, data_dir, store.root)
     assert rows(store.current().table("fact_monthly").select("occupancy")) == [(Decimal("0.29"),)]
-    assert dict(rows(store.current().table("quarantine").select("outcome", "occupancy"))) == {
+    quarantine = store.current().table("quarantine").collect()
+    assert {row.outcome: json.loads(row.staged)["occupancy"] for row in quarantine} == {
         "overflow": 1000.0,
         "repeated_key": 0.9,
         "orphan": 0.5,
         "missing_value": 5000.0,
     }
+    assert stored_rows(store.root) == len(monthly)
+
+
+def test_a_constrained_warehouse_breaks_no_constraint_and_loses_no_row(spark, store, awkward_dir):
+    totals = quality.constrained_warehouse_load(spark, awkward_dir, store.root).collect()
+    findings = {
+        quality.check_primary_keys: "repeated_keys",
+        quality.check_not_null: "null_count",
+        quality.check_declared_types: "overflow_count",
+        quality.check_foreign_keys: "orphan_rows",
+    }
+    for check, column in findings.items():
+        assert {row[column] for row in check(spark, store.root).collect()} == {0}
+    published = Warehouse.read(store.current())
+    loaded = {row.table_name: row.row_count for row in totals if row.outcome == "loaded"}
+    assert dict(rows(published.load_report().select("table_name", "row_count"))) == loaded
+    assert dict(published.fact_monthly.dtypes)["occupancy"] == "decimal(5,2)"
+    rejected = store.current().table("quarantine").filter("staged IS NOT NULL").count()
+    assert stored_rows(store.root) == sum(loaded.values()) + rejected
+
+
+def test_deliveries_are_added_once_each_without_rewriting_or_renumbering(spark, store, tmp_path):
+    monthly = records(
+        "listing_id country date delivered_at",
+        (1, "c", None, datetime(2023, 3, 1)),
+        (2, "b", "2024-01", datetime(2024, 3, 1)),
+        (3, "a", "2020-01", datetime(2024, 4, 1)),
+    )
+
+    def load(count: int) -> list[tuple]:
+        data_dir = write_tables(tmp_path / f"staged{count}", monthly_data=monthly[:count])
+        members = find_jobs()["warehouse_incremental_load"](spark, data_dir, store.root)
+        return sorted(rows(members.drop("listing_rows", "tourism_rows", "weather_rows")))
+
+    assert load(2) == load(2) and len(list(store.history())) == 2
+    files = store.current().table("fact_monthly").inputFiles()
+    staged = Staging.read(spark, write_tables(tmp_path / "broken", monthly_data=monthly))
+    with pytest.raises(Exception, match="made to fail"):
+        add_delivery(store, staged._replace(monthly=failing(staged.monthly, "occupancy")))
+    assert load(3) == [
+        *[("country", n, name, n, 1) for n, name in enumerate("cba", 1)],
+        *[("date", n, month, n, 1) for n, month in enumerate([None, "2024-01", "2020-01"], 1)],
+    ]
+    assert set(files) < set(store.current().table("fact_monthly").inputFiles())
+
+
+def test_each_phase_of_the_type_report_stays_right_over_several_runs(spark, store, tmp_path):
+    monthly = records(
+        "listing_id country occupancy delivered_at",
+        (1, "a", 0.2, datetime(2023, 3, 1)),
+        (1, "a", 0.8, datetime(2024, 3, 1)),
+        (1, "a", 0.8, datetime(2024, 4, 1)),
+        (1, "a", 1.0, datetime(2023, 2, 1)),
+    )
+
+    def run(count: int) -> list[tuple]:
+        tables = {"monthly_data": monthly[:count], "listings_data": [{"listing_id": 1}]}
+        data_dir = write_tables(tmp_path / f"staged{count}", **tables)
+        report = find_jobs()["type_report_refresh"](spark, data_dir, store.root)
+        totals = report.filter("country_name = 'ALL COUNTRIES'")
+        return rows(totals.select("phase", "avg_occupancy", "listing_count"))
+
+    assert run(2) == run(2) == [("before", 0.2, 1), ("after", 0.5, 1)]
+    assert run(3) == [("before", 0.2, 1), ("after", 0.6, 1)]
+    assert sum(map(stored_rows, Path(store.root).glob("*/totals"))) == 3
+    assert run(4) == [("before", 0.6, 1), ("after", 0.7, 1)]
 
 
 def test_merges_give_the_same_table_in_any_order(spark, store, awkward_dir):

@@ -1,12 +1,13 @@
 """The five reports on a case worked out by hand, in order; their filters; and their export."""
 
 import json
+from datetime import date
 
 import pytest
 
 from staymart.jobs import loading, reports, sql
 from staymart.plans.dashboard import REPORTS
-from tests.helpers import records, rows, run_sql, write_tables
+from tests.helpers import assert_same_rows, records, rows, run_sql, write_tables
 
 EXCELLENT, LOW = "Excellent (4.5–5.0)", "Low (<3.0)"
 # Covers ties (0.285, 0.645, 180.5, 30.5), a mean of means, groups without values, a listing
@@ -169,3 +170,49 @@ def test_export(spark, data_dir, tmp_path):
         files = sorted((tmp_path / name).glob("*.json"))
         written = [line for file in files for line in file.read_text("utf-8").splitlines()]
         assert written == [row.json_row for row in exported]
+
+
+@pytest.mark.parametrize(
+    "batch, single, choices",
+    [
+        ("occupancy_country_slices", "occupancy_by_country", ["VELMORA", "", "nowhere"]),
+        ("occupancy_type_dice", "occupancy_by_type", [("élvaria", "whole flat"), ("", "x")]),
+        ("occupancy_rating_dice", "occupancy_by_rating", [("All Countries", "ENTIRE_HOME")]),
+    ],
+)
+def test_a_batch_answers_each_request_like_the_report(spark, awkward_dir, batch, single, choices):
+    expected = []
+    for number, choice in enumerate(choices, 1):
+        filters = [choice] if isinstance(choice, str) else choice
+        report = getattr(reports, single)(spark, awkward_dir, *filters)
+        expected += [(number, *row) for row in rows(report)]
+    assert rows(getattr(reports, batch)(spark, awkward_dir, choices)) == expected
+
+
+def test_metric_requests_select_by_region_city_and_date_and_name_each_metric_once(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        monthly_data=records(
+            "country city date reserved_days occupancy",
+            ("a", "x", "2023-01", 1, 0.2),
+            ("a", "y", "2023-01", 2, 0.4),
+            ("b", "x", "2023-02", 4, 0.9),
+        ),
+        tourism_data=records("country year total_arrivals", ("a", 2022, 7.0), ("a", 2023, 8.0)),
+        country_regions=records("country region_name", ("a", "North")),
+    )
+    requests = [
+        ("arrivals", None, None, None, "2022-12-31"),
+        ("bookings", None, "X", "2023-01-15"),
+        ("occupancy", "north"),
+    ]
+    assert_same_rows(
+        reports.metric_slice(spark, data_dir, requests).collect(),
+        [
+            ("arrivals", "a", date(2022, 1, 1), 7.0),
+            ("bookings", "b", date(2023, 2, 1), 4.0),
+            ("occupancy", "a", date(2023, 1, 1), 0.3),
+        ],
+    )
+    with pytest.raises(ValueError, match="each metric once"):
+        reports.metric_slice(spark, data_dir, [("bookings",), ("bookings", "north")])

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from staymart.jobs import cleaning, loading
 from staymart.plans import climate, rental_files
 from staymart.schemas import INPUT_SCHEMAS
-from staymart.sources import scratch
+from staymart.session import settings
+from staymart.sources import flat_files, scratch
 from staymart.sources.csv_records import read_records, with_header
 from staymart.sources.flat_files import read_csv, store_csv, write_csv, write_json
 from staymart.sources.raw_files import FOLDERS
-from staymart.sources.stores import CatalogStore, FolderStore
+from staymart.sources.stores import CatalogStore, DatabaseStore, FolderStore
 from staymart.sources.tables import write_table
 from staymart.sources.workbooks import read_cells
 from tests import helpers
 from tests.awkward_data import NAMES
-from tests.helpers import assert_same_rows, frame, rows, workbook
+from tests.helpers import assert_same_rows, failing, frame, rows, workbook
 
 CLIMATE_HEADER = "Country,Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
@@ -45,6 +46,15 @@ def test_records_and_fields(spark, content, expected, large_file_bytes):
     assert_same_rows(found.collect(), enumerate(expected, 1))
 
 
+def test_the_records_of_a_large_file_spread_over_tasks_and_keep_their_numbers(spark):
+    texts = [f'\N{BYTE ORDER MARK}{n},"a\n""{n}",b\r' for n in range(1, 20_000)]
+    files = with_header(one_file(spark, "\r\n".join(["x,y,z", *texts])))
+    found = read_records(files, large_file_bytes=1_000).withColumn("task", F.spark_partition_id())
+    numbers, found_texts, tasks = zip(*sorted(rows(found.select("record_no", "record", "task"))))
+    assert list(zip(numbers, found_texts)) == list(enumerate(texts, 1))
+    assert len(set(tasks)) >= 4
+
+
 def test_very_long_fields_are_read_whole(spark):
     name = 'say "hi",\n' * 100_000
     content = 'listing_id,listing_name\n1,"' + name.replace('"', '""') + '"\n'
@@ -124,7 +134,7 @@ def test_loose_files_clean_like_packed_ones_unless_hidden(spark, awkward_dir, tm
 
 
 def test_stored_csv_keeps_every_text(spark, tmp_path):
-    texts = [*NAMES, "\r", "a\rb", "\0", '\\"', "\N{BYTE ORDER MARK}x", " ", "NULL"]
+    texts = [*NAMES, "\r", "a\rb", "\0", '\\"', "\N{BYTE ORDER MARK}x", " ", "NULL", "\0null\0"]
     df = spark.createDataFrame(zip(texts, reversed(texts)), "first string, last string")
     assert_same_rows(store_csv(df, str(tmp_path / "out")).collect(), df.collect())
 
@@ -139,6 +149,33 @@ def test_csv_columns_bind_by_name_and_must_fit_their_type(spark, tmp_path):
         read_csv(spark, str(path), schema).collect()
 
 
+def test_columns_without_a_declared_type_get_the_narrowest(spark, tmp_path):
+    path = tmp_path / "in.csv"
+    path.write_text("id,a.rate,flag,code,blank\n1234567890123456789,1,TRUE,007,\n2,2.5,NA,7b,NA\n")
+    found = read_csv(spark, str(path))
+    assert [kind for _, kind in found.dtypes] == ["bigint", "double", "boolean", "string", "double"]
+    assert rows(found) == [(1234567890123456789, 1, True, "007", None), (2, 2.5, None, "7b", None)]
+    (tmp_path / "other.csv").write_text("ID,`id`\nx,3\n")
+    profile = loading.load_csv_inferred(spark, str(tmp_path), "both")
+    expected = [*found.dtypes, ("ID", "string"), ("`id`", "bigint")]
+    assert_same_rows(profile.select("column_name", "stored_type").collect(), expected)
+
+
+@pytest.mark.parametrize("name, can_split", [('a ""b"", c', True), ("two\nlines", False)])
+def test_a_large_staging_file_is_split_unless_a_field_has_a_line_break(
+    spark, tmp_path, monkeypatch, name, can_split
+):
+    monkeypatch.setattr(flat_files, "LARGE_FILE_BYTES", 10_000)
+    path, store = tmp_path / "tourism_data.csv", FolderStore(spark, str(tmp_path / "staged"))
+    path.write_text("year,country\n" + "".join(f'{n},"{name}"\n' for n in range(1, 5_001)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        tasks = flat_files.read_csv_fields(spark, str(path)).select(F.spark_partition_id())
+        assert (tasks.distinct().count() >= 8) == can_split
+        loading.stage_csv_folder(spark, str(tmp_path), store.folder)
+    expected = [(n, name.replace('""', '"'), n) for n in range(1, 5_001)]
+    assert_same_rows(store.read("tourism_data").collect(), expected)
+
+
 def test_staging_skips_a_missing_file_and_numbers_rows_in_file_order(spark, tmp_path, caplog):
     store = FolderStore(spark, str(tmp_path / "staged"))
     store.replace("weather_data", frame(spark, "weather_data", [{"country": "kept"}]))
@@ -190,10 +227,34 @@ def test_a_database_table_is_replaced_like_a_catalog_table(spark, awkward_dir):
     assert_same_rows(stored.collect(), loading.table_replace(spark, awkward_dir).collect())
 
 
-def test_a_warehouse_is_copied_to_a_database(spark, loadable_dir, tmp_path):
+def test_a_warehouse_replaces_the_one_in_a_database(spark, empty_dir, loadable_dir, tmp_path):
+    loading.load_warehouse_database(spark, empty_dir, IN_PROCESS_DATABASE)
     published = loading.load_warehouse(spark, loadable_dir, str(tmp_path))
-    copied = loading.copy_warehouse_to_database(spark, str(tmp_path), IN_PROCESS_DATABASE)
-    assert_same_rows(copied.collect(), published.collect())
+    copied = loading.load_warehouse_database(spark, str(tmp_path), IN_PROCESS_DATABASE)
+    assert_same_rows(copied.drop("listing_count").collect(), published.drop("load_order").collect())
+    assert "Aggregate" not in copied._jdf.queryExecution().executedPlan().toString()
+    listings = DatabaseStore(spark, IN_PROCESS_DATABASE).read("dim_listing").collect()
+    assert_same_rows(listings, spark.table("dim_listing").collect())
+    counts = dict(rows(copied.select("table_name", "listing_count")))
+    assert counts["dim_listing"] == len({row.listing_id for row in listings})
+
+
+def test_database_tables_change_together_or_not_at_all(spark, monkeypatch):
+    database, rename = DatabaseStore(spark, IN_PROCESS_DATABASE), DatabaseStore._rename
+
+    def sizes() -> list[int]:
+        return [database.read(name).count() for name in ("one", "two")]
+
+    database.replace_together({"one": spark.range(1), "two": spark.range(2)})
+    new = {"one": spark.range(3), "two": spark.range(4)}
+    with pytest.raises(Exception, match="made to fail"):
+        database.replace_together(new | {"two": failing(new["two"], "id")})
+    assert sizes() == [1, 2]
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="already exists"):
+        patch.setattr(DatabaseStore, "_rename", lambda self, name, _: rename(self, name, "one"))
+        database.replace_together(new)
+    assert sizes() == [1, 2]
+    assert database.replace_together(new) == {"one": 3, "two": 4} and sizes() == [3, 4]
 
 
 def test_working_tables_go_to_the_shared_folder(spark):
