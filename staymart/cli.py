@@ -11,6 +11,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,26 +24,32 @@ WRITERS = {"parquet": write_table, "csv": write_csv, "json": write_json}
 # How an option's text becomes a parameter of each type. Lists and mappings are given as JSON.
 _CONVERTERS = {str: str, str | None: str, int: int, date: date.fromisoformat}
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
+
+def find_jobs() -> Jobs:
+    """Every job of `staymart.jobs` by name."""
     found = {}
     for entry in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
         if not entry.ispkg:
-            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-            found |= {
-                name: function
-                for name, function in functions
-                if function.__module__ == entry.name and not name.startswith("_")
-            }
+            found |= jobs_in(importlib.import_module(entry.name))
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def jobs_in(module: ModuleType) -> Jobs:
+    """The public functions that a module defines."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default those of `find_jobs`."""
     parser = argparse.ArgumentParser(prog="staymart")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in (offered or find_jobs()).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -55,14 +62,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run one job, and save its result or print the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, path, file_format, shown = map(options.pop, ("job", "save", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("staymart").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        result = job(build_session(), options.pop("data_dir"), **options)
         if path:
             WRITERS[file_format](result, path)
         else:
