@@ -8,6 +8,7 @@ of repeated rows, the near-duplicate stage keeps one.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart import cli
 from staymart.llm import decontamination, jobs, packing, pseudonyms, quality, simhash
 from staymart.llm.tokenization import tokenizer_path
 from staymart.sources.scratch import materialize
@@ -58,3 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(offered={"run": run})
