@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Encoding
 
 from staymart.llm.tokenization import encoder_for, share_tokenizer
 from staymart.llm.workers import Columns, id_and_text, map_blocks
@@ -126,8 +126,10 @@ def _encode_chunks(
     block: pa.RecordBatch, definition: Broadcast, size: int, overlap: int
 ) -> Iterator[Columns]:
     """Per chunk, the tokens before each boundary in its `head`, and after each in its `tail`."""
-    tokenizer = encoder_for(definition.value).tokenizer
-    reach = overlap - _margin(tokenizer)
+    encoder = encoder_for(definition.value)
+    # The characters at a chunk's edge whose tokens may be wrong, as in half a special string.
+    margin = max(map(len, encoder.special_strings), default=0) + _LOOK_AHEAD_CHARS
+    tokenizer, reach = encoder.tokenizer, overlap - margin
     totals, heads, tails = [], [], []
     for seam, text in zip(block["seam"].to_pylist(), block["text"].to_pylist()):
         encoding, start = tokenizer.encode(text, add_special_tokens=False), max(seam - overlap, 0)
@@ -139,12 +141,6 @@ def _encode_chunks(
     yield _keys(block) | {"seam": block["seam"], "n_tokens": totals, "head": heads, "tail": tails}
 
 
-def _margin(tokenizer: Tokenizer) -> int:
-    """The characters at a chunk's edge whose tokens may be wrong, as in half a special string."""
-    special = [len(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
-    return max(special, default=0) + _LOOK_AHEAD_CHARS
-
-
 def _boundaries(encoding: Encoding, centre: int, reach: int) -> dict[int, int]:
     """The first token of each pre-token that starts within `reach` of `centre`, by its offset."""
 

@@ -1,8 +1,10 @@
 """Encode blocks of texts with a `tokenizers` definition, each distinct word only once."""
 
 import os
+import re
+import string
+from array import array
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,13 +16,17 @@ from tokenizers import Tokenizer
 from staymart.llm.words import from_bytes, text_bytes
 
 TOKEN_ID = np.dtype("<u4")
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_300_000
 REMEMBERED_WORD_CHARS = 32
 
-_WORDS_PER_CALL = 2000
-_PROBE = "It's 12  o'clock,\nZoë! \n\n\tDone (no. 3) "
+_PROBE = "It's 12  o'clock,\nZoë! \n\n\tDone ÉtÉ McCoy (no.\u00a03) "
 # The last byte but one of each white-space character beyond ASCII, in UTF-8.
 _WHITE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+_LETTERS = list(string.ascii_letters.encode())
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_LATIN_LETTERS = [chr(code) for code in range(256) if _PLAIN_WORD.fullmatch(chr(code))]
+_STOPS = list(b",.;:!?")
+_CUT_BYTES = bytes(code in (*_STOPS, *b" \n") for code in range(256))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -35,9 +41,10 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer file to the executors, after testing that it encodes word by word."""
     definition = Path(path).read_text(encoding="utf-8")
     encoder = encoder_for(definition)
-    whole = encoder.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    by_word, _ = encoder.encode(pa.array([_PROBE]))
-    if encoder.tokenizer.pre_tokenizer is None or by_word.tolist() != whole:
+    probe = " ".join([_PROBE, *encoder.special_strings])
+    whole = encoder.tokenizer.encode(probe, add_special_tokens=False).ids
+    by_word, _ = encoder.encode(pa.array([probe]))
+    if by_word.tolist() != whole:
         raise ValueError(f"{path} makes tokens that depend on neighbouring words")
     return spark.sparkContext.broadcast(definition)
 
@@ -45,20 +52,27 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 class WordEncoder:
     """A tokenizer without truncation, padding or added tokens, and the words it has encoded.
 
-    Pre-tokenizers never join a visible character to white space after it, so a text can be cut
-    there and its parts encoded alone. Most parts recur, and are then only looked up.
+    Pre-tokenizers never join a visible character to white space after it, nor a letter to a stop,
+    so a text can be cut there and its parts encoded alone. Most recur, and are only looked up.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        if self.tokenizer.pre_tokenizer is None:
+            raise ValueError("the tokenizer must split texts into pre-tokens")
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special_strings = [token.content for token in added]
+        self._model = self.tokenizer.model
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _LATIN_LETTERS}
+        self._spellings[ord(" ")] = self._spelling(" a").removesuffix("a")
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
         content, offsets = text_bytes(texts)
-        cuts = _word_cuts(np.frombuffer(content, np.uint8), offsets)
+        cuts = _word_cuts(content, offsets)
         words = from_bytes(content, cuts).dictionary_encode()
         encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, bounds = text_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
@@ -69,20 +83,24 @@ class WordEncoder:
         encoded = list(map(self._known.get, words))
         if len(self._known) > REMEMBERED_WORDS:
             self._known = {word: ids for word, ids in zip(words, encoded) if ids is not None}
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_new([words[place] for place in places])):
-                encoded[place] = ids
-                if len(words[place]) <= REMEMBERED_WORD_CHARS:
-                    self._known[words[place]] = ids
+        for place in [place for place, ids in enumerate(encoded) if ids is None]:
+            word = words[place]
+            encoded[place] = array(TOKEN_ID.char, self._encode_new(word)).tobytes()
+            if len(word) <= REMEMBERED_WORD_CHARS:
+                self._known[word] = encoded[place]
         return encoded
 
-    def _encode_new(self, words: list[str]) -> list[bytes]:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+    def _encode_new(self, word: str) -> list[int]:
+        """A plain word is one pre-token, and goes straight to the model at a third the cost."""
+        if _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spellings))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _spelling(self, text: str) -> str:
+        """The text as the model gets it."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
 
 @lru_cache(maxsize=1)
@@ -91,11 +109,14 @@ def encoder_for(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _word_cuts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The offsets of the texts, and of each space or line feed that surely follows no other."""
-    places = np.flatnonzero((content[2:] == ord(" ")) | (content[2:] == ord("\n"))) + 2
-    last, before = content[places - 1], content[places - 2]
-    is_visible = np.where(last < 0x80, last > ord(" "), ~np.isin(before, _WHITE_SPACE_BYTES))
+def _word_cuts(content: bytes, offsets: np.ndarray) -> np.ndarray:
+    """The offsets of the texts, and those where a pre-token surely ends. Missing one is safe."""
+    places = np.flatnonzero(np.frombuffer(content.translate(_CUT_BYTES), bool)[2:]) + 2
+    own, last, before = (np.frombuffer(content, np.uint8)[places - back] for back in range(3))
+    after_visible = np.where(last < 0x80, last > ord(" "), ~np.isin(before, _WHITE_SPACE_BYTES))
+    # All that UTF-8 writes as C3 and one more byte are letters, but for the signs of × and ÷.
+    after_letter = np.isin(last, _LETTERS) | ((before == 0xC3) & ~np.isin(last, (0x97, 0xB7)))
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[places[is_visible]] = is_cut[offsets] = True
+    is_cut[places] = np.where(np.isin(own, _STOPS), after_letter, after_visible)
+    is_cut[offsets] = True
     return np.flatnonzero(is_cut)

@@ -29,7 +29,7 @@ def odd_documents() -> list[tuple]:
         (903, " \t\n\x0b\x0c\r "),
         (904, "one"),
         (905, "Two WORDS"),
-        (906, "É é   é İ ΟΔΟΣ 漢字かな 🙂\x00\x1c x  y\u0085 z"),
+        (906, "É é \u00a0 e\u0301 İ ΟΔΟΣ 漢字かな 🙂\x00\x1c x\u2003 y\u0085 z"),
         (907, prose(7, 30_000)),
         (908, "x" * 20_000),
         (909, prose(9, 40)),

@@ -15,8 +15,8 @@ from tests.llm.corpus import odd_documents, sample_documents, table
 BOTH = [jobs.COUNTING_TOKENIZER, jobs.PACKING_TOKENIZER]
 # Deliberately awkward fragments: contractions, special strings, marks and all kinds of space.
 FRAGMENTS = [
-    *"a Zoë 'll 's ' l 12 3 !? <|endoftext|> <| |> 漢字 。 🙂 é Σ ß".split(),
-    *"    \n\n\t\r\x1c\x00\x7f\u0085  ᠎    　",
+    *"a Zoë 'll 's ' l 12 3 !? <|endoftext|> <| |> 漢字 。 🙂 e\u0301 Σ ß , . : × ÷ ÿ".split(),
+    *"    \n\n\t\r\x1c\x00\x7f\u0085\u00a0\u1680\u180e\u2003\u2028\u202f\u205f\u3000",
 ]
 
 
