@@ -32,10 +32,15 @@ def rollup(df: DataFrame, levels: Sequence[Level], **measures: Column) -> DataFr
     return _totals(_with_blank_row(df), [], levels, _prefixes(levels), measures)
 
 
+def unordered_rollup(df: DataFrame, levels: Sequence[Level], **measures: Column) -> DataFrame:
+    """The rows of `rollup` without its sort, for a plan that goes on to regroup them."""
+    return _totals(_with_blank_row(df), [], levels, _prefixes(levels), measures, in_order=False)
+
+
 def cube(df: DataFrame, levels: Sequence[Level], **measures: Column) -> DataFrame:
-    """Aggregate by every subset of the levels."""
+    """Aggregate by every subset of the levels, in no order."""
     subsets = [kept for size in range(len(levels) + 1) for kept in combinations(levels, size)]
-    return _totals(_with_blank_row(df), [], levels, subsets, measures)
+    return _totals(_with_blank_row(df), [], levels, subsets, measures, in_order=False)
 
 
 def rollup_each(
@@ -64,6 +69,7 @@ def _totals(
     levels: Sequence[Level],
     groupings: Iterable[Sequence[Level]],
     measures: dict[str, Column],
+    in_order: bool = True,
 ) -> DataFrame:
     keys = [level.column for level in levels]
     sets = [[*fixed, *(level.column for level in grouping)] for grouping in groupings]
@@ -77,8 +83,5 @@ def _totals(
         totalled = F.col("_totalled")[index]
         order += [totalled, F.asc_nulls_last(key)]
         labelled.append(F.when(totalled, label).otherwise(F.col(key).cast("string")).alias(key))
-    return (
-        grouped.filter(~F.col(_BLANK) | F.array_min("_totalled"))
-        .orderBy(*fixed, *order)
-        .select(*fixed, *labelled, *measures)
-    )
+    kept = grouped.filter(~F.col(_BLANK) | F.array_min("_totalled"))
+    return (kept.orderBy(*fixed, *order) if in_order else kept).select(*fixed, *labelled, *measures)

@@ -7,7 +7,7 @@ from staymart.functions.nulls import filled
 from staymart.operators.components import component_roots
 from staymart.operators.dedupe import keep_top
 from staymart.operators.frames import stack
-from staymart.operators.rollup import Level, rollup
+from staymart.operators.rollup import Level, unordered_rollup
 from staymart.plans.listings import latest_value
 from staymart.plans.reports import COUNTRY
 from staymart.plans.staging import dated, tourism_by_year
@@ -48,7 +48,7 @@ def geography_drill_down(monthly: DataFrame, regions: DataFrame) -> DataFrame:
         .agg(*[total.alias(name) for name, total in sums.items()])
     )
     levels = [REGION, COUNTRY, CITY]
-    report = rollup(
+    report = unordered_rollup(
         per_listing.join(regions, "country", "left").withColumnRenamed("country", "country_name"),
         levels,
         depth=len(levels) - F.bit_count(F.grouping_id()),

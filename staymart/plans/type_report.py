@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.numbers import round_decimal
 from staymart.operators.frames import stack
-from staymart.operators.rollup import rollup
+from staymart.operators.rollup import unordered_rollup
 from staymart.plans import reports
 from staymart.plans.progress import pending_rows
 from staymart.sources.scratch import materialize
@@ -64,7 +64,7 @@ def _state_of(listing_ids: DataFrame, version: Snapshot) -> list[DataFrame]:
 
 def _cells(totals: DataFrame, copies: DataFrame) -> DataFrame:
     """The report as sums. `level` is the number of keys that a row totals."""
-    return rollup(
+    return unordered_rollup(
         reports.pair_up(totals, copies),
         [reports.COUNTRY, reports.LISTING_TYPE],
         level=F.bit_count(F.grouping_id()),
