@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.plans import listings, places, reports, sketches, trends, weather_effects
+from staymart.plans.weather_years import arrivals_sensitivity
 from staymart.sources.scratch import output_table
 from staymart.sources.tables import read_table, read_tables, store_table
 
@@ -102,6 +103,12 @@ def weather_influence_on_growth(spark: SparkSession, data_dir: str) -> DataFrame
     return weather_effects.growth_from_weather(*inputs)
 
 
+def arrivals_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per country how arrivals respond to a warmer or wetter year."""
+    inputs = read_tables(spark, data_dir, "tourism_data", "weather_history")
+    return arrivals_sensitivity(*inputs)
+
+
 def approx_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct listings of the report by type at every level."""
     inputs = read_tables(spark, data_dir, "monthly_data", "listings_data")

@@ -43,11 +43,11 @@ def conform_listings(listings: DataFrame) -> DataFrame:
 def load_monthly(store: SnapshotStore, monthly: DataFrame, listings: DataFrame) -> Snapshot:
     """Publish `fact_monthly`, in its declared types but without ids, and its `quarantine`."""
     listed = materialize(listings.select("listing_id").distinct())
-    judged = _judge_monthly(monthly, listed, F.lit(False))
+    vetted = _vet_monthly(monthly, listed, F.lit(False))
     draft = store.begin()
-    loaded, rejected = _write(draft, "fact_monthly", judged)
-    draft.register("fact_monthly", judged.drop("outcome", "staged").schema, [loaded])
-    reasons = judged.select("listing_id", "date", "outcome", "staged")
+    loaded, rejected = _write(draft, "fact_monthly", vetted)
+    draft.register("fact_monthly", vetted.drop("outcome", "staged").schema, [loaded])
+    reasons = vetted.select("listing_id", "date", "outcome", "staged")
     draft.register("quarantine", reasons.schema, [rejected])
     return draft.commit()
 
@@ -68,25 +68,25 @@ def load_warehouse(store: SnapshotStore, staging: Staging) -> Snapshot:
     """
     draft, folders = store.begin(), {}
 
-    def write(name: str, judged: DataFrame) -> DataFrame:
+    def write(name: str, vetted: DataFrame) -> DataFrame:
         kept = {*TABLE_COLUMNS[name], "outcome", "staged", "delivered_at", "row_no"}
-        folders[name] = _write(draft, name, judged.select([c for c in judged.columns if c in kept]))
-        draft.register(name, judged.select(*TABLE_COLUMNS[name]).schema, folders[name][:1])
+        folders[name] = _write(draft, name, vetted.select([c for c in vetted.columns if c in kept]))
+        draft.register(name, vetted.select(*TABLE_COLUMNS[name]).schema, folders[name][:1])
         return draft.table(name)
 
-    names, days = _judge_members(staging)
+    names, days = _vet_members(staging)
     countries, dates = write("dim_country", names), write("dim_date", days)
     is_long = constraints.overflows({"country": _COUNTRY_TYPE})["country"]
 
     def load(name: str, rows: DataFrame, required: list[str], key: list[str], order: str):
-        judged = _judge(rows, name, ~filled(*required, *key), is_long, key, order)
-        return write(name, warehouse.with_country_id(judged, countries))
+        vetted = _vet(rows, name, ~filled(*required, *key), is_long, key, order)
+        return write(name, warehouse.with_country_id(vetted, countries))
 
     def rentals() -> None:
         required = ["country", "city", "listing_type", "room_type"]
         listed = load("dim_listing", staging.listings, required, ["listing_id"], "delivered_at")
-        judged = _judge_monthly(staging.monthly, listed.select("listing_id"), is_long)
-        placed = warehouse.with_country_id(judged, countries)
+        vetted = _vet_monthly(staging.monthly, listed.select("listing_id"), is_long)
+        placed = warehouse.with_country_id(vetted, countries)
         write("fact_monthly", warehouse.with_date_id(placed, dates))
 
     numbered = {"month": month_number(F.col("month")), "month_name": F.col("month")}
@@ -112,7 +112,7 @@ def ledger_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _judge(
+def _vet(
     staged: DataFrame,
     table: str,
     is_incomplete: Column,
@@ -136,13 +136,13 @@ def _judge(
     return constraints.conform(decided.withColumn("staged", original), types).drop("violations")
 
 
-def _judge_monthly(monthly: DataFrame, listed: DataFrame, also_overflows: Column) -> DataFrame:
+def _vet_monthly(monthly: DataFrame, listed: DataFrame, also_overflows: Column) -> DataFrame:
     is_incomplete = F.col("country").isNull() | valid_month(F.col("date")).isNull()
     key, order = ["listing_id", "date"], "delivered_at"
-    return _judge(monthly, "fact_monthly", is_incomplete, also_overflows, key, order, listed)
+    return _vet(monthly, "fact_monthly", is_incomplete, also_overflows, key, order, listed)
 
 
-def _judge_members(staging: Staging) -> list[DataFrame]:
+def _vet_members(staging: Staging) -> list[DataFrame]:
     """The candidates for the country and the date dimension. Only the sound ones are numbered."""
     is_date, name = F.col("is_date"), F.col("name")
     is_long = constraints.overflows({"name": _COUNTRY_TYPE})["name"]
@@ -161,8 +161,8 @@ def _as_json(*columns: str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
-def _write(draft: Draft, name: str, judged: DataFrame) -> list[str]:
+def _write(draft: Draft, name: str, vetted: DataFrame) -> list[str]:
     """The folders of the loaded and of the quarantined rows."""
     status = F.when(F.col("outcome") == LOADED, LOADED).otherwise("quarantined")
-    rows = judged.withColumns({"table_name": F.lit(name), "status": status})
+    rows = vetted.withColumns({"table_name": F.lit(name), "status": status})
     return draft.divide(name, rows, "status", [LOADED, "quarantined"])

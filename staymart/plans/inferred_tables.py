@@ -41,9 +41,9 @@ def typed_table(files: DataFrame) -> DataFrame:
 
     Missing tokens and absent fields are null, and records with too many fields are dropped.
     """
-    survey = column_types(csv_files(files).withColumn("folder", F.lit("")))
+    found = column_types(csv_files(files).withColumn("folder", F.lit("")))
     # One row per column of the table.
-    columns = sorted(survey.select("first_position", "column_name", "inferred_type").collect())
+    columns = sorted(found.select("first_position", "column_name", "inferred_type").collect())
     if not columns:
         return files.sparkSession.range(0).select()
     _, names, types = zip(*columns)

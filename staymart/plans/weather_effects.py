@@ -65,13 +65,7 @@ def growth_from_weather(tourism: DataFrame, weather: DataFrame, monthly: DataFra
     association, not cause. `weather_growth` is null only if all countries have the same weather,
     and the share also if they all grow alike or are so few that any growth would fit exactly.
     """
-    arrivals, previous = F.col("total_arrivals"), F.col("previous_arrivals")
-    growth = (
-        tourism_growth(tourism)
-        .filter((arrivals > 0) & (previous > 0))
-        .select("country", "year", F.log(arrivals / previous).alias("log_growth"))
-    )
-    panel = materialize(_with_visitor_weather(growth, weather, monthly))
+    panel = materialize(_with_visitor_weather(log_growth(tourism), weather, monthly))
     variables = ["visitor_temp", "visitor_rain", "log_growth"]
     more = {"country_count": F.count("*"), "growth_varies": varies("log_growth")}
     years = fit_plane(panel, ["year"], *variables, weight=F.lit(1), min_predictors=1, **more)
@@ -81,20 +75,35 @@ def growth_from_weather(tourism: DataFrame, weather: DataFrame, monthly: DataFra
         + F.col("x_slope") * F.col("visitor_temp")
         + F.col("z_slope") * F.col("visitor_rain")
     )
-    unexplained = 1 - F.try_divide("explained_squares", "total_squares")
-    has_fit, spare_countries = F.col("predictors") > 0, count - F.col("predictors") - 1
-    has_share = has_fit & F.col("growth_varies") & (spare_countries > 0)
-    share = F.greatest(1 - unexplained * F.try_divide(count - 1, spare_countries), F.lit(0.0))
+    has_fit = F.col("predictors") > 0
     return panel.join(years, "year").select(
         *panel.columns,
         common.alias("common_growth"),
         F.when(has_fit, fitted - common).alias("weather_growth"),
         (F.col("log_growth") - F.when(has_fit, fitted).otherwise(common)).alias("other_growth"),
-        F.when(has_share, share).alias("weather_share"),
+        explained_share(count).alias("weather_share"),
         count,
     )
 
 
+def log_growth(tourism: DataFrame) -> DataFrame:
+    """Per country and year, the logarithm of its arrivals over those of the year before."""
+    arrivals, previous = F.col("total_arrivals"), F.col("previous_arrivals")
+    return (
+        tourism_growth(tourism)
+        .filter((arrivals > 0) & (previous > 0))
+        .select("country", "year", F.log(arrivals / previous).alias("log_growth"))
+    )
+
+
+def explained_share(count: Column) -> Column:
+    """The adjusted R², not below 0, of a `fit_plane` to `count` rows that has `growth_varies`."""
+    unexplained = 1 - F.try_divide("explained_squares", "total_squares")
+    spare_rows = count - F.col("predictors") - 1
+    share = F.greatest(1 - unexplained * F.try_divide(count - 1, spare_rows), F.lit(0.0))
+    return F.when((F.col("predictors") > 0) & F.col("growth_varies") & (spare_rows > 0), share)
+
+
 def _occupancy_cells(monthly: DataFrame) -> DataFrame:
     lowest, highest = F.min("occupancy"), F.max("occupancy")
     # Summation noise must not make equal means differ, or a constant series would seem to vary.

@@ -84,6 +84,9 @@ INPUT_SCHEMAS = {
     "weather_data": _schema(
         row_no=BIGINT, country=TEXT, month=TEXT, **dict.fromkeys(WEATHER_MEASURES, DOUBLE)
     ),
+    "weather_history": _schema(
+        station_id=BIGINT, country=TEXT, year=INT, month=INT, mean_temp=DOUBLE, precipitation=DOUBLE
+    ),
     "country_regions": _schema(country=TEXT, region_name=TEXT),
 }
 

@@ -182,3 +182,48 @@ def test_a_missing_figure_moves_from_zero_and_any_figure_restates(spark, tmp_pat
         ("2023-02", 1, 1, 1, 0, 0),
         ("2023-03", 2, 2, 1, -4, 0),
     ]
+
+
+def test_a_new_warm_station_is_no_change_in_the_weather(spark, tmp_path):
+    warmth = {2015: 0, 2016: 2, 2017: 1, 2018: 3, 2019: 0, 2020: 0}
+    history = [(1, "a", year, 7, 20 + extra, 50) for year, extra in warmth.items()] * 2
+    history += [(2, "a ", year, 7, 35 + warmth[year], -99.9) for year in (2018, 2019, 2020)]
+    tourism = [("a", year, np.exp(0.2 * extra)) for year, extra in warmth.items()]
+    tourism += [("b", year, 5.0) for year in warmth]
+    data_dir = write_tables(
+        tmp_path,
+        weather_history=records("station_id country year month mean_temp precipitation", *history),
+        tourism_data=records("country year total_arrivals", *tourism),
+    )
+    # Of two countries, half the growth of one is the year's mean.
+    found = insights.arrivals_weather_sensitivity(spark, data_dir).collect()
+    assert_same_rows(found, [("a", 5, 0.1, 0.0, 1.0)])
+
+
+def test_weather_sensitivity_is_the_least_squares_fit(spark, data_dir):
+    _, panels = run_sql(
+        data_dir,
+        f"""WITH readings AS (
+            SELECT station_id, trim(country) AS country, month, year,
+                avg(nullif(mean_temp, -99.9)) AS t, avg(nullif(precipitation, -99.9)) AS r
+            FROM weather_history GROUP BY ALL),
+        years AS (
+            SELECT country, year, avg(t) AS t, avg(r) AS r FROM (
+                SELECT country, year, t - avg(t) OVER own AS t, r - avg(r) OVER own AS r
+                FROM readings WINDOW own AS (PARTITION BY station_id, country, month))
+            GROUP BY ALL),
+        visits AS (FROM ({sql.statement("tourism")}) WHERE total_arrivals > 0),
+        growth AS (
+            SELECT a.country, a.year, ln(a.total_arrivals / b.total_arrivals) AS g,
+                g - avg(g) OVER (PARTITION BY a.year) AS own
+            FROM visits a JOIN visits b ON a.country = b.country AND a.year = b.year::BIGINT + 1)
+        SELECT a.country, list([1, a.t - b.t, a.r - b.r, own])
+        FROM growth JOIN years a USING (country, year)
+        JOIN years b ON a.country = b.country AND a.year = b.year + 1
+        WHERE a.t + b.t + a.r + b.r IS NOT NULL GROUP BY ALL""",
+    )
+    fits = rows(insights.arrivals_weather_sensitivity(spark, data_dir))
+    found = {country: fit for country, *fit in fits}
+    assert {country: fit[0] for country, fit in found.items()} == {c: len(p) for c, p in panels}
+    for country, panel in ((c, np.array(p)) for c, p in panels if len(p) > 3):
+        assert np.allclose(found[country][1:3], np.linalg.lstsq(panel[:, :3], panel[:, 3])[0][1:])
