@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from staymart.llm.bin_completion import pack_lengths
 from staymart.llm.tokenization import encoder_for, share_tokenizer
 from staymart.llm.words import bounds_of, ranges
 from staymart.llm.workers import Columns, id_and_text, map_blocks, supply_library
+from staymart.operators.skew import Plan, by_group_size
 from staymart.sources.scratch import materialize
 
 SHARD_PIECES = 60_000
@@ -64,26 +64,31 @@ def pack_pieces(
     """Give each piece a `sequence_id` and its `offset` there, gapless from 0.
 
     `length` must be from 1 to `capacity`. The `keys` choose a piece's shard and break ties, so the
-    result doesn't depend on partitioning. `steps_per_piece` limits the search for fewer sequences
-    than best fit; every piece is placed regardless. Repeated rows each get a place, no pieces give
-    no rows, and columns with the two new names are replaced.
+    result doesn't depend on partitioning, unless thousands of rows share their keys and must be
+    spread by position. `steps_per_piece` limits the search for fewer sequences than best fit; every
+    piece is placed regardless. Repeated rows each get a place, no pieces give no rows, and columns
+    with the two new names are replaced.
     """
     supply_library(pieces.sparkSession)
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    # Until the pieces are placed, the new columns hold the hash of their keys and a row number.
+    labels = {"sequence_id": F.xxhash64(*keys), "offset": F.monotonically_increasing_id()}
+    stored = materialize(pieces.drop(*labels).withColumns(labels))
     shards = max(1, -(-stored.count() // shard_pieces))
-    schema = StructType([*stored.schema, *StructType.fromDDL("sequence_id long, offset long")])
+
+    def dealt_by(*columns: str) -> Plan:
+        # A shard's number is also that of its first sequence.
+        return lambda rows: rows.withColumn("sequence_id", F.pmod(F.xxhash64(*columns), shards))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(key, "ascending") for key in keys])
         steps = BASE_STEPS + steps_per_piece * len(shard)
         sequences, offsets = _place(shard["length"].to_pylist(), capacity, steps)
         numbers = pa.array(sequences * shards + shard["sequence_id"][0].as_py())
-        placed = shard.drop_columns("sequence_id").append_column("sequence_id", numbers)
+        placed = shard.drop_columns(["sequence_id", "offset"]).append_column("sequence_id", numbers)
         return placed.append_column("offset", pa.array(offsets))
 
-    # A shard's number is also that of its first sequence.
-    dealt = stored.withColumn("sequence_id", F.pmod(F.xxhash64(*keys), F.lit(shards)))
-    return dealt.groupBy("sequence_id").applyInArrow(pack_shard, schema)
+    dealt = by_group_size(stored, "sequence_id", dealt_by("sequence_id"), dealt_by(*labels))
+    return dealt.groupBy("sequence_id").applyInArrow(pack_shard, stored.schema)
 
 
 def pack_documents(

@@ -3,7 +3,7 @@
 import random
 import struct
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
@@ -105,5 +105,12 @@ def test_shards_share_no_sequence_and_ignore_partitioning(spark):
     assert_same_rows(rows(pack_pieces(pieces.repartition(5), 100, ["id"], 500)), placed)
 
 
+def test_a_piece_that_is_repeated_very_often_spreads_over_all_shards(spark):
+    pieces = spark.range(12_000).selectExpr("1 AS id", "30 AS length")
+    placed = pack_pieces(pieces, 100, ["id"], shard_pieces=3_000, steps_per_piece=0).collect()
+    assert len(placed) == 12_000 and len(loads(placed, 100)) <= 4_000 + 4
+    assert max(Counter(row.sequence_id % 4 for row in placed).values()) < 3_300
+
+
 def test_an_empty_table_has_no_pieces(spark, tokenizer_file):
     assert not pack_documents(table(spark, []), tokenizer_file).collect()
