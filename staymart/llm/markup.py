@@ -43,6 +43,7 @@ _FURNITURE_WORDS = set(
     "sponsored subscribe toolbar widget".split()
 )
 _HEADER_WORDS = {"header", "masthead", "topbar"}
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -52,6 +53,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Classes that say what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -185,12 +188,12 @@ def _describe(tag: str, source: str) -> tuple[str, str | None]:
 def _describe_new(tag: str, source: str) -> tuple[str, str | None]:
     values = attributes(source)
     names = " ".join(values.get(name, "") for name in ("role", "class", "id"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))}
     if tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         role = HIDDEN
     elif tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS and tag != "main":
         role = FURNITURE
-    elif tag == "header" or words & _HEADER_WORDS:
+    elif (tag == "header" or words & _HEADER_WORDS) and not words & _ARTICLE_WORDS:
         role = HEADER
     elif ARTICLE in (tag, values.get("role")):
         role = ARTICLE

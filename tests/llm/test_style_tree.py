@@ -71,9 +71,11 @@ def test_importance_is_the_entropy_of_styles_and_of_texts(spark):
         ("<div class='cookieNotice'>c</div><p class=ad>a<p>text<div><a href=x>link</a>", ["text"]),
         ("<form><div class='has-sidebar'><h1>T</h1><p>text</div></form>", ["T", "text"]),
         ("<div><h1>T</h1><p>the story</p></div><div>a remark</div>", ["T", "the story"]),
+        ("<nav>a longer menu</nav><article class='tag-social'>text</article>", ["text"]),
+        ("<div class=post-header><h1>T</h1></div><p>text", ["T", "text"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_a_lone_page_is_judged_by_its_markup(source, expected):
     assert main_blocks(Page(source, 0), {}, 0.4) == expected
