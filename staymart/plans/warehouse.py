@@ -129,17 +129,19 @@ class Warehouse(NamedTuple):
 
     def load_report(self) -> DataFrame:
         """Per table, its place in the load, its rows, and the sums of its ids as checksums."""
-
-        def measure(table: DataFrame, load_order: int) -> DataFrame:
-            sums = [
-                (F.sum(key) if key in table.columns else F.lit(None)).alias(f"{key}_sum")
-                for key in ("country_id", "date_id")
-            ]
-            order = F.lit(load_order).alias("load_order")
-            return table.agg(order, F.count("*").alias("row_count"), *sums)
-
-        rows = {name: measure(t, n) for n, (name, t) in enumerate(self.tables().items(), 1)}
-        return stack_labelled(rows, "table_name")
+        keys, order, no_id = ("country_id", "date_id"), F.col("load_order"), F.lit(None)
+        ids = [
+            table.select(F.lit(n), F.lit(True), *[k if k in table.columns else no_id for k in keys])
+            for n, table in enumerate(self, 1)
+        ]
+        # A blank row per table keeps an empty one in the report.
+        blanks = self.dim_country.sparkSession.range(1, len(self) + 1, numPartitions=1)
+        ids.append(blanks.select(F.col("id").cast("int"), F.lit(False), no_id, no_id))
+        report = stack(rows.toDF("load_order", "is_row", *keys) for rows in ids).groupBy(order).agg(
+            F.count_if("is_row").alias("row_count"), *[F.sum(k).alias(f"{k}_sum") for k in keys]
+        )
+        name = F.element_at(F.lit(list(self._fields)), order).alias("table_name")
+        return report.select(name, "*").coalesce(1).sortWithinPartitions(order)
 
 
 def stored_report(store: TableStore) -> DataFrame:

@@ -100,11 +100,14 @@ def _value(cell: ElementTree.Element, strings: list[str]) -> str | float:
 
 
 def _rich_text(item: ElementTree.Element) -> str:
-    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return "".join(_unescape(run.text or "") for run in runs)
+    namespace = item.tag[: item.tag.index("}") + 1]
+    runs = [item, *item.findall(namespace + "r")]
+    return "".join([_unescape(run.findtext(namespace + "t", "")) for run in runs])
 
 
 def _unescape(text: str) -> str:
+    if "_x" not in text:
+        return text
     units = _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
     return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
