@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 from staymart.llm.words import from_bytes, text_bytes
 
 TOKEN_ID = np.dtype("<u4")
-REMEMBERED_WORDS = 1_300_000
+# About 100 MB in each process.
+REMEMBERED_WORDS = 600_000
 REMEMBERED_WORD_CHARS = 32
 
 _PROBE = "It's 12  o'clock,\nZoë! \n\n\tDone ÉtÉ McCoy (no.\u00a03) "

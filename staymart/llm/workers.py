@@ -17,7 +17,7 @@ from staymart.sources import filesystem
 from staymart.sources.scratch import new_location
 
 # Working arrays take some thirty times the text, so blocks are much smaller than Spark's batches.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 
 Columns = Mapping[str, object]
 
@@ -58,6 +58,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(block for batch in batches for block in blocks_of(batch)):
             yield from to_table(columns, fields).to_batches()
+        # The process lives on for other tasks, whose NumPy arrays cannot reuse Arrow's memory.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
