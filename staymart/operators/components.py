@@ -1,7 +1,8 @@
 """Connected components, by the alternating large-star and small-star steps of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (2014).
 
-The number of links never grows, and a chain of n nodes takes about log n passes.
+The number of links never grows, and a chain of n nodes takes about log n passes. One node may hold
+most of the links, so every join is between stored tables, which lets Spark split a hot key.
 """
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,17 @@ from staymart.sources.scratch import materialize
 def component_roots(links: DataFrame) -> DataFrame:
     """For each `node` of a graph, the `root`: the least node that it is connected to.
 
-    `links` has two columns of one orderable type. Roots themselves get no row.
+    `links` has two columns of one orderable type. Roots themselves get no row, and links with a
+    null end are ignored.
     """
     links = materialize(_downward(links).distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
-    return links
+    while True:
+        neighbours = _least_neighbours(links)
+        # In a forest of stars, a node that points to a root has no other link.
+        if neighbours.filter(F.col("degree") > 1).isEmpty():
+            return links
+        moved = materialize(_large_star(links, neighbours))
+        links = materialize(_small_star(moved, _least_neighbours(moved)).distinct())
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -29,27 +35,22 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    """For each `node` with a lesser neighbour, the `least` of them and its `degree` in all."""
+    ends = links.select(F.explode(F.array("node", "root")).alias("node"), "root")
+    nodes = ends.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("degree"))
+    return materialize(nodes.filter(F.col("least") < F.col("node")))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours over to its least neighbour."""
-    onward = _least_neighbours(links).withColumnRenamed("node", "root")
-    moved = links.join(onward, "root", "left")
+    moved = links.join(neighbours.withColumnRenamed("node", "root"), "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Attach every node and its lesser neighbours to the least of them."""
     is_least = F.col("root") == F.col("least")
-    return links.join(_least_neighbours(links), "node").select(
+    return links.join(neighbours, "node").select(
         F.when(is_least, F.col("node")).otherwise(F.col("root")).alias("node"),
         F.col("least").alias("root"),
     )
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that points to a root has no other link."""
-    ends = links.select(F.posexplode(F.array("node", "root")).alias("end", "name"))
-    degrees = ends.groupBy("name").agg(F.min("end").alias("end"), F.count("*").alias("links"))
-    return degrees.filter((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()

@@ -6,25 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from staymart.jobs import deliveries, insights, loading, quality, reports
+from staymart.operators import components
 from staymart.plans import rental_files, warehouse
 from staymart.session import settings
 from staymart.sources.raw_files import read_loose_files
 from staymart.sources.scratch import materialize
 from staymart.sources.tables import read_table, read_tables
-
-# Makes small tables behave like large ones: nothing is broadcast, and a kilobyte is skew.
-LARGE_TABLE_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-}
-
-
-def final_plan(df) -> str:
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.plans import LARGE_TABLE_SETTINGS, final_plan, stored_plans
 
 
 @pytest.fixture
@@ -117,3 +105,15 @@ def test_a_hot_listing_is_split_in_the_wide_table(spark, sample_dir, hot_monthly
     with settings(spark, LARGE_TABLE_SETTINGS):
         plan = final_plan(warehouse.monthly_star(hot_monthly, *others))
     assert "SortMergeJoin(skew=true) [listing_id" in plan
+
+
+def test_the_links_of_a_hub_are_split_in_both_steps_of_connected_components(spark, monkeypatch):
+    hub, node = 2000, F.col("id")
+    links = spark.range(0, 2 * hub, 1, 8).select(node, F.lit(hub).cast("long").alias("hub"))
+    plans = stored_plans(monkeypatch, components)
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, LARGE_TABLE_SETTINGS | uncoalesced):
+        roots = dict(components.component_roots(links).collect())
+    assert roots == dict.fromkeys(range(1, 2 * hub), 0)
+    for key in ("root", "node"):
+        assert any(f"SortMergeJoin(skew=true) [{key}#" in plan for plan in plans)
