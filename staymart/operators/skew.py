@@ -19,13 +19,12 @@ def by_group_size(
     """Run `hot` on the groups of more than `max_group_rows` rows and `ordinary` on the rest.
 
     Both must compute the same thing. `ordinary` may put a whole group into one task, which
-    takes fewer shuffles; `hot` must not. The groups are counted first, from the key alone.
+    takes fewer shuffles; `hot` must not. The groups are counted once, from the key alone.
     """
     sizes = df.groupBy(F.col(key).alias("_hot_key")).count()
-    too_large = sizes.filter(F.col("count") > max_group_rows).select("_hot_key")
-    if too_large.isEmpty():
+    hot_keys = materialize(sizes.filter(F.col("count") > max_group_rows).select("_hot_key"))
+    if hot_keys.isEmpty():
         return ordinary(df)
-    hot_keys = materialize(too_large)
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
     return ordinary(df.join(hot_keys, is_hot, "left_anti")).unionByName(
         hot(df.join(hot_keys, is_hot, "left_semi"))
