@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -150,10 +151,12 @@ class SnapshotStore:
             raise MissingTableError(f"nothing has been published at {self.root}")
         return snapshot
 
-    def begin(self, base: Snapshot | None = None) -> Draft:
-        """Start the next version, empty or with the tables and notes of `base`."""
-        versions = self._versions()
-        version = f"v{int(versions[-1][1:]) + 1 if versions else 1:010d}"
+    def begin(self, base: Snapshot | None = None, after: str | None = None) -> Draft:
+        """Start the next version, empty or with the tables and notes of `base`.
+
+        A writer that names a recent version as `after` is spared the listing of all of them.
+        """
+        version = self._next_version(after)
         # Of two writers that chose the same number, the second fails here.
         filesystem.create_text(self.spark, filesystem.join(self.root, version, "_started"), "")
         manifest = copy.deepcopy(base.manifest) if base else {"tables": {}}
@@ -183,5 +186,11 @@ class SnapshotStore:
         draft.replace_partitions(name, df, column)
         return draft.commit()
 
+    def _next_version(self, after: str | None) -> str:
+        known = after or max(self._versions(), default="v0")
+        names = (f"v{number:010d}" for number in count(int(known[1:]) + 1))
+        paths = ((name, filesystem.join(self.root, name)) for name in names)
+        return next(name for name, path in paths if not filesystem.exists(self.spark, path))
+
     def _versions(self) -> list[str]:
         return list(filter(_VERSION.fullmatch, filesystem.list_names(self.spark, self.root)))

@@ -56,7 +56,12 @@ def _publishing_writer(
     store: SnapshotStore,
     finish: Callable[[DataFrame], DataFrame] = lambda state: state,
 ) -> DataStreamWriter:
+    last_version = None
+
     def publish(state: DataFrame, batch_id: int) -> None:
-        store.publish({REPORT_TABLE: finish(state)}, batch_id=batch_id)
+        nonlocal last_version
+        draft = store.begin(after=last_version)
+        draft.write(REPORT_TABLE, finish(state))
+        last_version = draft.commit(batch_id=batch_id).version
 
     return aggregate.writeStream.outputMode("complete").foreachBatch(publish)

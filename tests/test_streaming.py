@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from staymart.jobs import sql, streams
+from staymart.sources import filesystem
+from staymart.sources.snapshots import SnapshotStore
 from staymart.streaming import replay
 from tests.helpers import assert_same_rows, rows, run_sql, stored_rows, write_tables
 
@@ -51,6 +53,15 @@ def test_held_rows_are_not_stored_again_with_every_batch(spark, tmp_path, batche
     assert stored_rows(tmp_path / "rows") == 10 + 5
 
 
+def test_a_writer_that_knows_its_last_version_lists_none(spark, tmp_path, monkeypatch):
+    store = SnapshotStore(spark, str(tmp_path))
+    published, abandoned = store.begin().commit(), store.begin()
+    with monkeypatch.context() as patch:
+        patch.delattr(filesystem, "list_names")
+        following = store.begin(after=published.version).commit()
+    assert published.version < abandoned.version < following.version == store.current().version
+
+
 def test_a_replay_refuses_the_folder_of_an_earlier_one(spark, awkward_dir, tmp_path):
     streams.stream_delivery_lateness(spark, awkward_dir, str(tmp_path), batches=1)
     with pytest.raises(FileExistsError):
