@@ -13,6 +13,8 @@ from staymart.llm.feistel import Feistel, bind, characters
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 # Their product is the number of days from the first to the last.
 _DAY_RADICES = (17, 4297)
+# Each step of a cycle walk ends it with a chance of 39% or more, so it never takes this many.
+_LONGEST_WALK = 128
 
 _MAIL_NAME = r"[A-Za-z0-9._%+À-ɏ-]"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
@@ -180,12 +182,30 @@ def _day(text: Column) -> Column:
     return F.array_join(ordered, "-").try_cast("date")
 
 
-def _date(text: Column, cipher: Feistel) -> Column:
-    """Another day of the same two centuries, written the same way."""
-    number, width = F.datediff(_day(text), F.lit(FIRST_DAY)), _DAY_RADICES[1]
-    symbols = bind(number, lambda n: F.array(F.floor(n / width), n % width))
+def _permuted_day(day: Column, cipher: Feistel) -> Column:
+    number, width = F.datediff(day, F.lit(FIRST_DAY)), _DAY_RADICES[1]
+    symbols = F.array(F.floor(number / width), number % width)
     moved = cipher.permute(symbols, F.lit(list(_DAY_RADICES)))
-    new_day = F.date_add(F.lit(FIRST_DAY), bind(moved, lambda n: (n[0] * width + n[1]).cast("int")))
+    return F.date_add(F.lit(FIRST_DAY), bind(moved, lambda n: (n[0] * width + n[1]).cast("int")))
+
+
+def _like_day(day: Column, cipher: Feistel) -> Column:
+    """The next day on the permutation's cycle that lies on the same side of the twelfth.
+
+    Such a cycle walk (Black and Rogaway 2002) is a permutation too. It keeps a date whose day
+    cannot be taken for its month from becoming one whose day can.
+    """
+
+    def step(reached: Column, number: Column) -> Column:
+        has_arrived = (number > 1) & ((F.day(reached) > 12) == (F.day(day) > 12))
+        return F.when(has_arrived, reached).otherwise(_permuted_day(reached, cipher))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_LONGEST_WALK)), day, step)
+
+
+def _date(text: Column, cipher: Feistel) -> Column:
+    """Another day of the same two centuries, written and read the same way."""
+    new_day = bind(_day(text), lambda day: _like_day(day, cipher))
     layout = (
         F.when(_numbers(text)[0] > 99, "%1$d%2$02d%3$02d")
         .when(_is_month_first(text), "%2$02d%3$02d%1$d")

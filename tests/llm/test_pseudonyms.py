@@ -7,7 +7,7 @@ import hashlib
 import ipaddress
 import re
 import struct
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +91,18 @@ def test_layout_and_case_do_not_break_the_link(pseudonyms):
     assert (new["29.02.1984"], new["02/29/1984"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
 
 
+def test_a_date_with_slashes_is_read_the_same_way_after_it_is_replaced(spark):
+    def spellings(day):
+        unambiguous = f"{day:%d/%m/%Y}" if day.day > 12 else ""
+        return f"{day} {day:%m/%d/%Y} {unambiguous}"
+
+    days = [date(1999, 6, 1) + timedelta(n) for n in range(400)]
+    found = [text for text, _ in replaced(spark, map(spellings, days))]
+    new_days = [date.fromisoformat(text[:10]) for text in found]
+    assert found == list(map(spellings, new_days))
+    assert len(set(new_days)) == len(days) and len({day.year for day in new_days}) > 100
+
+
 def test_values_side_by_side_are_replaced_and_invalid_ones_stay(spark, pseudonyms):
     def texts(values):
         return [f"🙂 {gap.join(values)}. {INVALID}" for gap in (" ", ", é ", "\n", "!! | ")]
