@@ -1,52 +1,64 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The root's distribution covers the whole vocabulary. It grows with the corpus, so it stays a table
-and is joined. The tree above it grows level by level from exact counts over all training text,
-and takes the phrases that make up at least `min_probability` of it. A level thus has at most
-1 / `min_probability` nodes at any corpus size, which is what allows it to be broadcast.
+The tree grows level by level from exact counts over all training text. It grows with the corpus,
+so it stays a table, to which the phrases of a text are joined. Only its most frequent phrases are
+broadcast as well, which keeps hot keys out of that join and changes no score.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.suffix_tree import ABSENT, END, Level, Smoothing, SuffixTree
-from staymart.llm.words import AT_WHITE_SPACE, split_words
+from staymart.llm.phrases import PhraseFilter, Tokens
+from staymart.llm.suffix_tree import Smoothing, estimate_tree
 from staymart.llm.workers import Columns, id_and_text, map_blocks
+from staymart.session import settings
 from staymart.sources.scratch import materialize
 
 # Added to the count of every word at the root, and to that of the one unknown word.
 ROOT_SMOOTHING = 0.1
-# Longer words are left to the root, so that the tree is bounded in bytes as well as in nodes.
-MAX_SYMBOL_BYTES = 64
+# Longer phrases are joined however frequent, so that the broadcast is bounded in bytes too.
+MAX_BROADCAST_PHRASE_BYTES = 256
+
+# What each use of a phrase adds to the totals of its text.
+_SUMS = ("known", "log_uses", "lift", "depth")
+# Every step is stored, so its shuffle files can go as soon as it ends.
+_STORED_STEPS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model: the `uses` of each `word`, their sum and number, and the tree."""
+    """A fitted model: the number of tokens and of distinct ones, and the tree's table."""
 
-    vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
-    tree: SuffixTree
+    max_context: int
+    tree: DataFrame
 
-    def root_probability(self, uses: np.ndarray | Column | float):
+    def root_probability(self, uses: Column | float):
         """The probability, without any context, of a token with so many uses in training."""
-        mass = self.train_tokens + ROOT_SMOOTHING * (self.distinct_tokens + 1)
-        return (uses + ROOT_SMOOTHING) / mass
+        return _root_probability(uses, self.train_tokens, self.distinct_tokens)
+
+    def head(self, share: float) -> DataFrame:
+        """The phrases with that share of the training text, at most 1 / `share` of each length."""
+        is_short = F.octet_length("phrase") <= MAX_BROADCAST_PHRASE_BYTES
+        return self.tree.filter((F.col("uses") >= share * self.train_tokens) & is_short)
 
 
 def fit_language_model(
     documents: DataFrame,
     max_context: int = 3,
-    min_probability: float = 1e-6,
     min_count: int = 3,
     smoothing: Smoothing = Smoothing(),
     text_col: str = "text",
@@ -55,104 +67,140 @@ def fit_language_model(
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, then one end. A null
     text is empty, and repeated rows count each time. A phrase is significant from `min_count` uses
-    and a share of `min_probability`; the uses of all others form their context's back-off mass.
+    in a corpus of any size; the uses of all others form their context's back-off mass.
     A model of no texts knows only the unknown token, which it gives probability 1.
     """
-    if not 0 < min_probability <= 1 or not 0 <= smoothing.discount < min_count:
-        raise ValueError("min_probability must be in (0, 1], and the discount below min_count")
-    context = documents.sparkSession.sparkContext
+    if not 0 <= smoothing.discount < min_count:
+        raise ValueError("the discount must be at least 0 and below min_count")
+    spark = documents.sparkSession
     texts = documents.select(F.coalesce(text_col, F.lit("")).alias("text"))
-    counts = map_blocks(texts, _count_words, "word string, uses long")
-    vocabulary = materialize(counts.groupBy("word").agg(F.sum("uses").alias("uses")))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
-    is_significant = F.col("uses") >= max(min_count, math.ceil(min_probability * total))
-    is_symbol = is_significant & (F.octet_length("word") <= MAX_SYMBOL_BYTES)
-    symbols = vocabulary.filter(is_symbol).toArrow().sort_by("word")
-    words = Level(np.arange(len(symbols)), symbols["uses"].to_numpy())
-    tree = SuffixTree(symbols["word"].combine_chunks(), (words,))
-    while len(tree.levels) <= max_context and len(tree.levels[-1].keys):
-        count = partial(_count_extensions, tree=context.broadcast(tree))
-        counts = map_blocks(texts, count, "key long, uses long")
-        found = counts.groupBy("key").agg(F.sum("uses").alias("uses")).filter(is_significant)
-        tree = tree.with_level(*(column.to_numpy() for column in found.toArrow().columns))
-    model = LanguageModel(vocabulary, total, distinct, tree)
-    return replace(model, tree=tree.estimated(model.root_probability(words.counts), smoothing))
+    is_significant = F.col("uses") >= min_count
+
+    def counted(count) -> DataFrame:
+        counts = map_blocks(texts, count, "phrase string, uses long")
+        return counts.groupBy("phrase").agg(F.sum("uses").alias("uses"))
+
+    with settings(spark, _STORED_STEPS):
+        levels = [materialize(counted(_count_words))]
+        total, distinct = levels[0].agg(F.zeroifnull(F.sum("uses")), F.count("*")).first()
+        for length in range(2, max_context + 2):
+            below = spark.sparkContext.broadcast(PhraseFilter.of(levels[-1].filter(is_significant)))
+            found = counted(partial(_count_phrases, length=length, below=below))
+            levels.append(materialize(found.filter(is_significant)))
+            below.unpersist()
+        root = _root_probability(F.col("uses"), total, distinct)
+        tree = materialize(estimate_tree(levels, root, smoothing))
+    return LanguageModel(total, distinct, max_context, tree)
 
 
 def score_texts(
-    documents: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    model: LanguageModel,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    broadcast_share: float = 1e-6,
 ) -> DataFrame:
     """The log10 probability of each whole text, every token taken in its longest retained context.
 
+    Phrases with `broadcast_share` of the training text are looked up in the tasks and all others
+    are joined, with the same result.
+
     Returns one row per input row, also for repeated rows and null ids: the id, `n_tokens`,
     `n_known` (seen in training), `base_score` (by the root alone), `score` and `mean_context`, the
     mean length of the contexts used. A null or empty text is its end alone. Other columns are
     ignored.
     """
-    tree = documents.sparkSession.sparkContext.broadcast(model.tree)
-    walked = map_blocks(
-        id_and_text(documents, id_col, text_col),
-        partial(_walk_texts, tree=tree),
-        "id long, n_tokens long, log_uses double, lift double, depth long, others array<string>",
-    )
-    walked = materialize(
-        walked.withColumns({"row": F.monotonically_increasing_id(), "n_others": F.size("others")})
-    )
-    # Only the words outside the tree are joined, so no frequent word becomes a hot key.
+    if not 0 < broadcast_share <= 1:
+        raise ValueError("broadcast_share must be above 0 and at most 1")
+    spark = documents.sparkSession
+    with settings(spark, _STORED_STEPS):
+        head = _weights(model.head(broadcast_share)).toArrow()
+        depths = pc.count_substring(head["phrase"], " ")
+        levels = [head.filter(pc.equal(depths, n)) for n in range(model.max_context + 1)]
+        walk = partial(
+            _walk_texts,
+            head=spark.sparkContext.broadcast([level.combine_chunks() for level in levels]),
+            in_tree=spark.sparkContext.broadcast(PhraseFilter.of(model.tree)),
+        )
+        walked = map_blocks(
+            id_and_text(documents, id_col, text_col),
+            walk,
+            "id long, n_tokens long, known long, log_uses double, lift double, depth long, "
+            "others array<string>",
+        )
+        walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
     others = (
-        walked.select("row", F.explode("others").alias("word"))
-        .join(model.vocabulary, "word")
+        walked.select("row", F.explode("others").alias("phrase"))
+        .join(_weights(model.tree), "phrase")
         .groupBy("row")
-        .agg(
-            F.count("*").alias("other_known"),
-            F.sum(F.log10(F.col("uses") / ROOT_SMOOTHING + 1)).alias("other_log_uses"),
-        )
+        .agg(*[F.sum(name).alias(f"other_{name}") for name in _SUMS])
     )
-    all_unknown = F.col("n_tokens") * math.log10(model.root_probability(0))
-    base = all_unknown + F.col("log_uses") + F.zeroifnull("other_log_uses")
+    known, log_uses, lift, depth = (F.col(name) + F.zeroifnull(f"other_{name}") for name in _SUMS)
+    base = F.col("n_tokens") * math.log10(model.root_probability(0)) + log_uses
     return walked.join(others, "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
-        (F.col("n_tokens") - F.col("n_others") + F.zeroifnull("other_known")).alias("n_known"),
+        known.alias("n_known"),
         base.alias("base_score"),
-        (base + F.col("lift")).alias("score"),
-        (F.col("depth") / F.col("n_tokens")).alias("mean_context"),
+        (base + lift).alias("score"),
+        (depth / F.col("n_tokens")).alias("mean_context"),
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The tokens of all texts end to end, and the offsets between the texts."""
-    words = split_words(texts, AT_WHITE_SPACE)
-    coded = words.values.dictionary_encode()
-    codes = np.insert(coded.indices.to_numpy(), words.bounds[1:], len(coded.dictionary))
-    names = pa.concat_arrays([coded.dictionary, pa.array([END], coded.dictionary.type)])
-    return pa.DictionaryArray.from_arrays(codes, names), words.bounds + np.arange(len(texts) + 1)
-
-
-def _count_words(block: pa.RecordBatch) -> Iterator[Columns]:
-    tokens, _ = _tokens(block["text"])
-    yield {"word": tokens.dictionary, "uses": np.bincount(tokens.indices.to_numpy())}
+def _root_probability(uses: Column | float, total: int, distinct: int):
+    return (uses + ROOT_SMOOTHING) / (total + ROOT_SMOOTHING * (distinct + 1))
 
 
-def _count_extensions(block: pa.RecordBatch, tree: Broadcast) -> Iterator[Columns]:
-    tokens, _ = _tokens(block["text"])
-    keys, uses = np.unique(tree.value.extensions(tokens), return_counts=True)
-    yield {"key": keys, "uses": uses}
+def _weights(tree: DataFrame) -> DataFrame:
+    """The `_SUMS` of each phrase. `log_uses` is a word's root probability over an unknown one's."""
+    known = F.col("is_word").cast("long")
+    return tree.select(
+        "phrase",
+        known.alias("known"),
+        (known * F.log10(F.col("uses") / ROOT_SMOOTHING + 1)).alias("log_uses"),
+        "lift",
+        F.col("is_state").cast("long").alias("depth"),
+    )
 
 
-def _walk_texts(block: pa.RecordBatch, tree: Broadcast) -> Iterator[Columns]:
-    """Per text, all that the tree knows of its score, and the words that the tree lacks."""
-    tokens, bounds = _tokens(block["text"])
-    symbols, depths, lifts = tree.value.lifts(tokens)
-    # Each symbol's root probability over the unknown word's. `ABSENT` picks the appended 0.
-    log_uses = np.append(np.log10(tree.value.levels[0].counts / ROOT_SMOOTHING + 1), 0)
-    others = np.flatnonzero(symbols == ABSENT)
-    other_words = tokens.take(others).dictionary_decode()
-    yield {
+def _count_words(block: pa.RecordBatch) -> Iterator[Columns]:
+    tokens = Tokens(block["text"])
+    yield {"phrase": tokens.names, "uses": np.bincount(tokens.codes)}
+
+
+def _count_phrases(block: pa.RecordBatch, length: int, below: Broadcast) -> Iterator[Columns]:
+    """The uses of the phrases whose context and suffix may both be significant."""
+    tokens = Tokens(block["text"])
+    *_, (suffixes, _), (_, fits) = tokens.hashes(length)
+    is_listed = below.value.may_hold(suffixes)
+    ends = np.flatnonzero(fits & is_listed & np.roll(is_listed, 1))
+    phrases, uses = tokens.phrases(ends, length).value_counts().flatten()
+    yield {"phrase": phrases, "uses": uses}
+
+
+def _walk_texts(block: pa.RecordBatch, head: Broadcast, in_tree: Broadcast) -> Iterator[Columns]:
+    """Per text, all that the head knows of its score, and the other phrases the tree may hold."""
+    tokens = Tokens(block["text"])
+    sums, may_match, other_ends, others = dict.fromkeys(_SUMS, 0), True, [], []
+    for depth, (hashes, fits) in enumerate(tokens.hashes(len(head.value))):
+        # The tree holds a phrase only together with its suffix.
+        may_match = may_match & fits & in_tree.value.may_hold(hashes)
+        level, ends = head.value[depth], np.flatnonzero(may_match)
+        phrases = tokens.phrases(ends, depth + 1)
+        found = pc.index_in(phrases, value_set=level["phrase"].cast(phrases.type))
+        # A token without a phrase in the head picks the appended 0.
+        places = np.full(len(hashes), -1)
+        places[ends] = found.fill_null(-1).to_numpy()
+        for name in _SUMS:
+            values = np.append(level[name].to_numpy(), 0)[places]
+            sums[name] += np.add.reduceat(values, tokens.bounds[:-1])
+        other_ends.append(ends[places[ends] < 0])
+        others.append(phrases.filter(found.is_null()))
+    ends = np.concatenate(other_ends)
+    order = np.argsort(ends, kind="stable")
+    offsets = np.searchsorted(ends[order], tokens.bounds)
+    yield sums | {
         "id": block["id"],
-        "n_tokens": np.diff(bounds),
-        "log_uses": np.add.reduceat(log_uses[symbols], bounds[:-1]),
-        "lift": np.add.reduceat(lifts, bounds[:-1]),
-        "depth": np.add.reduceat(depths, bounds[:-1]),
-        "others": pa.ListArray.from_arrays(np.searchsorted(others, bounds), other_words),
+        "n_tokens": np.diff(tokens.bounds),
+        "others": pa.ListArray.from_arrays(offsets, pa.concat_arrays(others).take(order)),
     }

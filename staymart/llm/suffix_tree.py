@@ -1,19 +1,22 @@
-"""The nodes of a probabilistic suffix tree (Ron, Singer and Tishby 1996), as flat arrays.
+"""The nodes of a probabilistic suffix tree (Ron, Singer and Tishby 1996), as tables.
 
 Level k lists the significant phrases of k + 1 symbols. A phrase is a transition from the context
 of its first k symbols, and a context for the level above. Every part of a significant phrase is
-significant, so a phrase is named by two nodes of the level below: its context and its suffix.
+significant, and every suffix of a retained context is retained. A token's log probability in its
+longest context is thus a sum of steps, each from one context to the next longer one.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from staymart.operators.frames import stack
+from staymart.sources.scratch import materialize
 
 # The token that ends a text and stands before the next. No word is empty.
 END = ""
-ABSENT = -1
 
 
 @dataclass(frozen=True)
@@ -30,101 +33,66 @@ class Smoothing:
     divergence: float = 2.0
 
 
-@dataclass(frozen=True)
-class Level:
-    """Phrases of one length. `keys` is context * (size of the level below) + suffix."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-
-
-@dataclass(frozen=True)
-class States:
-    """The contexts of one length, in log10.
+def estimate_tree(levels: Sequence[DataFrame], root: Column, smoothing: Smoothing) -> DataFrame:
+    """Every word, retained context and transition from one, with what each use adds to a score.
 
-    `lifts` is each transition's probability over that of its symbol at the root. Any other symbol
-    has its probability in the shorter context times the context's `back_offs`.
+    The levels have `phrase` and `uses`, and `root` is the probability of a word in the first.
+    The result adds `is_word`, `is_state` (a retained context) and `lift`, in log10. A state's lift
+    holds its back-off, which the lift of each of its transitions takes back.
     """
-
-    is_retained: np.ndarray
-    back_offs: np.ndarray
-    lifts: np.ndarray
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """The significant words and phrases and, once estimated, the states made of them."""
-
-    symbols: pa.Array
-    levels: tuple[Level, ...]
-    states: tuple[States, ...] = ()
-
-    def with_level(self, keys: np.ndarray, counts: np.ndarray) -> "SuffixTree":
-        """The tree with the significant ones among its `extensions`."""
-        order = np.argsort(keys)
-        return replace(self, levels=(*self.levels, Level(keys[order], counts[order])))
-
-    def estimated(self, root: np.ndarray, smoothing: Smoothing) -> "SuffixTree":
-        """The tree with its states, given each symbol's probability in the empty context."""
-        states, suffixes, shorter = [], [], root
-        for below, level in zip(self.levels, self.levels[1:]):
-            context, suffix = np.divmod(level.keys, len(below.keys))
-            shorter, root = shorter[suffix], root[suffix]
-            own = level.counts - smoothing.discount + smoothing.prior * shorter
-            own /= below.counts[context] + smoothing.prior
-            listed, own_mass, shorter_mass, divergence = (
-                np.bincount(context, weights, len(below.keys))
-                for weights in (None, own, shorter, own * np.log(own / shorter))
-            )
-            back_off = (1 - own_mass) / (1 - shorter_mass)
-            evidence = below.counts * (divergence + (1 - own_mass) * np.log(back_off))
-            is_retained = (listed > 0) & (evidence >= smoothing.divergence * listed)
-            states.append(States(is_retained, np.log10(back_off), np.log10(own / root)))
-            suffixes.append(suffix)
-            shorter = own
-        for depth in range(len(states) - 1, 0, -1):
-            states[depth - 1].is_retained[suffixes[depth - 1][states[depth].is_retained]] = True
-        return replace(self, states=tuple(states))
-
-    def extensions(self, tokens: pa.DictionaryArray) -> np.ndarray:
-        """The key of each occurrence of a phrase that might be significant on the next level."""
-        keys = self._walk(tokens)[1]
-        return keys[keys != ABSENT]
-
-    def lifts(self, tokens: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its symbol, the length of its longest retained context, and its lift there."""
-        nodes = self._walk(tokens)[0]
-        depths, lifts = np.zeros(len(tokens), np.int64), np.zeros(len(tokens))
-        for states, below, phrases in zip(self.states, nodes, nodes[1:]):
-            contexts = np.roll(below, 1)
-            places = np.flatnonzero(contexts != ABSENT)
-            places = places[states.is_retained[contexts[places]]]
-            depths[places] += 1
-            lifts[places] += states.back_offs[contexts[places]]
-            listed = places[phrases[places] != ABSENT]
-            lifts[listed] = states.lifts[phrases[listed]]
-        return nodes[0], depths, lifts
-
-    def _walk(self, tokens: pa.DictionaryArray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Per level, the node that ends at each token; and the keys for one more level.
-
-        The tokens are those of whole texts, so the last is an end and stands before the first.
-        """
-        codes = tokens.indices.to_numpy()
-        is_first = np.roll(codes == tokens.dictionary.index(END).as_py(), 1)
-        nodes = [_places(tokens.dictionary, self.symbols)[codes]]
-        while True:
-            suffix, context = nodes[-1], np.roll(nodes[-1], 1)
-            is_known = (suffix != ABSENT) & (context != ABSENT)
-            if len(nodes) > 1:
-                is_known &= ~is_first
-            size = len(self.levels[len(nodes) - 1].keys)
-            keys = np.where(is_known, context * size + suffix, ABSENT)
-            if len(nodes) == len(self.levels):
-                return nodes, keys
-            nodes.append(_places(pa.array(keys), pa.array(self.levels[len(nodes)].keys)))
-
-
-def _places(values: pa.Array, listed: pa.Array) -> np.ndarray:
-    found = pc.index_in(values, value_set=listed.cast(values.type))
-    return found.fill_null(ABSENT).to_numpy().astype(np.int64)
+    words = levels[0].withColumns(
+        {"is_word": F.lit(True), "is_state": F.lit(False), "lift": F.lit(0.0)}
+    )
+    if len(levels) == 1:
+        return words
+    estimated = [levels[0].withColumn("own", root)]
+    for depth, level in enumerate(levels[1:], 1):
+        estimated.append(_transitions(level, estimated[-1], depth, smoothing))
+    transitions = stack(estimated[1:])
+    states = _retained_states(transitions, len(levels) - 1, smoothing)
+    step = F.log10(F.col("own") / F.col("shorter") / F.col("back_off"))
+    steps = transitions.join(states.select("context", "back_off"), "context")
+    steps = materialize(steps.select("phrase", "uses", step.alias("lift")))
+    back_offs = states.select(
+        F.col("context").alias("phrase"),
+        F.col("context_uses").alias("uses"),
+        F.lit(True).alias("is_state"),
+        F.log10("back_off").alias("lift"),
+    )
+    flags = [(F.count_if(name) > 0).alias(name) for name in ("is_word", "is_state")]
+    return (
+        stack([words, steps, back_offs])
+        .groupBy("phrase", "uses")
+        .agg(*flags, F.sum("lift").alias("lift"))
+    )
+
+
+def _transitions(level: DataFrame, below: DataFrame, depth: int, smoothing: Smoothing) -> DataFrame:
+    """The probability of each phrase's last symbol in its `own` context and the `shorter` one."""
+    suffixes = below.select(F.col("phrase").alias("suffix"), F.col("own").alias("shorter"))
+    contexts = below.select(F.col("phrase").alias("context"), F.col("uses").alias("context_uses"))
+    # Each join is stored, so that the phrases around one frequent word are split over tasks.
+    linked = level.withColumn("suffix", F.substring_index("phrase", " ", -depth))
+    linked = materialize(linked.join(suffixes, "suffix").drop("suffix"))
+    own = F.col("uses") - smoothing.discount + smoothing.prior * F.col("shorter")
+    return materialize(
+        linked.withColumn("context", F.substring_index("phrase", " ", depth))
+        .join(contexts, "context")
+        .withColumn("own", own / (F.col("context_uses") + smoothing.prior))
+    )
+
+
+def _retained_states(transitions: DataFrame, max_context: int, smoothing: Smoothing) -> DataFrame:
+    """The contexts that diverge from their shorter ones, and all their suffixes."""
+    own, shorter, rest = F.col("own"), F.col("shorter"), 1 - F.sum("own")
+    back_off = rest / (1 - F.sum(shorter))
+    divergence = F.sum(own * F.log(own / shorter)) + rest * F.log(back_off)
+    diverges = F.col("context_uses") * divergence >= smoothing.divergence * F.count("*")
+    contexts = materialize(
+        transitions.groupBy("context", "context_uses").agg(
+            back_off.alias("back_off"), diverges.alias("diverges")
+        )
+    )
+    suffixes = [F.substring_index("context", " ", -n) for n in range(1, max_context + 1)]
+    needed = contexts.filter("diverges").select(F.explode(F.array(*suffixes)).alias("context"))
+    return materialize(contexts.join(needed.distinct(), "context", "left_semi"))

@@ -7,7 +7,7 @@ from functools import cache
 
 import pytest
 
-from staymart.llm import jobs
+from staymart.llm import jobs, phrases
 from staymart.llm.language_model import fit_language_model, score_texts
 from staymart.llm.suffix_tree import END, Smoothing
 from tests.helpers import assert_same_rows, rows
@@ -106,10 +106,26 @@ def test_a_longer_context_is_retained_only_where_it_tells_more(spark):
     assert usual.mean_context == (1 + 1 + 2 + 1) / 4
 
 
-def test_a_level_never_exceeds_its_bound(spark):
-    model = fit_language_model(table(spark, odd_documents()), min_probability=0.02)
+def test_the_broadcast_is_bounded_and_a_full_filter_changes_no_score(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "MAX_FILTER_SLOTS", 1)
+    documents = odd_documents() + [(n, f"a {'long' * 100} word") for n in range(3)]
+    df, plain = table(spark, documents), PlainModel([text for _, text in documents])
+    model = fit_language_model(df)
     assert model.distinct_tokens > 1000
-    assert all(len(level.keys) <= 50 for level in model.tree.levels)
+    levels = Counter(row.phrase.count(" ") for row in model.head(0.02).collect())
+    assert 0 < max(levels.values()) <= 50
+    found = rows(score_texts(df, model, broadcast_share=0.02))
+    assert_same_rows(found, [(doc_id, *plain.score(text)) for doc_id, text in documents])
+
+
+def test_three_uses_make_a_context_among_millions_of_tokens(spark):
+    texts = ["a x b", "c x d"] * 3 + ["z " * 100_000] * 31
+    model = fit_language_model(table(spark, list(enumerate(texts))))
+    asked = table(spark, [(1, "a x b"), (2, "b x a")])
+    seen, backwards = score_texts(asked, model).orderBy("doc_id").collect()
+    assert model.train_tokens > 3_000_000
+    assert seen.mean_context >= 1
+    assert seen.score > backwards.score + 10
 
 
 def test_empty_tables(spark):
