@@ -4,7 +4,8 @@ The pages of a host are merged into one tree, by grouping their elements on a ha
 from the root. An element's presentation matters as much as the styles of its children vary over
 the pages, and its content as little as it repeats; both are entropies, which Spark computes by
 plain aggregation however many pages a host has. Each page then loses the branches of low
-importance. Only hashes are shuffled to build the trees, and the HTML is parsed twice instead.
+importance. Only hashes are shuffled to build the trees, and the HTML is parsed twice instead, or
+three times where a host's template is too large to hand to each of its pages.
 """
 
 from collections import defaultdict
@@ -19,10 +20,14 @@ from staymart.llm.main_text import Importance, main_blocks
 from staymart.llm.markup import Page, short_hash
 from staymart.llm.url_filter import url_host
 from staymart.llm.workers import Columns, map_blocks
+from staymart.operators.frames import stack
+from staymart.operators.skew import MAX_GROUP_ROWS
 from staymart.sources.scratch import materialize
 
 # The share of an element's importance that comes from below it, per style that it has.
 ATTENUATION = 0.9
+# Up to this size a template goes whole to each page. Above it, a page is joined to its own nodes.
+SMALL_TEMPLATE_NODES = 1_000
 
 _FEATURES = "site long, node long, parent long, depth int, feature long, chars long"
 
@@ -30,7 +35,6 @@ _FEATURES = "site long, node long, parent long, depth int, feature long, chars l
 def extract_main_text(
     pages: DataFrame,
     threshold: float = 0.4,
-    min_page_share: float = 0.01,
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
@@ -39,36 +43,29 @@ def extract_main_text(
 
     Character references are decoded, and white space in a block becomes one space. A branch goes
     if its importance is below `threshold` times that of the page's main text, or if the markup
-    declares it a menu, advert, form, comment or the like. See `site_style_trees` for the share.
+    declares it a menu, advert, form, comment or the like.
 
     Returns one row per input row, also for repeated rows and null ids: the id, the URL and `text`,
     which is empty for null or empty HTML. A page alone on its host, or without a host, is judged
     by its markup and links alone. Other columns are ignored.
     """
-    trees = site_style_trees(pages, min_page_share, url_col, html_col)
-    is_low = F.least("branch", "content") < threshold
-    low_nodes = F.collect_list(F.struct("node", "branch", "content")).alias("low_nodes")
-    templates = materialize(trees.filter(is_low).groupBy("site").agg(low_nodes))
+    trees = site_style_trees(pages, url_col, html_col)
+    low = materialize(trees.filter(F.least("branch", "content") < threshold).drop("presentation"))
     sited = _with_site(pages, url_col, html_col, F.col(id_col).cast("long").alias("id"))
     texts = map_blocks(
-        sited.join(templates, "site", "left"),
+        _with_low_nodes(sited, low),
         partial(_clean_pages, threshold=threshold),
         "id long, url string, text string",
     )
     return texts.toDF(id_col, url_col, "text")
 
 
-def site_style_trees(
-    pages: DataFrame, min_page_share: float = 0.01, url_col: str = "url", html_col: str = "html"
-) -> DataFrame:
+def site_style_trees(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The nodes of each site's template, with the importance of their `branch` and own `content`.
 
-    A node belongs to the template if two pages, and `min_page_share` of the site's pages, have it.
-    A template is thus at most 1 / `min_page_share` times the size of the site's mean page. All
-    other nodes are particular to their pages, and have importance 1.
+    A node belongs to the template if two pages have it, however many the site has. All other nodes
+    are particular to their pages, and have importance 1.
     """
-    if not 0 < min_page_share <= 1:
-        raise ValueError("min_page_share must be above 0 and at most 1")
     sited = _with_site(pages, url_col, html_col).filter(F.isnotnull("site")).drop("url")
     uses, chars = F.col("uses"), F.col("chars")
     style_uses = F.when(chars.isNull(), uses)
@@ -86,24 +83,71 @@ def site_style_trees(
         )
         .filter(F.col("pages") > 1)
     )
-    sites = nodes.filter(F.isnull("parent")).select("site", F.col("pages").alias("site_pages"))
     # To the base of the page count, the first is the entropy of the styles, and the second one
     # minus the mean entropy with which each block of text is spread over the pages.
     presentation = 1 - F.col("style_sharing") / F.log("pages")
     content = 1 - F.zeroifnull("text_sharing") / F.log("pages")
-    described = F.struct(
-        *("node", "parent", "depth", "styles", "volume"),
+    described = nodes.select(
+        *("site", "node", "parent", "depth", "styles", "volume"),
         presentation.alias("presentation"),
         content.alias("content"),
     )
-    templates = (
-        nodes.join(sites, "site")
-        .filter(F.col("pages") >= min_page_share * F.col("site_pages"))
-        .groupBy("site")
-        .agg(F.collect_list(described).alias("nodes"))
+    return _with_branches(described).select("site", "node", "presentation", "content", "branch")
+
+
+def _with_branches(nodes: DataFrame) -> DataFrame:
+    """Add `branch`, band by band from the leaves up. Each band hands its totals to the next."""
+    schema = (
+        "site long, node long, parent long, depth int, volume long, "
+        "presentation double, content double, branch double"
     )
-    schema = "site long, node long, presentation double, content double, branch double"
-    return map_blocks(templates, _composite_importance, schema)
+    done = []
+    for top, bottom in _depth_bands(nodes):
+        band = nodes.filter(F.col("depth").between(top, bottom))
+        if done:
+            children = done[-1].filter(F.col("depth") == bottom + 1)
+            totals = children.groupBy("site", F.col("parent").alias("node")).agg(
+                F.sum("volume").alias("volume_below"),
+                F.sum(F.col("volume") * F.col("branch")).alias("mass_below"),
+            )
+            band = band.join(totals, ["site", "node"], "left")
+        node = F.struct(*band.drop("site").columns)
+        if top == bottom:
+            groups = band.select("site", F.array(node).alias("nodes"))
+        else:
+            groups = band.groupBy("site").agg(F.collect_list(node).alias("nodes"))
+        done.append(materialize(map_blocks(groups, _composite_importance, schema)))
+    return stack(done)
+
+
+def _depth_bands(nodes: DataFrame) -> list[tuple[int, int]]:
+    """Ranges of depths, deepest first: a single depth, or several in which every site is small."""
+    widths = nodes.groupBy("site", "depth").count().groupBy("depth").agg(F.max("count"))
+    bands, room = [], 0
+    for depth, width in sorted(widths.collect(), reverse=True):
+        if width > room:
+            bands.append((depth, depth))
+            room = MAX_GROUP_ROWS
+        bands[-1] = depth, bands[-1][1]
+        room -= width
+    return bands or [(1, 1)]
+
+
+def _with_low_nodes(pages: DataFrame, low: DataFrame) -> DataFrame:
+    """Add `low_nodes`: all that the site has in `low` or, with a `digest`, those of this page."""
+    low_nodes = F.collect_list(F.struct("node", "branch", "content")).alias("low_nodes")
+    large = materialize(low.groupBy("site").count().filter(F.col("count") > SMALL_TEMPLATE_NODES))
+    small = low.join(large, "site", "left_anti").groupBy("site").agg(low_nodes)
+    templates = materialize(stack([small, large]))
+    of_small = pages.join(templates, "site", "left").filter(F.isnull("count")).drop("count")
+    of_small = of_small.withColumn("digest", F.lit(None).cast("string"))
+    if large.isEmpty():
+        return of_small
+    of_large = pages.join(large, "site", "left_semi").withColumn("digest", F.sha2("html", 256))
+    keys = map_blocks(of_large, _page_nodes, "site long, digest string, node long")
+    found = materialize(materialize(keys.distinct()).join(low, ["site", "node"]))
+    own = materialize(found.groupBy("site", "digest").agg(low_nodes))
+    return stack([of_small, of_large.join(own, ["site", "digest"], "left")])
 
 
 def _with_site(pages: DataFrame, url_col: str, html_col: str, *others) -> DataFrame:
@@ -134,14 +178,25 @@ def _page_features(block: pa.RecordBatch) -> Iterator[Columns]:
     yield dict(zip(("site", "node", "parent", "depth", "feature", "chars"), map(list, zip(*rows))))
 
 
+def _page_nodes(block: pa.RecordBatch) -> Iterator[Columns]:
+    """One row per page and node."""
+    owners, nodes = [], []
+    for row, (site, html) in enumerate(zip(block["site"].to_pylist(), block["html"].to_pylist())):
+        keys = {element.key for element in Page(html, site).elements}
+        owners += [row] * len(keys)
+        nodes += keys
+    yield {name: block[name].take(owners) for name in ("site", "digest")} | {"node": nodes}
+
+
 def _composite_importance(block: pa.RecordBatch) -> Iterator[Columns]:
     """From the leaves up, blend each node's presentation with its parts, weighed by their text."""
     rows = []
     for site, nodes in zip(block["site"].to_pylist(), block["nodes"].to_pylist()):
         volumes, masses = defaultdict(int), defaultdict(float)
         for node in sorted(nodes, key=lambda node: (-node["depth"], node["node"])):
-            volume = volumes[node["node"]] + node["volume"]
+            volume = volumes[node["node"]] + node["volume"] + (node.get("volume_below") or 0)
             mass = masses[node["node"]] + node["volume"] * node["content"]
+            mass += node.get("mass_below") or 0
             from_below = ATTENUATION ** node["styles"]
             branch = (1 - from_below) * node["presentation"]
             branch += from_below * (mass / volume if volume else 1)
@@ -154,9 +209,10 @@ def _composite_importance(block: pa.RecordBatch) -> Iterator[Columns]:
 def _clean_pages(block: pa.RecordBatch, threshold: float) -> Iterator[Columns]:
     texts, templates = [], {}
     for row, (site, html) in enumerate(zip(block["site"].to_pylist(), block["html"].to_pylist())):
-        if site not in templates:
+        key = site, block["digest"][row].as_py()
+        if key not in templates:
             listed = block["low_nodes"][row].as_py() or []
-            templates[site] = {n["node"]: Importance(n["branch"], n["content"]) for n in listed}
-        kept = main_blocks(Page(html, site or 0), templates[site], threshold)
+            templates[key] = {n["node"]: Importance(n["branch"], n["content"]) for n in listed}
+        kept = main_blocks(Page(html, site or 0), templates[key], threshold)
         texts.append("\n".join(kept))
     yield {"id": block["id"], "url": block["url"], "text": texts}

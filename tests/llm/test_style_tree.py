@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from staymart.llm import jobs
+from staymart.llm import jobs, style_tree
 from staymart.llm.main_text import main_blocks
 from staymart.llm.markup import Page
 from staymart.llm.style_tree import extract_main_text, site_style_trees
@@ -50,6 +50,24 @@ def test_entropy_alone_removes_a_template_but_not_from_another_host(spark):
     assert found == {n: "\n".join(article(n)) for n in range(3, 15)}
 
 
+def test_a_small_section_of_a_large_host_loses_its_template(spark):
+    pages = [(n, f"http://one.test/{n}", unmarked_page(n)) for n in range(3, 15)]
+    pages += [(n, f"http://one.test/{n}", f"<main>{line(n, 8)}</main>") for n in range(100, 1400)]
+    found = dict(rows(extract_main_text(table(spark, pages, PAGES)).drop("url")))
+    assert [found[n] for n in range(3, 15)] == ["\n".join(article(n)) for n in range(3, 15)]
+
+
+def test_a_tree_too_large_for_one_row_gives_the_same_result(spark, monkeypatch):
+    pages = [(n, f"http://one.test/{n}", unmarked_page(n)) for n in [3, *range(3, 15)]]
+    pages += [(None, None, "<p>alone"), *[(20, "http://two.test/", "<p>copy")] * 2]
+    df = table(spark, pages, PAGES)
+    trees, texts = rows(site_style_trees(df)), rows(extract_main_text(df))
+    monkeypatch.setattr(style_tree, "MAX_GROUP_ROWS", 4)
+    monkeypatch.setattr(style_tree, "SMALL_TEMPLATE_NODES", 1)
+    assert_same_rows(rows(site_style_trees(df)), trees)
+    assert_same_rows(rows(extract_main_text(df)), texts)
+
+
 def test_importance_is_the_entropy_of_styles_and_of_texts(spark):
     bodies = ["same<ul></ul>", "same<ul></ul>", "same<ol></ol>", "same<ol></ol>"]
     pages = table(spark, [(n, "http://a.test/", body) for n, body in enumerate(bodies)], PAGES)
