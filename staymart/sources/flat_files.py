@@ -11,11 +11,12 @@ from staymart.functions.inference import narrowest_type
 from staymart.functions.nulls import MISSING_TOKENS, null_if_missing
 from staymart.functions.numbers import parse_as
 from staymart.sources import filesystem
+from staymart.sources.csv_splits import split_records
 from staymart.sources.tables import require_replaceable
 
 # One task parses a file up to this size sooner than many can find out whether it splits.
 LARGE_FILE_BYTES = 128 * 1024 * 1024
-# Quoted line breaks make a CSV file unsplittable, so outputs are cut into files of this size.
+# Quoted line breaks make a CSV file costly to split, so outputs are cut into files of this size.
 _RECORDS_PER_FILE = 1_000_000
 _CSV_FORM = {"header": True, "escape": '"'}
 # Spark reads a quoted empty field as null unless null goes by a spelling that no text has.
@@ -55,10 +56,22 @@ def read_csv(
 def read_csv_fields(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or a folder of them with the same header, as text.
 
-    Large files are parsed by many tasks, unless a quoted field in them holds a line break.
+    Large files are parsed by many tasks, also where a quoted field in them holds a line break.
     """
-    options = _READ_OPTIONS | {"multiLine": not _can_split(spark, path), "enforceSchema": False}
-    return spark.read.options(**options).csv(path)
+    reader = spark.read.options(**_READ_OPTIONS, enforceSchema=False)
+    if not _has_large_file(spark, path):
+        return reader.csv(path)
+    if _lines_are_records(spark, path):
+        return reader.csv(path, multiLine=False)
+    unsplit, records = reader.csv(path), split_records(spark, path)
+    schema = ", ".join(f"_{n} string" for n in range(len(unsplit.columns)))
+    parsed = records.withColumn("fields", F.from_csv("record", schema, _READ_OPTIONS))
+    is_header = F.col("record_no") == 0
+    headers = parsed.filter(is_header).select("fields", F.col("record").contains("\r").alias("cr"))
+    # Spark's reader is left to judge headers that differ, and lines that end in a lone CR.
+    if [header.cr for header in headers.distinct().take(2)] != [False]:
+        return unsplit
+    return parsed.filter(~is_header).select("fields.*").toDF(*unsplit.columns)
 
 
 def with_types(
@@ -86,12 +99,16 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path, ignoreNullFields=False)
 
 
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is worth splitting and, by a scan that splits too, every line is whole."""
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether some file is worth splitting."""
     if filesystem.size(spark, path) <= LARGE_FILE_BYTES:
         return False
-    if spark.read.load(path, "binaryFile").filter(F.col("length") > LARGE_FILE_BYTES).isEmpty():
-        return False
+    files = spark.read.load(path, "binaryFile")
+    return not files.filter(F.col("length") > LARGE_FILE_BYTES).isEmpty()
+
+
+def _lines_are_records(spark: SparkSession, path: str) -> bool:
+    """Whether every line is a whole record, by a scan that splits too."""
     line = F.col("value")
     is_plain = ~line.contains('"') & ~line.contains("\r")
     lines = spark.read.text(path, lineSep="\n")

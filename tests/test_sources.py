@@ -161,21 +161,35 @@ def test_columns_without_a_declared_type_get_the_narrowest(spark, tmp_path):
     assert_same_rows(profile.select("column_name", "stored_type").collect(), expected)
 
 
-@pytest.mark.parametrize("name, can_split", [('a ""b"", c', True), ("two\nlines", False)])
-def test_a_large_staging_file_is_split_unless_a_field_has_a_line_break(
-    spark, tmp_path, monkeypatch, name, can_split
-):
+@pytest.mark.parametrize("name", ['a ""b"", c', "two\nlines"])
+def test_a_large_staging_file_is_split(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(flat_files, "LARGE_FILE_BYTES", 10_000)
     path, store = tmp_path / "tourism_data.csv", FolderStore(spark, str(tmp_path / "staged"))
     path.write_text("year,country\n" + "".join(f'{n},"{name}"\n' for n in range(1, 5_001)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         tasks = flat_files.read_csv_fields(spark, str(path)).select(F.spark_partition_id())
-        assert (tasks.distinct().count() >= 8) == can_split
+        assert tasks.distinct().count() >= 8
         loading.stage_csv_folder(spark, str(tmp_path), store.folder)
     expected = [(n, name.replace('""', '"'), n) for n in range(1, 5_001)]
     assert_same_rows(store.read("tourism_data").collect(), expected)
 
 
+def test_split_files_give_the_fields_of_whole_ones(spark, tmp_path, monkeypatch):
+    # Made up for the test: lines that look like records, stray quotes, a field over several splits.
+    fields = ['"a\n\n1,b,c\n"', '5" disk', '""', "", '"\n""\n,"', '"é\r\n"","""', '",\n"', " x "]
+    records = [f"{n},{fields[n % 8]},{fields[n // 8 % 8]}" for n in range(400)]
+    records[200:200] = ["", '400,"' + "1,long,field\n" * 500 + '",end']
+    for name, end in (("lf.csv", "\n"), ("crlf.csv", "\r\n")):
+        (tmp_path / name).write_bytes(end.join(["\ufeffid,a.b,c", *records]).encode())
+    whole = flat_files.read_csv_fields(spark, str(tmp_path))
+    monkeypatch.setattr(flat_files, "LARGE_FILE_BYTES", 1_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        split = flat_files.read_csv_fields(spark, str(tmp_path))
+        assert split.select(F.spark_partition_id()).distinct().count() >= 8
+    assert (split.columns, split.count()) == (whole.columns, 802)
+    assert_same_rows(rows(split), rows(whole))
+
+
 def test_staging_skips_a_missing_file_and_numbers_rows_in_file_order(spark, tmp_path, caplog):
     store = FolderStore(spark, str(tmp_path / "staged"))
     store.replace("weather_data", frame(spark, "weather_data", [{"country": "kept"}]))
