@@ -1,14 +1,15 @@
 """Score texts with a probabilistic suffix tree over words.
 
 The tree grows level by level from exact counts over all training text. It grows with the corpus,
-so it stays a table, to which the phrases of a text are joined. Only its most frequent phrases are
-broadcast as well, which keeps hot keys out of that join and changes no score.
+so it stays a table, in which the phrases of a text are looked up shard by shard. Only its most
+frequent phrases are broadcast as well, which spares most lookups and changes no score.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,43 +18,54 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.phrases import PhraseFilter, Tokens
-from staymart.llm.suffix_tree import Smoothing, estimate_tree
-from staymart.llm.workers import Columns, id_and_text, map_blocks
+from staymart.llm import packets, phrases, vocabulary
+from staymart.llm.packets import PACKETS, Block, Deal
+from staymart.llm.phrases import PhraseFilter, Tokens, comparable
+from staymart.llm.suffix_tree import WORD_BYTES, Smoothing, estimate_tree
+from staymart.llm.workers import Columns, id_and_text, map_blocks, map_groups
+from staymart.operators.frames import stack
 from staymart.session import settings
-from staymart.sources.scratch import materialize
+from staymart.sources.scratch import Store, materialize, working_tables
 
 # Added to the count of every word at the root, and to that of the one unknown word.
 ROOT_SMOOTHING = 0.1
-# Longer phrases are joined however frequent, so that the broadcast is bounded in bytes too.
-MAX_BROADCAST_PHRASE_BYTES = 256
+# Texts are scored a part at a time, so that the disks hold the lookups of one part only.
+SCORING_PARTS = 6
+MIN_PART_TOKENS = 4_000_000
+# Only for sizing shards and parts, which is done before the tokens are counted.
+_BYTES_PER_TOKEN = 6
 
-# What each use of a phrase adds to the totals of its text.
-_SUMS = ("known", "log_uses", "lift", "depth")
+_TOTALS = "id long, n_tokens long, n_known long, log_uses double, lift double, depth long"
 # Every step is stored, so its shuffle files can go as soon as it ends.
 _STORED_STEPS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
 }
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model: the number of tokens and of distinct ones, and the tree's table."""
+    """A fitted model: the number of tokens and of distinct ones, and its two tables."""
 
     train_tokens: int
     distinct_tokens: int
     max_context: int
     tree: DataFrame
+    words: DataFrame
 
     def root_probability(self, uses: Column | float):
         """The probability, without any context, of a token with so many uses in training."""
         return _root_probability(uses, self.train_tokens, self.distinct_tokens)
 
-    def head(self, share: float) -> DataFrame:
+    def frequent(self, share: float) -> DataFrame:
         """The phrases with that share of the training text, at most 1 / `share` of each length."""
-        is_short = F.octet_length("phrase") <= MAX_BROADCAST_PHRASE_BYTES
-        return self.tree.filter((F.col("uses") >= share * self.train_tokens) & is_short)
+        return self.tree.filter(F.col("uses") >= share * self.train_tokens)
+
+    def head(self, share: float) -> DataFrame:
+        """The `frequent` phrases, each with its text as `phrase`."""
+        return vocabulary.spell(self.frequent(share), self.words)
 
 
 def fit_language_model(
@@ -73,24 +85,23 @@ def fit_language_model(
     if not 0 <= smoothing.discount < min_count:
         raise ValueError("the discount must be at least 0 and below min_count")
     spark = documents.sparkSession
-    texts = documents.select(F.coalesce(text_col, F.lit("")).alias("text"))
-    is_significant = F.col("uses") >= min_count
-
-    def counted(count) -> DataFrame:
-        counts = map_blocks(texts, count, "phrase string, uses long")
-        return counts.groupBy("phrase").agg(F.sum("uses").alias("uses"))
-
-    with settings(spark, _STORED_STEPS):
-        levels = [materialize(counted(_count_words))]
-        total, distinct = levels[0].agg(F.zeroifnull(F.sum("uses")), F.count("*")).first()
-        for length in range(2, max_context + 2):
-            below = spark.sparkContext.broadcast(PhraseFilter.of(levels[-1].filter(is_significant)))
-            found = counted(partial(_count_phrases, length=length, below=below))
-            levels.append(materialize(found.filter(is_significant)))
-            below.unpersist()
+    texts = documents.select(F.lit(0).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    with settings(spark, _STORED_STEPS), working_tables(spark) as store:
+        shards = packets.shard_count(spark, _estimated_tokens(texts))
+        with working_tables(spark) as store_texts:
+            words, numbered = _number_texts(texts, min_count, shards, store_texts)
+            levels = [vocabulary.keyed_words(words).drop("word")]
+            for length in range(2, max_context + 2):
+                # The numbers themselves tell which single words are significant.
+                listed = PhraseFilter.of(levels[-1], length - 1) if length > 2 else None
+                below = spark.sparkContext.broadcast(listed)
+                found = phrases.count_phrases(numbered, length, min_count, below, shards)
+                levels.append(store(found))
+                below.destroy()
+        total, distinct = words.agg(F.zeroifnull(F.sum("uses")), F.count("*")).first()
         root = _root_probability(F.col("uses"), total, distinct)
-        tree = materialize(estimate_tree(levels, root, smoothing))
-    return LanguageModel(total, distinct, max_context, tree)
+        tree = materialize(estimate_tree(levels, root, smoothing, store))
+    return LanguageModel(total, distinct, max_context, tree, words)
 
 
 def score_texts(
@@ -103,7 +114,7 @@ def score_texts(
     """The log10 probability of each whole text, every token taken in its longest retained context.
 
     Phrases with `broadcast_share` of the training text are looked up in the tasks and all others
-    are joined, with the same result.
+    in the shards of the tree, with the same result.
 
     Returns one row per input row, also for repeated rows and null ids: the id, `n_tokens`,
     `n_known` (seen in training), `base_score` (by the root alone), `score` and `mean_context`, the
@@ -112,38 +123,35 @@ def score_texts(
     """
     if not 0 < broadcast_share <= 1:
         raise ValueError("broadcast_share must be above 0 and at most 1")
-    spark = documents.sparkSession
-    with settings(spark, _STORED_STEPS):
-        head = _weights(model.head(broadcast_share)).toArrow()
-        depths = pc.count_substring(head["phrase"], " ")
-        levels = [head.filter(pc.equal(depths, n)) for n in range(model.max_context + 1)]
-        walk = partial(
-            _walk_texts,
-            head=spark.sparkContext.broadcast([level.combine_chunks() for level in levels]),
-            in_tree=spark.sparkContext.broadcast(PhraseFilter.of(model.tree)),
-        )
-        walked = map_blocks(
-            id_and_text(documents, id_col, text_col),
-            walk,
-            "id long, n_tokens long, known long, log_uses double, lift double, depth long, "
-            "others array<string>",
-        )
-        walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
-    others = (
-        walked.select("row", F.explode("others").alias("phrase"))
-        .join(_weights(model.tree), "phrase")
-        .groupBy("row")
-        .agg(*[F.sum(name).alias(f"other_{name}") for name in _SUMS])
-    )
-    known, log_uses, lift, depth = (F.col(name) + F.zeroifnull(f"other_{name}") for name in _SUMS)
-    base = F.col("n_tokens") * math.log10(model.root_probability(0)) + log_uses
-    return walked.join(others, "row", "left").select(
+    spark, length = documents.sparkSession, model.max_context + 1
+    texts = id_and_text(documents, id_col, text_col)
+    with settings(spark, _STORED_STEPS), working_tables(spark) as store:
+        tokens = _estimated_tokens(texts)
+        parts = min(SCORING_PARTS, max(tokens // MIN_PART_TOKENS, 1))
+        entries = tokens // parts + max(model.tree.count(), model.distinct_tokens)
+        shards = packets.shard_count(spark, entries)
+        split = store(vocabulary.split_texts(texts, shards))
+        words = store(vocabulary.word_packets(model.words, shards))
+        nodes = model.tree.select(phrases.padded_key(length), "is_state", "lift")
+        tree = store(map_blocks(nodes, partial(_deal_tree, length=length, shards=shards), PACKETS))
+        head = spark.sparkContext.broadcast(_head_levels(model, broadcast_share))
+        in_tree = spark.sparkContext.broadcast(PhraseFilter.of(model.tree, length))
+        walk = partial(_walk_texts, head=head, in_tree=in_tree, shards=shards)
+        totals = []
+        for part in _parts(split, parts):
+            asked = stack([vocabulary.map_numbered(part, words, walk), tree])
+            answered = map_groups(asked, "shard", partial(_answer, length=length), PACKETS)
+            totals.append(materialize(map_groups(answered, "block", _add_answers, _TOTALS)))
+        head.destroy()
+        in_tree.destroy()
+    base = F.col("n_tokens") * math.log10(model.root_probability(0)) + F.col("log_uses")
+    return stack(totals).select(
         F.col("id").alias(id_col),
         "n_tokens",
-        known.alias("n_known"),
+        "n_known",
         base.alias("base_score"),
-        (base + lift).alias("score"),
-        (depth / F.col("n_tokens")).alias("mean_context"),
+        (base + F.col("lift")).alias("score"),
+        (F.col("depth") / F.col("n_tokens")).alias("mean_context"),
     )
 
 
@@ -151,56 +159,111 @@ def _root_probability(uses: Column | float, total: int, distinct: int):
     return (uses + ROOT_SMOOTHING) / (total + ROOT_SMOOTHING * (distinct + 1))
 
 
-def _weights(tree: DataFrame) -> DataFrame:
-    """The `_SUMS` of each phrase. `log_uses` is a word's root probability over an unknown one's."""
-    known = F.col("is_word").cast("long")
-    return tree.select(
-        "phrase",
-        known.alias("known"),
-        (known * F.log10(F.col("uses") / ROOT_SMOOTHING + 1)).alias("log_uses"),
-        "lift",
-        F.col("is_state").cast("long").alias("depth"),
-    )
+def _estimated_tokens(texts: DataFrame) -> int:
+    size, count = texts.agg(F.zeroifnull(F.sum(F.octet_length("text"))), F.count("*")).first()
+    return size // _BYTES_PER_TOKEN + count
+
+
+def _number_texts(
+    texts: DataFrame, min_count: int, shards: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The vocabulary of the texts, and their blocks with the number of each token."""
+    with working_tables(texts.sparkSession) as store_briefly:
+        split = store_briefly(vocabulary.split_texts(texts, shards))
+        counts = store_briefly(vocabulary.count_words(split))
+        words = materialize(vocabulary.number_words(counts, min_count))
+        table = vocabulary.word_packets(words.filter("number > 0"), shards)
+        return words, store(vocabulary.map_numbered(split, table, lambda block, _: [block.row()]))
 
 
-def _count_words(block: pa.RecordBatch) -> Iterator[Columns]:
-    tokens = Tokens(block["text"])
-    yield {"phrase": tokens.names, "uses": np.bincount(tokens.codes)}
+def _parts(split: DataFrame, count: int) -> list[DataFrame]:
+    """Runs of about equally many blocks, each of which reads only the files that hold it."""
+    shares = [n / count for n in range(1, count + 1)]
+    cuts = split.filter("shard < 0").agg(F.percentile_approx("block", shares)).first()[0] or []
+    later = [F.lit(True), *[F.col("block") > cut for cut in sorted(set(cuts))[:-1]], F.lit(False)]
+    return [split.filter(begun & ~ended) for begun, ended in pairwise(later)]
 
 
-def _count_phrases(block: pa.RecordBatch, length: int, below: Broadcast) -> Iterator[Columns]:
-    """The uses of the phrases whose context and suffix may both be significant."""
-    tokens = Tokens(block["text"])
-    *_, (suffixes, _), (_, fits) = tokens.hashes(length)
-    is_listed = below.value.may_hold(suffixes)
-    ends = np.flatnonzero(fits & is_listed & np.roll(is_listed, 1))
-    phrases, uses = tokens.phrases(ends, length).value_counts().flatten()
-    yield {"phrase": phrases, "uses": uses}
+def _head_levels(model: LanguageModel, share: float) -> list[tuple]:
+    """Per length, the frequent phrases with their lifts and states, which end in a spare 0."""
+    head, levels = model.frequent(share).toArrow(), []
+    for length in range(1, model.max_context + 2):
+        level = head.filter(pc.equal(pc.binary_length(head["key"]), length * WORD_BYTES))
+        lifts, states = (np.append(level[name].to_numpy(), 0) for name in ("lift", "is_state"))
+        levels.append((comparable(phrases.from_keys(level["key"], length)), lifts, states))
+    return levels
 
 
-def _walk_texts(block: pa.RecordBatch, head: Broadcast, in_tree: Broadcast) -> Iterator[Columns]:
+def _deal_tree(nodes: pa.RecordBatch, length: int, shards: int) -> Iterator[Columns]:
+    keys = phrases.from_keys(nodes["key"], length)
+    dealt = Deal(phrases.hash_phrases(keys), shards)
+    lifts = packets.pack_reals(nodes["lift"].to_numpy()[dealt.order], dealt.bounds)
+    yield dealt.packets(np.column_stack([keys, nodes["is_state"]])) | {"payload": lifts}
+
+
+def _walk_texts(
+    block: Block, uses: np.ndarray, head: Broadcast, in_tree: Broadcast, shards: int
+) -> Iterator[Columns]:
     """Per text, all that the head knows of its score, and the other phrases the tree may hold."""
-    tokens = Tokens(block["text"])
-    sums, may_match, other_ends, others = dict.fromkeys(_SUMS, 0), True, [], []
-    for depth, (hashes, fits) in enumerate(tokens.hashes(len(head.value))):
-        # The tree holds a phrase only together with its suffix.
-        may_match = may_match & fits & in_tree.value.may_hold(hashes)
-        level, ends = head.value[depth], np.flatnonzero(may_match)
-        phrases = tokens.phrases(ends, depth + 1)
-        found = pc.index_in(phrases, value_set=level["phrase"].cast(phrases.type))
-        # A token without a phrase in the head picks the appended 0.
-        places = np.full(len(hashes), -1)
-        places[ends] = found.fill_null(-1).to_numpy()
-        for name in _SUMS:
-            values = np.append(level[name].to_numpy(), 0)[places]
-            sums[name] += np.add.reduceat(values, tokens.bounds[:-1])
-        other_ends.append(ends[places[ends] < 0])
-        others.append(phrases.filter(found.is_null()))
+    tokens, longest = Tokens(block), len(head.value)
+    lift, depth = np.zeros(len(uses)), np.zeros(len(uses), np.int64)
+    ends, other_ends, others = np.arange(len(uses)), [], []
+    for length, (keys, lifts, states) in enumerate(head.value, 1):
+        # The tree holds a phrase only together with its suffix, and it holds each numbered word.
+        ends = ends[tokens.reach[ends] >= length]
+        found = tokens.phrases(ends, length)
+        if length > 1:
+            kept = np.flatnonzero(in_tree.value.may_hold(found))
+            ends, found = ends[kept], found.take(kept, axis=0)
+        places = pc.index_in(comparable(found), value_set=keys).fill_null(-1).to_numpy()
+        lift[ends] += lifts.take(places)
+        depth[ends] += states.take(places)
+        missing = np.flatnonzero(places < 0)
+        other_ends.append(ends[missing])
+        others.append(np.pad(found.take(missing, axis=0), ((0, 0), (longest - length, 0))))
+    asked, codes = phrases.distinct_phrases(np.concatenate(others))
+    dealt = Deal(phrases.hash_phrases(asked), shards)
+    yield dealt.packets(asked, block.number)
     ends = np.concatenate(other_ends)
-    order = np.argsort(ends, kind="stable")
-    offsets = np.searchsorted(ends[order], tokens.bounds)
-    yield sums | {
-        "id": block["id"],
-        "n_tokens": np.diff(tokens.bounds),
-        "others": pa.ListArray.from_arrays(offsets, pa.concat_arrays(others).take(order)),
+    per_token = {
+        "n_known": (uses > 0).astype(np.int64),
+        # A word's root probability over that of an unknown one.
+        "log_uses": np.log10(uses / ROOT_SMOOTHING + 1),
+        "lift": lift,
+        "depth": depth,
+        "asked": np.bincount(ends, minlength=len(uses)),
+    }
+    texts = block.texts
+    for name, values in per_token.items():
+        texts = texts.append_column(name, [np.add.reduceat(values, tokens.bounds[:-1])])
+    yield Block(block.number, texts, dealt.places()[codes[np.argsort(ends, kind="stable")]]).row()
+
+
+def _answer(shard: pa.Table, length: int) -> Iterator[Columns]:
+    """The state and the lift of each phrase asked for. A block's own row passes through."""
+    if shard["shard"][0].as_py() < 0:
+        yield dict(zip(shard.column_names, shard.columns))
+        return
+    table, questions = packets.table_and_questions(shard)
+    nodes = packets.unpack(table["numbers"], length + 1).astype(np.uint32)
+    asked = packets.unpack(questions["numbers"], length).astype(np.uint32)
+    found = pc.index_in(comparable(asked), value_set=comparable(nodes[:, :-1]))
+    # A phrase that the tree lacks picks the appended 0.
+    places = found.fill_null(-1).to_numpy()
+    states = np.append(nodes[:, -1], 0).astype(np.uint8)
+    lifts = np.append(packets.content_of(table["payload"], np.float64), 0)
+    yield packets.reply(questions, states.take(places)[:, None], lifts.take(places))
+
+
+def _add_answers(rows: pa.Table) -> Iterator[Columns]:
+    block, answers = packets.block_and_answers(rows)
+    totals = dict(zip(block.texts.column_names, block.texts.columns))
+    owners = np.repeat(np.arange(len(block.texts)), totals["asked"].to_numpy())
+    found = {
+        "depth": packets.unpack(answers["numbers"], 1)[:, 0],
+        "lift": packets.content_of(answers["payload"], np.float64),
     }
+    for name, values in found.items():
+        sums = np.bincount(owners, values[block.values], len(block.texts))
+        totals[name] = totals[name].to_numpy() + sums.astype(values.dtype)
+    yield totals

@@ -1,6 +1,7 @@
-"""The phrases of a block of texts, and a filter that spares joins those that cannot match.
+"""The phrases of numbered texts, their counts, and a filter that spares shuffles hopeless ones.
 
-A phrase is its tokens joined by spaces. It may start at the end before its text, but no earlier.
+A phrase is a row of word numbers. It may start at the end before its text, but no earlier. Hashes
+only choose a shard or a slot of the filter; phrases are always compared by their numbers.
 """
 
 from collections.abc import Iterator
@@ -9,42 +10,90 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.suffix_tree import END
-from staymart.llm.words import AT_WHITE_SPACE, Words, hash_texts, split_words
-from staymart.llm.workers import Columns, map_blocks
+from staymart.llm import packets
+from staymart.llm.packets import PACKETS, Block, Deal
+from staymart.llm.suffix_tree import WORD_BYTES
+from staymart.llm.words import bounds_of
+from staymart.llm.workers import Columns, map_blocks, map_groups
 
 # 16 MB. A fuller filter lets more phrases through, and still loses none.
 MAX_FILTER_SLOTS = 1 << 21
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_STORED_WORD = np.dtype(f">u{WORD_BYTES}")
 
 
 class Tokens:
-    """The words of all texts, each text followed by an end, with the `bounds` between texts."""
-
-    def __init__(self, texts: pa.Array):
-        words = split_words(texts, AT_WHITE_SPACE)
-        coded = words.values.dictionary_encode()
-        self.names = pa.concat_arrays([coded.dictionary, pa.array([END], coded.dictionary.type)])
-        self.codes = np.insert(coded.indices.to_numpy(), words.bounds[1:], len(coded.dictionary))
-        self.bounds = words.bounds + np.arange(len(texts) + 1)
-
-    def hashes(self, max_length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per length from 1: the hash of the phrase that ends at each token, and if one does."""
-        words = hash_texts(self.names)[self.codes]
-        places = np.arange(len(words)) - np.repeat(self.bounds[:-1], np.diff(self.bounds))
-        hashes = np.zeros_like(words)
-        for length in range(1, max_length + 1):
-            hashes = _extended(np.roll(hashes, 1), words)
-            yield hashes, places >= length - 2
-
-    def phrases(self, ends: np.ndarray, length: int) -> pa.Array:
+    """The numbered words of a block, each text followed by an end, with the `bounds` between texts.
+
+    `reach` is the length of the longest phrase that ends at each token and has no rare word.
+    """
+
+    def __init__(self, block: Block):
+        self.words = block.values.astype(np.uint32, copy=False)
+        self.bounds = bounds_of(block.texts["n_tokens"].to_numpy())
+        starts, rare = self.bounds[:-1], np.flatnonzero(self.words == 0)
+        earliest = np.full(len(self.words), -1)
+        earliest[starts] = starts - (self.words[-1] > 0)
+        earliest[rare] = rare + 1
+        self.reach = np.arange(1, len(earliest) + 1) - np.maximum.accumulate(earliest)
+
+    def phrases(self, ends: np.ndarray, length: int) -> np.ndarray:
         """The phrases that end at these tokens. The last token, an end, stands before the first."""
-        parts = [self.names.take(self.codes[ends - back]) for back in reversed(range(length))]
-        return pc.binary_join_element_wise(*parts, pa.scalar(" ", self.names.type))
+        backs = reversed(range(length))
+        return np.column_stack([np.roll(self.words, back)[ends] for back in backs])
+
+
+def hash_phrases(phrases: np.ndarray) -> np.ndarray:
+    """The hash of each phrase, which leading zeros don't change."""
+    hashes = np.zeros(len(phrases), np.uint64)
+    for words in phrases.T:
+        hashes += words
+        hashes *= _MULTIPLIER
+    hashes ^= hashes >> 32
+    hashes *= _MULTIPLIER
+    return hashes ^ hashes >> 29
+
+
+def comparable(phrases: np.ndarray) -> pa.Array:
+    """Each phrase as a single value, for Arrow to group or to find."""
+    size = phrases.itemsize * phrases.shape[1]
+    kind = {4: pa.uint32(), 8: pa.uint64()}.get(size, pa.binary(size))
+    return pa.Array.from_buffers(kind, len(phrases), [None, pa.py_buffer(phrases.ravel())])
+
+
+def distinct_phrases(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different phrases, and which of them each given one is."""
+    coded = comparable(phrases).dictionary_encode()
+    codes, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+    examples[codes] = np.arange(len(codes))
+    return phrases.take(examples, axis=0), codes
+
+
+def padded_key(length: int) -> Column:
+    """The column `key`, with leading zeros up to `length` words."""
+    size = length * WORD_BYTES
+    return F.substring(F.concat(F.lit(bytes(size)), "key"), -size, size).alias("key")
+
+
+def from_keys(keys: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
+    """The phrases of keys that all have `length` words."""
+    return packets.content_of(keys, _STORED_WORD).astype(np.uint32).reshape(-1, length)
+
+
+def count_phrases(
+    numbered: DataFrame, length: int, min_count: int, below: Broadcast, shards: int
+) -> DataFrame:
+    """The `key` and `uses` of each phrase that the numbered blocks use `min_count` times or more.
+
+    `below` holds the filter of all such phrases that are one word shorter, or None to try all.
+    """
+    deal = partial(_deal_phrases, length=length, below=below, shards=shards)
+    add_up = partial(_sum_uses, length=length, min_count=min_count)
+    return map_groups(map_blocks(numbered, deal, PACKETS), "shard", add_up, "key binary, uses long")
 
 
 @dataclass(frozen=True)
@@ -54,36 +103,67 @@ class PhraseFilter:
     slots: np.ndarray
 
     @classmethod
-    def of(cls, table: DataFrame) -> "PhraseFilter":
-        """The filter that lets every `phrase` of a stored table through."""
-        slots = np.zeros(min(table.count() + 1, MAX_FILTER_SLOTS), np.int64)
-        mark = partial(_mark_phrases, size=len(slots))
-        marks = map_blocks(table.select("phrase"), mark, "slot int, bits long")
-        merged = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-        slots[merged["slot"].to_numpy()] = merged["bits"].to_numpy()
+    def of(cls, table: DataFrame, length: int) -> "PhraseFilter":
+        """The filter that lets through every `key`, of up to `length` words, of a stored table."""
+        count = table.count()
+        slots = np.zeros(min(count + 1, MAX_FILTER_SLOTS), np.int64)
+        shards = packets.shard_count(table.sparkSession, count)
+        keys = table.select(padded_key(length))
+        dealt = map_blocks(keys, partial(_deal_hashes, length=length, shards=shards), PACKETS)
+        mark = partial(_mark_slots, size=len(slots))
+        marks = map_groups(dealt, "shard", mark, "slot int, bits binary").toArrow()
+        for first, bits in zip(marks["slot"].to_pylist(), marks["bits"]):
+            run = np.frombuffer(bits.as_buffer(), np.int64)
+            slots[first : first + len(run)] |= run
         return cls(slots.view(np.uint64))
 
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+    def may_hold(self, phrases: np.ndarray) -> np.ndarray:
         """False only for phrases that the table lacks."""
-        slots, bits = _marks(hashes, len(self.slots))
+        slots, bits = _marks(hash_phrases(phrases), len(self.slots))
         return (self.slots[slots] & bits) == bits
 
 
-def _extended(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return (phrases ^ phrases >> 29) * _MULTIPLIER + words
+def _deal_phrases(
+    rows: pa.RecordBatch, length: int, below: Broadcast, shards: int
+) -> Iterator[Columns]:
+    """Each block's uses of the phrases whose context and suffix may both be significant."""
+    for row in range(rows.num_rows):
+        tokens = Tokens(Block.of(rows[row : row + 1]))
+        is_listed = tokens.reach >= length - 1
+        if below.value:
+            ends = np.flatnonzero(is_listed)
+            is_listed[ends] = below.value.may_hold(tokens.phrases(ends, length - 1))
+        ends = np.flatnonzero((tokens.reach >= length) & is_listed & np.roll(is_listed, 1))
+        phrases, codes = distinct_phrases(tokens.phrases(ends, length))
+        counted = np.column_stack([phrases, np.bincount(codes).astype(np.uint32)])
+        yield Deal(hash_phrases(phrases), shards).packets(counted)
+
+
+def _sum_uses(shard: pa.Table, length: int, min_count: int) -> Iterator[Columns]:
+    counted = packets.unpack(shard["numbers"], length + 1)
+    phrases, codes = distinct_phrases(counted[:, :-1].astype(np.uint32))
+    uses = np.bincount(codes, counted[:, -1]).astype(np.int64)
+    kept = np.flatnonzero(uses >= min_count)
+    content = phrases.take(kept, axis=0).astype(_STORED_WORD).ravel()
+    offsets = np.arange(len(kept) + 1) * length * WORD_BYTES
+    yield {"key": packets.binaries(content, offsets), "uses": uses[kept]}
 
 
 def _marks(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     bits = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
-    return ((hashes >> 32) * size >> 32).astype(np.int32), bits
-
-
-def _mark_phrases(block: pa.RecordBatch, size: int) -> Iterator[Columns]:
-    parts = pc.split_pattern(block["phrase"], " ")
-    words = Words(parts.flatten(), parts.offsets.to_numpy())
-    of_words, hashes = words.hashes(), np.zeros(len(parts), np.uint64)
-    for place in range(words.counts.max()):
-        longer = np.flatnonzero(words.counts > place)
-        hashes[longer] = _extended(hashes[longer], of_words[words.bounds[longer] + place])
-    slots, bits = _marks(hashes, size)
-    yield {"slot": slots, "bits": bits.view(np.int64)}
+    return ((hashes >> 32) * size >> 32).view(np.int64), bits
+
+
+def _deal_hashes(block: pa.RecordBatch, length: int, shards: int) -> Iterator[Columns]:
+    hashes = hash_phrases(from_keys(block["key"], length))
+    dealt = Deal(hashes, shards)
+    payload = packets.binaries(hashes[dealt.order], dealt.bounds * hashes.itemsize)
+    yield {"shard": dealt.shards, "payload": payload}
+
+
+def _mark_slots(shard: pa.Table, size: int) -> Iterator[Columns]:
+    """Shards and slots both follow the top bits of a hash, so a shard fills one run of slots."""
+    slots, bits = _marks(packets.content_of(shard["payload"], np.uint64), size)
+    run = np.zeros(np.ptp(slots) + 1, np.uint64)
+    np.bitwise_or.at(run, slots - slots.min(), bits)
+    yield {"slot": [slots.min()], "bits": [run.tobytes()]}

@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.operators.frames import stack
-from staymart.sources.scratch import materialize
+from staymart.sources.scratch import Store, working_tables
 
 # The token that ends a text and stands before the next. No word is empty.
 END = ""
+# The key of a phrase is the numbers of its words end to end, each in so many bytes.
+WORD_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -33,66 +35,73 @@ class Smoothing:
     divergence: float = 2.0
 
 
-def estimate_tree(levels: Sequence[DataFrame], root: Column, smoothing: Smoothing) -> DataFrame:
+def estimate_tree(
+    levels: Sequence[DataFrame], root: Column, smoothing: Smoothing, store: Store
+) -> DataFrame:
     """Every word, retained context and transition from one, with what each use adds to a score.
 
-    The levels have `phrase` and `uses`, and `root` is the probability of a word in the first.
-    The result adds `is_word`, `is_state` (a retained context) and `lift`, in log10. A state's lift
-    holds its back-off, which the lift of each of its transitions takes back.
+    The levels have `key` and `uses`, and `root` is the probability of a word in the first.
+    The result adds `is_state` (a retained context) and `lift`, in log10. A state's lift holds its
+    back-off, which the lift of each of its transitions takes back. It reads tables in `store`.
     """
-    words = levels[0].withColumns(
-        {"is_word": F.lit(True), "is_state": F.lit(False), "lift": F.lit(0.0)}
-    )
+    words = levels[0].withColumns({"is_state": F.lit(False), "lift": F.lit(0.0)})
     if len(levels) == 1:
         return words
     estimated = [levels[0].withColumn("own", root)]
     for depth, level in enumerate(levels[1:], 1):
-        estimated.append(_transitions(level, estimated[-1], depth, smoothing))
+        estimated.append(_transitions(level, estimated[-1], depth, smoothing, store))
     transitions = stack(estimated[1:])
-    states = _retained_states(transitions, len(levels) - 1, smoothing)
-    step = F.log10(F.col("own") / F.col("shorter") / F.col("back_off"))
-    steps = transitions.join(states.select("context", "back_off"), "context")
-    steps = materialize(steps.select("phrase", "uses", step.alias("lift")))
+    states = _retained_states(transitions, len(levels) - 1, smoothing, store)
+    step = F.log10(F.col("ratio") / F.col("back_off"))
+    ratios = transitions.withColumn("ratio", F.col("own") / F.col("shorter"))
+    steps = ratios.join(states.select("context", "back_off"), "context")
+    steps = store(steps.select("key", "uses", step.alias("lift")))
     back_offs = states.select(
-        F.col("context").alias("phrase"),
+        F.col("context").alias("key"),
         F.col("context_uses").alias("uses"),
         F.lit(True).alias("is_state"),
         F.log10("back_off").alias("lift"),
     )
-    flags = [(F.count_if(name) > 0).alias(name) for name in ("is_word", "is_state")]
     return (
         stack([words, steps, back_offs])
-        .groupBy("phrase", "uses")
-        .agg(*flags, F.sum("lift").alias("lift"))
+        .groupBy("key", "uses")
+        .agg((F.count_if("is_state") > 0).alias("is_state"), F.sum("lift").alias("lift"))
     )
 
 
-def _transitions(level: DataFrame, below: DataFrame, depth: int, smoothing: Smoothing) -> DataFrame:
+def _transitions(
+    level: DataFrame, below: DataFrame, depth: int, smoothing: Smoothing, store: Store
+) -> DataFrame:
     """The probability of each phrase's last symbol in its `own` context and the `shorter` one."""
-    suffixes = below.select(F.col("phrase").alias("suffix"), F.col("own").alias("shorter"))
-    contexts = below.select(F.col("phrase").alias("context"), F.col("uses").alias("context_uses"))
-    # Each join is stored, so that the phrases around one frequent word are split over tasks.
-    linked = level.withColumn("suffix", F.substring_index("phrase", " ", -depth))
-    linked = materialize(linked.join(suffixes, "suffix").drop("suffix"))
+    suffixes = below.select(F.col("key").alias("suffix"), F.col("own").alias("shorter"))
+    contexts = below.select(F.col("key").alias("context"), F.col("uses").alias("context_uses"))
+    has_suffix = _last_words("key", depth) == F.col("suffix")
+    has_context = F.substring("key", 1, depth * WORD_BYTES) == F.col("context")
     own = F.col("uses") - smoothing.discount + smoothing.prior * F.col("shorter")
-    return materialize(
-        linked.withColumn("context", F.substring_index("phrase", " ", depth))
-        .join(contexts, "context")
-        .withColumn("own", own / (F.col("context_uses") + smoothing.prior))
-    )
+    # Each join is stored, so that the phrases around one frequent word are split over tasks.
+    with working_tables(level.sparkSession) as store_briefly:
+        linked = store_briefly(level.join(suffixes, has_suffix).drop("suffix"))
+        linked = linked.join(contexts, has_context)
+        return store(linked.withColumn("own", own / (F.col("context_uses") + smoothing.prior)))
 
 
-def _retained_states(transitions: DataFrame, max_context: int, smoothing: Smoothing) -> DataFrame:
+def _retained_states(
+    transitions: DataFrame, max_context: int, smoothing: Smoothing, store: Store
+) -> DataFrame:
     """The contexts that diverge from their shorter ones, and all their suffixes."""
     own, shorter, rest = F.col("own"), F.col("shorter"), 1 - F.sum("own")
     back_off = rest / (1 - F.sum(shorter))
     divergence = F.sum(own * F.log(own / shorter)) + rest * F.log(back_off)
     diverges = F.col("context_uses") * divergence >= smoothing.divergence * F.count("*")
-    contexts = materialize(
+    contexts = store(
         transitions.groupBy("context", "context_uses").agg(
             back_off.alias("back_off"), diverges.alias("diverges")
         )
     )
-    suffixes = [F.substring_index("context", " ", -n) for n in range(1, max_context + 1)]
+    suffixes = [_last_words("context", n) for n in range(1, max_context + 1)]
     needed = contexts.filter("diverges").select(F.explode(F.array(*suffixes)).alias("context"))
-    return materialize(contexts.join(needed.distinct(), "context", "left_semi"))
+    return store(contexts.join(needed.distinct(), "context", "left_semi"))
+
+
+def _last_words(key: str, count: int) -> Column:
+    return F.substring(key, -count * WORD_BYTES, count * WORD_BYTES)

@@ -64,6 +64,21 @@ def map_partitions(
     return df.mapInArrow(run, schema)
 
 
+def map_groups(
+    df: DataFrame, key: str, function: Callable[[pa.Table], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """The rows that `function` yields for each group of `key`, which the caller keeps small."""
+    supply_library(df.sparkSession)
+    fields = arrow_schema(schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        found = pa.concat_tables(to_table(columns, fields) for columns in function(group))
+        pa.default_memory_pool().release_unused()
+        return found
+
+    return df.groupBy(key).applyInArrow(run, schema)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in Spark's notation."""
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -1,5 +1,9 @@
 """Small file operations on any storage that Spark can reach: local disk, HDFS or object stores."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -76,6 +80,18 @@ def create_folder(spark: SparkSession, path: str, temporary: bool = False) -> No
         storage.deleteOnExit(location)
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside `parent`, and remove that new folder when the block ends."""
+    path = join(parent, f"work-{uuid.uuid4().hex}")
+    create_folder(spark, path, temporary=True)
+    try:
+        yield path
+    finally:
+        storage, location = _locate(spark, path)
+        storage.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

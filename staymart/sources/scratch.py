@@ -5,6 +5,8 @@ import logging
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may lack one."""
@@ -48,8 +52,19 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = new_location(spark, "work")
     filesystem.create_folder(spark, folder, temporary=True)
+    return _stored(df, folder)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` for large steps on the way to a result, whose tables go with the block."""
+    with filesystem.passing_folder(spark, shared_folder(spark)) as folder:
+        yield lambda df: _stored(df, filesystem.join(folder, uuid.uuid4().hex))
+
+
+def _stored(df: DataFrame, folder: str) -> DataFrame:
     df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 @cache

@@ -4,13 +4,15 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import pytest
 
-from staymart.llm import jobs, phrases
+from staymart.llm import jobs, language_model, phrases
 from staymart.llm.language_model import fit_language_model, score_texts
 from staymart.llm.suffix_tree import END, Smoothing
-from tests.helpers import assert_same_rows, rows
+from staymart.sources.scratch import shared_folder
+from tests.helpers import assert_same_rows, rows, stored_rows
 from tests.llm.corpus import odd_documents, prose, sample_documents, spaced_words, table
 
 
@@ -128,6 +130,20 @@ def test_three_uses_make_a_context_among_millions_of_tokens(spark):
     assert seen.score > backwards.score + 10
 
 
+def test_scoring_in_parts_is_exact_and_leaves_no_working_tables(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MIN_PART_TOKENS", 1)
+    documents = [(n, prose(n % 20, 200)) for n in range(60)] + [(None, None), (60, prose(60, 200))]
+    df, plain = table(spark, documents), PlainModel([text for _, text in documents])
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.iterdir())
+    model = fit_language_model(df)
+    scores = score_texts(df, model, broadcast_share=1)
+    assert_same_rows(rows(scores), [(doc_id, *plain.score(text)) for doc_id, text in documents])
+    assert len({Path(name).parent for name in scores.inputFiles()}) == 3
+    kept = sum(stored_rows(path) for path in set(folder.iterdir()) - earlier)
+    assert kept <= model.tree.count() + 2 * model.distinct_tokens + len(documents)
+
+
 def test_empty_tables(spark):
     model = fit_language_model(table(spark, []))
     assert not score_texts(table(spark, []), model).collect()
