@@ -13,9 +13,13 @@ from pyspark.sql.types import StructType
 
 from staymart.operators.frames import stack, stack_labelled
 from staymart.schemas import INPUT_SCHEMAS
+from staymart.session import settings
 from staymart.sources import filesystem
 from staymart.streaming.batch_tables import BatchTable
 
+# About as many rows as a task sorts for a join, however large the batch and the state are.
+TASK_ROWS = 250_000
+
 _HELD, _RELEASED = "held", "released"
 
 
@@ -34,8 +38,9 @@ class OrphanRelease:
 
         def process(batch: DataFrame, batch_id: int) -> None:
             is_listing = F.col("source") == "listings"
-            self._remember(batch.filter(is_listing), batch_id)
-            self._sort_out(batch.filter(~is_listing).drop("source"), batch_id)
+            with settings(batch.sparkSession, self._bounded_tasks(batch, batch_id)):
+                self._remember(batch.filter(is_listing), batch_id)
+                self._sort_out(batch.filter(~is_listing).drop("source"), batch_id)
 
         sources = {"monthly": monthly, "listings": listings.select("listing_id", "delivered_at")}
         return stack_labelled(sources, "source").writeStream.foreachBatch(process)
@@ -59,6 +64,22 @@ class OrphanRelease:
             F.min(listed_at).alias("listed_at"),
         )
 
+    def _bounded_tasks(self, batch: DataFrame, batch_id: int) -> dict[str, str]:
+        """Settings under which a larger batch takes more tasks, and no more memory in each."""
+        spark = batch.sparkSession
+        known = self.listed.read_before(spark, batch_id)
+        ever_held = _with_status(self.rows.read_before(spark, batch_id), _HELD)
+        rows = stack(df.select("listing_id") for df in (batch, known, ever_held)).count()
+        # With more open files than statuses, a task writes its rows without sorting them first.
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+        if rows <= TASK_ROWS:
+            return unsorted
+        partitions = max(-(-rows // TASK_ROWS), spark.sparkContext.defaultParallelism)
+        return unsorted | {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+
     def _remember(self, listings: DataFrame, batch_id: int) -> None:
         """Add a batch's unseen listings to `listed`."""
         arrived = listings.groupBy("listing_id").agg(F.min("delivered_at").alias("listed_at"))

@@ -3,12 +3,14 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from staymart.jobs import sql, streams
+from staymart.session import settings
 from staymart.sources import filesystem
 from staymart.sources.snapshots import SnapshotStore
-from staymart.streaming import replay
+from staymart.streaming import orphans, replay
 from tests.helpers import assert_same_rows, rows, run_sql, stored_rows, write_tables
 
 ROW_STREAMS = [name for name in sql.job_names() if name.startswith("stream_")]
@@ -53,6 +55,19 @@ def test_held_rows_are_not_stored_again_with_every_batch(spark, tmp_path, batche
     assert stored_rows(tmp_path / "rows") == 10 + 5
 
 
+def test_a_large_batch_is_joined_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(orphans, "TASK_ROWS", 100)
+    day = datetime(2023, 1, 1)
+    monthly = [{"listing_id": n, "delivered_at": day} for n in range(1000)]
+    data_dir = write_tables(tmp_path / "in", monthly_data=monthly, listings_data=monthly[:900])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        status = streams.stream_orphan_release(spark, data_dir, str(tmp_path), batches=1)
+    expected = [(n, 1, 0, 0, day) if n < 900 else (n, 0, 1, 0, None) for n in range(1000)]
+    assert_same_rows(status.collect(), expected)
+    files = (tmp_path / "rows").rglob("part-*.parquet")
+    assert max(pq.read_metadata(path).num_rows for path in files) <= 100
+
+
 def test_a_writer_that_knows_its_last_version_lists_none(spark, tmp_path, monkeypatch):
     store = SnapshotStore(spark, str(tmp_path))
     published, abandoned = store.begin().commit(), store.begin()
