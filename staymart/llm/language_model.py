@@ -18,11 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm import packets, phrases, vocabulary
-from staymart.llm.packets import PACKETS, Block, Deal
-from staymart.llm.phrases import PhraseFilter, Tokens, comparable
-from staymart.llm.suffix_tree import WORD_BYTES, Smoothing, estimate_tree
-from staymart.llm.workers import Columns, id_and_text, map_blocks, map_groups
+from staymart.llm import packets, phrase_lookup, phrases, vocabulary
+from staymart.llm.packets import PACKETS, Block
+from staymart.llm.phrases import WORD_BYTES, PhraseCache, PhraseFilter, Tokens
+from staymart.llm.suffix_tree import Smoothing, estimate_tree
+from staymart.llm.workers import Columns, id_and_text, map_blocks
 from staymart.operators.frames import stack
 from staymart.session import settings
 from staymart.sources.scratch import Store, materialize, working_tables
@@ -42,6 +42,9 @@ _STORED_STEPS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
+    # Words and nodes are short rows, and it takes many of them to fill a block's packets.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "100000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "22m",
 }
 
 
@@ -90,7 +93,7 @@ def fit_language_model(
         shards = packets.shard_count(spark, _estimated_tokens(texts))
         with working_tables(spark) as store_texts:
             words, numbered = _number_texts(texts, min_count, shards, store_texts)
-            levels = [vocabulary.keyed_words(words).drop("word")]
+            levels = [store(vocabulary.word_level(words))]
             for length in range(2, max_context + 2):
                 # The numbers themselves tell which single words are significant.
                 listed = PhraseFilter.of(levels[-1], length - 1) if length > 2 else None
@@ -99,7 +102,7 @@ def fit_language_model(
                 levels.append(store(found))
                 below.destroy()
         total, distinct = words.agg(F.zeroifnull(F.sum("uses")), F.count("*")).first()
-        root = _root_probability(F.col("uses"), total, distinct)
+        root = partial(_root_probability, total=total, distinct=distinct)
         tree = materialize(estimate_tree(levels, root, smoothing, store))
     return LanguageModel(total, distinct, max_context, tree, words)
 
@@ -135,13 +138,13 @@ def score_texts(
         nodes = model.tree.select(phrases.padded_key(length), "is_state", "lift")
         tree = store(map_blocks(nodes, partial(_deal_tree, length=length, shards=shards), PACKETS))
         head = spark.sparkContext.broadcast(_head_levels(model, broadcast_share))
-        in_tree = spark.sparkContext.broadcast(PhraseFilter.of(model.tree, length))
+        in_tree = spark.sparkContext.broadcast(PhraseFilter.of(tree, length))
         walk = partial(_walk_texts, head=head, in_tree=in_tree, shards=shards)
         totals = []
         for part in _parts(split, parts):
             asked = stack([vocabulary.map_numbered(part, words, walk), tree])
-            answered = map_groups(asked, "shard", partial(_answer, length=length), PACKETS)
-            totals.append(materialize(map_groups(answered, "block", _add_answers, _TOTALS)))
+            answered = phrase_lookup.map_answered(asked, length, _add_answers, _TOTALS)
+            totals.append(materialize(answered))
         head.destroy()
         in_tree.destroy()
     base = F.col("n_tokens") * math.log10(model.root_probability(0)) + F.col("log_uses")
@@ -155,7 +158,7 @@ def score_texts(
     )
 
 
-def _root_probability(uses: Column | float, total: int, distinct: int):
+def _root_probability(uses: Column | np.ndarray | float, total: int, distinct: int):
     return (uses + ROOT_SMOOTHING) / (total + ROOT_SMOOTHING * (distinct + 1))
 
 
@@ -186,19 +189,18 @@ def _parts(split: DataFrame, count: int) -> list[DataFrame]:
 
 def _head_levels(model: LanguageModel, share: float) -> list[tuple]:
     """Per length, the frequent phrases with their lifts and states, which end in a spare 0."""
-    head, levels = model.frequent(share).toArrow(), []
+    head, levels = model.frequent(share).toArrow().sort_by([("uses", "descending")]), []
     for length in range(1, model.max_context + 2):
         level = head.filter(pc.equal(pc.binary_length(head["key"]), length * WORD_BYTES))
         lifts, states = (np.append(level[name].to_numpy(), 0) for name in ("lift", "is_state"))
-        levels.append((comparable(phrases.from_keys(level["key"], length)), lifts, states))
+        levels.append((PhraseCache(phrases.from_keys(level["key"], length)), lifts, states))
     return levels
 
 
 def _deal_tree(nodes: pa.RecordBatch, length: int, shards: int) -> Iterator[Columns]:
     keys = phrases.from_keys(nodes["key"], length)
-    dealt = Deal(phrases.hash_phrases(keys), shards)
-    lifts = packets.pack_reals(nodes["lift"].to_numpy()[dealt.order], dealt.bounds)
-    yield dealt.packets(np.column_stack([keys, nodes["is_state"]])) | {"payload": lifts}
+    states = nodes["is_state"].to_numpy(zero_copy_only=False)
+    yield phrase_lookup.entries(keys, states, nodes["lift"].to_numpy(), shards)
 
 
 def _walk_texts(
@@ -208,22 +210,19 @@ def _walk_texts(
     tokens, longest = Tokens(block), len(head.value)
     lift, depth = np.zeros(len(uses)), np.zeros(len(uses), np.int64)
     ends, other_ends, others = np.arange(len(uses)), [], []
-    for length, (keys, lifts, states) in enumerate(head.value, 1):
+    for length, (cache, lifts, states) in enumerate(head.value, 1):
         # The tree holds a phrase only together with its suffix, and it holds each numbered word.
         ends = ends[tokens.reach[ends] >= length]
         found = tokens.phrases(ends, length)
+        hashes = phrases.hash_phrases(found)
         if length > 1:
-            kept = np.flatnonzero(in_tree.value.may_hold(found))
-            ends, found = ends[kept], found.take(kept, axis=0)
-        places = pc.index_in(comparable(found), value_set=keys).fill_null(-1).to_numpy()
+            kept = np.flatnonzero(in_tree.value.may_hold(hashes))
+            ends, found, hashes = ends[kept], found.take(kept, axis=0), hashes[kept]
+        places, missing = cache.find(found, hashes)
         lift[ends] += lifts.take(places)
         depth[ends] += states.take(places)
-        missing = np.flatnonzero(places < 0)
         other_ends.append(ends[missing])
-        others.append(np.pad(found.take(missing, axis=0), ((0, 0), (longest - length, 0))))
-    asked, codes = phrases.distinct_phrases(np.concatenate(others))
-    dealt = Deal(phrases.hash_phrases(asked), shards)
-    yield dealt.packets(asked, block.number)
+        others.append(found.take(missing, axis=0))
     ends = np.concatenate(other_ends)
     per_token = {
         "n_known": (uses > 0).astype(np.int64),
@@ -236,34 +235,15 @@ def _walk_texts(
     texts = block.texts
     for name, values in per_token.items():
         texts = texts.append_column(name, [np.add.reduceat(values, tokens.bounds[:-1])])
-    yield Block(block.number, texts, dealt.places()[codes[np.argsort(ends, kind="stable")]]).row()
-
-
-def _answer(shard: pa.Table, length: int) -> Iterator[Columns]:
-    """The state and the lift of each phrase asked for. A block's own row passes through."""
-    if shard["shard"][0].as_py() < 0:
-        yield dict(zip(shard.column_names, shard.columns))
-        return
-    table, questions = packets.table_and_questions(shard)
-    nodes = packets.unpack(table["numbers"], length + 1).astype(np.uint32)
-    asked = packets.unpack(questions["numbers"], length).astype(np.uint32)
-    found = pc.index_in(comparable(asked), value_set=comparable(nodes[:, :-1]))
-    # A phrase that the tree lacks picks the appended 0.
-    places = found.fill_null(-1).to_numpy()
-    states = np.append(nodes[:, -1], 0).astype(np.uint8)
-    lifts = np.append(packets.content_of(table["payload"], np.float64), 0)
-    yield packets.reply(questions, states.take(places)[:, None], lifts.take(places))
-
-
-def _add_answers(rows: pa.Table) -> Iterator[Columns]:
-    block, answers = packets.block_and_answers(rows)
-    totals = dict(zip(block.texts.column_names, block.texts.columns))
-    owners = np.repeat(np.arange(len(block.texts)), totals["asked"].to_numpy())
-    found = {
-        "depth": packets.unpack(answers["numbers"], 1)[:, 0],
-        "lift": packets.content_of(answers["payload"], np.float64),
-    }
-    for name, values in found.items():
-        sums = np.bincount(owners, values[block.values], len(block.texts))
+    asked = phrases.padded(others, longest).take(np.argsort(ends, kind="stable"), axis=0)
+    yield from phrase_lookup.questions(block.number, texts, asked, shards)
+
+
+def _add_answers(answered: phrase_lookup.Answered) -> Iterator[Columns]:
+    texts = answered.kept
+    totals = dict(zip(texts.column_names, texts.columns))
+    owners = np.repeat(np.arange(len(texts)), totals["asked"].to_numpy())
+    for name, values in {"depth": answered.numbers, "lift": answered.reals}.items():
+        sums = np.bincount(owners, values, len(texts))
         totals[name] = totals[name].to_numpy() + sums.astype(values.dtype)
     yield totals

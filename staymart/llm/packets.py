@@ -8,12 +8,15 @@ To look entries up, a block keeps a row of its own, which says where each one oc
 answers in the order it was asked, and the answers meet that row again when grouped by block.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staymart.llm.words import bounds_of, text_bytes
 from staymart.llm.workers import Columns
@@ -29,6 +32,16 @@ def shard_count(spark: SparkSession, entries: int) -> int:
     return max(-(-entries // SHARD_ENTRIES), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def entry_count(stored: DataFrame) -> int:
+    """The number of entries in all these packets."""
+    return stored.agg(F.zeroifnull(F.sum("size"))).first()[0]
+
+
+def numbered(blocks: Iterable) -> enumerate:
+    """A task's blocks, each with a number that no other block of its stage has."""
+    return enumerate(blocks, TaskContext.get().partitionId() << 32)
+
+
 class Deal:
     """The entries with these hashes in `order` of their shards, and the `bounds` between those."""
 
@@ -103,39 +116,40 @@ def block_and_answers(rows: pa.Table) -> tuple[Block, pa.Table]:
 
 def pack(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The rows between each two bounds, of numbers from 0, in a byte for every seven bits."""
-    rest = rows.ravel()
-    sizes = np.ones(len(rest), np.uint8)
-    for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
-        sizes += rest >= 1 << bits
-    starts = bounds_of(sizes)
-    content, places = np.empty(starts[-1], np.uint8), starts[:-1]
-    while len(rest):
-        goes_on = rest > 127
-        content[places] = rest.astype(np.uint8) | goes_on.view(np.uint8) * np.uint8(128)
-        longer = np.flatnonzero(goes_on)
-        places, rest = places[longer] + 1, rest[longer] >> 7
-    return binaries(content, starts[bounds * rows.shape[1]])
+    largest = int(rows.max(initial=1))
+    rest = rows.ravel().astype(np.min_scalar_type(largest), copy=False)
+    widest = -(-largest.bit_length() // 7)
+    padded = np.empty(len(rest) * widest, np.uint8)
+    for place in range(widest):
+        padded[place::widest] = rest.astype(np.uint8) | (rest > 127).view(np.uint8) * np.uint8(128)
+        rest = rest >> 7
+    is_used = np.roll(padded > 127, 1)
+    is_used[::widest] = True
+    used = np.flatnonzero(is_used)
+    return binaries(padded.take(used), np.searchsorted(used, bounds * rows.shape[1] * widest))
 
 
 def unpack(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """All rows of `width` numbers that `pack` has put into these values."""
     content = content_of(packed, np.uint8)
-    places = np.flatnonzero(content < 128)
-    numbers = content[places].astype(np.int64)
-    places -= 1
-    longer = np.flatnonzero(content[places] > 127)
-    places = places[longer]
+    goes_on, bits = content > 127, content & 127
+    # Most numbers end within two bytes, so they are read two bytes at a time.
+    pairs = bits | (np.roll(bits, -1) * goes_on).astype(np.uint16) << 7
+    places = np.flatnonzero(~np.roll(goes_on, 1))
+    goes_on &= np.roll(goes_on, -1)
+    numbers = pairs.take(places).astype(np.int64)
+    longer = np.flatnonzero(goes_on.take(places))
+    places, shift = places[longer] + 2, 14
     while len(longer):
-        numbers[longer] = numbers[longer] << 7 | content[places] & 127
-        places -= 1
-        goes_on = np.flatnonzero(content[places] > 127)
-        longer, places = longer[goes_on], places[goes_on]
+        numbers[longer] |= pairs.take(places).astype(np.int64) << shift
+        unfinished = np.flatnonzero(goes_on.take(places))
+        longer, places, shift = longer[unfinished], places[unfinished] + 2, shift + 14
     return numbers.reshape(-1, width)
 
 
 def pack_reals(reals: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The doubles between each two bounds, as `content_of` reads them."""
-    return binaries(reals, bounds * reals.itemsize)
+    """The doubles, or rows of them, between each two bounds, as `content_of` reads them."""
+    return binaries(reals.ravel(), bounds * reals[:1].nbytes)
 
 
 def binaries(content: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -1,12 +1,12 @@
 """The phrases of numbered texts, their counts, and a filter that spares shuffles hopeless ones.
 
 A phrase is a row of word numbers. It may start at the end before its text, but no earlier. Hashes
-only choose a shard or a slot of the filter; phrases are always compared by their numbers.
+only choose a shard, a slot or an order; phrases are always compared by their numbers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from staymart.llm import packets
 from staymart.llm.packets import PACKETS, Block, Deal
-from staymart.llm.suffix_tree import WORD_BYTES
-from staymart.llm.words import bounds_of
+from staymart.llm.words import bounds_of, ranges
 from staymart.llm.workers import Columns, map_blocks, map_groups
 
+# The key of a phrase is the numbers of its words end to end, each in so many bytes.
+WORD_BYTES = 4
+# Each row packs `size` phrases of one length, every one followed by its uses.
+LEVEL = "length int, size int, numbers binary"
 # 16 MB. A fuller filter lets more phrases through, and still loses none.
 MAX_FILTER_SLOTS = 1 << 21
+CACHE_SLOTS_PER_PHRASE = 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _STORED_WORD = np.dtype(f">u{WORD_BYTES}")
 
@@ -58,19 +62,59 @@ def hash_phrases(phrases: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> 29
 
 
-def comparable(phrases: np.ndarray) -> pa.Array:
-    """Each phrase as a single value, for Arrow to group or to find."""
-    size = phrases.itemsize * phrases.shape[1]
-    kind = {4: pa.uint32(), 8: pa.uint64()}.get(size, pa.binary(size))
-    return pa.Array.from_buffers(kind, len(phrases), [None, pa.py_buffer(phrases.ravel())])
+def differ(phrases: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each phrase differs from the other one in its place."""
+    return reduce(np.logical_or, (phrases != others).T)
+
+
+def group_phrases(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal phrases together, earliest first, and the bounds of their runs."""
+    # Sorting hashes that end in their row numbers is several times faster than a hash table.
+    row_bits = len(phrases).bit_length()
+    keys = hash_phrases(phrases) >> row_bits << row_bits | np.arange(len(phrases), dtype=np.uint64)
+    keys.sort()
+    order, hashes = (keys & (1 << row_bits) - 1).view(np.int64), keys >> row_bits
+    is_bound = _changes(phrases.take(order, axis=0))
+    shared = np.unique(hashes[1:][is_bound[1:-1] & (hashes[1:] == hashes[:-1])])
+    if len(shared):
+        # Different phrases with one hash are sorted by their words.
+        starts = np.searchsorted(hashes, shared)
+        mixed = ranges(starts, np.searchsorted(hashes, shared, "right") - starts)
+        rows = order[mixed]
+        order[mixed] = rows[np.lexsort([*phrases[rows].T, hashes[mixed]])]
+        is_bound = _changes(phrases.take(order, axis=0))
+    return order, np.flatnonzero(is_bound)
 
 
 def distinct_phrases(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different phrases, and which of them each given one is."""
-    coded = comparable(phrases).dictionary_encode()
-    codes, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
-    examples[codes] = np.arange(len(codes))
-    return phrases.take(examples, axis=0), codes
+    order, bounds = group_phrases(phrases)
+    steps, codes = np.zeros(len(order), np.int64), np.empty(len(order), np.int64)
+    steps[bounds[1:-1]] = 1
+    codes[order] = np.cumsum(steps, out=steps)
+    return phrases.take(order[bounds[:-1]], axis=0), codes
+
+
+def padded(runs: Sequence[np.ndarray], length: int) -> np.ndarray:
+    """The phrases of all runs in order, with leading zeros up to `length` words."""
+    bounds = bounds_of(np.array([len(run) for run in runs], np.int64))
+    phrases = np.zeros((bounds[-1], length), np.uint32)
+    for start, run in zip(bounds, runs):
+        for place, words in enumerate(run.T, length - run.shape[1]):
+            phrases[start : start + len(run), place] = words
+    return phrases
+
+
+def unpack_phrases(packed: pa.Array | pa.ChunkedArray, length: int, more: int) -> list[np.ndarray]:
+    """The packed phrases, then each of the `more` columns of numbers that were packed with them."""
+    rows = packets.unpack(packed, length + more)
+    return [rows[:, :length].astype(np.uint32), *rows.T[length:]]
+
+
+def level_row(phrases: np.ndarray, uses: np.ndarray) -> Columns:
+    """The phrases with their uses, as a row of `LEVEL`."""
+    numbers = packets.pack(np.column_stack([phrases, uses]), np.array([0, len(uses)]))
+    return {"length": [phrases.shape[1]], "size": [len(uses)], "numbers": numbers}
 
 
 def padded_key(length: int) -> Column:
@@ -79,6 +123,12 @@ def padded_key(length: int) -> Column:
     return F.substring(F.concat(F.lit(bytes(size)), "key"), -size, size).alias("key")
 
 
+def to_keys(phrases: np.ndarray) -> pa.Array:
+    """The key of each phrase."""
+    kind, content = pa.binary(phrases.shape[1] * WORD_BYTES), phrases.astype(_STORED_WORD).ravel()
+    return pa.Array.from_buffers(kind, len(phrases), [None, pa.py_buffer(content)])
+
+
 def from_keys(keys: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     """The phrases of keys that all have `length` words."""
     return packets.content_of(keys, _STORED_WORD).astype(np.uint32).reshape(-1, length)
@@ -87,13 +137,13 @@ def from_keys(keys: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
 def count_phrases(
     numbered: DataFrame, length: int, min_count: int, below: Broadcast, shards: int
 ) -> DataFrame:
-    """The `key` and `uses` of each phrase that the numbered blocks use `min_count` times or more.
+    """The `LEVEL` of the phrases that the numbered blocks use `min_count` times or more.
 
     `below` holds the filter of all such phrases that are one word shorter, or None to try all.
     """
     deal = partial(_deal_phrases, length=length, below=below, shards=shards)
     add_up = partial(_sum_uses, length=length, min_count=min_count)
-    return map_groups(map_blocks(numbered, deal, PACKETS), "shard", add_up, "key binary, uses long")
+    return map_groups(map_blocks(numbered, deal, PACKETS), "shard", add_up, LEVEL)
 
 
 @dataclass(frozen=True)
@@ -104,11 +154,11 @@ class PhraseFilter:
 
     @classmethod
     def of(cls, table: DataFrame, length: int) -> "PhraseFilter":
-        """The filter that lets through every `key`, of up to `length` words, of a stored table."""
-        count = table.count()
+        """The filter that lets through every phrase of a stored level or lookup table."""
+        count = packets.entry_count(table)
         slots = np.zeros(min(count + 1, MAX_FILTER_SLOTS), np.int64)
         shards = packets.shard_count(table.sparkSession, count)
-        keys = table.select(padded_key(length))
+        keys = table.select("numbers")
         dealt = map_blocks(keys, partial(_deal_hashes, length=length, shards=shards), PACKETS)
         mark = partial(_mark_slots, size=len(slots))
         marks = map_groups(dealt, "shard", mark, "slot int, bits binary").toArrow()
@@ -117,10 +167,34 @@ class PhraseFilter:
             slots[first : first + len(run)] |= run
         return cls(slots.view(np.uint64))
 
-    def may_hold(self, phrases: np.ndarray) -> np.ndarray:
-        """False only for phrases that the table lacks."""
-        slots, bits = _marks(hash_phrases(phrases), len(self.slots))
-        return (self.slots[slots] & bits) == bits
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """False only for the hashes of phrases that the table lacks."""
+        slots, bits = _marks(hashes, len(self.slots))
+        return (self.slots.take(slots) & bits) == bits
+
+
+class PhraseCache:
+    """Finds most of its phrases in one step. Of those that share a slot, it keeps the first."""
+
+    def __init__(self, phrases: np.ndarray):
+        # Free slots point to a spare row of zeros, which is no phrase.
+        self.phrases = np.pad(phrases, ((0, 1), (0, 0)))
+        self.slots = np.full(CACHE_SLOTS_PER_PHRASE * len(phrases) + 1, len(phrases), np.int32)
+        places = np.arange(len(phrases), dtype=np.int32)
+        np.minimum.at(self.slots, _slots(hash_phrases(phrases), len(self.slots)), places)
+
+    def find(self, asked: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each asked phrase, or -1, and which of them were not found."""
+        places = self.slots.take(_slots(hashes, len(self.slots))).astype(np.int64)
+        missing = np.flatnonzero(differ(self.phrases.take(places, axis=0), asked))
+        places[missing] = -1
+        return places, missing
+
+
+def _changes(phrases: np.ndarray) -> np.ndarray:
+    is_bound = np.ones(len(phrases) + 1, bool)
+    is_bound[1:-1] = differ(phrases[1:], phrases[:-1])
+    return is_bound
 
 
 def _deal_phrases(
@@ -132,30 +206,34 @@ def _deal_phrases(
         is_listed = tokens.reach >= length - 1
         if below.value:
             ends = np.flatnonzero(is_listed)
-            is_listed[ends] = below.value.may_hold(tokens.phrases(ends, length - 1))
+            is_listed[ends] = below.value.may_hold(hash_phrases(tokens.phrases(ends, length - 1)))
         ends = np.flatnonzero((tokens.reach >= length) & is_listed & np.roll(is_listed, 1))
-        phrases, codes = distinct_phrases(tokens.phrases(ends, length))
-        counted = np.column_stack([phrases, np.bincount(codes).astype(np.uint32)])
+        found = tokens.phrases(ends, length)
+        order, bounds = group_phrases(found)
+        phrases = found.take(order[bounds[:-1]], axis=0)
+        counted = np.column_stack([*phrases.T, np.diff(bounds).astype(np.uint32)])
         yield Deal(hash_phrases(phrases), shards).packets(counted)
 
 
 def _sum_uses(shard: pa.Table, length: int, min_count: int) -> Iterator[Columns]:
-    counted = packets.unpack(shard["numbers"], length + 1)
-    phrases, codes = distinct_phrases(counted[:, :-1].astype(np.uint32))
-    uses = np.bincount(codes, counted[:, -1]).astype(np.int64)
+    phrases, block_uses = unpack_phrases(shard["numbers"], length, 1)
+    order, bounds = group_phrases(phrases)
+    uses = np.diff(bounds_of(block_uses[order])[bounds])
     kept = np.flatnonzero(uses >= min_count)
-    content = phrases.take(kept, axis=0).astype(_STORED_WORD).ravel()
-    offsets = np.arange(len(kept) + 1) * length * WORD_BYTES
-    yield {"key": packets.binaries(content, offsets), "uses": uses[kept]}
+    yield level_row(phrases.take(order[bounds[kept]], axis=0), uses[kept])
+
+
+def _slots(hashes: np.ndarray, size: int) -> np.ndarray:
+    return ((hashes >> 32) * size >> 32).view(np.int64)
 
 
 def _marks(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     bits = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
-    return ((hashes >> 32) * size >> 32).view(np.int64), bits
+    return _slots(hashes, size), bits
 
 
 def _deal_hashes(block: pa.RecordBatch, length: int, shards: int) -> Iterator[Columns]:
-    hashes = hash_phrases(from_keys(block["key"], length))
+    hashes = hash_phrases(unpack_phrases(block["numbers"], length, 1)[0])
     dealt = Deal(hashes, shards)
     payload = packets.binaries(hashes[dealt.order], dealt.bounds * hashes.itemsize)
     yield {"shard": dealt.shards, "payload": payload}

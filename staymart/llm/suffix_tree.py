@@ -4,21 +4,33 @@ Level k lists the significant phrases of k + 1 symbols. A phrase is a transition
 of its first k symbols, and a context for the level above. Every part of a significant phrase is
 significant, and every suffix of a retained context is retained. A token's log probability in its
 longest context is thus a sum of steps, each from one context to the next longer one.
+
+The counts alone fix every probability, so all levels are estimated together, in two lookups: each
+phrase finds the uses of its parts, and later whether it and its context are retained.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+from staymart.llm import packets, phrases
+from staymart.llm.packets import PACKETS
+from staymart.llm.phrase_lookup import Answered, entries, map_answered, questions
+from staymart.llm.workers import Columns, map_groups, map_partitions
 from staymart.operators.frames import stack
-from staymart.sources.scratch import Store, working_tables
+from staymart.sources.scratch import Store
 
 # The token that ends a text and stands before the next. No word is empty.
 END = ""
-# The key of a phrase is the numbers of its words end to end, each in so many bytes.
-WORD_BYTES = 4
+
+_NODES = "key binary, uses long, is_state boolean, lift double"
+
+Root = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -36,72 +48,110 @@ class Smoothing:
 
 
 def estimate_tree(
-    levels: Sequence[DataFrame], root: Column, smoothing: Smoothing, store: Store
+    levels: Sequence[DataFrame], root: Root, smoothing: Smoothing, store: Store
 ) -> DataFrame:
     """Every word, retained context and transition from one, with what each use adds to a score.
 
-    The levels have `key` and `uses`, and `root` is the probability of a word in the first.
-    The result adds `is_state` (a retained context) and `lift`, in log10. A state's lift holds its
-    back-off, which the lift of each of its transitions takes back. It reads tables in `store`.
+    The levels are stored as `phrases.LEVEL`, and `root` gives a word's probability from its uses.
+    The result has `key`, `uses`, `is_state` (a retained context) and `lift`, in log10. A state's
+    lift holds its back-off, which the lift of each of its transitions takes back. It reads a table
+    in `store`.
     """
-    words = levels[0].withColumns({"is_state": F.lit(False), "lift": F.lit(0.0)})
-    if len(levels) == 1:
-        return words
-    estimated = [levels[0].withColumn("own", root)]
-    for depth, level in enumerate(levels[1:], 1):
-        estimated.append(_transitions(level, estimated[-1], depth, smoothing, store))
-    transitions = stack(estimated[1:])
-    states = _retained_states(transitions, len(levels) - 1, smoothing, store)
-    step = F.log10(F.col("ratio") / F.col("back_off"))
-    ratios = transitions.withColumn("ratio", F.col("own") / F.col("shorter"))
-    steps = ratios.join(states.select("context", "back_off"), "context")
-    steps = store(steps.select("key", "uses", step.alias("lift")))
-    back_offs = states.select(
-        F.col("context").alias("key"),
-        F.col("context_uses").alias("uses"),
-        F.lit(True).alias("is_state"),
-        F.log10("back_off").alias("lift"),
-    )
-    return (
-        stack([words, steps, back_offs])
-        .groupBy("key", "uses")
-        .agg((F.count_if("is_state") > 0).alias("is_state"), F.sum("lift").alias("lift"))
-    )
-
-
-def _transitions(
-    level: DataFrame, below: DataFrame, depth: int, smoothing: Smoothing, store: Store
-) -> DataFrame:
-    """The probability of each phrase's last symbol in its `own` context and the `shorter` one."""
-    suffixes = below.select(F.col("key").alias("suffix"), F.col("own").alias("shorter"))
-    contexts = below.select(F.col("key").alias("context"), F.col("uses").alias("context_uses"))
-    has_suffix = _last_words("key", depth) == F.col("suffix")
-    has_context = F.substring("key", 1, depth * WORD_BYTES) == F.col("context")
-    own = F.col("uses") - smoothing.discount + smoothing.prior * F.col("shorter")
-    # Each join is stored, so that the phrases around one frequent word are split over tasks.
-    with working_tables(level.sparkSession) as store_briefly:
-        linked = store_briefly(level.join(suffixes, has_suffix).drop("suffix"))
-        linked = linked.join(contexts, has_context)
-        return store(linked.withColumn("own", own / (F.col("context_uses") + smoothing.prior)))
-
-
-def _retained_states(
-    transitions: DataFrame, max_context: int, smoothing: Smoothing, store: Store
-) -> DataFrame:
-    """The contexts that diverge from their shorter ones, and all their suffixes."""
-    own, shorter, rest = F.col("own"), F.col("shorter"), 1 - F.sum("own")
-    back_off = rest / (1 - F.sum(shorter))
-    divergence = F.sum(own * F.log(own / shorter)) + rest * F.log(back_off)
-    diverges = F.col("context_uses") * divergence >= smoothing.divergence * F.count("*")
-    contexts = store(
-        transitions.groupBy("context", "context_uses").agg(
-            back_off.alias("back_off"), diverges.alias("diverges")
-        )
-    )
-    suffixes = [_last_words("context", n) for n in range(1, max_context + 1)]
-    needed = contexts.filter("diverges").select(F.explode(F.array(*suffixes)).alias("context"))
-    return store(contexts.join(needed.distinct(), "context", "left_semi"))
-
-
-def _last_words(key: str, count: int) -> Column:
-    return F.substring(key, -count * WORD_BYTES, count * WORD_BYTES)
+    counted, longest = stack(levels), len(levels)
+    shards = packets.shard_count(counted.sparkSession, packets.entry_count(counted) * longest)
+    sizes = {"longest": longest, "shards": shards}
+    asked = map_partitions(counted, partial(_ask_for_parts, **sizes), PACKETS)
+    estimate = partial(_estimate_transitions, root=root, smoothing=smoothing, **sizes)
+    estimated = store(map_answered(asked, longest, estimate, PACKETS, with_reals=False))
+    judge = partial(_judge_contexts, smoothing=smoothing, **sizes)
+    contexts = map_groups(estimated.filter("block IS NULL"), "shard", judge, PACKETS)
+    sent = stack([contexts, estimated.filter("block IS NOT NULL")])
+    return map_answered(sent, longest, _retained_nodes, _NODES)
+
+
+def _ask_for_parts(
+    batches: Iterator[pa.RecordBatch], longest: int, shards: int
+) -> Iterator[Columns]:
+    """Enter each phrase's uses, and ask for those of its suffixes and of its context's."""
+    for block, (found, uses) in packets.numbered(_level_blocks(batches)):
+        yield entries(phrases.padded([found], longest), uses, None, shards)
+        depths = range(1, found.shape[1])
+        parts = [whole[:, -depth:] for depth in depths for whole in (found, found[:, :-1])]
+        kept = pa.table({"key": phrases.to_keys(found), "uses": uses})
+        yield from questions(block, kept, phrases.padded(parts, longest), shards)
+
+
+def _level_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Phrases of one length with their uses, so few at a time that a task holds their parts."""
+    for batch in batches:
+        for length in pc.unique(batch["length"]).to_pylist():
+            level = batch["numbers"].filter(pc.equal(batch["length"], length))
+            found, uses = phrases.unpack_phrases(level, length, 1)
+            size = -(-packets.SHARD_ENTRIES // (2 * length))
+            for start in range(0, len(uses), size):
+                yield found[start : start + size], uses[start : start + size]
+
+
+def _estimate_transitions(
+    answered: Answered, root: Root, smoothing: Smoothing, longest: int, shards: int
+) -> Iterator[Columns]:
+    """The probability of each phrase's last symbol in its `own` context and the `shorter` one.
+
+    A block sends each context only its sums, so a frequent word's transitions never meet in a task.
+    """
+    keys, uses = answered.kept["key"], answered.kept["uses"].to_numpy()
+    found = phrases.from_keys(keys, keys.type.byte_width // phrases.WORD_BYTES)
+    # Those of the last word, then by depth those of a context and of the transition from it.
+    counts = [*answered.numbers.reshape(-1, len(uses)), uses]
+    own = shorter = root(counts[0])
+    for context_uses, transition_uses in zip(counts[1::2], counts[2::2]):
+        mass = transition_uses - smoothing.discount + smoothing.prior * own
+        own, shorter = mass / (context_uses + smoothing.prior), own
+    if found.shape[1] > 1:
+        contexts, codes = phrases.distinct_phrases(found[:, :-1])
+        numbers = np.column_stack([_shared(codes, counts[-2]), np.bincount(codes)])
+        terms = own, shorter, own * np.log(own / shorter)
+        sums = np.column_stack([np.bincount(codes, term) for term in terms])
+        yield entries(phrases.padded([contexts], longest), numbers, sums, shards)
+    kept = answered.kept.append_column("gain", [np.log10(own / shorter)])
+    asked = phrases.padded([found, found[:, :-1]], longest)
+    yield from questions(answered.block, kept, asked, shards)
+
+
+def _judge_contexts(
+    shard: pa.Table, smoothing: Smoothing, longest: int, shards: int
+) -> Iterator[Columns]:
+    """Enter each context's back-off, and a vote for those that diverge and for their suffixes."""
+    sent, uses, transitions = phrases.unpack_phrases(shard["numbers"], longest, 2)
+    contexts, codes = phrases.distinct_phrases(sent)
+    sums = packets.content_of(shard["payload"], np.float64).reshape(len(sent), -1)
+    own, shorter, listed_divergence = (np.bincount(codes, terms) for terms in sums.T)
+    back_off = (1 - own) / (1 - shorter)
+    evidence = _shared(codes, uses) * (listed_divergence + (1 - own) * np.log(back_off))
+    diverges = evidence >= smoothing.divergence * np.bincount(codes, transitions)
+    yield entries(contexts, diverges, np.log10(back_off), shards)
+    diverging = contexts[diverges]
+    suffixes = [diverging[diverging[:, -n - 1] > 0, -n:] for n in range(1, longest - 1)]
+    needed, _ = phrases.distinct_phrases(phrases.padded(suffixes, longest))
+    yield entries(needed, np.ones(len(needed), bool), np.zeros(len(needed)), shards)
+
+
+def _retained_nodes(answered: Answered) -> Iterator[Columns]:
+    is_state, follows_state = answered.numbers.reshape(2, -1) > 0
+    back_off, context_back_off = answered.reals.reshape(2, -1)
+    keys, uses, gain = answered.kept.columns
+    step = np.where(follows_state, gain.to_numpy() - context_back_off, 0)
+    is_node = is_state | follows_state | (keys.type.byte_width == phrases.WORD_BYTES)
+    yield {
+        "key": keys.filter(is_node).cast(pa.binary()),
+        "uses": uses.filter(is_node),
+        "is_state": is_state[is_node],
+        "lift": (step + np.where(is_state, back_off, 0))[is_node],
+    }
+
+
+def _shared(codes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each code, the value that all its rows have."""
+    shared = np.empty(codes.max() + 1, values.dtype)
+    shared[codes] = values
+    return shared

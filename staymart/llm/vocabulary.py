@@ -10,14 +10,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.llm import packets
 from staymart.llm.packets import PACKETS, Block, Deal
-from staymart.llm.suffix_tree import END, WORD_BYTES
-from staymart.llm.words import AT_WHITE_SPACE, hash_texts, split_words
+from staymart.llm.phrases import LEVEL, WORD_BYTES, hash_phrases, level_row
+from staymart.llm.suffix_tree import END
+from staymart.llm.words import AT_WHITE_SPACE, hash_texts, split_words, text_bytes
 from staymart.llm.workers import Columns, map_blocks, map_groups, map_partitions
 from staymart.operators.frames import stack
 from staymart.operators.running import number_rows
@@ -47,6 +47,15 @@ def keyed_words(vocabulary: DataFrame) -> DataFrame:
     return vocabulary.filter("number > 0").select(key.alias("key"), "word", "uses")
 
 
+def word_level(vocabulary: DataFrame) -> DataFrame:
+    """The words that have a number of their own, as the `LEVEL` of the shortest phrases."""
+
+    def pack(block: pa.RecordBatch) -> Iterator[Columns]:
+        yield level_row(block["number"].to_numpy()[:, None], block["uses"].to_numpy())
+
+    return map_blocks(vocabulary.filter("number > 0").select("number", "uses"), pack, LEVEL)
+
+
 def spell(phrases: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add `phrase`, the words of each distinct `key` joined by spaces."""
     starts = F.sequence(F.lit(1), F.length("key"), F.lit(WORD_BYTES))
@@ -66,7 +75,7 @@ def word_packets(vocabulary: DataFrame, shards: int) -> DataFrame:
     """The vocabulary as a lookup table for texts that were split into as many shards."""
 
     def deal(block: pa.RecordBatch) -> Iterator[Columns]:
-        dealt = Deal(hash_texts(block["word"]), shards)
+        dealt = Deal(hash_words(block["word"]), shards)
         numbers = np.column_stack([block["number"], block["uses"]])
         yield dealt.packets(numbers) | {"payload": _joined(block["word"], dealt)}
 
@@ -91,13 +100,26 @@ def map_numbered(
     return map_groups(stack([split.filter("shard < 0"), answers]), "block", run, PACKETS)
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A hash of all bytes of each word. Only words of over 16 bytes take a call of their own."""
+    content, offsets = text_bytes(words)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    # The eight bytes from each place on, of which a word takes its first and its last.
+    windows = np.ndarray(len(content) + 1, "<u8", content + bytes(8), strides=1)
+    own = ~(np.uint64(2**64 - 1) << 8 * np.minimum(sizes, 8).view(np.uint64))
+    first, last = windows[starts] & own, windows[np.maximum(offsets[1:] - 8, starts)] & own
+    long = np.flatnonzero(sizes > 16)
+    first[long] = hash_texts(words.take(long))
+    return hash_phrases(np.stack([first, last, sizes.view(np.uint64)]).T)
+
+
 def _split_blocks(blocks: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
-    for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
+    for number, block in packets.numbered(blocks):
         words = split_words(block["text"], AT_WHITE_SPACE)
         coded = words.values.dictionary_encode()
         names = pa.concat_arrays([coded.dictionary, pa.array([END], coded.dictionary.type)])
         codes = np.insert(coded.indices.to_numpy(), words.bounds[1:], len(coded.dictionary))
-        dealt = Deal(hash_texts(names), shards)
+        dealt = Deal(hash_words(names), shards)
         uses = np.bincount(codes)[:, None]
         yield dealt.packets(uses, number) | {"payload": _joined(names, dealt)}
         texts = pa.table({"id": block["id"], "n_tokens": words.counts + 1})

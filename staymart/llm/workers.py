@@ -1,11 +1,14 @@
 """Run vectorised Python in tasks, on blocks of bounded size."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache
 from pathlib import Path
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +75,8 @@ def map_groups(
     fields = arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
-        found = pa.concat_tables(to_table(columns, fields) for columns in function(group))
-        pa.default_memory_pool().release_unused()
-        return found
+        _prepare_for_short_tasks()
+        return pa.concat_tables(to_table(columns, fields) for columns in function(group))
 
     return df.groupBy(key).applyInArrow(run, schema)
 
@@ -116,3 +118,13 @@ def blocks_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield from blocks_of(batch[batch.num_rows // 2 :])
     elif batch.num_rows:
         yield batch
+
+
+@cache
+def _prepare_for_short_tasks() -> None:
+    """Cut what a Python process spends on each task and group, whatever their size."""
+    # A full garbage collection follows every task, and need not walk the imported libraries.
+    gc.collect()
+    gc.freeze()
+    # glibc keeps freed memory for reuse up to twice its largest freed piece of under 32 MB.
+    np.empty(30 << 20, np.uint8)

@@ -11,6 +11,7 @@ import pytest
 from staymart.llm import jobs, language_model, phrases
 from staymart.llm.language_model import fit_language_model, score_texts
 from staymart.llm.suffix_tree import END, Smoothing
+from staymart.sources import scratch
 from staymart.sources.scratch import shared_folder
 from tests.helpers import assert_same_rows, rows, stored_rows
 from tests.llm.corpus import odd_documents, prose, sample_documents, spaced_words, table
@@ -144,6 +145,31 @@ def test_scoring_in_parts_is_exact_and_leaves_no_working_tables(spark, monkeypat
     assert kept <= model.tree.count() + 2 * model.distinct_tokens + len(documents)
 
 
+def test_fitting_stores_a_row_per_phrase_only_in_the_tree_itself(spark, monkeypatch):
+    store, sizes = scratch._stored, []
+
+    def store_and_count(df, folder):
+        stored = store(df, folder)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_stored", store_and_count)
+    texts = [prose(n, 2000, vocabulary=200) for n in range(10)] * 3
+    nodes = fit_language_model(table(spark, list(enumerate(texts)))).tree.count()
+    assert nodes > 10_000
+    assert sum(sizes) < 1.2 * nodes
+
+
+@pytest.mark.parametrize(("depth", "min_count"), [(0, 3), (1, 1), (4, 2)])
+def test_other_depths_and_smoothing_match_the_plain_model(spark, depth, min_count):
+    smoothing = Smoothing(discount=0.5, prior=1.5, divergence=1.0)
+    texts = [prose(n, 30, vocabulary=6) for n in range(40)] + ["a x y z b", "c x y z d"] * 20
+    df, plain = table(spark, list(enumerate(texts))), PlainModel(texts, depth, min_count, smoothing)
+    found = rows(score_texts(df, fit_language_model(df, depth, min_count, smoothing)))
+    assert_same_rows(found, [(doc_id, *plain.score(text)) for doc_id, text in enumerate(texts)])
+    assert max(len(context) for context in plain.retained) == depth
+
+
 def test_empty_tables(spark):
     model = fit_language_model(table(spark, []))
     assert not score_texts(table(spark, []), model).collect()
